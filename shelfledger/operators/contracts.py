@@ -129,12 +129,12 @@ def retro_rate_changes(contracts: DataFrame, terms: DataFrame, month: dt.date) -
     contracts match on the same key, nulls matching nulls.
     """
     m0, m1 = F.lit(month), F.lit(next_month(month))
-    c = contracts.select("contract_id", "status", "end_date", "activated_at", "modified_at",
-                         "account_id")
+    c = contracts.select("contract_id", "status", F.col("end_date").alias("contract_end"),
+                         "activated_at", "modified_at", "account_id")
     old = (terms.join(c, "contract_id")
            .filter((F.col("status") == INACTIVE)
                    & (F.to_date("modified_at") >= m0) & (F.to_date("modified_at") < m1)))
-    w = Window.partitionBy(*RETRO_KEY).orderBy(F.col("end_date").desc_nulls_last(),
+    w = Window.partitionBy(*RETRO_KEY).orderBy(F.col("contract_end").desc_nulls_last(),
                                                F.col("contract_id").desc())
     old = (old.withColumn("_r", F.dense_rank().over(w)).filter("_r = 1")
            .select(*[F.col(k).alias(f"o_{k}") for k in RETRO_KEY],

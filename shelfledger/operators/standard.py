@@ -100,6 +100,25 @@ def term_line_matches(ledger: DataFrame, terms: DataFrame, attrs: DataFrame,
             .join(sh, ["country_code", "supplier_id", "sku"], "left"))
 
 
+def retro_line_matches(ledger: DataFrame, terms: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Pairs ledger lines with retro terms: same country and supplier, the line booked in the
+    term's affected month and dated within it (compared at midnight)."""
+    t = terms.select(F.col("country_code").alias("t_country"),
+                     F.col("sup_id").cast("string").alias("t_supplier"),
+                     "term_id", "old_term_id", "tier_number", "contract_id", "name", "term_type",
+                     "value", "value_type", "applicability", "frequency", "currency",
+                     F.col("brand_id").alias("t_brand_id"),
+                     F.col("brand_name").alias("t_brand_name"), "scope_ids", "scope_name",
+                     "status_used", "start_used", "end_date", "period_start", "period_end",
+                     "is_payout")
+    pairs = ledger.join(t, (ledger["country_code"] == t["t_country"])
+                        & (ledger["supplier_id"] == t["t_supplier"])
+                        & (ledger["month"] == t["period_start"]))
+    pairs = pairs.filter((F.col("ledger_date") >= ts_at_midnight("start_used"))
+                         & (F.col("ledger_date") <= ts_at_midnight("end_date")))
+    return pairs.drop("t_country", "t_supplier").join(attrs, ["entity", "sku"], "left")
+
+
 def _scope_list(c):
     return F.transform(F.split(F.col(c), ","), lambda x: F.lower(F.trim(x)))
 

@@ -18,6 +18,7 @@ from ..config import DEFAULT, JobConfig
 from ..functions.columns import next_month
 from ..operators import contracts as ct
 from ..operators import products as pr
+from ..operators import progressive as pg
 from ..operators import purchases as pu
 from ..operators import standard as st
 from ..sources.tables import Tables
@@ -156,6 +157,93 @@ class RebatePlan:
         return st.supplier_rebates(self.sku_rebates, self.month)
 
 
+    # progressive rebates
+    @cached_property
+    def progressive_ledger_amounts(self) -> DataFrame:
+        """Monthly SKU amounts from January of last year through the month."""
+        first = dt.date(self.month.year - 1, 1, 1)
+        return pu.monthly_sku_amounts(self.ledger_between(first, self.month))
+
+    @cached_property
+    def principal_monthly_spend(self) -> DataFrame:
+        return pg.principal_monthly_spend(self.progressive_ledger_amounts, self.cfg, self.spark)
+
+    @cached_property
+    def progressive_terms(self) -> DataFrame:
+        return pg.progressive_terms(self.contract_term_tiers)
+
+    @cached_property
+    def progressive_period_totals(self) -> DataFrame:
+        return pg.progressive_period_totals(self.principal_monthly_spend, self.progressive_terms,
+                                            self.product_attributes, self.month)
+
+    @cached_property
+    def progressive_growth(self) -> DataFrame:
+        return pg.progressive_growth(self.progressive_period_totals, self.month)
+
+    @cached_property
+    def tier_attainment(self) -> DataFrame:
+        return pg.tier_attainment(self.progressive_growth, self.progressive_terms,
+                                  self.contract_term_tiers)
+
+    @cached_property
+    def progressive_rebates(self) -> DataFrame:
+        return pg.progressive_rebates(self.tier_attainment)
+
+    @cached_property
+    def progressive_report(self) -> DataFrame:
+        return pg.progressive_report(self.progressive_rebates, self.month)
+
+    # retro rebates
+    @cached_property
+    def retro_rate_changes(self) -> DataFrame:
+        return ct.retro_rate_changes(self.t.contracts, self.t.contract_terms, self.month)
+
+    @cached_property
+    def retro_terms(self) -> DataFrame:
+        return ct.retro_terms(self.retro_rate_changes, self.t.contract_terms, self.t.accounts,
+                              self.month)
+
+    @cached_property
+    def retro_line_rebates(self) -> DataFrame:
+        """Retro terms priced over each affected month's ledger and booked in the month.
+
+        Each retro term is a monthly ``Active`` term over one affected month, paid now. The
+        ledger is built from the earliest affected month (one scalar read from the small
+        retro term table) to the month before the settled one.
+        """
+        terms = (self.retro_terms
+                 .withColumnRenamed("new_term_id", "term_id")
+                 .withColumn("tier_number", F.lit(None).cast("double"))
+                 .withColumn("cluster", F.lit("standard"))
+                 .withColumn("status_used", F.lit("Active"))
+                 .withColumn("start_used", F.col("start_date"))
+                 .withColumn("contract_end", F.col("end_date"))
+                 .withColumn("contract_effective_end", F.col("end_date"))
+                 .withColumn("period_start", F.col("affected_month"))
+                 .withColumn("period_end", F.add_months(F.col("affected_month"), 1))
+                 .withColumn("is_payout", F.lit(True)))
+        earliest = self.retro_terms.agg(F.min("affected_month")).first()[0]
+        last = next_month(self.month, -1)
+        if earliest is None or earliest > last:
+            ledger = self.ledger_between(last, last).limit(0)
+        else:
+            ledger = self.ledger_between(earliest, last)
+        pairs = st.term_applicability(st.retro_line_matches(
+            ledger, terms, self.product_attributes))
+        priced = st.percentage_rebates(pairs, self.cfg)
+        return (priced.filter(F.col("rebate").isNotNull() & (F.col("rebate") != 0))
+                .withColumn("affected_month", F.col("month"))
+                .withColumn("month", F.lit(self.month))
+                .withColumn("rebate_kind", F.lit("retro")).distinct())
+
+    @cached_property
+    def combined_line_rebates(self) -> DataFrame:
+        standard = self.standard_rebates.withColumn("rebate_kind", F.lit("standard"))
+        both = standard.unionByName(self.retro_line_rebates, allowMissingColumns=True)
+        return st.line_rebates(both, self.cfg)
+
+
 def plan(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> RebatePlan:
     return RebatePlan(Tables(spark, root), cfg)
 
@@ -354,3 +442,71 @@ def sku_rebates(spark: SparkSession, root: str) -> DataFrame:
 def supplier_rebates(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rebate statement per supplier and term."""
     return plan(spark, root).supplier_rebates
+
+
+def principal_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Net spend per SKU, supplier and month since January last year, by principal."""
+    return _project(plan(spark, root).principal_monthly_spend,
+                    "country_code string, principal_id string, supplier_id string, "
+                    "sku string, month date, spend double")
+
+
+def progressive_period_totals(spark: SparkSession, root: str) -> DataFrame:
+    """In-scope spend per principal and progressive term over eight periods."""
+    return _project(plan(spark, root).progressive_period_totals,
+                    "country_code string, principal_id string, term_id string, "
+                    "sum_m0 double, sum_m1 double, sum_m12 double, sum_q0 double, "
+                    "sum_q1 double, sum_q4 double, sum_ytd double, sum_lytd double")
+
+
+def progressive_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Five growth rates per principal and progressive term."""
+    return _project(plan(spark, root).progressive_growth,
+                    "country_code string, principal_id string, term_id string, "
+                    "deviation_mom double, deviation_month_yoy double, deviation_qoq double, "
+                    "deviation_quarter_yoy double, deviation_ytd double")
+
+
+def tier_attainment(spark: SparkSession, root: str) -> DataFrame:
+    """Distance to each tier's target and tier rank."""
+    return _project(plan(spark, root).tier_attainment,
+                    "country_code string, principal_id string, term_id string, "
+                    "tier_number double, diff_vs_target double, rn int")
+
+
+def progressive_rebates(spark: SparkSession, root: str) -> DataFrame:
+    """Tier payout per principal and progressive term."""
+    return _project(plan(spark, root).progressive_rebates,
+                    "country_code string, principal_id string, term_id string, "
+                    "tier_number double, rn int, valid_progressive_flag boolean, "
+                    "calculated_progressive_rebate double")
+
+
+def progressive_report(spark: SparkSession, root: str) -> DataFrame:
+    """Long-format tier and pace report per progressive term."""
+    return plan(spark, root).progressive_report
+
+
+def retro_rate_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rate increases between replaced and replacing contracts."""
+    return _project(plan(spark, root).retro_rate_changes,
+                    "new_term_id string, old_term_id string, global_supplier_id string, "
+                    "delta decimal(18,4), new_start_month date")
+
+
+def retro_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly retro terms over the affected months."""
+    return _project(plan(spark, root).retro_terms,
+                    "new_term_id string, affected_month date, value decimal(18,4), "
+                    "term_type string, frequency string, start_date date, end_date date, "
+                    "sup_id bigint")
+
+
+def retro_line_rebates(spark: SparkSession, root: str) -> DataFrame:
+    """Retro rate differences priced per affected month and booked in the settled month."""
+    return plan(spark, root).retro_line_rebates
+
+
+def combined_line_rebates(spark: SparkSession, root: str) -> DataFrame:
+    """Line rebates over standard and retro rows together."""
+    return plan(spark, root).combined_line_rebates
