@@ -21,6 +21,7 @@ from ..operators import products as pr
 from ..operators import progressive as pg
 from ..operators import purchases as pu
 from ..operators import standard as st
+from ..sources.storage import reuse
 from ..sources.tables import Tables
 
 
@@ -41,7 +42,7 @@ class RebatePlan:
     # products
     @cached_property
     def catalog_products(self) -> DataFrame:
-        return pr.catalog_products(self.t.catalog)
+        return reuse(pr.catalog_products(self.t.catalog))
 
     @cached_property
     def preferred_suppliers(self) -> DataFrame:
@@ -49,7 +50,7 @@ class RebatePlan:
 
     @cached_property
     def rebate_products(self) -> DataFrame:
-        return pr.rebate_products(self.catalog_products, self.preferred_suppliers)
+        return reuse(pr.rebate_products(self.catalog_products, self.preferred_suppliers))
 
     @cached_property
     def product_attributes(self) -> DataFrame:
@@ -66,15 +67,15 @@ class RebatePlan:
 
     @cached_property
     def costed_lines(self) -> DataFrame:
-        return pu.excise_adjusted_costs(self.purchase_lines, self.excise)
+        return reuse(pu.excise_adjusted_costs(self.purchase_lines, self.excise))
 
     @cached_property
     def lineage_events(self) -> DataFrame:
-        return pu.lineage_events(self.purchase_lines, self.cfg)
+        return reuse(pu.lineage_events(self.purchase_lines, self.cfg))
 
     @cached_property
     def stock_movements(self) -> DataFrame:
-        return pu.flat_stock_movements(self.t.stock_movements)
+        return reuse(pu.flat_stock_movements(self.t.stock_movements))
 
     def stock_returns_between(self, first: dt.date, last: dt.date) -> DataFrame:
         return pu.stock_returns(self.stock_movements, self.rebate_products, self.t.warehouses,
@@ -90,7 +91,7 @@ class RebatePlan:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self.ledger_between(self.first, self.month)
+        return reuse(self.ledger_between(self.first, self.month))
 
     @cached_property
     def month_ledger(self) -> DataFrame:
@@ -98,7 +99,7 @@ class RebatePlan:
 
     @cached_property
     def monthly_sku_amounts(self) -> DataFrame:
-        return pu.monthly_sku_amounts(self.month_ledger)
+        return reuse(pu.monthly_sku_amounts(self.month_ledger))
 
     @cached_property
     def sku_spend_shares(self) -> DataFrame:
@@ -115,8 +116,8 @@ class RebatePlan:
 
     @cached_property
     def contract_term_tiers(self) -> DataFrame:
-        return ct.contract_term_tiers(self.valid_terms, self.t.term_tiers, self.t.accounts,
-                                      self.cfg, self.month)
+        return reuse(ct.contract_term_tiers(self.valid_terms, self.t.term_tiers,
+                                            self.t.accounts, self.cfg, self.month))
 
     @cached_property
     def settled_terms(self) -> DataFrame:
@@ -142,7 +143,7 @@ class RebatePlan:
 
     @cached_property
     def standard_rebates(self) -> DataFrame:
-        return st.standard_rebates(self.percentage_rebates, self.absolute_rebates)
+        return reuse(st.standard_rebates(self.percentage_rebates, self.absolute_rebates))
 
     @cached_property
     def line_rebates(self) -> DataFrame:
@@ -162,7 +163,7 @@ class RebatePlan:
     def progressive_ledger_amounts(self) -> DataFrame:
         """Monthly SKU amounts from January of last year through the month."""
         first = dt.date(self.month.year - 1, 1, 1)
-        return pu.monthly_sku_amounts(self.ledger_between(first, self.month))
+        return reuse(pu.monthly_sku_amounts(self.ledger_between(first, self.month)))
 
     @cached_property
     def principal_monthly_spend(self) -> DataFrame:
