@@ -128,3 +128,23 @@ def sales_facts(lines: DataFrame, attribution: Attribution) -> DataFrame:
     return (attribution.attach(lines)
             .withColumn("month", month_label("order_date"))
             .withColumn("quarter", quarter_label("order_date")))
+
+
+# Relative standard deviation of the distinct-count sketches: about 1% standard error keeps
+# an estimate within 2% of the exact count at 95% confidence.
+SKETCH_RSD = 0.008
+
+
+def approx_store_audience(customer_orders: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+    """Estimated distinct customers and orders, and exact euro sales, per entity, warehouse
+    and month of successful store orders.
+
+    The counts are HyperLogLog++ sketches merged map-side, so a warehouse that takes a large
+    share of all orders costs one small sketch per task rather than a shuffle of its ids.
+    """
+    orders = successful_store_orders(customer_orders)
+    return (orders.groupBy("entity", "warehouse_id",
+                           F.trunc("order_date", "month").alias("month"))
+            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers"),
+                 F.approx_count_distinct("order_id", rsd).alias("orders"),
+                 F.sum(F.col("order_eur.paid_net").cast("decimal(38,4)")).alias("sales_eur")))

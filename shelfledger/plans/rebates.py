@@ -21,6 +21,7 @@ from ..operators import products as pr
 from ..operators import progressive as pg
 from ..operators import purchases as pu
 from ..operators import standard as st
+from ..sources.landing import entity_view
 from ..sources.storage import reuse
 from ..sources.tables import Tables
 
@@ -433,6 +434,13 @@ def line_rebates(spark: SparkSession, root: str) -> DataFrame:
     return plan(spark, root).line_rebates
 
 
+def entity_rebate_view(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Line rebates of the entities a reader may see, restricted to the published columns."""
+    return entity_view(plan(spark, root, cfg).line_rebates,
+                       ("entity", "country_code", "order_id", "sku", "term_id", "rebate"),
+                       cfg.entities)
+
+
 def sku_rebates(spark: SparkSession, root: str) -> DataFrame:
     """Rebate per SKU and term with the order list and purchase amounts."""
     return plan(spark, root).sku_rebates.select(

@@ -327,6 +327,11 @@ def product_master(spark: SparkSession, root: str) -> DataFrame:
     return plan(spark, root).product_master
 
 
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers and orders and exact sales per store and month."""
+    return sa.approx_store_audience(Tables(spark, root).customer_orders)
+
+
 def sales_lines(spark: SparkSession, root: str) -> DataFrame:
     """Items of successful store orders with their sales measures."""
     return _project(plan(spark, root).sales_lines,
