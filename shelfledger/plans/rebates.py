@@ -22,7 +22,7 @@ from ..operators import progressive as pg
 from ..operators import purchases as pu
 from ..operators import standard as st
 from ..sources.landing import entity_view
-from ..sources.storage import reuse
+from ..sources.storage import TableStore, reuse
 from ..sources.tables import Tables
 
 
@@ -33,17 +33,23 @@ class RebatePlan:
     period (annual terms); monthly tables are filtered to the month itself.
     """
 
-    def __init__(self, tables: Tables, cfg: JobConfig = DEFAULT):
+    def __init__(self, tables: Tables, cfg: JobConfig = DEFAULT, store: TableStore = None):
         self.t = tables
+        self.store = store
         self.cfg = cfg
         self.spark = tables.spark
         self.month = cfg.month
         self.first = dt.date(cfg.month.year, 1, 1)
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """A stage several outputs read: written and read back when the run has a store,
+        else kept in executor memory and disk."""
+        return self.store.keep(name, df) if self.store is not None else reuse(df)
+
     # products
     @cached_property
     def catalog_products(self) -> DataFrame:
-        return reuse(pr.catalog_products(self.t.catalog))
+        return self.keep("catalog_products", pr.catalog_products(self.t.catalog))
 
     @cached_property
     def preferred_suppliers(self) -> DataFrame:
@@ -51,7 +57,7 @@ class RebatePlan:
 
     @cached_property
     def rebate_products(self) -> DataFrame:
-        return reuse(pr.rebate_products(self.catalog_products, self.preferred_suppliers))
+        return self.keep("rebate_products", pr.rebate_products(self.catalog_products, self.preferred_suppliers))
 
     @cached_property
     def product_attributes(self) -> DataFrame:
@@ -68,15 +74,15 @@ class RebatePlan:
 
     @cached_property
     def costed_lines(self) -> DataFrame:
-        return reuse(pu.excise_adjusted_costs(self.purchase_lines, self.excise))
+        return self.keep("costed_lines", pu.excise_adjusted_costs(self.purchase_lines, self.excise))
 
     @cached_property
     def lineage_events(self) -> DataFrame:
-        return reuse(pu.lineage_events(self.purchase_lines, self.cfg))
+        return self.keep("lineage_events", pu.lineage_events(self.purchase_lines, self.cfg))
 
     @cached_property
     def stock_movements(self) -> DataFrame:
-        return reuse(pu.flat_stock_movements(self.t.stock_movements))
+        return self.keep("stock_movements", pu.flat_stock_movements(self.t.stock_movements))
 
     def stock_returns_between(self, first: dt.date, last: dt.date) -> DataFrame:
         return pu.stock_returns(self.stock_movements, self.rebate_products, self.t.warehouses,
@@ -92,7 +98,7 @@ class RebatePlan:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return reuse(self.ledger_between(self.first, self.month))
+        return self.keep("ledger", self.ledger_between(self.first, self.month))
 
     @cached_property
     def month_ledger(self) -> DataFrame:
@@ -100,7 +106,7 @@ class RebatePlan:
 
     @cached_property
     def monthly_sku_amounts(self) -> DataFrame:
-        return reuse(pu.monthly_sku_amounts(self.month_ledger))
+        return self.keep("monthly_sku_amounts", pu.monthly_sku_amounts(self.month_ledger))
 
     @cached_property
     def sku_spend_shares(self) -> DataFrame:
@@ -117,7 +123,7 @@ class RebatePlan:
 
     @cached_property
     def contract_term_tiers(self) -> DataFrame:
-        return reuse(ct.contract_term_tiers(self.valid_terms, self.t.term_tiers,
+        return self.keep("contract_term_tiers", ct.contract_term_tiers(self.valid_terms, self.t.term_tiers,
                                             self.t.accounts, self.cfg, self.month))
 
     @cached_property
@@ -144,7 +150,7 @@ class RebatePlan:
 
     @cached_property
     def standard_rebates(self) -> DataFrame:
-        return reuse(st.standard_rebates(self.percentage_rebates, self.absolute_rebates))
+        return self.keep("standard_rebates", st.standard_rebates(self.percentage_rebates, self.absolute_rebates))
 
     @cached_property
     def line_rebates(self) -> DataFrame:
@@ -164,7 +170,7 @@ class RebatePlan:
     def progressive_ledger_amounts(self) -> DataFrame:
         """Monthly SKU amounts from January of last year through the month."""
         first = dt.date(self.month.year - 1, 1, 1)
-        return reuse(pu.monthly_sku_amounts(self.ledger_between(first, self.month)))
+        return self.keep("progressive_ledger_amounts", pu.monthly_sku_amounts(self.ledger_between(first, self.month)))
 
     @cached_property
     def principal_monthly_spend(self) -> DataFrame:
@@ -246,8 +252,9 @@ class RebatePlan:
         return st.line_rebates(both, self.cfg)
 
 
-def plan(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> RebatePlan:
-    return RebatePlan(Tables(spark, root), cfg)
+def plan(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT,
+         store: TableStore = None) -> RebatePlan:
+    return RebatePlan(Tables(spark, root), cfg, store)
 
 
 def _project(df: DataFrame, spec: str) -> DataFrame:

@@ -23,7 +23,7 @@ from ..operators import purchases as pu
 from ..operators import rollup as ru
 from ..operators import sales as sa
 from ..operators import sourcing as so
-from ..sources.storage import reuse
+from ..sources.storage import TableStore, reuse
 from ..sources.tables import Tables
 from .rebates import RebatePlan, _project
 
@@ -38,8 +38,9 @@ def land_window(cfg: JobConfig) -> tuple[dt.date, dt.date]:
 class ScorecardPlan:
     def __init__(self, tables: Tables, cfg: JobConfig = DEFAULT, transfers: DataFrame = None,
                  competitor_prices: DataFrame = None, dc_inbounds: DataFrame = None,
-                 delivery_rates: DataFrame = None):
+                 delivery_rates: DataFrame = None, store: TableStore = None):
         self.t = tables
+        self.store = store
         self.cfg = cfg
         self.spark = tables.spark
         self.transfers = transfers
@@ -49,6 +50,11 @@ class ScorecardPlan:
         self.first, self.last = kp.scorecard_window(cfg.as_of)
         self.ly_first, self.ly_last = kp.prior_year_window(cfg.as_of)
 
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        """A stage several outputs read: written and read back when the run has a store,
+        else kept in executor memory and disk."""
+        return self.store.keep(name, df) if self.store is not None else reuse(df)
+
     # hierarchy
     @cached_property
     def supplier_roots(self) -> DataFrame:
@@ -56,7 +62,7 @@ class ScorecardPlan:
 
     @cached_property
     def supplier_hierarchy(self) -> DataFrame:
-        return reuse(hi.supplier_hierarchy(self.supplier_roots, self.t.accounts))
+        return self.keep("supplier_hierarchy", hi.supplier_hierarchy(self.supplier_roots, self.t.accounts))
 
     @cached_property
     def supplier_payment_days(self) -> DataFrame:
@@ -65,15 +71,15 @@ class ScorecardPlan:
     # product master
     @cached_property
     def brand_owners(self) -> DataFrame:
-        return reuse(so.brand_owners(self.t.catalog))
+        return self.keep("brand_owners", so.brand_owners(self.t.catalog))
 
     @cached_property
     def catalog_taxonomy(self) -> DataFrame:
-        return reuse(so.catalog_taxonomy(self.t.catalog))
+        return self.keep("catalog_taxonomy", so.catalog_taxonomy(self.t.catalog))
 
     @cached_property
     def catalog_suppliers(self) -> DataFrame:
-        return reuse(so.catalog_suppliers(so.supplier_links(self.t.product_suppliers),
+        return self.keep("catalog_suppliers", so.catalog_suppliers(so.supplier_links(self.t.product_suppliers),
                                           self.t.warehouses, self.catalog_taxonomy))
 
     @cached_property
@@ -83,7 +89,7 @@ class ScorecardPlan:
 
     @cached_property
     def sourcing_lines(self) -> DataFrame:
-        return reuse(so.sourcing_lines(self.t.purchase_orders, self.cfg))
+        return self.keep("sourcing_lines", so.sourcing_lines(self.t.purchase_orders, self.cfg))
 
     @cached_property
     def dc_sourcing(self) -> DataFrame:
@@ -104,7 +110,7 @@ class ScorecardPlan:
 
     @cached_property
     def fallback_sourcing(self) -> DataFrame:
-        return reuse(so.fallback_sourcing(self.sourcing_lines))
+        return self.keep("fallback_sourcing", so.fallback_sourcing(self.sourcing_lines))
 
     @cached_property
     def sourcing_waterfall(self) -> DataFrame:
@@ -120,7 +126,7 @@ class ScorecardPlan:
     # sales
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return reuse(sa.sales_lines(self.t.customer_orders))
+        return self.keep("sales_lines", sa.sales_lines(self.t.customer_orders))
 
     @cached_property
     def attribution(self) -> sa.Attribution:
@@ -141,7 +147,7 @@ class ScorecardPlan:
 
     @cached_property
     def rollup_facts(self) -> DataFrame:
-        return reuse(sa.sales_facts(self._lines_between(self.first, self.last),
+        return self.keep("rollup_facts", sa.sales_facts(self._lines_between(self.first, self.last),
                                     self.attribution))
 
     @cached_property
@@ -155,12 +161,12 @@ class ScorecardPlan:
 
     @cached_property
     def sales_kpis(self) -> DataFrame:
-        return reuse(kp.sales_kpis(self.rollup_facts))
+        return self.keep("sales_kpis", kp.sales_kpis(self.rollup_facts))
 
     # rebates
     @cached_property
     def rebate_plan(self) -> RebatePlan:
-        return RebatePlan(self.t, self.cfg)
+        return RebatePlan(self.t, self.cfg, self.store)
 
     @cached_property
     def rebate_facts(self) -> DataFrame:
@@ -170,7 +176,7 @@ class ScorecardPlan:
 
     @cached_property
     def rebate_kpis(self) -> DataFrame:
-        return reuse(kp.rebate_kpis(self.rebate_facts))
+        return self.keep("rebate_kpis", kp.rebate_kpis(self.rebate_facts))
 
     @cached_property
     def margin_kpis(self) -> DataFrame:
@@ -188,7 +194,7 @@ class ScorecardPlan:
 
     @cached_property
     def movements(self) -> DataFrame:
-        return reuse(pu.flat_stock_movements(self.t.stock_movements))
+        return self.keep("movements", pu.flat_stock_movements(self.t.stock_movements))
 
     @cached_property
     def efficiency_kpis(self) -> DataFrame:

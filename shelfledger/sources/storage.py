@@ -7,6 +7,8 @@ the months it recomputes and leaves the others as they are.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,3 +67,36 @@ def write_month_partitions(df: DataFrame, path: str, column: str = "month") -> N
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+class TableStore:
+    """Hands intermediate tables of one job run over through storage.
+
+    ``keep(name, df)`` writes ``df`` as Parquet under ``<root>/<name>`` and returns the table
+    read back, so every later stage starts from a short plan over written files and a lost
+    executor never recomputes earlier stages. ``root`` must be a folder every executor sees
+    (the cluster's shared checkpoint folder, or a table location).
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.written: list[str] = []
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(self.path(name))
+        self.written.append(name)
+        return self.spark.read.parquet(self.path(name))
+
+
+def run_store(spark: SparkSession, job: str) -> TableStore | None:
+    """A fresh store for one run of ``job`` under the shared checkpoint folder, or None when
+    the session names no such folder (stages are then kept in executor memory and disk)."""
+    d = checkpoint_dir(spark)
+    if not d:
+        return None
+    stamp = spark.sparkContext.applicationId + "-" + uuid.uuid4().hex[:12]
+    return TableStore(spark, f"{d.rstrip('/')}/shelfledger/{job}/{stamp}")
