@@ -34,3 +34,22 @@ def land_customer_orders(spark: SparkSession, root: str, cfg: JobConfig = DEFAUL
 def land_stock_movements(spark: SparkSession, root: str) -> DataFrame:
     """One row per stock movement of each distinct daily stock row, by stock month."""
     return ld.land_stock_movements(Tables(spark, root).stock_movements)
+
+
+# The landed stock movements as DuckDB SQL over the raw table (used to check the job).
+LANDED_STOCK_MOVEMENTS_SQL = """
+SELECT entity, country_code, warehouse_id, sku, stock_date,
+       m.reason AS reason, m.quantity AS quantity, m.average_cost AS average_cost,
+       CAST(date_trunc('month', stock_date) AS DATE) AS stock_month
+FROM (SELECT entity, country_code, warehouse_id, sku, stock_date, unnest(movements) AS m
+      FROM (SELECT DISTINCT * FROM stock_movements))
+"""
+
+# The customer order refresh window for as_of 2026-01-15 and a 45-day look-back.
+CUSTOMER_ORDER_REFRESH_SQL = """
+SELECT order_id, entity, warehouse_id, order_date, status,
+       CASE WHEN CAST(date_trunc('month', order_date) AS DATE) = DATE '2026-01-01'
+            THEN DATE '2026-01-15' ELSE last_day(order_date) END AS partition_month
+FROM (SELECT DISTINCT * FROM customer_orders)
+WHERE order_date BETWEEN DATE '2025-12-01' AND DATE '2026-01-15'
+"""

@@ -526,3 +526,48 @@ def retro_line_rebates(spark: SparkSession, root: str) -> DataFrame:
 def combined_line_rebates(spark: SparkSession, root: str) -> DataFrame:
     """Line rebates over standard and retro rows together."""
     return plan(spark, root).combined_line_rebates
+
+
+# Contracts in force in December 2025, as DuckDB SQL over the raw table.
+CONTRACTS_IN_FORCE_SQL = """
+WITH qualified AS (
+  SELECT *, status AS status_used FROM contracts
+  WHERE status = 'Active - Extended'
+     OR (status = 'Active'
+         AND CAST(date_trunc('month', start_date) AS DATE) <= DATE '2025-12-01'
+         AND (end_date IS NULL
+              OR DATE '2025-12-01' <= CAST(date_trunc('month', end_date) AS DATE)))
+)
+SELECT contract_id, entity, global_supplier_id, account_id, status, status_used,
+       start_date, end_date
+FROM qualified
+UNION ALL
+SELECT contract_id, entity, global_supplier_id, account_id, status,
+       'Active - Extended' AS status_used, start_date, end_date
+FROM contracts c
+WHERE status = 'Inactive'
+  AND CAST(date_trunc('month', effective_end_date) AS DATE) >= DATE '2025-12-01'
+  AND NOT EXISTS (SELECT 1 FROM qualified q
+                  WHERE q.entity = c.entity AND q.global_supplier_id = c.global_supplier_id)
+"""
+
+# The cluster of every contract term, as DuckDB SQL over the raw table.
+TERM_CLUSTERS_SQL = """
+SELECT term_id, name,
+       CASE WHEN lower(trim(name)) LIKE '%progressive%' THEN 'progressive'
+            WHEN lower(trim(name)) LIKE '%minimum service level rebate%' THEN 'service_level'
+            WHEN lower(trim(name)) LIKE '%new launch discount%' THEN 'new_launch'
+            WHEN lower(trim(name)) IN ('new dmart location opening fee',
+                                       'supplier account opening fee',
+                                       'supplier new store opening promotional support')
+                 THEN 'opening_fee'
+            ELSE 'standard' END AS cluster
+FROM contract_terms
+"""
+
+# Distinct excise versions, as DuckDB SQL over the raw sheet.
+EXCISE_VERSIONS_SQL = """
+SELECT DISTINCT trim(country_code) AS country_code, sku, tax, trim(type) AS type,
+       start_date, end_date
+FROM excise_rates
+"""
