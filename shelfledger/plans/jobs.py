@@ -10,6 +10,8 @@ partitioned by month, replacing only the months a run recomputes.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from ..sources.tables import Tables
 from .rebates import RebatePlan
 from .scorecard import ScorecardPlan
 
+log = logging.getLogger(__name__)
+
 
 def _publish(df: DataFrame, output: str | None, name: str) -> None:
     if output:
@@ -33,12 +37,14 @@ def _stages(plan, names) -> dict[str, DataFrame]:
     once, the others are kept here."""
     out = {}
     for name in names:
+        started = time.time()
         df = getattr(plan, name)
         if plan.store is None or name not in plan.store.written:
             df = plan.keep(name, df)
             # Later stages of the plan read the kept table, not the plan that made it.
             setattr(plan, name, df)
         out[name] = df
+        log.info("stage %s written in %.1fs", name, time.time() - started)
     return out
 
 
