@@ -65,6 +65,27 @@ def _grouped(df: DataFrame, aggs: list[Column]) -> DataFrame:
     return _labels(df.groupingSets(grouping_sets(), *FINE).agg(*aggs, *flags))
 
 
+def _flagged_distinct_counts(facts: DataFrame, column: str,
+                             distincts: dict[str, tuple[str, Column | None]]) -> DataFrame:
+    """Exact conditional distinct counts of one column over the 38 sets in a single pass.
+
+    Facts shrink to one row per (finest grain, value) with one flag per count (the value
+    meets the count's condition in some fact row). Expanding those rows over the sets with
+    the value kept in every set, then or-ing the flags per (set, value), leaves one row per
+    set and value, so each count is a plain sum of its flag.
+    """
+    flags = {name: F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
+             for name, (_, cond) in distincts.items()}
+    rows = (facts.filter(F.col(column).isNotNull())
+            .groupBy(*FINE, F.col(column).alias("_v"))
+            .agg(*[F.max(f.cast("int")).alias(n) for n, f in flags.items()]))
+    sets = [s + ["_v"] for s in grouping_sets()]
+    marks = [F.grouping(c).alias(f"_g_{c}") for c in ("month",) + DIMENSIONS]
+    per_value = _labels(rows.groupingSets(sets, *FINE, "_v")
+                        .agg(*[F.max(n).alias(n) for n in flags], *marks))
+    return per_value.groupBy(*KEY).agg(*[F.sum(n).cast("bigint").alias(n) for n in flags])
+
+
 def label_time(facts: DataFrame, date_col: str) -> DataFrame:
     """Adds ``month`` (``yyyy-MM-dd`` of the first day) and ``quarter`` (``Qn-yyyy``)."""
     return (facts.withColumn("month", month_label(date_col))
@@ -89,10 +110,15 @@ def scorecard_rollup(facts: DataFrame, sums: dict[str, Column] | None = None,
             F.count(F.lit(1)).alias("_rows"))
         parts.append(_grouped(pre, [F.sum(n).alias(n) for n in sums]
                               + [F.max(n).alias(n) for n in maxes]).drop("_rows"))
-    for name, (column, cond) in distincts.items():
-        rows = facts if cond is None else facts.filter(cond)
-        rows = rows.select(*FINE, F.col(column).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-        parts.append(_grouped(rows, [F.countDistinct("_v").alias(name)]))
+    columns = {column for column, _ in distincts.values()}
+    if len(columns) == 1:
+        parts.append(_flagged_distinct_counts(facts, columns.pop(), distincts))
+    else:
+        for name, (column, cond) in distincts.items():
+            rows = facts if cond is None else facts.filter(cond)
+            rows = (rows.select(*FINE, F.col(column).alias("_v"))
+                    .filter(F.col("_v").isNotNull()).distinct())
+            parts.append(_grouped(rows, [F.countDistinct("_v").alias(name)]))
     if len(parts) == 1:
         return parts[0]
     if not (sums or maxes):
