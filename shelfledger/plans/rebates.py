@@ -82,7 +82,8 @@ class RebatePlan:
 
     @cached_property
     def stock_movements(self) -> DataFrame:
-        return self.keep("stock_movements", pu.flat_stock_movements(self.t.stock_movements))
+        # Not kept: each consumer filters a month range, which reaches the Parquet scan.
+        return pu.flat_stock_movements(self.t.stock_movements)
 
     def stock_returns_between(self, first: dt.date, last: dt.date) -> DataFrame:
         return pu.stock_returns(self.stock_movements, self.rebate_products, self.t.warehouses,
