@@ -3,8 +3,9 @@
 The sets are {month, quarter} x entity x 19 dimension sets: principal, supplier and brand
 owner alone and with brand; brand alone; and each of those four with category level one, two
 or three. Additive measures are first summed to the finest grain, so the grouping-set
-expansion copies the small pre-aggregate rather than every fact row. Each exact distinct
-count is computed from the distinct (finest grain, value) rows, so counts stay exact.
+expansion copies the small pre-aggregate rather than every fact row. All exact distinct
+counts of a family share one expansion of the distinct (finest grain, value) rows, so counts
+stay exact and the family needs one join to its sums, not one per count.
 """
 
 from __future__ import annotations
@@ -86,6 +87,28 @@ def _flagged_distinct_counts(facts: DataFrame, column: str,
     return per_value.groupBy(*KEY).agg(*[F.sum(n).cast("bigint").alias(n) for n in flags])
 
 
+def _stacked_distinct_counts(facts: DataFrame,
+                             distincts: dict[str, tuple[str, Column | None]]) -> DataFrame:
+    """Exact conditional distinct counts of several columns over the 38 sets in one pass.
+
+    Each fact row emits one (count name, value) pair per count whose condition it meets;
+    after de-duplication per finest grain the pairs are expanded over the sets once, with
+    name and value kept in every set, so each count is the number of its rows per key.
+    """
+    pairs = [F.when(F.lit(True) if cond is None else F.coalesce(cond, F.lit(False)),
+                    F.struct(F.lit(name).alias("m"), F.col(column).cast("string").alias("v")))
+             for name, (column, cond) in distincts.items()]
+    rows = (facts.select(*FINE, F.explode(F.array(*pairs)).alias("_p"))
+            .filter(F.col("_p.v").isNotNull())
+            .select(*FINE, F.col("_p.m").alias("_m"), F.col("_p.v").alias("_v")).distinct())
+    sets = [s + ["_m", "_v"] for s in grouping_sets()]
+    marks = [F.grouping(c).alias(f"_g_{c}") for c in ("month",) + DIMENSIONS]
+    per_value = _labels(rows.groupingSets(sets, *FINE, "_m", "_v").agg(*marks))
+    return per_value.groupBy(*KEY).agg(
+        *[F.sum((F.col("_m") == F.lit(n)).cast("int")).cast("bigint").alias(n)
+          for n in distincts])
+
+
 def label_time(facts: DataFrame, date_col: str) -> DataFrame:
     """Adds ``month`` (``yyyy-MM-dd`` of the first day) and ``quarter`` (``Qn-yyyy``)."""
     return (facts.withColumn("month", month_label(date_col))
@@ -110,15 +133,10 @@ def scorecard_rollup(facts: DataFrame, sums: dict[str, Column] | None = None,
             F.count(F.lit(1)).alias("_rows"))
         parts.append(_grouped(pre, [F.sum(n).alias(n) for n in sums]
                               + [F.max(n).alias(n) for n in maxes]).drop("_rows"))
-    columns = {column for column, _ in distincts.values()}
-    if len(columns) == 1:
-        parts.append(_flagged_distinct_counts(facts, columns.pop(), distincts))
-    else:
-        for name, (column, cond) in distincts.items():
-            rows = facts if cond is None else facts.filter(cond)
-            rows = (rows.select(*FINE, F.col(column).alias("_v"))
-                    .filter(F.col("_v").isNotNull()).distinct())
-            parts.append(_grouped(rows, [F.countDistinct("_v").alias(name)]))
+    if distincts:
+        columns = {column for column, _ in distincts.values()}
+        parts.append(_flagged_distinct_counts(facts, columns.pop(), distincts)
+                     if len(columns) == 1 else _stacked_distinct_counts(facts, distincts))
     if len(parts) == 1:
         return parts[0]
     if not (sums or maxes):

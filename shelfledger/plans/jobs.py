@@ -39,12 +39,14 @@ def _stages(plan, names) -> dict[str, DataFrame]:
     for name in names:
         started = time.time()
         df = getattr(plan, name)
+        built = time.time()
         if plan.store is None or name not in plan.store.written:
             df = plan.keep(name, df)
             # Later stages of the plan read the kept table, not the plan that made it.
             setattr(plan, name, df)
         out[name] = df
-        log.info("stage %s written in %.1fs", name, time.time() - started)
+        log.info("stage %s planned in %.1fs, written in %.1fs", name, built - started,
+                 time.time() - built)
     return out
 
 

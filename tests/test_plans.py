@@ -30,6 +30,8 @@ def test_plan_has_no_global_or_python_steps(spark, small_tables, query):
 
 
 def test_month_filters_reach_the_scan(spark, small_tables):
+    # Tables kept by earlier tests would stand in for the scans.
+    spark.catalog.clearCache()
     plan = _plan(landing.land_customer_orders(spark, small_tables))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert any("PushedFilters" in s and "order_date" in s for s in scans)
