@@ -38,8 +38,9 @@ def supplier_roots(accounts: DataFrame, cfg: JobConfig) -> DataFrame:
                      F.col("parent_account_id").isNull().alias("done")))
     state = cut_lineage(state)
     rounds = int(math.ceil(math.log2(max(cfg.max_hierarchy_depth, 2)))) + 1
+    pending = _pending(state)
     for _ in range(rounds):
-        if state.filter(~F.col("done") & ~F.col("broken")).isEmpty():
+        if pending == 0:
             break
         nxt = state.select("entity", F.col("account_id").alias("ptr"),
                            F.col("ptr").alias("n_ptr"), F.col("depth").alias("n_depth"),
@@ -55,9 +56,9 @@ def supplier_roots(accounts: DataFrame, cfg: JobConfig) -> DataFrame:
                          (F.col("done") | (active & F.coalesce("n_done", F.lit(False))))
                          .alias("done")))
         state = cut_lineage(state)
-    unresolved = state.filter(~F.col("done") & ~F.col("broken"))
-    if not unresolved.isEmpty() or not state.filter(
-            F.col("depth") > cfg.max_hierarchy_depth).isEmpty():
+        pending = _pending(state)
+    deepest = state.agg(F.max("depth")).first()[0] or 0
+    if pending or deepest > cfg.max_hierarchy_depth:
         raise HierarchyError("supplier parent links contain a cycle or exceed depth "
                              f"{cfg.max_hierarchy_depth}")
     return (state.filter(~F.col("broken"))
@@ -65,6 +66,11 @@ def supplier_roots(accounts: DataFrame, cfg: JobConfig) -> DataFrame:
                     F.col("depth").cast("int").alias("depth")))
 
 
+def _pending(state: DataFrame) -> int:
+    """Number of accounts whose root is not found yet (one small aggregate job)."""
+    return state.agg(F.sum((~F.col("done") & ~F.col("broken")).cast("int"))).first()[0] or 0
+
+
 def supplier_hierarchy(roots: DataFrame, accounts: DataFrame) -> DataFrame:
     """Immediate and ultimate parent, the root's supplier id and the sorted family of
     (sup_id, account_id) pairs under the same root, per account.

@@ -24,8 +24,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialises ``df`` in the shared checkpoint folder so iterative plans stay short and
     a lost executor does not recompute earlier rounds. Without a checkpoint folder the rows
-    are kept in executor memory and disk instead, which still shortens the plan; lost
-    blocks are then recomputed from lineage."""
+    are kept in executor memory and disk instead: later rounds do not recompute earlier ones,
+    but the plan keeps its full lineage and lost blocks are recomputed from it."""
     spark = df.sparkSession
     d = checkpoint_dir(spark)
     if not d:
