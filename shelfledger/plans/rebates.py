@@ -572,3 +572,34 @@ SELECT DISTINCT trim(country_code) AS country_code, sku, tax, trim(type) AS type
        start_date, end_date
 FROM excise_rates
 """
+
+
+# First delivery months per SKU, supplier and pair by country, and supplier SKU counts, as
+# DuckDB SQL over the raw purchase orders (receipt markets ro and tr use receipt times).
+LAUNCH_MARKERS_SQL = """
+WITH lines AS (
+  SELECT po.country_code, po.supplier_id, po.fulfilled_at, x.l
+  FROM purchase_orders po LEFT JOIN LATERAL (SELECT unnest(po.lines) AS l) x ON true
+),
+deliveries AS (
+  SELECT country_code, supplier_id, l.sku AS sku, d.delivered_at
+  FROM lines LEFT JOIN LATERAL (
+    SELECT unnest(CASE WHEN lines.country_code IN ('ro', 'tr') AND len(lines.l.receiving) > 0
+                       THEN list_transform(lines.l.receiving, lambda r: r.received_at)
+                       ELSE [lines.fulfilled_at] END) AS delivered_at) d ON true
+),
+pairs AS (
+  SELECT country_code, supplier_id, sku,
+         CAST(date_trunc('month', min(delivered_at)) AS DATE) AS pair_first_month
+  FROM deliveries WHERE delivered_at IS NOT NULL
+  GROUP BY country_code, supplier_id, sku
+)
+SELECT p.country_code, p.supplier_id, p.sku,
+       min(p.pair_first_month) OVER (PARTITION BY p.country_code, p.sku) AS sku_first_month,
+       min(p.pair_first_month) OVER (PARTITION BY p.country_code, p.supplier_id) AS supplier_first_month,
+       p.pair_first_month,
+       c.n AS supplier_sku_count
+FROM pairs p
+LEFT JOIN (SELECT supplier_id, count(DISTINCT sku) AS n FROM pairs GROUP BY supplier_id) c
+  ON c.supplier_id = p.supplier_id
+"""

@@ -13,10 +13,12 @@ CASES = [
     ("contracts_in_force", rebates.contracts_in_force, rebates.CONTRACTS_IN_FORCE_SQL),
     ("term_clusters", rebates.term_clusters, rebates.TERM_CLUSTERS_SQL),
     ("excise_lookup", rebates.excise_lookup, rebates.EXCISE_VERSIONS_SQL),
+    ("launch_markers", rebates.launch_markers, rebates.LAUNCH_MARKERS_SQL),
     ("land_stock_movements", landing.land_stock_movements, landing.LANDED_STOCK_MOVEMENTS_SQL),
     ("land_customer_orders", landing.land_customer_orders, landing.CUSTOMER_ORDER_REFRESH_SQL),
 ]
-TABLES = ("contracts", "contract_terms", "excise_rates", "stock_movements", "customer_orders")
+TABLES = ("contracts", "contract_terms", "excise_rates", "stock_movements", "customer_orders",
+          "purchase_orders")
 
 
 def _norm(v):
@@ -37,7 +39,7 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_duckdb(spark, data_root, folder, name, query, sql):
     root = os.path.join(data_root, folder)
