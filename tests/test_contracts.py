@@ -57,3 +57,46 @@ def test_valid_term_versions_pick_latest_start_for_extended(spark):
     got = {r.term_id: r.start_used
            for r in ct.valid_term_versions(in_force, terms, m).collect()}
     assert got == {"t2": d(2023, 1, 1), "t4": d(2025, 5, 1)}
+
+
+TERM_SCHEMA = ("term_id string, contract_id string, entity string, global_supplier_id string, "
+               "name string, brand_name string, scope_name string, scope_ids string, "
+               "value_type string, value decimal(18,4), start_date date, applicability string, "
+               "brand_id string, currency string")
+
+
+def test_retro_rate_changes_and_terms(spark):
+    d, ts = dt.date, dt.datetime
+    m = d(2025, 12, 1)
+    contracts = spark.createDataFrame([
+        ("old", "Inactive", d(2025, 6, 30), ts(2024, 1, 15), ts(2025, 12, 10), "acc-old"),
+        ("new", "Active", None, ts(2025, 9, 3), ts(2025, 9, 3), "acc-new"),
+        # deactivated in another month: never a source of old terms
+        ("older", "Inactive", d(2025, 12, 31), ts(2023, 1, 1), ts(2025, 10, 1), "acc-old"),
+    ], "contract_id string, status string, end_date date, activated_at timestamp, "
+       "modified_at timestamp, account_id string")
+    terms = spark.createDataFrame([
+        ("t-old-vol", "old", "E", "g1", "Volume Rebate", None, None, None, "Percentage",
+         Decimal("2.0"), d(2024, 1, 1), "All Master Products", None, "EUR"),
+        ("t-new-vol", "new", "E", "g1", "Volume Rebate", None, None, None, "Percentage",
+         Decimal("3.5"), d(2025, 7, 1), "All Master Products", None, "EUR"),
+        ("t-old-brand", "old", "E", "g1", "Brand Rebate", "X", "X", "b1", "Percentage",
+         Decimal("4.0"), d(2024, 1, 1), "Brand", "b1", "EUR"),
+        ("t-new-brand", "new", "E", "g1", "Brand Rebate", "X", "X", "b1", "Percentage",
+         Decimal("3.0"), d(2025, 7, 1), "Brand", "b1", "EUR"),
+        ("t-older-vol", "older", "E", "g1", "Volume Rebate", None, None, None, "Percentage",
+         Decimal("1.0"), d(2023, 1, 1), "All Master Products", None, "EUR"),
+    ], TERM_SCHEMA)
+    accounts = spark.createDataFrame(
+        [("acc-new", 42, "f1", "o1", "at"), ("acc-old", 41, "f0", "o0", "at")],
+        "account_id string, sup_id bigint, finance_id string, owner_id string, "
+        "country_code string")
+    changes = ct.retro_rate_changes(contracts, terms, m)
+    got = [(r.new_term_id, r.old_term_id, float(r.delta), r.new_start_month)
+           for r in changes.collect()]
+    assert got == [("t-new-vol", "t-old-vol", 1.5, d(2025, 7, 1))]
+    retro = ct.retro_terms(changes, terms, accounts, m).collect()
+    assert sorted(r.affected_month for r in retro) == [d(2025, mo, 1) for mo in range(7, 12)]
+    assert {(r.term_type, r.frequency, float(r.value), r.sup_id) for r in retro} == {
+        ("Retro", "Monthly", 1.5, 42)}
+    assert all(r.end_date.month == r.start_date.month and r.end_date.day >= 28 for r in retro)
