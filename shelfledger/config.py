@@ -97,6 +97,9 @@ class JobConfig:
     sourcing_months: int = 24
     # Upper bound on supplier hierarchy depth; deeper chains or cycles fail the job.
     max_hierarchy_depth: int = 64
+    # Entities a run reads; None reads every row of the source tables. When set, every source
+    # table with an ``entity`` column is filtered at the scan (exact, trimmed codes).
+    market_scope: tuple | None = None
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def zone_of(self, country: str) -> str:

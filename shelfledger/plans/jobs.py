@@ -63,7 +63,8 @@ def monthly_standard_rebates(spark: SparkSession, root: str, cfg: JobConfig = DE
     """The monthly standard rebate job for ``cfg.month``: products, purchase lines, lineage,
     the ledger since January, SKU amounts and shares, the month's contract terms, standard
     rebates and the line, SKU and supplier statements. Returns the supplier statement."""
-    plan = RebatePlan(Tables(spark, root), cfg, run_store(spark, "monthly_standard_rebates"))
+    plan = RebatePlan(Tables(spark, root, cfg.market_scope), cfg,
+                      run_store(spark, "monthly_standard_rebates"))
     stages = _stages(plan, STANDARD_STAGES)
     for name in ("line_rebates", "sku_rebates", "supplier_rebates"):
         _publish(stages[name], output, name)
@@ -83,7 +84,8 @@ def progressive_rebate_run(spark: SparkSession, root: str, cfg: JobConfig = DEFA
     """The monthly tiered rebate job: SKU spend since January of last year, period totals,
     growth, tier attainment and payout per principal supplier and progressive term.
     Returns one row per principal, term and tier."""
-    plan = RebatePlan(Tables(spark, root), cfg, run_store(spark, "progressive_rebate_run"))
+    plan = RebatePlan(Tables(spark, root, cfg.market_scope), cfg,
+                      run_store(spark, "progressive_rebate_run"))
     stages = _stages(plan, PROGRESSIVE_STAGES)
     _publish(stages["progressive_rebates"].withColumn("month", F.lit(cfg.month)), output,
              "progressive_rebates")
@@ -100,7 +102,8 @@ def retro_rebate_run(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT,
                      output: str | None = None) -> DataFrame:
     """The back-dated rate increase job: replaced contracts, retro terms, each affected
     month priced over its own ledger and the difference booked in ``cfg.month``."""
-    plan = RebatePlan(Tables(spark, root), cfg, run_store(spark, "retro_rebate_run"))
+    plan = RebatePlan(Tables(spark, root, cfg.market_scope), cfg,
+                      run_store(spark, "retro_rebate_run"))
     stages = _stages(plan, RETRO_STAGES)
     _publish(stages["retro_line_rebates"], output, "retro_line_rebates")
     return stages["retro_line_rebates"]
@@ -119,7 +122,7 @@ def supplier_scorecard_refresh(spark: SparkSession, root: str, cfg: JobConfig =
                                output: str | None = None) -> DataFrame:
     """The scorecard job for ``cfg.as_of``: hierarchy, product master, sales lines, every KPI
     family over its rollup keys and the final wide scorecard, which it returns."""
-    plan = ScorecardPlan(Tables(spark, root), cfg,
+    plan = ScorecardPlan(Tables(spark, root, cfg.market_scope), cfg,
                          store=run_store(spark, "supplier_scorecard_refresh"))
     stages = _stages(plan, SCORECARD_STAGES)
     if output:
@@ -144,7 +147,7 @@ def sku_amounts_for_months(spark: SparkSession, root: str, start: dt.date, end:
     and reversed in the month its amendment arrives), so one range pass gives each month
     exactly what a run for that month alone gives.
     """
-    plan = RebatePlan(Tables(spark, root), cfg)
+    plan = RebatePlan(Tables(spark, root, cfg.market_scope), cfg)
     amounts = pu.monthly_sku_amounts(plan.ledger_between(start, end))
     return amounts.select(
         "month", "country_code", F.col("supplier_id").cast("bigint").alias("supplier_id"), "sku",

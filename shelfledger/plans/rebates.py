@@ -255,7 +255,7 @@ class RebatePlan:
 
 def plan(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT,
          store: TableStore = None) -> RebatePlan:
-    return RebatePlan(Tables(spark, root), cfg, store)
+    return RebatePlan(Tables(spark, root, cfg.market_scope), cfg, store)
 
 
 def _project(df: DataFrame, spec: str) -> DataFrame:

@@ -265,7 +265,7 @@ class ScorecardPlan:
 
 
 def plan(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT, **extra) -> ScorecardPlan:
-    return ScorecardPlan(Tables(spark, root), cfg, **extra)
+    return ScorecardPlan(Tables(spark, root, cfg.market_scope), cfg, **extra)
 
 
 ROLLUP_KEY = ("entity string, time_period string, time_granularity string, "

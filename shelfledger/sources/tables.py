@@ -65,9 +65,10 @@ class Tables:
     and Spark can reuse exchanges between branches of the same plan.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, markets=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.markets = markets
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -75,8 +76,10 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            df = self.spark.read.parquet(self.path(name))
-            self._cache[name] = check_columns(df, name)
+            df = check_columns(self.spark.read.parquet(self.path(name)), name)
+            if self.markets is not None and "entity" in df.columns:
+                df = scoped(df, "entity", self.markets)
+            self._cache[name] = df
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
