@@ -444,3 +444,19 @@ def shrinkage_kpis(spark: SparkSession, root: str) -> DataFrame:
 def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """The wide scorecard over every family computable from the source tables."""
     return plan(spark, root).supplier_scorecard
+
+
+# Root and depth of every account whose parent chain within its entity reaches a root, as
+# DuckDB SQL over the raw accounts (a chain through a missing account never reaches one).
+SUPPLIER_ROOTS_SQL = """
+WITH RECURSIVE walk(entity, account_id, cur, parent, depth) AS (
+  SELECT entity, account_id, account_id, parent_account_id, 0
+  FROM (SELECT DISTINCT entity, account_id, parent_account_id FROM accounts)
+  UNION ALL
+  SELECT w.entity, w.account_id, a.account_id, a.parent_account_id, w.depth + 1
+  FROM walk w JOIN accounts a ON a.entity = w.entity AND a.account_id = w.parent
+  WHERE w.depth < 64
+)
+SELECT entity, account_id, cur AS root_account_id, CAST(depth AS INTEGER) AS depth
+FROM walk WHERE parent IS NULL
+"""

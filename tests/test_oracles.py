@@ -7,18 +7,19 @@ import os
 import duckdb
 import pytest
 
-from shelfledger.plans import landing, rebates
+from shelfledger.plans import landing, rebates, scorecard
 
 CASES = [
     ("contracts_in_force", rebates.contracts_in_force, rebates.CONTRACTS_IN_FORCE_SQL),
     ("term_clusters", rebates.term_clusters, rebates.TERM_CLUSTERS_SQL),
     ("excise_lookup", rebates.excise_lookup, rebates.EXCISE_VERSIONS_SQL),
     ("launch_markers", rebates.launch_markers, rebates.LAUNCH_MARKERS_SQL),
+    ("supplier_roots", scorecard.supplier_roots, scorecard.SUPPLIER_ROOTS_SQL),
     ("land_stock_movements", landing.land_stock_movements, landing.LANDED_STOCK_MOVEMENTS_SQL),
     ("land_customer_orders", landing.land_customer_orders, landing.CUSTOMER_ORDER_REFRESH_SQL),
 ]
 TABLES = ("contracts", "contract_terms", "excise_rates", "stock_movements", "customer_orders",
-          "purchase_orders")
+          "purchase_orders", "accounts")
 
 
 def _norm(v):
