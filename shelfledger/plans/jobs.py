@@ -27,9 +27,16 @@ from .scorecard import ScorecardPlan
 log = logging.getLogger(__name__)
 
 
-def _publish(df: DataFrame, output: str | None, name: str) -> None:
+def _publish(df: DataFrame, output: str | None, name: str, month: dt.date,
+             column: str = "month") -> None:
+    """Replaces the partitions of ``<output>/<name>`` this run produced, by ``column``; a
+    table without that column is stamped with the settled month. Line-level tables carry
+    their ledger month, which reaches back into earlier months for quarterly and annual
+    terms, so they are published by ``settled_month`` and never touch other runs."""
     if output:
-        write_month_partitions(df, f"{output.rstrip('/')}/{name}")
+        if column not in df.columns:
+            df = df.withColumn(column, F.lit(month))
+        write_month_partitions(df, f"{output.rstrip('/')}/{name}", column=column)
 
 
 def _stages(plan, names) -> dict[str, DataFrame]:
@@ -66,8 +73,9 @@ def monthly_standard_rebates(spark: SparkSession, root: str, cfg: JobConfig = DE
     plan = RebatePlan(Tables(spark, root, cfg.market_scope), cfg,
                       run_store(spark, "monthly_standard_rebates"))
     stages = _stages(plan, STANDARD_STAGES)
-    for name in ("line_rebates", "sku_rebates", "supplier_rebates"):
-        _publish(stages[name], output, name)
+    for name in ("line_rebates", "sku_rebates"):
+        _publish(stages[name], output, name, cfg.month, column="settled_month")
+    _publish(stages["supplier_rebates"], output, "supplier_rebates", cfg.month)
     return stages["supplier_rebates"]
 
 
@@ -87,8 +95,7 @@ def progressive_rebate_run(spark: SparkSession, root: str, cfg: JobConfig = DEFA
     plan = RebatePlan(Tables(spark, root, cfg.market_scope), cfg,
                       run_store(spark, "progressive_rebate_run"))
     stages = _stages(plan, PROGRESSIVE_STAGES)
-    _publish(stages["progressive_rebates"].withColumn("month", F.lit(cfg.month)), output,
-             "progressive_rebates")
+    _publish(stages["progressive_rebates"], output, "progressive_rebates", cfg.month)
     return stages["progressive_rebates"]
 
 
@@ -105,7 +112,8 @@ def retro_rebate_run(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT,
     plan = RebatePlan(Tables(spark, root, cfg.market_scope), cfg,
                       run_store(spark, "retro_rebate_run"))
     stages = _stages(plan, RETRO_STAGES)
-    _publish(stages["retro_line_rebates"], output, "retro_line_rebates")
+    _publish(stages["retro_line_rebates"], output, "retro_line_rebates", cfg.month,
+             column="settled_month")
     return stages["retro_line_rebates"]
 
 
