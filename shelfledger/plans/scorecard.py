@@ -460,3 +460,35 @@ WITH RECURSIVE walk(entity, account_id, cur, parent, depth) AS (
 SELECT entity, account_id, cur AS root_account_id, CAST(depth AS INTEGER) AS depth
 FROM walk WHERE parent IS NULL
 """
+
+
+# Payment days per account from fixed codes, then text patterns in order, as DuckDB SQL over
+# the raw accounts.
+SUPPLIER_PAYMENT_DAYS_SQL = r"""
+SELECT account_id, sup_id, payment_term, CAST(CASE
+    WHEN payment_term = '0001' THEN 1
+    WHEN payment_term IN ('0002', '0018', '0019') THEN 7
+    WHEN payment_term IN ('0003', '0020', '0021', '0022') THEN 10
+    WHEN payment_term IN ('0004', 'Z114') THEN 14
+    WHEN payment_term = 'Z115' THEN 15
+    WHEN payment_term = '0032' THEN 21
+    WHEN payment_term = '0034' THEN 28
+    WHEN payment_term IN ('0005', '0023', '0025', '0026', '0028', '0030', 'Z130') THEN 30
+    WHEN payment_term IN ('0006', '0033') THEN 45
+    WHEN payment_term IN ('0007', '0024', '0027', '0029', '0031', '0035') THEN 60
+    WHEN payment_term IN ('0008', '0009', '0010', '0011', '0012', '0013', '0014', '0015', '0016')
+      THEN 90 + 30 * (CAST(payment_term AS INTEGER) - 8)
+    WHEN payment_term = '0017' THEN 365
+    WHEN strpos(payment_term, 'days') > 0
+      THEN TRY_CAST(NULLIF(regexp_extract(payment_term, '(\d+)', 1), '') AS INTEGER)
+    WHEN strpos(payment_term, 'End Of Month') > 0 OR strpos(payment_term, 'from Invoice Date') > 0
+      THEN TRY_CAST(NULLIF(regexp_extract(payment_term, '(\d+) Days', 1), '') AS INTEGER)
+    WHEN regexp_full_match(payment_term, 'Z0\d\d')
+      THEN CAST(substr(payment_term, 3, 2) AS INTEGER)
+    WHEN regexp_matches(payment_term, 'Days_\d+_End_Of_Month')
+      THEN TRY_CAST(regexp_extract(payment_term, 'Days_(\d+)_End_Of_Month', 1) AS INTEGER)
+    WHEN regexp_full_match(payment_term, '[A-Z]{1,2}\d+')
+      THEN TRY_CAST(regexp_extract(payment_term, '[A-Z]{1,2}(\d+)', 1) AS INTEGER)
+  END AS INTEGER) AS payment_days
+FROM accounts
+"""

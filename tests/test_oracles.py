@@ -15,6 +15,8 @@ CASES = [
     ("excise_lookup", rebates.excise_lookup, rebates.EXCISE_VERSIONS_SQL),
     ("launch_markers", rebates.launch_markers, rebates.LAUNCH_MARKERS_SQL),
     ("supplier_roots", scorecard.supplier_roots, scorecard.SUPPLIER_ROOTS_SQL),
+    ("supplier_payment_days", scorecard.supplier_payment_days,
+     scorecard.SUPPLIER_PAYMENT_DAYS_SQL),
     ("land_stock_movements", landing.land_stock_movements, landing.LANDED_STOCK_MOVEMENTS_SQL),
     ("land_customer_orders", landing.land_customer_orders, landing.CUSTOMER_ORDER_REFRESH_SQL),
 ]
