@@ -492,3 +492,49 @@ SELECT account_id, sup_id, payment_term, CAST(CASE
   END AS INTEGER) AS payment_days
 FROM accounts
 """
+
+
+# Sales lines of successful store orders with their euro measures, as DuckDB SQL over the raw
+# customer orders. On a rounding tie of a double (vat_eur, vat_rate) the engines may differ
+# by one cent: Spark rounds the double's shortest decimal form half up.
+SALES_LINES_SQL = """
+WITH items AS (
+  SELECT order_id, entity, warehouse_id, order_date, customer_id, status, is_cancelled,
+         unnest(items) AS it
+  FROM (SELECT DISTINCT * FROM customer_orders WHERE is_dmart AND is_successful)
+),
+measures AS (
+  SELECT *,
+         CAST(it.quantity_sold AS DOUBLE) * CAST(it.eur.unit_paid AS DOUBLE) AS sold_eur,
+         CASE WHEN CAST(it.eur.paid AS DOUBLE) <> 0
+              THEN CAST(it.eur.paid_net AS DOUBLE) / CAST(it.eur.paid AS DOUBLE) END AS r_eur,
+         CAST(it.quantity_sold AS DOUBLE) * CAST(it.local.unit_paid AS DOUBLE) AS sold_local,
+         CASE WHEN CAST(it.local.paid AS DOUBLE) <> 0
+              THEN CAST(it.local.paid_net AS DOUBLE) / CAST(it.local.paid AS DOUBLE) END AS r_local
+  FROM items
+),
+netted AS (
+  SELECT *,
+         CASE WHEN CAST(it.eur.unit_paid AS DOUBLE) > 0 AND CAST(it.eur.paid AS DOUBLE) <> 0
+              THEN sold_eur * r_eur ELSE 0.0 END AS net_sold_eur,
+         CASE WHEN CAST(it.local.unit_paid AS DOUBLE) > 0 AND CAST(it.local.paid AS DOUBLE) <> 0
+              THEN sold_local * r_local ELSE 0.0 END AS net_sold_local
+  FROM measures
+)
+SELECT order_id, entity, warehouse_id, order_date, customer_id, it.sku AS sku,
+       it.quantity_sold AS quantity_sold, sold_eur, net_sold_eur,
+       round(sold_eur - net_sold_eur, 2) AS vat_eur,
+       CASE WHEN CAST(it.eur.paid_net AS DOUBLE) <> 0
+            THEN round((CAST(it.eur.paid AS DOUBLE) - CAST(it.eur.paid_net AS DOUBLE))
+                       / CAST(it.eur.paid_net AS DOUBLE), 2) END AS vat_rate,
+       CAST(it.eur.unit_discount AS DOUBLE) * CAST(it.quantity_sold AS DOUBLE) * r_eur
+         AS discount_eur,
+       CASE WHEN CAST(it.eur.unit_discount AS DOUBLE) > 0 THEN CAST(it.eur.paid_net AS DOUBLE)
+            ELSE 0.0 END AS promo_sales_eur,
+       CAST(it.eur.cogs AS DOUBLE) AS cost_eur,
+       coalesce(CAST(it.eur.supplier_funded AS DOUBLE), 0.0) AS funding_eur,
+       net_sold_local,
+       lower(trim(status)) <> 'cancelled' AND NOT is_cancelled
+         AND NOT (it.quantity_ordered IS NOT DISTINCT FROM it.quantity_delivered) AS is_partial
+FROM netted
+"""

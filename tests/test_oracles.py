@@ -52,3 +52,22 @@ def test_matches_duckdb(spark, data_root, folder, name, query, sql):
     want = con.execute(sql).fetchall()
     got = query(spark, root).collect()
     assert _rows(got) == _rows(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_sales_lines_match_duckdb(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute("CREATE VIEW customer_orders AS SELECT * FROM "
+                f"read_parquet('{root}/customer_orders.parquet')")
+    want = _rows(con.execute(scorecard.SALES_LINES_SQL).fetchall())
+    got = _rows(scorecard.sales_lines(spark, root).collect())
+    assert len(got) == len(want)
+    rounded = {9, 10}
+    for g, w in zip(got, want):
+        assert [v for i, v in enumerate(g) if i not in rounded] == \
+            [v for i, v in enumerate(w) if i not in rounded]
+        for i in rounded:
+            assert (g[i] is None) == (w[i] is None)
+            if g[i] is not None:
+                assert abs(g[i] - w[i]) <= 0.0100001
