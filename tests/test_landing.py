@@ -94,3 +94,14 @@ def test_approx_audience_close_to_exact(spark, data_root):
     worst = max(max(abs(r.customers - r.c) / max(r.c, 1), abs(r.orders - r.o) / max(r.o, 1))
                 for r in rows)
     assert worst <= 0.03
+
+
+def test_stock_movements_written_by_month(spark, data_root, scratch_dir):
+    sm = _tables(os.path.join(data_root, "sf0.001"), spark, "stock_movements")
+    path = os.path.join(scratch_dir, "movements")
+    ld.write_landed_stock_movements(sm, path)
+    ld.write_landed_stock_movements(sm, path)
+    landed = spark.read.parquet(path)
+    assert landed.count() == ld.land_stock_movements(sm).count()
+    months = {r.stock_month for r in landed.select("stock_month").distinct().collect()}
+    assert months and all(m.day == 1 for m in months)
