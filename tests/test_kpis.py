@@ -50,3 +50,19 @@ def test_sales_front_margin(spark):
     assert r.front_margin == pytest.approx(0.35)
     assert r.promo_share == pytest.approx(0.1)
     assert (r.customers, r.skus, r.orders, r.warehouses) == (1, 2, 2, 1)
+
+
+def test_working_capital_days(spark):
+    schema = ("entity string, month string, quarter string, " + DIMS + ", sku string, "
+              "stock_value double, cogs double, days_in_month int, days_in_quarter int, "
+              "payment_days int")
+    facts = spark.createDataFrame([
+        ("QK_AT", "2025-11-01", "Q4-2025", *ONE, "a", 400.0, 500.0, 30, 92, 45),
+        ("QK_AT", "2025-11-01", "Q4-2025", *ONE, "b", 200.0, 400.0, 30, 92, 30),
+    ], schema)
+    rows = kp.working_capital_kpis(facts).collect()
+    month = _supplier_month(rows)["QK_AT"]
+    assert (month.payment_days, month.doh, month.dpo) == (45, 20.0, 25.0)
+    quarter = next(r for r in rows if r.time_granularity == "Quarterly"
+                   and r.division_type == "division" and r.supplier_level == "supplier")
+    assert quarter.doh == round(600 / (900 / (92 / 3)), 2)
