@@ -603,3 +603,38 @@ FROM pairs p
 LEFT JOIN (SELECT supplier_id, count(DISTINCT sku) AS n FROM pairs GROUP BY supplier_id) c
   ON c.supplier_id = p.supplier_id
 """
+
+
+# Store-listed catalog SKUs with the earliest chain record per entity and SKU, as DuckDB SQL
+# over the raw catalog (ties broken by the same keys, in the same order, as the job).
+CATALOG_PRODUCTS_SQL = """
+WITH listed AS (
+  SELECT *,
+         list_max(list_transform(
+           list_filter(vendor_products, lambda v: v.is_dmart AND v.vat_rate IS NOT NULL),
+           lambda v: v.vat_rate)) AS store_vat_rate,
+         list_sort(list_distinct(list_filter(barcodes, lambda b: b IS NOT NULL))) AS codes
+  FROM catalog
+  WHERE list_bool_or(list_transform(vendor_products, lambda v: v.is_dmart))
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY entity, sku
+           ORDER BY chain_created_at ASC NULLS LAST, master_created_at DESC NULLS LAST,
+                    product_name DESC NULLS LAST, store_vat_rate DESC NULLS LAST,
+                    chain_id ASC NULLS LAST, master_product_id ASC NULLS LAST,
+                    pim_product_id ASC NULLS LAST, brand_id ASC NULLS LAST) AS rn
+  FROM listed
+)
+SELECT entity, sku, country_code, master_product_id, brand_name,
+       store_vat_rate AS vat_rate,
+       CASE WHEN len(codes) > 0 THEN array_to_string(codes, ',') END AS barcodes,
+       master_categories[1].names.level_one AS categ_level_one,
+       master_categories[1].names.level_two AS categ_level_two,
+       master_categories[1].names.level_three AS categ_level_three,
+       master_categories[1].ids.level_one AS categ_level_one_id,
+       master_categories[1].ids.level_two AS categ_level_two_id,
+       master_categories[1].ids.level_three AS categ_level_three_id,
+       chain_created_at
+FROM ranked WHERE rn = 1
+"""

@@ -14,6 +14,7 @@ CASES = [
     ("term_clusters", rebates.term_clusters, rebates.TERM_CLUSTERS_SQL),
     ("excise_lookup", rebates.excise_lookup, rebates.EXCISE_VERSIONS_SQL),
     ("launch_markers", rebates.launch_markers, rebates.LAUNCH_MARKERS_SQL),
+    ("catalog_products", rebates.catalog_products, rebates.CATALOG_PRODUCTS_SQL),
     ("supplier_roots", scorecard.supplier_roots, scorecard.SUPPLIER_ROOTS_SQL),
     ("supplier_payment_days", scorecard.supplier_payment_days,
      scorecard.SUPPLIER_PAYMENT_DAYS_SQL),
@@ -21,7 +22,7 @@ CASES = [
     ("land_customer_orders", landing.land_customer_orders, landing.CUSTOMER_ORDER_REFRESH_SQL),
 ]
 TABLES = ("contracts", "contract_terms", "excise_rates", "stock_movements", "customer_orders",
-          "purchase_orders", "accounts")
+          "purchase_orders", "accounts", "catalog")
 
 
 def _norm(v):
