@@ -638,3 +638,35 @@ SELECT entity, sku, country_code, master_product_id, brand_name,
        chain_created_at
 FROM ranked WHERE rn = 1
 """
+
+
+# Preferred supplier with the latest start per entity, SKU, warehouse and store, as DuckDB SQL
+# over the raw supplier links (ties broken by the same keys, in the same order, as the job).
+PREFERRED_SUPPLIERS_SQL = """
+WITH offered AS (
+  SELECT entity, country_code, sku, unnest(suppliers) AS sup FROM product_suppliers
+),
+preferred AS (
+  SELECT entity, country_code, sku, sup.supplier_id AS supplier_id,
+         sup.supplier_name AS supplier_name, sup.updated_at AS updated_at,
+         sup.warehouses AS whs
+  FROM offered WHERE sup.is_preferred
+),
+placed AS (
+  SELECT p.entity, p.country_code, p.sku, p.supplier_id, p.supplier_name, p.updated_at,
+         x.wh.warehouse_id AS warehouse_id, x.wh.store_id AS store_id,
+         x.wh.is_dmart AS is_dmart, x.wh.start_date AS start_date
+  FROM preferred p LEFT JOIN LATERAL (SELECT unnest(p.whs) AS wh) x ON true
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY entity, sku, warehouse_id, store_id
+           ORDER BY start_date DESC NULLS LAST, supplier_id ASC NULLS LAST,
+                    updated_at DESC NULLS LAST, supplier_name ASC NULLS LAST,
+                    country_code ASC NULLS LAST, is_dmart ASC NULLS LAST) AS rn
+  FROM placed
+)
+SELECT entity, sku, warehouse_id, store_id, country_code,
+       CAST(supplier_id AS VARCHAR) AS supplier_id, supplier_name, is_dmart, start_date
+FROM ranked WHERE rn = 1
+"""
