@@ -670,3 +670,39 @@ SELECT entity, sku, warehouse_id, store_id, country_code,
        CAST(supplier_id AS VARCHAR) AS supplier_id, supplier_name, is_dmart, start_date
 FROM ranked WHERE rn = 1
 """
+
+
+# Distinct purchase lines, receipts and returns with delivery time and quantity (receipt
+# markets ro and tr prefer the receipt), costs, store flag and local return time, as DuckDB
+# SQL over the raw orders and warehouses.
+PURCHASE_LINES_SQL = """
+WITH order_lines AS (
+  SELECT po.*, x.l FROM purchase_orders po LEFT JOIN LATERAL (SELECT unnest(po.lines) AS l) x ON true
+),
+receipts AS (
+  SELECT o.*, y.r FROM order_lines o LEFT JOIN LATERAL (SELECT unnest(o.l.receiving) AS r) y ON true
+),
+returns AS (
+  SELECT c.*, z.ret FROM receipts c LEFT JOIN LATERAL (SELECT unnest(c.l.returns) AS ret) z ON true
+),
+warehouse AS (
+  SELECT warehouse_id, any_value(is_dmart) AS is_store FROM warehouses GROUP BY warehouse_id
+)
+SELECT DISTINCT t.entity, t.country_code, t.order_id, t.parent_order_id,
+       lower(trim(t.status)) AS status, t.supplier_id, t.warehouse_id, w.is_store,
+       t.l.sku AS sku,
+       CASE WHEN t.country_code IN ('ro', 'tr') AND t.r IS NOT NULL THEN t.r.received_at
+            ELSE t.fulfilled_at END AS delivered_at,
+       CASE WHEN t.country_code IN ('ro', 'tr') AND t.r.received_qty IS NOT NULL
+            THEN t.r.received_qty ELSE t.l.quantity_delivered END AS delivered_qty,
+       t.l.eur.unit_cost AS unit_cost, t.l.eur.unit_cost_with_vat AS unit_cost_with_vat,
+       t.l.product.vat_rate AS vat_rate,
+       t.ret.status AS return_status, t.ret.reason AS return_reason,
+       t.ret.quantity AS return_qty,
+       timezone(CASE t.country_code WHEN 'at' THEN 'Europe/Vienna' WHEN 'cz' THEN 'Europe/Prague'
+                     WHEN 'dk' THEN 'Europe/Copenhagen' WHEN 'hu' THEN 'Europe/Budapest'
+                     WHEN 'pl' THEN 'Europe/Warsaw' WHEN 'ro' THEN 'Europe/Bucharest'
+                     WHEN 'gr' THEN 'Europe/Athens' WHEN 'tr' THEN 'Europe/Istanbul' END,
+                t.ret.completed_at) AS return_completed_local
+FROM returns t LEFT JOIN warehouse w ON w.warehouse_id = t.warehouse_id
+"""

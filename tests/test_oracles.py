@@ -16,6 +16,7 @@ CASES = [
     ("launch_markers", rebates.launch_markers, rebates.LAUNCH_MARKERS_SQL),
     ("catalog_products", rebates.catalog_products, rebates.CATALOG_PRODUCTS_SQL),
     ("preferred_suppliers", rebates.preferred_suppliers, rebates.PREFERRED_SUPPLIERS_SQL),
+    ("purchase_lines", rebates.purchase_lines, rebates.PURCHASE_LINES_SQL),
     ("supplier_roots", scorecard.supplier_roots, scorecard.SUPPLIER_ROOTS_SQL),
     ("supplier_payment_days", scorecard.supplier_payment_days,
      scorecard.SUPPLIER_PAYMENT_DAYS_SQL),
@@ -23,7 +24,7 @@ CASES = [
     ("land_customer_orders", landing.land_customer_orders, landing.CUSTOMER_ORDER_REFRESH_SQL),
 ]
 TABLES = ("contracts", "contract_terms", "excise_rates", "stock_movements", "customer_orders",
-          "purchase_orders", "accounts", "catalog", "product_suppliers")
+          "purchase_orders", "accounts", "catalog", "product_suppliers", "warehouses")
 
 
 def _norm(v):
