@@ -706,3 +706,43 @@ SELECT DISTINCT t.entity, t.country_code, t.order_id, t.parent_order_id,
                 t.ret.completed_at) AS return_completed_local
 FROM returns t LEFT JOIN warehouse w ON w.warehouse_id = t.warehouse_id
 """
+
+
+# Net and gross unit cost of every purchase line after the excise in force at delivery, as
+# DuckDB SQL over the raw orders, warehouses and excise sheet.
+EXCISE_ADJUSTED_COSTS_SQL = """
+WITH lines AS (
+""" + PURCHASE_LINES_SQL + """
+),
+numbered AS (SELECT *, row_number() OVER () AS line_no FROM lines),
+versions AS (
+  SELECT DISTINCT trim(country_code) AS country_code, sku, tax, trim(type) AS type,
+         start_date, end_date
+  FROM excise_rates
+),
+ranked AS (
+  SELECT n.*, v.tax AS excise_tax, v.type AS excise_type,
+         row_number() OVER (PARTITION BY n.line_no
+                            ORDER BY v.start_date DESC NULLS LAST, v.tax DESC NULLS LAST,
+                                     v.type DESC NULLS LAST, v.end_date DESC NULLS LAST) AS rn
+  FROM numbered n
+  LEFT JOIN versions v
+    ON v.country_code = n.country_code AND v.sku = n.sku
+   AND CAST(v.start_date AS TIMESTAMP) <= n.delivered_at
+   AND (v.end_date IS NULL OR n.delivered_at <= CAST(v.end_date AS TIMESTAMP))
+),
+costed AS (
+  SELECT *, CAST(unit_cost AS DOUBLE) AS cost, CAST(unit_cost_with_vat AS DOUBLE) AS cwv,
+         CASE excise_type
+              WHEN 'Absolute' THEN CAST(unit_cost AS DOUBLE) - CAST(excise_tax AS DOUBLE)
+              WHEN 'Percentage' THEN CAST(unit_cost AS DOUBLE)
+                                     * (1.0 - CAST(excise_tax AS DOUBLE))
+              ELSE CAST(unit_cost AS DOUBLE) END AS net_cost
+  FROM ranked WHERE rn = 1
+)
+SELECT order_id, sku, delivered_at, excise_tax, excise_type, net_cost,
+       CASE WHEN cost IS NULL THEN NULL
+            WHEN excise_tax IS NOT NULL AND cost <> 0 THEN net_cost * cwv / cost
+            ELSE cwv END AS gross_cost
+FROM costed
+"""

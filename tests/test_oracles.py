@@ -17,6 +17,8 @@ CASES = [
     ("catalog_products", rebates.catalog_products, rebates.CATALOG_PRODUCTS_SQL),
     ("preferred_suppliers", rebates.preferred_suppliers, rebates.PREFERRED_SUPPLIERS_SQL),
     ("purchase_lines", rebates.purchase_lines, rebates.PURCHASE_LINES_SQL),
+    ("excise_adjusted_costs", rebates.excise_adjusted_costs,
+     rebates.EXCISE_ADJUSTED_COSTS_SQL),
     ("supplier_roots", scorecard.supplier_roots, scorecard.SUPPLIER_ROOTS_SQL),
     ("supplier_payment_days", scorecard.supplier_payment_days,
      scorecard.SUPPLIER_PAYMENT_DAYS_SQL),
