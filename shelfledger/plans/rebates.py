@@ -746,3 +746,43 @@ SELECT order_id, sku, delivered_at, excise_tax, excise_type, net_cost,
             ELSE cwv END AS gross_cost
 FROM costed
 """
+
+
+# Lineage labels of purchase orders for December 2025, as DuckDB SQL over the raw orders and
+# warehouses (eligible: done or confirmed, or partially inbounded in receipt markets).
+ORDER_LINEAGE_SQL = """
+WITH lines AS (
+""" + PURCHASE_LINES_SQL + """
+),
+orders AS (
+  SELECT DISTINCT order_id, parent_order_id, status, delivered_at, country_code FROM lines
+),
+eligible AS (
+  SELECT * FROM orders
+  WHERE status IN ('done', 'confirmed')
+     OR (status = 'partially_inbounded' AND country_code IN ('ro', 'tr'))
+),
+labelled AS (
+  SELECT order_id, 'regular' AS label, delivered_at, parent_order_id FROM eligible o
+  WHERE status <> 'confirmed'
+    AND NOT EXISTS (SELECT 1 FROM eligible c WHERE c.parent_order_id = o.order_id)
+  UNION ALL
+  SELECT order_id, 'last_updated_po', delivered_at, parent_order_id FROM eligible
+  WHERE parent_order_id IS NOT NULL
+    AND delivered_at >= TIMESTAMP '2025-12-01' AND delivered_at < TIMESTAMP '2026-01-01'
+  UNION ALL
+  SELECT order_id, 'original_of_last_updated_po', delivered_at, parent_order_id FROM eligible o
+  WHERE delivered_at < TIMESTAMP '2025-12-01'
+    AND EXISTS (SELECT 1 FROM eligible c
+                WHERE c.parent_order_id = o.order_id
+                  AND c.delivered_at >= TIMESTAMP '2025-12-01'
+                  AND c.delivered_at < TIMESTAMP '2026-01-01')
+  UNION ALL
+  SELECT order_id, 'updated_next_months', delivered_at, parent_order_id FROM eligible o
+  WHERE delivered_at >= TIMESTAMP '2025-12-01' AND delivered_at < TIMESTAMP '2026-01-01'
+    AND EXISTS (SELECT 1 FROM orders c
+                WHERE c.parent_order_id = o.order_id
+                  AND c.delivered_at >= TIMESTAMP '2026-01-01')
+)
+SELECT DISTINCT order_id, label, delivered_at, parent_order_id FROM labelled
+"""
