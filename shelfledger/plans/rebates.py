@@ -708,9 +708,9 @@ FROM returns t LEFT JOIN warehouse w ON w.warehouse_id = t.warehouse_id
 """
 
 
-# Net and gross unit cost of every purchase line after the excise in force at delivery, as
-# DuckDB SQL over the raw orders, warehouses and excise sheet.
-EXCISE_ADJUSTED_COSTS_SQL = """
+# Every purchase line with the excise in force at delivery and its net and gross unit cost,
+# as DuckDB SQL over the raw orders, warehouses and excise sheet.
+COSTED_PURCHASE_LINES_SQL = """
 WITH lines AS (
 """ + PURCHASE_LINES_SQL + """
 ),
@@ -740,13 +740,19 @@ costed AS (
               ELSE CAST(unit_cost AS DOUBLE) END AS net_cost
   FROM ranked WHERE rn = 1
 )
-SELECT order_id, sku, delivered_at, excise_tax, excise_type, net_cost,
+SELECT * EXCLUDE (line_no, rn, cost, cwv),
        CASE WHEN cost IS NULL THEN NULL
             WHEN excise_tax IS NOT NULL AND cost <> 0 THEN net_cost * cwv / cost
             ELSE cwv END AS gross_cost
 FROM costed
 """
 
+# Net and gross unit cost of every purchase line after the excise in force at delivery.
+EXCISE_ADJUSTED_COSTS_SQL = """
+SELECT order_id, sku, delivered_at, excise_tax, excise_type, net_cost, gross_cost
+FROM (""" + COSTED_PURCHASE_LINES_SQL + """)
+"""
+
 
 # Lineage labels of purchase orders for December 2025, as DuckDB SQL over the raw orders and
 # warehouses (eligible: done or confirmed, or partially inbounded in receipt markets).
@@ -786,3 +792,124 @@ labelled AS (
 )
 SELECT DISTINCT order_id, label, delivered_at, parent_order_id FROM labelled
 """
+
+
+# Delivered, returned and net purchase value per country, supplier, SKU for December 2025,
+# as DuckDB SQL over the raw tables: deliveries with their lineage (a replaced original is
+# reversed in the month its amendment arrives), done returns with an allowed reason, and
+# supplier returns and stock corrections (cz, dk) at average cost.
+MONTHLY_SKU_AMOUNTS_SQL = """
+WITH costed AS (
+""" + COSTED_PURCHASE_LINES_SQL + """
+),
+orders AS (
+  SELECT DISTINCT order_id, parent_order_id, status, delivered_at, country_code FROM costed
+),
+eligible AS (
+  SELECT *, CAST(date_trunc('month', delivered_at) AS DATE) AS own_month FROM orders
+  WHERE status IN ('done', 'confirmed')
+     OR (status = 'partially_inbounded' AND country_code IN ('ro', 'tr'))
+),
+events AS (
+  SELECT DISTINCT order_id, delivered_at, label, book_month FROM (
+    SELECT order_id, delivered_at, 'regular' AS label, own_month AS book_month FROM eligible o
+    WHERE status <> 'confirmed'
+      AND NOT EXISTS (SELECT 1 FROM eligible c WHERE c.parent_order_id = o.order_id)
+    UNION ALL
+    SELECT order_id, delivered_at, 'last_updated_po', own_month FROM eligible
+    WHERE parent_order_id IS NOT NULL
+    UNION ALL
+    SELECT o.order_id, o.delivered_at, 'original_of_last_updated_po', c.own_month
+    FROM eligible o JOIN eligible c ON c.parent_order_id = o.order_id
+    WHERE o.own_month < c.own_month
+    UNION ALL
+    SELECT order_id, delivered_at, 'updated_next_months', own_month FROM eligible o
+    WHERE EXISTS (SELECT 1 FROM orders c
+                  WHERE c.parent_order_id = o.order_id
+                    AND CAST(date_trunc('month', c.delivered_at) AS DATE) > o.own_month))
+),
+deliveries AS (
+  SELECT DISTINCT entity, country_code, order_id, supplier_id, warehouse_id, is_store, sku,
+         delivered_at, delivered_qty, net_cost, gross_cost
+  FROM costed
+),
+order_rows AS (
+  SELECT d.entity, d.country_code, CAST(d.supplier_id AS VARCHAR) AS supplier_id, d.sku,
+         CASE WHEN e.label = 'original_of_last_updated_po' THEN 0
+              ELSE d.delivered_qty END AS delivered_qty,
+         CASE WHEN e.label = 'original_of_last_updated_po' THEN d.delivered_qty
+              ELSE 0 END AS returned_qty,
+         d.net_cost, d.gross_cost
+  FROM deliveries d JOIN events e ON e.order_id = d.order_id AND e.delivered_at = d.delivered_at
+  WHERE e.book_month = DATE '2025-12-01'
+),
+return_rows AS (
+  SELECT DISTINCT entity, country_code, order_id, sku, supplier_id, warehouse_id, is_store,
+         lower(trim(return_reason)) AS reason, return_completed_local, return_qty, net_cost,
+         gross_cost, vat_rate, excise_tax
+  FROM costed
+  WHERE (return_qty IS NOT NULL OR return_status IS NOT NULL)
+    AND lower(trim(return_status)) = 'done'
+    AND return_completed_local >= TIMESTAMP '2025-12-01'
+    AND return_completed_local < TIMESTAMP '2026-01-01'
+    AND country_code IN ('at', 'cz', 'dk', 'gr', 'hu', 'pl', 'ro', 'tr')
+    AND lower(trim(return_reason)) IN ('return to suppliers', 'store expired', 'fixing order',
+                                       'store damaged', 'others')
+),
+products AS (
+  SELECT c.entity, c.sku, p.warehouse_id, p.supplier_id
+  FROM (""" + CATALOG_PRODUCTS_SQL + """) c
+  LEFT JOIN (""" + PREFERRED_SUPPLIERS_SQL + """) p ON p.entity = c.entity AND p.sku = c.sku
+),
+stores AS (
+  SELECT warehouse_id, any_value(is_dmart) AS is_dmart FROM warehouses GROUP BY warehouse_id
+),
+movements AS (
+  SELECT entity, country_code, warehouse_id, sku, m.reason AS reason,
+         m.quantity AS quantity, m.average_cost AS average_cost
+  FROM (SELECT entity, country_code, warehouse_id, sku, stock_date, unnest(movements) AS m
+        FROM (SELECT DISTINCT * FROM stock_movements))
+  WHERE stock_date >= DATE '2025-12-01' AND stock_date < DATE '2026-01-01'
+),
+kept AS (
+  SELECT mv.*, s.is_dmart FROM movements mv LEFT JOIN stores s USING (warehouse_id)
+  WHERE mv.reason IS NOT NULL
+    AND (strpos(lower(mv.reason), 'supplier return') > 0
+         OR (strpos(lower(mv.reason), 'other') > 0 AND s.is_dmart = false
+             AND mv.country_code IN ('cz', 'dk')))
+),
+stock_rows AS (
+  SELECT k.entity, k.country_code, sup.supplier_id, k.sku, 0 AS delivered_qty,
+         -sum(k.quantity) AS returned_qty,
+         CAST(k.average_cost AS DOUBLE) AS net_cost, CAST(k.average_cost AS DOUBLE) AS gross_cost
+  FROM kept k
+  LEFT JOIN (SELECT DISTINCT entity, sku, warehouse_id, supplier_id FROM products
+             WHERE warehouse_id IS NOT NULL) sup
+    ON sup.entity = k.entity AND sup.sku = k.sku AND sup.warehouse_id = k.warehouse_id
+  GROUP BY k.entity, k.country_code, k.warehouse_id, k.sku, sup.supplier_id, k.average_cost,
+           k.is_dmart
+),
+ledger AS (
+  SELECT * FROM order_rows
+  UNION ALL
+  SELECT entity, country_code, CAST(supplier_id AS VARCHAR), sku, 0, return_qty, net_cost,
+         gross_cost
+  FROM return_rows
+  UNION ALL
+  SELECT entity, country_code, supplier_id, sku, delivered_qty, returned_qty, net_cost,
+         gross_cost
+  FROM stock_rows
+),
+amounts AS (
+  SELECT entity, country_code, supplier_id, sku,
+         sum(coalesce(net_cost, 0) * coalesce(delivered_qty, 0)) AS delivered_net,
+         sum(coalesce(net_cost, 0) * coalesce(returned_qty, 0)) AS returned_net,
+         sum(coalesce(gross_cost, 0) * coalesce(delivered_qty, 0)) AS delivered_gross,
+         sum(coalesce(gross_cost, 0) * coalesce(returned_qty, 0)) AS returned_gross
+  FROM ledger GROUP BY entity, country_code, supplier_id, sku
+)
+SELECT country_code, supplier_id, sku, DATE '2025-12-01' AS month, delivered_net, returned_net,
+       delivered_gross, returned_gross, delivered_net - returned_net AS net_amount,
+       delivered_gross - returned_gross AS gross_amount
+FROM amounts
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("excise_adjusted_costs", rebates.excise_adjusted_costs,
      rebates.EXCISE_ADJUSTED_COSTS_SQL),
     ("order_lineage", rebates.order_lineage, rebates.ORDER_LINEAGE_SQL),
+    ("monthly_sku_amounts", rebates.monthly_sku_amounts, rebates.MONTHLY_SKU_AMOUNTS_SQL),
     ("supplier_roots", scorecard.supplier_roots, scorecard.SUPPLIER_ROOTS_SQL),
     ("supplier_payment_days", scorecard.supplier_payment_days,
      scorecard.SUPPLIER_PAYMENT_DAYS_SQL),
