@@ -538,3 +538,85 @@ SELECT order_id, entity, warehouse_id, order_date, customer_id, it.sku AS sku,
          AND NOT (it.quantity_ordered IS NOT DISTINCT FROM it.quantity_delivered) AS is_partial
 FROM netted
 """
+
+
+# Latest catalog record per SKU and warehouse with cleaned category levels and level zero,
+# as DuckDB SQL over the raw catalog.
+CATALOG_TAXONOMY_SQL = """
+WITH listed AS (
+  SELECT entity, sku, chain_id, chain_created_at, master_categories, v.warehouse_id AS warehouse_id
+  FROM (SELECT *, unnest(vendor_products) AS v FROM catalog)
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY entity, sku, warehouse_id
+                               ORDER BY chain_created_at DESC NULLS LAST,
+                                        chain_id DESC NULLS LAST) AS rn
+  FROM listed
+)
+SELECT entity, sku, warehouse_id,
+       CASE lower(trim(master_categories[1].names.level_one))
+            WHEN 'bws' THEN 'BWS'
+            WHEN 'bread / bakery' THEN 'Fresh'
+            WHEN 'dairy / chilled / eggs' THEN 'Fresh'
+            WHEN 'general merchandise' THEN 'General Merchandise'
+            WHEN 'beverages' THEN 'Impulse'
+            WHEN 'snacks' THEN 'Impulse'
+            WHEN 'home / pet' THEN 'Non-Food Grocery'
+            WHEN 'personal care / baby / health' THEN 'Non-Food Grocery'
+            WHEN 'smoking / tobacco' THEN 'Non-Food Grocery'
+            WHEN 'frozen' THEN 'Packaged Food'
+            WHEN 'packaged foods' THEN 'Packaged Food'
+            WHEN 'meat / seafood' THEN 'Ultra Fresh'
+            WHEN 'produce' THEN 'Ultra Fresh'
+            WHEN 'ready to consume' THEN 'Ultra Fresh'
+            ELSE '_unknown_' END AS level_zero,
+       coalesce(trim(master_categories[1].names.level_one), '_unknown_') AS level_one,
+       coalesce(trim(master_categories[1].names.level_two), '_unknown_') AS level_two,
+       coalesce(trim(master_categories[1].names.level_three), '_unknown_') AS level_three
+FROM ranked WHERE rn = 1
+"""
+
+
+# Normalised brand and brand owner per entity and SKU, as DuckDB SQL over the raw catalog:
+# the owner named on the same product (latest chain), else the owner most often named for the
+# brand key, else _unknown_.
+BRAND_OWNERS_SQL = r"""
+WITH rec AS (
+  SELECT entity, sku, pim_product_id, chain_id, chain_created_at, brand_owner_name,
+         CASE WHEN brand_name IS NULL OR trim(lower(brand_name)) IN ('', 'unbranded')
+              THEN '_unknown_' ELSE lower(brand_name) END AS brand
+  FROM catalog
+),
+keyed AS (
+  SELECT *, regexp_replace(brand, '[\s_\-&/\\()\[\].,+]', '', 'g') AS brand_key FROM rec
+),
+per_sku AS (
+  SELECT *, row_number() OVER (PARTITION BY entity, sku
+                               ORDER BY chain_created_at DESC NULLS LAST, chain_id DESC NULLS LAST,
+                                        brand ASC, pim_product_id ASC NULLS LAST) AS rn
+  FROM keyed
+),
+by_product AS (
+  SELECT pim_product_id, brand_owner_name AS owner FROM (
+    SELECT *, row_number() OVER (PARTITION BY pim_product_id
+                                 ORDER BY chain_created_at DESC NULLS LAST,
+                                          brand_owner_name DESC) AS rn
+    FROM keyed WHERE brand_owner_name IS NOT NULL AND pim_product_id IS NOT NULL)
+  WHERE rn = 1
+),
+by_key AS (
+  SELECT brand_key, brand_owner_name AS owner FROM (
+    SELECT brand_key, brand_owner_name,
+           row_number() OVER (PARTITION BY brand_key
+                              ORDER BY count(*) DESC, brand_owner_name ASC) AS rn
+    FROM keyed WHERE brand_owner_name IS NOT NULL
+    GROUP BY brand_key, brand_owner_name)
+  WHERE rn = 1
+)
+SELECT s.entity, s.sku, s.brand, s.brand_key,
+       coalesce(p.owner, k.owner, '_unknown_') AS brand_owner
+FROM per_sku s
+LEFT JOIN by_product p ON p.pim_product_id = s.pim_product_id
+LEFT JOIN by_key k ON k.brand_key = s.brand_key
+WHERE s.rn = 1
+"""

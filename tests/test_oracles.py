@@ -22,6 +22,8 @@ CASES = [
     ("order_lineage", rebates.order_lineage, rebates.ORDER_LINEAGE_SQL),
     ("monthly_sku_amounts", rebates.monthly_sku_amounts, rebates.MONTHLY_SKU_AMOUNTS_SQL),
     ("supplier_roots", scorecard.supplier_roots, scorecard.SUPPLIER_ROOTS_SQL),
+    ("catalog_taxonomy", scorecard.catalog_taxonomy, scorecard.CATALOG_TAXONOMY_SQL),
+    ("brand_owners", scorecard.brand_owners, scorecard.BRAND_OWNERS_SQL),
     ("supplier_payment_days", scorecard.supplier_payment_days,
      scorecard.SUPPLIER_PAYMENT_DAYS_SQL),
     ("land_stock_movements", landing.land_stock_movements, landing.LANDED_STOCK_MOVEMENTS_SQL),

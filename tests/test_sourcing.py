@@ -31,3 +31,14 @@ def test_waterfall_priority(spark):
         ("w4", "s3"): ("c4", "qc_catalog"),
         ("w5", "s1"): ("31", "distr_center"),
     }
+
+
+def test_brand_key_drops_spaces_and_punctuation(spark):
+    # Brand names below are made up for the test.
+    df = spark.createDataFrame([(" Acme\\Foods (EU)-x_y&z/w[1].2,3+4 ",), ("UNBRANDED",), (None,),
+                                ("   ",)], "brand_name string")
+    rows = df.select(so.clean_brand("brand_name").alias("b")).select(
+        "b", so.brand_key("b").alias("k")).collect()
+    assert [(r.b, r.k) for r in rows] == [
+        (" acme\\foods (eu)-x_y&z/w[1].2,3+4 ", "acmefoodseuxyzw1234"),
+        ("_unknown_", "unknown"), ("_unknown_", "unknown"), ("_unknown_", "unknown")]
