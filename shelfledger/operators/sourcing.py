@@ -145,16 +145,18 @@ def catalog_suppliers(links: DataFrame, warehouses: DataFrame, taxonomy: DataFra
     """
     wh = distinct_warehouses(warehouses)
     dcs = distribution_centres(warehouses)
-    stores = wh.filter(F.col("is_dmart")).select("entity", F.col("warehouse_id").alias("store_id"))
+    stores = wh.filter(F.col("is_dmart")).select("entity", "warehouse_id")
     own = links.withColumn("link_source", F.lit("direct_link"))
-    at_dc = links.join(dcs, (links["entity"] == dcs["entity"])
-                       & (links["warehouse_id"] == dcs["dc_warehouse_id"])).drop(dcs["entity"])
-    passed = (at_dc.join(stores, "entity")
-              .withColumn("warehouse_id", F.col("store_id")).drop("store_id", "dc_warehouse_id")
-              .join(taxonomy.select("entity", "sku", "warehouse_id"),
-                    ["entity", "sku", "warehouse_id"], "left_semi")
-              .join(links.select("entity", "sku", "warehouse_id").distinct(),
-                    ["entity", "sku", "warehouse_id"], "left_anti")
+    at_dc = (links.join(dcs, (links["entity"] == dcs["entity"])
+                        & (links["warehouse_id"] == dcs["dc_warehouse_id"]))
+             .drop(dcs["entity"]).drop("warehouse_id", "dc_warehouse_id"))
+    # Each store listing without a link of its own meets only the DC links of its SKU, so the
+    # join is keyed by (entity, sku) and never pairs every DC link with every store.
+    unlinked = (taxonomy.select("entity", "sku", "warehouse_id").distinct()
+                .join(stores, ["entity", "warehouse_id"], "left_semi")
+                .join(links.select("entity", "sku", "warehouse_id").distinct(),
+                      ["entity", "sku", "warehouse_id"], "left_anti"))
+    passed = (unlinked.join(at_dc, ["entity", "sku"])
               .withColumn("link_source", F.lit("dc_link")))
     allrows = own.unionByName(passed)
     w = Window.partitionBy("entity", "sku", "warehouse_id").orderBy(
