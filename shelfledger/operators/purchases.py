@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -333,19 +333,18 @@ SHARE_GROUPS = {
 def sku_spend_shares(amounts: DataFrame, products: DataFrame) -> DataFrame:
     """Each SKU's share of VAT-inclusive net spend within supplier, brand and category paths.
 
-    Each total is an aggregate joined back on its group (null-safe, so a null brand or
-    category forms its own group). Partial aggregation keeps a supplier that holds a large
-    share of all SKUs from landing in one task, and the totals side has one row per group.
+    The input has one row per SKU and month, far smaller than the ledger, so each total is a
+    window over that table: the amounts are computed once and re-partitioned per grouping,
+    and the plan stays linear (joining each total back would repeat the whole upstream plan
+    once per grouping). A supplier's window partition holds its SKUs of one month and spills
+    to disk when large. A null brand or category forms its own group.
     """
     attrs = products.select("entity", "sku", "brand_name", "categ_level_one",
                             "categ_level_two", "categ_level_three", "categ_level_four")
     out = amounts.join(attrs, ["entity", "sku"], "left")
     for name, keys in SHARE_GROUPS.items():
-        group = ("country_code", "month", *keys)
-        totals = out.groupBy(*[F.col(k).alias(f"_g_{k}") for k in group]).agg(
-            F.sum("gross_amount").alias(f"total_by_{name}"))
-        cond = [out[k].eqNullSafe(totals[f"_g_{k}"]) for k in group]
-        out = (out.join(totals, cond, "left").drop(*[f"_g_{k}" for k in group])
+        w = Window.partitionBy("country_code", "month", *keys)
+        out = (out.withColumn(f"total_by_{name}", F.sum("gross_amount").over(w))
                .withColumn(f"share_sku_in_{name}",
                            F.when(F.col(f"total_by_{name}") != 0,
                                   F.col("gross_amount") / F.col(f"total_by_{name}"))))
