@@ -620,3 +620,50 @@ LEFT JOIN by_product p ON p.pim_product_id = s.pim_product_id
 LEFT JOIN by_key k ON k.brand_key = s.brand_key
 WHERE s.rn = 1
 """
+
+
+# Purchase order lines of the sourcing evidence window (the 24 complete months before the
+# month of as_of 2026-01-15), as DuckDB SQL over the raw orders.
+SOURCING_LINES_SQL = """
+SELECT DISTINCT po.entity, po.country_code, po.warehouse_id, po.supplier_id,
+       x.l.sku AS sku, x.l.created_at AS created_at, x.l.quantity_ordered AS quantity_ordered
+FROM purchase_orders po LEFT JOIN LATERAL (SELECT unnest(po.lines) AS l) x ON true
+WHERE x.l.created_at >= TIMESTAMP '2024-01-01' AND x.l.created_at < TIMESTAMP '2026-01-01'
+"""
+
+# Supplier of each distribution-centre SKU's latest order line in the evidence window.
+DC_SOURCING_SQL = """
+WITH lines AS (""" + SOURCING_LINES_SQL + """),
+dcs AS (
+  SELECT DISTINCT warehouse_id FROM warehouses
+  WHERE is_distribution_center
+    AND (vendors IS NULL OR len(vendors) = 0
+         OR list_bool_or(list_transform(vendors, lambda v: v.migrated_at IS NULL)))
+)
+SELECT entity, warehouse_id, sku, supplier_id, created_at AS last_order_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity, warehouse_id, sku
+                               ORDER BY created_at DESC NULLS LAST, supplier_id ASC) AS rn
+  FROM lines WHERE warehouse_id IN (SELECT warehouse_id FROM dcs))
+WHERE rn = 1
+"""
+
+# Warehouse-free supplier evidence per SKU: most warehouses served, then quantity, then the
+# latest order, then the smaller supplier id.
+FALLBACK_SOURCING_SQL = """
+WITH lines AS (""" + SOURCING_LINES_SQL + """),
+evidence AS (
+  SELECT DISTINCT entity, sku, supplier_id, warehouse_id, quantity_ordered, created_at
+  FROM lines
+),
+totals AS (
+  SELECT entity, sku, supplier_id, count(DISTINCT warehouse_id) AS warehouses,
+         sum(quantity_ordered) AS quantity, max(created_at) AS last_at
+  FROM evidence GROUP BY entity, sku, supplier_id
+)
+SELECT entity, sku, supplier_id, warehouses, quantity, last_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity, sku
+                               ORDER BY warehouses DESC, quantity DESC NULLS LAST,
+                                        last_at DESC NULLS LAST, supplier_id ASC) AS rn
+  FROM totals)
+WHERE rn = 1
+"""
