@@ -667,3 +667,24 @@ SELECT entity, sku, supplier_id, warehouses, quantity, last_at FROM (
   FROM totals)
 WHERE rn = 1
 """
+
+
+# SKUs on the latest order lines per entity, non-DC warehouse and supplier in the window.
+DIRECT_SOURCING_SQL = """
+WITH lines AS (""" + SOURCING_LINES_SQL + """),
+dcs AS (
+  SELECT DISTINCT warehouse_id FROM warehouses
+  WHERE is_distribution_center
+    AND (vendors IS NULL OR len(vendors) = 0
+         OR list_bool_or(list_transform(vendors, lambda v: v.migrated_at IS NULL)))
+),
+direct AS (SELECT * FROM lines WHERE warehouse_id NOT IN (SELECT warehouse_id FROM dcs)),
+latest AS (
+  SELECT entity, warehouse_id, supplier_id, max(created_at) AS last_order_at
+  FROM direct GROUP BY entity, warehouse_id, supplier_id
+)
+SELECT DISTINCT d.entity, d.warehouse_id, d.supplier_id, d.sku, l.last_order_at
+FROM direct d JOIN latest l
+  ON l.entity = d.entity AND l.warehouse_id = d.warehouse_id AND l.supplier_id = d.supplier_id
+WHERE d.created_at = l.last_order_at
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("catalog_taxonomy", scorecard.catalog_taxonomy, scorecard.CATALOG_TAXONOMY_SQL),
     ("brand_owners", scorecard.brand_owners, scorecard.BRAND_OWNERS_SQL),
     ("dc_sourcing", scorecard.dc_sourcing, scorecard.DC_SOURCING_SQL),
+    ("direct_sourcing", scorecard.direct_sourcing, scorecard.DIRECT_SOURCING_SQL),
     ("fallback_sourcing", scorecard.fallback_sourcing, scorecard.FALLBACK_SOURCING_SQL),
     ("supplier_payment_days", scorecard.supplier_payment_days,
      scorecard.SUPPLIER_PAYMENT_DAYS_SQL),
