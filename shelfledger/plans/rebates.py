@@ -913,3 +913,54 @@ SELECT country_code, supplier_id, sku, DATE '2025-12-01' AS month, delivered_net
        delivered_gross - returned_gross AS gross_amount
 FROM amounts
 """
+
+
+# Done purchase order returns completed in December 2025 whose reason is allowed, as DuckDB
+# SQL over the raw orders, warehouses and excise sheet.
+ORDER_RETURNS_SQL = """
+SELECT DISTINCT country_code, order_id, sku, supplier_id, lower(trim(return_reason)) AS reason,
+       return_completed_local, return_qty, net_cost, gross_cost
+FROM (""" + COSTED_PURCHASE_LINES_SQL + """)
+WHERE (return_qty IS NOT NULL OR return_status IS NOT NULL)
+  AND lower(trim(return_status)) = 'done'
+  AND return_completed_local >= TIMESTAMP '2025-12-01'
+  AND return_completed_local < TIMESTAMP '2026-01-01'
+  AND country_code IN ('at', 'cz', 'dk', 'gr', 'hu', 'pl', 'ro', 'tr')
+  AND lower(trim(return_reason)) IN ('return to suppliers', 'store expired', 'fixing order',
+                                     'store damaged', 'others')
+"""
+
+# Supplier returns and stock corrections (cz, dk) of December 2025 at average cost, with the
+# SKU's preferred supplier at the warehouse, as DuckDB SQL over the raw tables.
+STOCK_RETURNS_SQL = """
+WITH products AS (
+  SELECT c.entity, c.sku, p.warehouse_id, p.supplier_id
+  FROM (""" + CATALOG_PRODUCTS_SQL + """) c
+  LEFT JOIN (""" + PREFERRED_SUPPLIERS_SQL + """) p ON p.entity = c.entity AND p.sku = c.sku
+),
+stores AS (
+  SELECT warehouse_id, any_value(is_dmart) AS is_dmart FROM warehouses GROUP BY warehouse_id
+),
+movements AS (
+  SELECT entity, country_code, warehouse_id, sku, m.reason AS reason,
+         m.quantity AS quantity, m.average_cost AS average_cost
+  FROM (SELECT entity, country_code, warehouse_id, sku, stock_date, unnest(movements) AS m
+        FROM (SELECT DISTINCT * FROM stock_movements))
+  WHERE stock_date >= DATE '2025-12-01' AND stock_date < DATE '2026-01-01'
+),
+kept AS (
+  SELECT mv.*, s.is_dmart FROM movements mv LEFT JOIN stores s USING (warehouse_id)
+  WHERE mv.reason IS NOT NULL
+    AND (strpos(lower(mv.reason), 'supplier return') > 0
+         OR (strpos(lower(mv.reason), 'other') > 0 AND s.is_dmart = false
+             AND mv.country_code IN ('cz', 'dk')))
+)
+SELECT k.country_code, k.warehouse_id, k.sku, sup.supplier_id, k.average_cost,
+       -sum(k.quantity) AS returned_qty, DATE '2025-12-01' AS month
+FROM kept k
+LEFT JOIN (SELECT DISTINCT entity, sku, warehouse_id, supplier_id FROM products
+           WHERE warehouse_id IS NOT NULL) sup
+  ON sup.entity = k.entity AND sup.sku = k.sku AND sup.warehouse_id = k.warehouse_id
+GROUP BY k.entity, k.country_code, k.warehouse_id, k.sku, sup.supplier_id, k.average_cost,
+         k.is_dmart
+"""

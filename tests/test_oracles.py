@@ -20,6 +20,8 @@ CASES = [
     ("excise_adjusted_costs", rebates.excise_adjusted_costs,
      rebates.EXCISE_ADJUSTED_COSTS_SQL),
     ("order_lineage", rebates.order_lineage, rebates.ORDER_LINEAGE_SQL),
+    ("order_returns", rebates.order_returns, rebates.ORDER_RETURNS_SQL),
+    ("stock_returns", rebates.stock_returns, rebates.STOCK_RETURNS_SQL),
     ("monthly_sku_amounts", rebates.monthly_sku_amounts, rebates.MONTHLY_SKU_AMOUNTS_SQL),
     ("supplier_roots", scorecard.supplier_roots, scorecard.SUPPLIER_ROOTS_SQL),
     ("catalog_taxonomy", scorecard.catalog_taxonomy, scorecard.CATALOG_TAXONOMY_SQL),
