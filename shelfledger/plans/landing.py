@@ -53,3 +53,13 @@ SELECT order_id, entity, warehouse_id, order_date, status,
 FROM (SELECT DISTINCT * FROM customer_orders)
 WHERE order_date BETWEEN DATE '2025-12-01' AND DATE '2026-01-15'
 """
+
+# Distinct usable purchase order rows with their creation month, as DuckDB SQL over the raw
+# export.
+LANDED_PURCHASE_ORDERS_SQL = """
+SELECT order_id, supplier_id, warehouse_id, status, created_at, updated_at,
+       CAST(date_trunc('month', created_at) AS DATE) AS created_month
+FROM (SELECT DISTINCT * FROM purchase_orders)
+WHERE order_id IS NOT NULL AND supplier_id IS NOT NULL AND warehouse_id IS NOT NULL
+  AND created_at IS NOT NULL AND trim(status) IS NOT NULL
+"""

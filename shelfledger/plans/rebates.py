@@ -964,3 +964,29 @@ LEFT JOIN (SELECT DISTINCT entity, sku, warehouse_id, supplier_id FROM products
 GROUP BY k.entity, k.country_code, k.warehouse_id, k.sku, sup.supplier_id, k.average_cost,
          k.is_dmart
 """
+
+
+# Valid term versions of the contracts in force in December 2025 with waiver-adjusted starts,
+# as DuckDB SQL over the raw contracts and terms.
+VALID_TERM_VERSIONS_SQL = """
+WITH in_force AS (""" + CONTRACTS_IN_FORCE_SQL + """),
+terms AS (
+  SELECT t.*, f.status_used FROM contract_terms t
+  JOIN (SELECT contract_id, status_used FROM in_force) f USING (contract_id)
+),
+versions AS (
+  SELECT *, max(CASE WHEN start_date <= DATE '2025-12-01' THEN start_date END) OVER (
+           PARTITION BY entity, global_supplier_id, trim(name), contract_id, frequency,
+                        brand_name, scope_name) AS latest
+  FROM terms
+)
+SELECT term_id, contract_id, status_used,
+       CASE WHEN status_used = 'Active' AND waive_condition = 'First Number of Months'
+                 AND waive_value IS NOT NULL
+            THEN CAST(date_trunc('month', start_date)
+                      + to_months(CAST(trunc(waive_value) AS INTEGER)) AS DATE)
+            ELSE start_date END AS start_used,
+       end_date
+FROM versions
+WHERE status_used = 'Active' OR start_date = latest
+"""

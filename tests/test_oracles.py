@@ -11,6 +11,8 @@ from shelfledger.plans import landing, rebates, scorecard
 
 CASES = [
     ("contracts_in_force", rebates.contracts_in_force, rebates.CONTRACTS_IN_FORCE_SQL),
+    ("valid_term_versions", rebates.valid_term_versions, rebates.VALID_TERM_VERSIONS_SQL),
+    ("land_purchase_orders", landing.land_purchase_orders, landing.LANDED_PURCHASE_ORDERS_SQL),
     ("term_clusters", rebates.term_clusters, rebates.TERM_CLUSTERS_SQL),
     ("excise_lookup", rebates.excise_lookup, rebates.EXCISE_VERSIONS_SQL),
     ("launch_markers", rebates.launch_markers, rebates.LAUNCH_MARKERS_SQL),
