@@ -966,13 +966,15 @@ GROUP BY k.entity, k.country_code, k.warehouse_id, k.sku, sup.supplier_id, k.ave
 """
 
 
-# Valid term versions of the contracts in force in December 2025 with waiver-adjusted starts,
-# as DuckDB SQL over the raw contracts and terms.
-VALID_TERM_VERSIONS_SQL = """
+# Valid term versions of the contracts in force in December 2025 with waiver-adjusted starts
+# and every term column, as DuckDB SQL over the raw contracts and terms.
+VALID_TERMS_SQL = """
 WITH in_force AS (""" + CONTRACTS_IN_FORCE_SQL + """),
 terms AS (
-  SELECT t.*, f.status_used FROM contract_terms t
+  SELECT t.*, f.status_used, c.account_id
+  FROM contract_terms t
   JOIN (SELECT contract_id, status_used FROM in_force) f USING (contract_id)
+  JOIN (SELECT contract_id, account_id FROM contracts) c USING (contract_id)
 ),
 versions AS (
   SELECT *, max(CASE WHEN start_date <= DATE '2025-12-01' THEN start_date END) OVER (
@@ -980,13 +982,41 @@ versions AS (
                         brand_name, scope_name) AS latest
   FROM terms
 )
-SELECT term_id, contract_id, status_used,
+SELECT * EXCLUDE (latest),
        CASE WHEN status_used = 'Active' AND waive_condition = 'First Number of Months'
                  AND waive_value IS NOT NULL
             THEN CAST(date_trunc('month', start_date)
                       + to_months(CAST(trunc(waive_value) AS INTEGER)) AS DATE)
-            ELSE start_date END AS start_used,
-       end_date
+            ELSE start_date END AS start_used
 FROM versions
 WHERE status_used = 'Active' OR start_date = latest
 """
+
+VALID_TERM_VERSIONS_SQL = """
+SELECT term_id, contract_id, status_used, start_used, end_date FROM (""" + VALID_TERMS_SQL + """)
+"""
+
+# One row per valid term and tier for December 2025 with the account's supplier, finance and
+# owner ids and the term's cluster.
+CONTRACT_TERM_TIERS_SQL = """
+WITH valid AS (""" + VALID_TERMS_SQL + """),
+tiers AS (
+  SELECT DISTINCT term_id, tier_number, threshold, threshold_type, rebate, rebate_type,
+         calculated_against
+  FROM term_tiers
+)
+SELECT DATE '2025-12-01' AS month, v.term_id, t.tier_number, v.contract_id, v.entity,
+       a.sup_id, a.finance_id, a.owner_id, v.name,
+       CASE WHEN lower(trim(v.name)) LIKE '%progressive%' THEN 'progressive'
+            WHEN lower(trim(v.name)) LIKE '%minimum service level rebate%' THEN 'service_level'
+            WHEN lower(trim(v.name)) LIKE '%new launch discount%' THEN 'new_launch'
+            WHEN lower(trim(v.name)) IN ('new dmart location opening fee',
+                                         'supplier account opening fee',
+                                         'supplier new store opening promotional support')
+                 THEN 'opening_fee'
+            ELSE 'standard' END AS cluster,
+       v.value, v.value_type, v.frequency, v.applicability, t.threshold, t.rebate
+FROM valid v
+LEFT JOIN tiers t ON t.term_id = v.term_id
+LEFT JOIN accounts a ON a.account_id = v.account_id
+"""

@@ -12,6 +12,7 @@ from shelfledger.plans import landing, rebates, scorecard
 CASES = [
     ("contracts_in_force", rebates.contracts_in_force, rebates.CONTRACTS_IN_FORCE_SQL),
     ("valid_term_versions", rebates.valid_term_versions, rebates.VALID_TERM_VERSIONS_SQL),
+    ("contract_term_tiers", rebates.contract_term_tiers, rebates.CONTRACT_TERM_TIERS_SQL),
     ("land_purchase_orders", landing.land_purchase_orders, landing.LANDED_PURCHASE_ORDERS_SQL),
     ("term_clusters", rebates.term_clusters, rebates.TERM_CLUSTERS_SQL),
     ("excise_lookup", rebates.excise_lookup, rebates.EXCISE_VERSIONS_SQL),
@@ -37,7 +38,8 @@ CASES = [
     ("land_customer_orders", landing.land_customer_orders, landing.CUSTOMER_ORDER_REFRESH_SQL),
 ]
 TABLES = ("contracts", "contract_terms", "excise_rates", "stock_movements", "customer_orders",
-          "purchase_orders", "accounts", "catalog", "product_suppliers", "warehouses")
+          "purchase_orders", "accounts", "catalog", "product_suppliers", "warehouses",
+          "term_tiers")
 
 
 def _norm(v):
