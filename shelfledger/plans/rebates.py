@@ -971,10 +971,10 @@ GROUP BY k.entity, k.country_code, k.warehouse_id, k.sku, sup.supplier_id, k.ave
 VALID_TERMS_SQL = """
 WITH in_force AS (""" + CONTRACTS_IN_FORCE_SQL + """),
 terms AS (
-  SELECT t.*, f.status_used, c.account_id
+  SELECT t.*, f.status_used, c.account_id, c.country_code
   FROM contract_terms t
   JOIN (SELECT contract_id, status_used FROM in_force) f USING (contract_id)
-  JOIN (SELECT contract_id, account_id FROM contracts) c USING (contract_id)
+  JOIN (SELECT contract_id, account_id, country_code FROM contracts) c USING (contract_id)
 ),
 versions AS (
   SELECT *, max(CASE WHEN start_date <= DATE '2025-12-01' THEN start_date END) OVER (
@@ -1020,3 +1020,26 @@ FROM valid v
 LEFT JOIN tiers t ON t.term_id = v.term_id
 LEFT JOIN accounts a ON a.account_id = v.account_id
 """
+
+
+# Settlement period of each valid term for December 2025 (accrual market gr always settles
+# monthly), as DuckDB SQL over the raw contracts and terms.
+SETTLEMENT_PERIODS_SQL = """
+WITH valid AS (""" + VALID_TERMS_SQL + """),
+periods AS (
+  SELECT term_id,
+         CASE WHEN country_code IN ('gr') OR lower(trim(frequency)) = 'monthly'
+                   THEN DATE '2025-12-01'
+              WHEN lower(trim(frequency)) = 'quarterly' THEN DATE '2025-10-01'
+              WHEN lower(trim(frequency)) IN ('annually', 'one time') THEN DATE '2025-01-01'
+              END AS period_start,
+         CASE WHEN country_code IN ('gr') OR lower(trim(frequency)) = 'monthly' THEN 1
+              WHEN lower(trim(frequency)) = 'quarterly' THEN 3
+              WHEN lower(trim(frequency)) IN ('annually', 'one time') THEN 12 END AS months
+  FROM valid
+)
+SELECT term_id, period_start,
+       CAST(period_start + to_months(months) AS DATE) AS period_end,
+       CAST(period_start + to_months(months - 1) AS DATE) = DATE '2025-12-01' AS is_payout
+FROM periods
+"""

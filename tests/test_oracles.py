@@ -13,6 +13,7 @@ CASES = [
     ("contracts_in_force", rebates.contracts_in_force, rebates.CONTRACTS_IN_FORCE_SQL),
     ("valid_term_versions", rebates.valid_term_versions, rebates.VALID_TERM_VERSIONS_SQL),
     ("contract_term_tiers", rebates.contract_term_tiers, rebates.CONTRACT_TERM_TIERS_SQL),
+    ("settlement_periods", rebates.settlement_periods, rebates.SETTLEMENT_PERIODS_SQL),
     ("land_purchase_orders", landing.land_purchase_orders, landing.LANDED_PURCHASE_ORDERS_SQL),
     ("term_clusters", rebates.term_clusters, rebates.TERM_CLUSTERS_SQL),
     ("excise_lookup", rebates.excise_lookup, rebates.EXCISE_VERSIONS_SQL),
