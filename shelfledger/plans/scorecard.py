@@ -688,3 +688,30 @@ FROM direct d JOIN latest l
   ON l.entity = d.entity AND l.warehouse_id = d.warehouse_id AND l.supplier_id = d.supplier_id
 WHERE d.created_at = l.last_order_at
 """
+
+
+# Parents, root, root supplier, sorted family and parent flag per account, as DuckDB SQL over
+# the raw accounts.
+SUPPLIER_HIERARCHY_SQL = """
+WITH roots AS (""" + SUPPLIER_ROOTS_SQL + """),
+members AS (
+  SELECT r.entity, r.account_id, r.root_account_id, a.sup_id, a.parent_account_id
+  FROM roots r JOIN accounts a ON a.entity = r.entity AND a.account_id = r.account_id
+),
+families AS (
+  SELECT entity, root_account_id,
+         list_sort(list_distinct(list({'sup_id': sup_id, 'account_id': account_id})))
+           AS family
+  FROM members GROUP BY entity, root_account_id
+),
+parents AS (
+  SELECT DISTINCT entity, parent_account_id AS account_id FROM accounts
+  WHERE parent_account_id IS NOT NULL
+)
+SELECT m.entity, m.account_id, m.sup_id, m.parent_account_id, m.root_account_id,
+       r.sup_id AS root_sup_id, f.family, p.account_id IS NOT NULL AS is_parent
+FROM members m
+LEFT JOIN accounts r ON r.entity = m.entity AND r.account_id = m.root_account_id
+LEFT JOIN families f ON f.entity = m.entity AND f.root_account_id = m.root_account_id
+LEFT JOIN parents p ON p.entity = m.entity AND p.account_id = m.account_id
+"""

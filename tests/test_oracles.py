@@ -28,6 +28,7 @@ CASES = [
     ("stock_returns", rebates.stock_returns, rebates.STOCK_RETURNS_SQL),
     ("monthly_sku_amounts", rebates.monthly_sku_amounts, rebates.MONTHLY_SKU_AMOUNTS_SQL),
     ("supplier_roots", scorecard.supplier_roots, scorecard.SUPPLIER_ROOTS_SQL),
+    ("supplier_hierarchy", scorecard.supplier_hierarchy, scorecard.SUPPLIER_HIERARCHY_SQL),
     ("catalog_taxonomy", scorecard.catalog_taxonomy, scorecard.CATALOG_TAXONOMY_SQL),
     ("brand_owners", scorecard.brand_owners, scorecard.BRAND_OWNERS_SQL),
     ("dc_sourcing", scorecard.dc_sourcing, scorecard.DC_SOURCING_SQL),
@@ -44,6 +45,10 @@ TABLES = ("contracts", "contract_terms", "excise_rates", "stock_movements", "cus
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
