@@ -87,10 +87,12 @@ class Attribution:
                                        F.col("supplier_id").alias("_exact_supplier")))
         self.sku_supplier = reuse(fallback.select(
             "entity", "sku", F.col("supplier_id").cast("string").alias("_fallback_supplier")))
+        # A supplier id with several accounts in an entity takes the smallest root, so the
+        # lookup stays unique and the choice does not depend on task order.
         self.roots = reuse(hierarchy.select("entity",
-                                       F.col("sup_id").cast("string").alias("supplier_id"),
-                                       F.col("root_sup_id").cast("string").alias("_root"))
-                      .dropDuplicates(["entity", "supplier_id"]))
+                                            F.col("sup_id").cast("string").alias("supplier_id"),
+                                            F.col("root_sup_id").cast("string").alias("_root"))
+                           .groupBy("entity", "supplier_id").agg(F.min("_root").alias("_root")))
         self.owners = owners.select("entity", "sku", "brand", "brand_owner")
         levels = ("level_one", "level_two", "level_three")
         self.exact_levels = reuse(taxonomy.select("entity", "sku", "warehouse_id",

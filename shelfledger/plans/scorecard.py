@@ -25,7 +25,7 @@ from ..operators import sales as sa
 from ..operators import sourcing as so
 from ..sources.storage import TableStore, reuse
 from ..sources.tables import Tables
-from .rebates import RebatePlan, _project
+from .rebates import PREFERRED_SUPPLIERS_SQL, RebatePlan, _project
 
 
 def land_window(cfg: JobConfig) -> tuple[dt.date, dt.date]:
@@ -715,3 +715,54 @@ LEFT JOIN accounts r ON r.entity = m.entity AND r.account_id = m.root_account_id
 LEFT JOIN families f ON f.entity = m.entity AND f.root_account_id = m.root_account_id
 LEFT JOIN parents p ON p.entity = m.entity AND p.account_id = m.account_id
 """
+
+
+# Supplier, principal, brand, brand owner and category levels of every sales line: exact
+# warehouse first, else the SKU's entity-wide mapping, each column on its own, as DuckDB SQL
+# over the raw tables.
+SUPPLIER_ATTRIBUTION_SQL = """
+WITH facts AS (SELECT entity, warehouse_id, sku FROM (""" + SALES_LINES_SQL + """)),
+preferred AS (
+  SELECT entity, sku, warehouse_id, supplier_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity, sku, warehouse_id
+                                 ORDER BY start_date DESC NULLS LAST, supplier_id ASC) AS rn
+    FROM (""" + PREFERRED_SUPPLIERS_SQL + """) WHERE warehouse_id IS NOT NULL)
+  WHERE rn = 1
+),
+fallback AS (
+  SELECT entity, sku, CAST(supplier_id AS VARCHAR) AS supplier_id
+  FROM (""" + FALLBACK_SOURCING_SQL + """)
+),
+roots AS (
+  SELECT entity, CAST(sup_id AS VARCHAR) AS supplier_id,
+         min(CAST(root_sup_id AS VARCHAR)) AS root
+  FROM (""" + SUPPLIER_HIERARCHY_SQL + """) GROUP BY 1, 2
+),
+owners AS (SELECT entity, sku, brand, brand_owner FROM (""" + BRAND_OWNERS_SQL + """)),
+taxonomy AS (""" + CATALOG_TAXONOMY_SQL + """),
+sku_levels AS (
+  SELECT entity, sku, level_one, level_two, level_three FROM (
+    SELECT *, row_number() OVER (PARTITION BY entity, sku ORDER BY warehouse_id) AS rn
+    FROM taxonomy)
+  WHERE rn = 1
+),
+supplied AS (
+  SELECT f.*, coalesce(p.supplier_id, b.supplier_id, '_unknown_') AS supplier_id
+  FROM facts f
+  LEFT JOIN preferred p ON p.entity = f.entity AND p.sku = f.sku
+                       AND p.warehouse_id = f.warehouse_id
+  LEFT JOIN fallback b ON b.entity = f.entity AND b.sku = f.sku
+)
+SELECT s.entity, s.warehouse_id, s.sku, s.supplier_id,
+       coalesce(r.root, s.supplier_id) AS principal_id,
+       coalesce(o.brand, '_unknown_') AS brand,
+       coalesce(o.brand_owner, '_unknown_') AS brand_owner,
+       coalesce(x.level_one, k.level_one, '_unknown_') AS level_one,
+       coalesce(x.level_two, k.level_two, '_unknown_') AS level_two,
+       coalesce(x.level_three, k.level_three, '_unknown_') AS level_three
+FROM supplied s
+LEFT JOIN roots r ON r.entity = s.entity AND r.supplier_id = s.supplier_id
+LEFT JOIN owners o ON o.entity = s.entity AND o.sku = s.sku
+LEFT JOIN taxonomy x ON x.entity = s.entity AND x.sku = s.sku AND x.warehouse_id = s.warehouse_id
+LEFT JOIN sku_levels k ON k.entity = s.entity AND k.sku = s.sku
+"""

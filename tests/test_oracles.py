@@ -29,6 +29,8 @@ CASES = [
     ("monthly_sku_amounts", rebates.monthly_sku_amounts, rebates.MONTHLY_SKU_AMOUNTS_SQL),
     ("supplier_roots", scorecard.supplier_roots, scorecard.SUPPLIER_ROOTS_SQL),
     ("supplier_hierarchy", scorecard.supplier_hierarchy, scorecard.SUPPLIER_HIERARCHY_SQL),
+    ("supplier_attribution", scorecard.supplier_attribution,
+     scorecard.SUPPLIER_ATTRIBUTION_SQL),
     ("catalog_taxonomy", scorecard.catalog_taxonomy, scorecard.CATALOG_TAXONOMY_SQL),
     ("brand_owners", scorecard.brand_owners, scorecard.BRAND_OWNERS_SQL),
     ("dc_sourcing", scorecard.dc_sourcing, scorecard.DC_SOURCING_SQL),
