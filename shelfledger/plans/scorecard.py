@@ -720,8 +720,8 @@ LEFT JOIN parents p ON p.entity = m.entity AND p.account_id = m.account_id
 # Supplier, principal, brand, brand owner and category levels of every sales line: exact
 # warehouse first, else the SKU's entity-wide mapping, each column on its own, as DuckDB SQL
 # over the raw tables.
-SUPPLIER_ATTRIBUTION_SQL = """
-WITH facts AS (SELECT entity, warehouse_id, sku FROM (""" + SALES_LINES_SQL + """)),
+ATTRIBUTED_SALES_LINES_SQL = """
+WITH facts AS (SELECT * FROM (""" + SALES_LINES_SQL + """)),
 preferred AS (
   SELECT entity, sku, warehouse_id, supplier_id FROM (
     SELECT *, row_number() OVER (PARTITION BY entity, sku, warehouse_id
@@ -753,7 +753,7 @@ supplied AS (
                        AND p.warehouse_id = f.warehouse_id
   LEFT JOIN fallback b ON b.entity = f.entity AND b.sku = f.sku
 )
-SELECT s.entity, s.warehouse_id, s.sku, s.supplier_id,
+SELECT s.*,
        coalesce(r.root, s.supplier_id) AS principal_id,
        coalesce(o.brand, '_unknown_') AS brand,
        coalesce(o.brand_owner, '_unknown_') AS brand_owner,
@@ -766,3 +766,20 @@ LEFT JOIN owners o ON o.entity = s.entity AND o.sku = s.sku
 LEFT JOIN taxonomy x ON x.entity = s.entity AND x.sku = s.sku AND x.warehouse_id = s.warehouse_id
 LEFT JOIN sku_levels k ON k.entity = s.entity AND k.sku = s.sku
 """
+
+SUPPLIER_ATTRIBUTION_SQL = """
+SELECT entity, warehouse_id, sku, supplier_id, principal_id, brand, brand_owner, level_one,
+       level_two, level_three
+FROM (""" + ATTRIBUTED_SALES_LINES_SQL + """)
+"""
+
+# Attributed sales lines of the refresh window (2025-12-01 to as_of 2026-01-15) with month
+# and quarter labels.
+SALES_FACTS_SQL = """
+SELECT order_id, sku, entity, strftime(order_date, '%Y-%m-01') AS month,
+       'Q' || CAST(quarter(order_date) AS VARCHAR) || '-' || CAST(year(order_date) AS VARCHAR)
+         AS quarter,
+       supplier_id, principal_id, brand, net_sold_eur
+FROM (""" + ATTRIBUTED_SALES_LINES_SQL + """)
+WHERE order_date BETWEEN DATE '2025-12-01' AND DATE '2026-01-15'
+"""

@@ -31,6 +31,7 @@ CASES = [
     ("supplier_hierarchy", scorecard.supplier_hierarchy, scorecard.SUPPLIER_HIERARCHY_SQL),
     ("supplier_attribution", scorecard.supplier_attribution,
      scorecard.SUPPLIER_ATTRIBUTION_SQL),
+    ("sales_facts", scorecard.sales_facts, scorecard.SALES_FACTS_SQL),
     ("catalog_taxonomy", scorecard.catalog_taxonomy, scorecard.CATALOG_TAXONOMY_SQL),
     ("brand_owners", scorecard.brand_owners, scorecard.BRAND_OWNERS_SQL),
     ("dc_sourcing", scorecard.dc_sourcing, scorecard.DC_SOURCING_SQL),
