@@ -7,31 +7,35 @@ the months it recomputes and leaves the others as they are.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if configured."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which all executors must share.
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialises ``df`` in the shared checkpoint folder so iterative plans stay short and
-    a lost executor does not recompute earlier rounds. Without a checkpoint folder the rows
-    are kept in executor memory and disk instead: later rounds do not recompute earlier ones,
-    but the plan keeps its full lineage and lost blocks are recomputed from it."""
-    spark = df.sparkSession
-    d = checkpoint_dir(spark)
+    Where it is unset, a session that runs on one machine only (master ``local[...]``) gets a
+    folder of its own for as long as it lives; on a cluster that is an error, because other
+    executors cannot see a local folder.
+    """
+    d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        return reuse(df)
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        d = tempfile.mkdtemp(prefix="shelfledger-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(d)
+    return d
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialises ``df`` in the shared checkpoint folder so iterative plans stay short and
+    a lost executor does not recompute earlier rounds."""
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -92,11 +96,7 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
 
-def run_store(spark: SparkSession, job: str) -> TableStore | None:
-    """A fresh store for one run of ``job`` under the shared checkpoint folder, or None when
-    the session names no such folder (stages are then kept in executor memory and disk)."""
-    d = checkpoint_dir(spark)
-    if not d:
-        return None
+def run_store(spark: SparkSession, job: str) -> TableStore:
+    """A fresh store for one run of ``job`` under the shared checkpoint folder."""
     stamp = spark.sparkContext.applicationId + "-" + uuid.uuid4().hex[:12]
-    return TableStore(spark, f"{d.rstrip('/')}/shelfledger/{job}/{stamp}")
+    return TableStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/shelfledger/{job}/{stamp}")
