@@ -40,7 +40,7 @@ LAST_CUT = regex.compile(f"(?r)(?<=[^{SPACES}])(?=[{SPACES}])")
 CHUNK_CHARS = 1 << 16
 #: Compiled states and remembered words are dropped beyond this and compiled again when needed.
 MAX_STATES = 400_000
-MAX_WORDS = 600_000
+MAX_WORDS = 1_000_000
 LIMIT = 512
 
 
@@ -56,11 +56,15 @@ class Transducer:
     """Counts the tokens of one piece; see the module's description."""
 
     def __init__(self, vocabulary: dict[bytes, int], merges: list[tuple[bytes, bytes]]):
-        self.text = {i: t for t, i in vocabulary.items()}
-        self.single = [vocabulary[bytes([b])] for b in range(256)]
-        self.merged: dict[tuple[int, int], tuple[int, int]] = {}
+        self.never = len(merges)
+        self.merges: dict[tuple[int, int], int] = {}
+        self.parts: dict[int, tuple[int, int]] = {}
+        self.made = dict.fromkeys(vocabulary.values(), -1)
         for rank, (a, b) in enumerate(merges):
-            self.merged.setdefault((vocabulary[a], vocabulary[b]), (rank, vocabulary[a + b]))
+            pair, whole = (vocabulary[a], vocabulary[b]), vocabulary[a + b]
+            self.merges.setdefault(pair, rank)
+            if whole not in self.parts:
+                self.parts[whole], self.made[whole] = pair, rank
         self.children: list[dict[int, int]] = [{}]
         self.token: list[int | None] = [None]
         for text, i in vocabulary.items():
@@ -80,32 +84,25 @@ class Transducer:
         self.moves: list[dict[int, tuple[int, int]]] = [{}]
         self.neighbours: dict[tuple[int, int], bool] = {}
 
-    def encode(self, piece: bytes) -> list[int]:
-        """Token ids by applying the merges in order."""
-        ids = [self.single[b] for b in piece]
-        while len(ids) > 1:
-            pairs = [p for p in zip(ids, ids[1:]) if p in self.merged]
-            if not pairs:
-                break
-            best = min(pairs, key=self.merged.__getitem__)
-            out, i = [], 0
-            while i < len(ids):
-                if (ids[i], *ids[i + 1:i + 2]) == best:
-                    out.append(self.merged[best][1])
-                    i += 2
-                else:
-                    out.append(ids[i])
-                    i += 1
-            ids = out
-        return ids
-
-    def _fit(self, before: int, token: int) -> bool:
-        """Whether two tokens can stand side by side in an encoding."""
-        if before < 0:
+    def _fit(self, left: int, right: int) -> bool:
+        """Whether two tokens can stand side by side in an encoding.
+
+        They cannot if their neighbouring parts would have merged with each other before they
+        merged into the tokens, so the merges are undone latest first. Of equal merges the one
+        further left comes first.
+        """
+        if left < 0:
             return True
-        pair = before, token
+        pair, before = (left, right), self.never
         if pair not in self.neighbours:
-            self.neighbours[pair] = self.encode(self.text[before] + self.text[token]) == [before, token]
+            while self.merges.get((left, right), self.never) >= before:
+                if self.made[left] > self.made[right]:
+                    before, left = self.made[left], self.parts[left][1]
+                elif self.made[right] >= 0:
+                    before, right = self.made[right] + 1, self.parts[right][0]
+                else:
+                    break
+            self.neighbours[pair] = self.merges.get((left, right), self.never) >= before
         return self.neighbours[pair]
 
     def _compile(self, state: int, byte: int) -> tuple[int, int]:
@@ -167,6 +164,9 @@ class TokenCounter(dict):
         """A special string counts as one token and parts the text around it."""
         if len(self) > MAX_WORDS:
             self.clear()
+        if word[0] == " " and word[1:].isalpha():
+            self[word] = self.transducer.count(word.encode())
+            return self[word]
         parts = self.special.split(word)
         self[word] = len(parts) - 1 + sum(self.transducer.count(piece.encode())
                                           for part in parts for piece in PIECES.findall(part))
