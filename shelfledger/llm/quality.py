@@ -78,8 +78,12 @@ def quality_ledger(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     failures: Column = bits[0]
     for bit in bits[1:]:
         failures = failures.bitwiseOR(bit)
-    return measured.select("kept_columns.*", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                           "n_repeat_words", "n_lines", "n_shouts", failures.cast("long").alias("failures"))
+    ledger = measured.select("kept_columns", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                             "n_lines", "n_shouts", failures.cast("long").alias("failures"))
+    # A generator stops filters on the ledger from being pushed down, which would repeat the
+    # measurements inside the filter, once for every use.
+    return ledger.select(F.inline(F.array(F.struct("*")))).select(
+        "kept_columns.*", *[c for c in ledger.columns if c != "kept_columns"])
 
 
 def fails(policy: str) -> Column:
