@@ -14,7 +14,6 @@ symbols (u16).
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -29,47 +28,67 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfledger.llm.shared_files import new_name, resolve, spread, store_folder
-from shelfledger.llm.token_counts import SPACES
+from shelfledger.llm.words import Block, blocks, text_buffers
 from shelfledger.sources.storage import run_store
 
 MAGIC = b"IDGRAM01"
 END_ID = 2
 #: Ids of a shard; a longer document is a shard of its own.
 SHARD_IDS = 2_000_000
-ROUNDS = 6
-RULES_PER_ROUND = 1024
+ROUNDS = 5
+RULES_PER_ROUND = 2048
 #: A pair must occur this often in a shard to be worth a rule.
 MIN_PAIRS = 16
 #: Symbols are stored in 16 bits.
 MAX_SYMBOL = 1 << 16
 MAX_WORDS = 1_000_000
-_WORDS = re.compile(f"[^{SPACES}]+")
 
 
-class WordEncoder(dict):
-    """Encodes texts by their words, for tokenizers that drop white space and never join
-    words across it. The tokenizers library encodes each new word once; the dictionary keeps
-    its ids as little-endian 32-bit numbers."""
+class WordEncoder:
+    """Encodes texts by their words, for lower-casing tokenizers that drop white space and never
+    join words across it. The tokenizers library encodes each new word once; its ids are kept
+    under the word's hash."""
 
     def __init__(self, path: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [_WORDS.findall(text) for text in texts]
-        if len(self) > MAX_WORDS:
-            self.clear()
-        new = list(set().union(*words).difference(self))
-        if new:
-            encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-            ids = np.array(encoding.ids, dtype="<u4")
-            at = np.fromiter((a for a, _ in encoding.offsets), dtype=np.int64, count=len(ids))
-            starts = np.cumsum([0] + [len(w) + 1 for w in new])
-            cuts = np.searchsorted(at, starts).tolist()
-            data = ids.tobytes()
-            self.update((w, data[4 * a:4 * b]) for w, a, b in zip(new, cuts, cuts[1:]))
-        return [b"".join(map(self.__getitem__, w)) for w in words]
+        self.clear()
+
+    def clear(self) -> None:
+        self.slots: dict[int, int] = {}
+        self.ids = np.empty(0, dtype="<u4")
+        self.ends = np.zeros(1, dtype=np.int64)
+
+    def _learn(self, block: Block, hashes: list[int], first: np.ndarray) -> None:
+        """Encodes the words that the block has at the given places."""
+        words = [block.data[a:b].tobytes().decode() for a, b in zip(block.starts[first], block.ends[first])]
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        at = np.fromiter((a for a, _ in encoding.offsets), dtype=np.int64, count=len(encoding))
+        ends = np.searchsorted(at, np.cumsum([len(w) + 1 for w in words]))
+        self.slots.update(zip(hashes, range(len(self.slots), len(self.slots) + len(hashes))))
+        self.ends = np.append(self.ends, len(self.ids) + ends)
+        self.ids = np.append(self.ids, np.array(encoding.ids, dtype="<u4"))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit numbers."""
+        data, _ = text_buffers(texts)
+        # Special tokens are told apart by case, other words are not.
+        special = b"<|" in memoryview(data).tobytes() if len(data) else False
+        for _, _, block in blocks(texts, fold_case=not special):
+            if len(self.slots) > MAX_WORDS:
+                self.clear()
+            hashes, first, inverse = np.unique(block.hashes, return_index=True, return_inverse=True)
+            hashes = hashes.tolist()
+            new = [i for i, h in enumerate(hashes) if h not in self.slots]
+            if new:
+                self._learn(block, [hashes[i] for i in new], first[new])
+            slots = np.fromiter(map(self.slots.__getitem__, hashes), dtype=np.int64, count=len(hashes))[inverse]
+            begins = self.ends[slots]
+            sizes = self.ends[slots + 1] - begins
+            ends = np.append(0, np.cumsum(sizes))
+            ids = self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])].tobytes()
+            cuts = (4 * ends[block.first]).tolist()
+            yield from (ids[a:b] for a, b in zip(cuts, cuts[1:]))
 
 
 @lru_cache(maxsize=2)
@@ -84,15 +103,19 @@ class Grammar(NamedTuple):
     lengths: np.ndarray
 
 
-def _frequent_pairs(pairs: np.ndarray, most: int) -> np.ndarray:
-    """The most frequent pairs in order. Hashed counts find the candidates, which are then
-    counted exactly."""
-    slots = (pairs * np.uint32(2654435761)) >> np.uint32(12)
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * np.uint32(2654435761)) >> np.uint32(12)
+
+
+def _frequent_pairs(pairs: np.ndarray, slots: np.ndarray, most: int) -> np.ndarray:
+    """The most frequent pairs, one at most for each hash slot. Counts by slot find the
+    candidates, which are then counted exactly."""
     counts = np.bincount(slots, minlength=1 << 20)
     least = max(MIN_PAIRS, int(np.partition(counts, -most)[-most]))
-    values, counts = np.unique(pairs[counts[slots] >= least], return_counts=True)
+    values, counts = np.unique(pairs[(counts >= least)[slots]], return_counts=True)
     order = np.argsort(-counts, kind="stable")[:most]
-    return values[order[counts[order] >= MIN_PAIRS]]
+    values = values[order[counts[order] >= MIN_PAIRS]]
+    return values[np.sort(np.unique(_slots(values), return_index=True)[1])]
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray, Grammar]:
@@ -110,18 +133,20 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
         inside = np.ones(len(pairs), dtype=bool)
         borders = ends[(ends > 0) & (ends < len(symbols))]
         inside[borders - 1] = False
-        chosen = np.sort(_frequent_pairs(pairs[inside], room)) if inside.any() else pairs[:0]
+        slots = _slots(pairs)
+        chosen = _frequent_pairs(pairs[inside], slots[inside], room)
         if not len(chosen):
             break
-        slot = np.searchsorted(chosen, pairs)
-        slot[slot == len(chosen)] = 0
-        places = np.flatnonzero((chosen[slot] == pairs) & inside)
+        numbers = np.zeros(1 << 20, dtype=np.uint16)
+        numbers[_slots(chosen)] = np.arange(len(chosen))
+        number = numbers[slots]
+        places = np.flatnonzero((chosen[number] == pairs) & inside)
         # Where matches overlap, every second one of the run counts.
         run = np.ones(len(places), dtype=bool)
         run[1:] = np.diff(places) > 1
         begins = np.flatnonzero(run)
         places = places[(np.arange(len(places)) - begins[np.cumsum(run) - 1]) % 2 == 0]
-        symbols[places] = next_symbol + slot[places]
+        symbols[places] = next_symbol + number[places].astype(np.uint32)
         gone = np.zeros(len(symbols) + 1, dtype=np.int64)
         gone[places + 2] = 1
         ends = ends - np.cumsum(gone)[ends]
@@ -208,17 +233,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
                 [{"part": part, "file": name, "before": before, "n_ids": size, "doc_ids": doc_ids}], schema)
 
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                rows = batch.slice(at, 200)
-                encoded = encoder.encode([text or "" for text in rows.column(1).to_pylist()])
-                for doc_id, ids in zip(rows.column(0).to_pylist(), encoded):
-                    if documents and size + len(ids) // 4 + 1 > SHARD_IDS:
-                        yield flush()
-                        before += size
-                        doc_ids, documents, size = [], [], 0
-                    doc_ids.append(doc_id)
-                    documents.append(ids + end)
-                    size += len(ids) // 4 + 1
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+                if documents and size + len(ids) // 4 + 1 > SHARD_IDS:
+                    yield flush()
+                    before += size
+                    doc_ids, documents, size = [], [], 0
+                doc_ids.append(doc_id)
+                documents.append(ids + end)
+                size += len(ids) // 4 + 1
         if documents:
             yield flush()
 

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from shelfledger.llm.token_files import (Shard, WordEncoder, expand, read_token_files, shard_bytes,
@@ -20,7 +21,9 @@ def test_words_encode_like_whole_texts():
     texts = ODD + ["".join(rnd.choice(pieces) for _ in range(60)) for _ in range(300)]
     library = Tokenizer.from_file(tokenizer_path())
     expected = [np.array(e.ids, dtype="<u4").tobytes() for e in library.encode_batch(texts, add_special_tokens=False)]
-    assert WordEncoder(tokenizer_path()).encode(texts) == expected
+    encoder = WordEncoder(tokenizer_path())
+    assert list(encoder.encode(pa.array(texts))) == expected
+    assert [b for t in texts for b in encoder.encode(pa.array([t]))] == expected
 
 
 def test_grammar_round_trip_and_random_access():
