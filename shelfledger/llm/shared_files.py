@@ -6,7 +6,7 @@ import re
 import uuid
 
 import pyarrow.fs as pafs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from shelfledger.sources.storage import TableStore
 
@@ -32,7 +32,8 @@ def store_folder(store: TableStore, name: str) -> str:
     return make_folder(store.path(name))
 
 
-def spread(spark: SparkSession, files):
+def spread(files: DataFrame) -> DataFrame:
     """Deals a short list of files evenly over the cluster."""
+    spark = files.sparkSession
     return files.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                                  spark.sparkContext.defaultParallelism))

@@ -275,7 +275,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     [{"doc_id": doc_id, "start": start + a, "n_tokens": b - a, "ids_crc32": zlib.crc32(data[4 * a:4 * b])}
                      for doc_id, a, b in zip(doc_ids, ends, ends[1:])], schema)
 
-    return files.select("file", "doc_ids", "start").mapInArrow(
+    return spread(files.select("file", "doc_ids", "start")).mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
@@ -293,4 +293,4 @@ def tokenizer_path(folder: str | None = None) -> str:
 def document_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """All documents written as token ids and read back."""
     files = store_token_ids(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_path())
-    return read_token_files(spread(spark, files))
+    return read_token_files(files)

@@ -154,7 +154,7 @@ def normalise_files(files: DataFrame, folder: str) -> DataFrame:
                 made.append({"archive": archive, "sidecar": f"{archive}.index"})
             yield pa.RecordBatch.from_pylist(made, pa.schema([("archive", pa.string()), ("sidecar", pa.string())]))
 
-    return files.select("file", "revisits").mapInArrow(normalise, "archive string, sidecar string")
+    return spread(files.select("file", "revisits")).mapInArrow(normalise, "archive string, sidecar string")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
@@ -189,19 +189,18 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         rows.append(row)
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("archive", "sidecar").mapInArrow(
+    return spread(archives.select("archive", "sidecar")).mapInArrow(
         read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
     """Crawl files of ``pages``, normalised: archives and sidecars in the shared folder."""
-    spark = pages.sparkSession
-    store = run_store(spark, "web_archives")
+    store = run_store(pages.sparkSession, "web_archives")
     records = store.keep("records", write_crawl_files(pages, store_folder(store, "crawl")))
     files = records.select("file").distinct().join(find_revisits(records), "file", "left")
-    return store.keep("archives", normalise_files(spread(spark, files), store_folder(store, "normalised")))
+    return store.keep("archives", normalise_files(files, store_folder(store, "normalised")))
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to web archives and read back record by record."""
-    return read_archives(spread(spark, archive_pages(spark.read.parquet(f"{folder}/pages.parquet"))))
+    return read_archives(archive_pages(spark.read.parquet(f"{folder}/pages.parquet")))
