@@ -220,8 +220,7 @@ def price_index_kpis(facts: DataFrame) -> DataFrame:
         "_weighted", "_sales")
 
 
-def stock_facts(movements: DataFrame, lines: DataFrame, attribution, pay_days: DataFrame,
-                first: dt.date, last: dt.date) -> DataFrame:
+def stock_facts(movements: DataFrame, lines: DataFrame, attribution, pay_days: DataFrame) -> DataFrame:
     """Month-end stock value and cost of goods per (entity, sku, month) with movements or
     sales; the supplier is attributed at the SKU's smallest warehouse of the month."""
     value = (movements.groupBy("entity", "sku", month_start("stock_date").alias("month_date"))
@@ -239,8 +238,7 @@ def stock_facts(movements: DataFrame, lines: DataFrame, attribution, pay_days: D
            .withColumn("stock_value", F.sum(F.coalesce("_moved", F.lit(0.0))).over(w))
            .withColumn("cogs", F.coalesce("cogs", F.lit(0.0)))
            .withColumn("warehouse_id", F.least("_wh_m", "_wh_s"))
-           .drop("_moved", "_wh_m", "_wh_s")
-           .filter((F.col("month_date") >= F.lit(first)) & (F.col("month_date") <= F.lit(last))))
+           .drop("_moved", "_wh_m", "_wh_s"))
     out = attribution.attach(out)
     pd_ = (pay_days.select("entity", F.col("sup_id").cast("string").alias("supplier_id"),
                            "payment_days").dropDuplicates(["entity", "supplier_id"]))

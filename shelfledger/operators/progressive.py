@@ -29,8 +29,8 @@ def principal_monthly_spend(amounts: DataFrame, cfg: JobConfig, spark: SparkSess
             .withColumn("principal_id", F.coalesce("_principal", "supplier_id"))
             .withColumn("spend", F.when(vat_market, F.col("gross_amount"))
                         .otherwise(F.col("net_amount")))
-            .groupBy("entity", "country_code", "principal_id", "supplier_id", "sku", "month")
-            .agg(F.sum("spend").alias("spend")))
+            .groupBy("country_code", "principal_id", "supplier_id", "sku", "month")
+            .agg(F.min("entity").alias("entity"), F.sum("spend").alias("spend")))
 
 
 def period_bounds(month: dt.date) -> dict[str, tuple[dt.date, dt.date]]:
@@ -73,7 +73,8 @@ def progressive_period_totals(spend: DataFrame, terms: DataFrame, attrs: DataFra
 
     A term matches spend of its supplier as principal or as division. The disjunction is
     turned into an equi-join by exploding each spend row's distinct (principal, supplier)
-    keys, so a row is counted once per term even when both keys are equal.
+    keys, so a row is counted once per term even when both keys are equal. An "all other" term
+    takes the SKUs outside its scope, and nothing when it names no scope.
     """
     keyed = spend.withColumn("_key", F.explode(F.array_distinct(
         F.array(F.col("principal_id"), F.col("supplier_id")))))
@@ -89,8 +90,9 @@ def progressive_period_totals(spend: DataFrame, terms: DataFrame, attrs: DataFra
     brand_eq = F.lower(F.trim("t_brand_id")) == F.lower(F.trim("p_brand_id"))
     leaf_in = F.array_contains(scope, F.col("leaf_category_id"))
     listed = F.array_contains(scope, F.lower(F.trim("master_product_id")))
-    in_scope = (F.when(app.contains("all other master product"),
-                       F.coalesce(~(brand_eq | leaf_in | listed), F.lit(False)))
+    has_scope = F.coalesce(F.trim("t_brand_id"), F.trim("scope_ids"), F.lit("")) != ""
+    named = F.greatest(*[F.coalesce(test, F.lit(False)) for test in (brand_eq, leaf_in, listed)])
+    in_scope = (F.when(app.contains("all other master product"), has_scope & ~named)
                 .when(app.contains("all master product"), F.lit(True))
                 .when(F.trim("applicability") == "Brand", F.coalesce(brand_eq, F.lit(False)))
                 .when(F.trim("applicability") == "Category", F.coalesce(leaf_in, F.lit(False)))

@@ -311,8 +311,9 @@ def monthly_sku_amounts(ledger: DataFrame) -> DataFrame:
     """Delivered, returned and net purchase value per country, supplier, SKU and month."""
     def amount(cost, qty):
         return F.sum(zero_if_null(F.col(cost)) * zero_if_null(F.col(qty)).cast("double"))
-    return (ledger.groupBy("entity", "country_code", "supplier_id", "sku", "month")
-            .agg(amount("net_cost", "delivered_qty").alias("delivered_net"),
+    return (ledger.groupBy("country_code", "supplier_id", "sku", "month")
+            .agg(F.min("entity").alias("entity"),
+                 amount("net_cost", "delivered_qty").alias("delivered_net"),
                  amount("net_cost", "returned_qty").alias("returned_net"),
                  amount("gross_cost", "delivered_qty").alias("delivered_gross"),
                  amount("gross_cost", "returned_qty").alias("returned_gross"))

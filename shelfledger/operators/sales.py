@@ -16,20 +16,21 @@ def successful_store_orders(customer_orders: DataFrame) -> DataFrame:
     return customer_orders.distinct().filter(F.col("is_dmart") & F.col("is_successful"))
 
 
-def sales_lines(customer_orders: DataFrame, distinct_rows: bool = False) -> DataFrame:
+def sales_lines(customer_orders: DataFrame, distinct_rows: bool = False,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per item of a successful store order with its sales measures.
 
     With ``r = paid_net / paid``: sold is quantity times unit price, net sold is ``sold * r``
     (0 unless the unit price is positive and paid non-zero), VAT is their difference, the VAT
     rate compares paid and net paid, discount is the unit discount times quantity times r,
     promotion sales are the net paid of discounted items. ``distinct_rows`` says the input
-    has no exact repeats left (a stream that removed them already).
+    has no exact repeats left; ``carry`` names further order columns to keep on each line.
     """
     orders = (customer_orders.filter(F.col("is_dmart") & F.col("is_successful"))
               if distinct_rows else successful_store_orders(customer_orders))
     items = orders.select(
         "order_id", "entity", "warehouse_id", "order_date", "customer_id", "status",
-        "is_cancelled", F.explode("items").alias("i"))
+        "is_cancelled", *carry, F.explode("items").alias("i"))
 
     def measures(cur: str):
         c = f"i.{cur}"
@@ -64,7 +65,7 @@ def sales_lines(customer_orders: DataFrame, distinct_rows: bool = False) -> Data
         eur["cost_eur"].alias("cost_eur"), eur["funding_eur"].alias("funding_eur"),
         local["net_sold_local"].alias("net_sold_local"),
         local["cost_local"].alias("cost_local"), local["funding_local"].alias("funding_local"),
-        partial.alias("is_partial"))
+        partial.alias("is_partial"), *carry)
 
 
 ATTRIBUTES = ("supplier_id", "principal_id", "brand", "brand_owner", "level_one", "level_two",

@@ -70,22 +70,22 @@ def term_line_matches(ledger: DataFrame, terms: DataFrame, attrs: DataFrame,
 
     ``Active`` terms also need the line between the term start and the first known end of
     term, contract effective end or contract end (compared at midnight). Extended terms have
-    no date test. The join is an equi-join on (country, supplier) with the period as a
+    no date test, nor has a term without any end an upper bound. The join is an equi-join on (country, supplier) with the period as a
     residual condition; terms are the small side.
     """
     t = (terms.filter(F.col("cluster") == "standard")
          .select(F.col("country_code").alias("t_country"),
                  F.col("sup_id").cast("string").alias("t_supplier"),
-                 "term_id", "tier_number", "contract_id", "name", "term_type", "value",
+                 "term_id", "contract_id", "name", "term_type", "value",
                  "value_type", "applicability", "frequency", "currency",
                  F.col("brand_id").alias("t_brand_id"), F.col("brand_name").alias("t_brand_name"),
                  "scope_ids", "scope_name", "status_used", "start_used", "end_date",
                  "contract_end", "contract_effective_end", "period_start", "period_end",
-                 "is_payout"))
+                 "is_payout").distinct())  # a term with several tiers counts once
     end = F.coalesce(F.col("end_date"), F.col("contract_effective_end"), F.col("contract_end"))
     in_dates = ((F.col("status_used") != "Active")
                 | ((F.col("ledger_date") >= ts_at_midnight("start_used"))
-                   & (F.col("ledger_date") <= ts_at_midnight(end))))
+                   & (end.isNull() | (F.col("ledger_date") <= ts_at_midnight(end)))))
     # The widest period is the year of the month; this literal range prunes the ledger scan.
     lo = dt.date(month.year, 1, 1)
     led = ledger.filter((F.col("month") >= F.lit(lo)) & (F.col("month") <= F.lit(month)))
@@ -159,30 +159,26 @@ def percentage_rebates(labelled: DataFrame, cfg: JobConfig) -> DataFrame:
             .distinct())
 
 
-def absolute_rebates(labelled: DataFrame, month: dt.date) -> DataFrame:
+def absolute_rebates(labelled: DataFrame) -> DataFrame:
     """Spreads each lump sum over SKUs by spend share, paid once per SKU and term.
 
-    Only the earliest line per (term, sku) counts. Shares are those of ``month``, so a SKU
-    whose earliest line is from an earlier month gets no share and drops out; a listed SKU
-    gets the whole value.
+    Only the earliest line per (term, sku) counts. Shares are those the SKU has in the settled
+    month, whenever that line was; a SKU without spend in it drops out. A listed SKU gets the
+    whole value.
     """
     lump = labelled.filter((norm("value_type") == "absolute") & (F.col("label") != NOT_VALID))
     w = Window.partitionBy("term_id", "sku").orderBy(
         F.col("ledger_date").asc_nulls_last(), F.col("order_id").asc_nulls_last(),
-        F.col("source").asc(), F.col("label").asc(), F.col("tier_number").asc_nulls_last())
+        F.col("source").asc(), F.col("label").asc())
     first = lump.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    current = F.col("month") == F.lit(month)
-
-    def share(c):
-        return F.when(current, F.col(c))
-    categ = F.coalesce(share("share_sku_in_categ_1"), share("share_sku_in_categ_2"),
-                       share("share_sku_in_categ_3"), share("share_sku_in_categ_4"))
+    categ = F.coalesce("share_sku_in_categ_1", "share_sku_in_categ_2", "share_sku_in_categ_3",
+                       "share_sku_in_categ_4")
     label = F.col("label")
-    chosen = (F.when(label == LABEL_BRAND, share("share_sku_in_brand"))
+    chosen = (F.when(label == LABEL_BRAND, F.col("share_sku_in_brand"))
               .when(label == LABEL_CATEG, categ)
-              .when(label == LABEL_SUPPLIER, share("share_sku_in_supplier"))
-              .when(label == LABEL_OTHER, F.coalesce(share("share_sku_in_brand"), categ,
-                                                     share("share_sku_in_supplier"))))
+              .when(label == LABEL_SUPPLIER, F.col("share_sku_in_supplier"))
+              .when(label == LABEL_OTHER, F.coalesce(F.col("share_sku_in_brand"), categ,
+                                                     F.col("share_sku_in_supplier"))))
     value = money("value")
     rebate = F.when(label == LABEL_SKU, value).otherwise(F.round(value * chosen, 2))
     return (first.withColumn("rebate", rebate)
@@ -223,7 +219,8 @@ def line_rebates(rebates: DataFrame, cfg: JobConfig) -> DataFrame:
         return [F.sum(gross * dq).alias("gross_purchase"), F.sum(net * dq).alias("net_purchase"),
                 F.sum(gross * rq).alias("gross_return"), F.sum(net * rq).alias("net_return")]
 
-    line_key = ["country_code", "supplier_id", "source", "label", "order_id", "sku",
+    # The label says under which scope a term covers the line, so it is no part of the line.
+    line_key = ["country_code", "supplier_id", "source", "order_id", "sku",
                 "ledger_date", "delivered_qty", "returned_qty", "net_cost", "gross_cost"]
     sup = (pct.select(*line_key).distinct().groupBy("country_code", "supplier_id")
            .agg(*measures(pct)))

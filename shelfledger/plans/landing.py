@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..config import DEFAULT, JobConfig
 from ..sources import landing as ld
+from ..sources.storage import run_store
 from ..sources.tables import Tables
 
 
 def land_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
     """Distinct usable purchase order rows with their creation month."""
-    usable, _ = ld.land_purchase_orders(Tables(spark, root).purchase_orders)
-    return usable.select("order_id", "supplier_id", "warehouse_id", "status", "created_at",
+    store = run_store(spark, "landing")
+    ld.write_landed_purchase_orders(Tables(spark, root).purchase_orders, store.path("purchase_orders"),
+                                    store.path("quarantine"))
+    return spark.read.parquet(store.path("purchase_orders")).select("order_id", "supplier_id", "warehouse_id", "status", "created_at",
                          "updated_at", "created_month")
 
 
@@ -24,16 +27,20 @@ def purchase_order_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_customer_orders(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Distinct customer orders of the refresh window before ``as_of``, by partition month."""
-    df = ld.land_customer_orders(Tables(spark, root).customer_orders, cfg.as_of,
-                                 cfg.look_back_days)
-    return df.select("order_id", "entity", "warehouse_id", "order_date", "status",
+    """Distinct customer orders of the refresh window before ``as_of``, written by partition
+    month and read back."""
+    path = run_store(spark, "landing").path("customer_orders")
+    ld.write_customer_order_refresh(Tables(spark, root).customer_orders, path, cfg.as_of,
+                                    cfg.look_back_days)
+    return spark.read.parquet(path).select("order_id", "entity", "warehouse_id", "order_date", "status",
                      "partition_month")
 
 
 def land_stock_movements(spark: SparkSession, root: str) -> DataFrame:
     """One row per stock movement of each distinct daily stock row, by stock month."""
-    return ld.land_stock_movements(Tables(spark, root).stock_movements)
+    path = run_store(spark, "landing").path("stock_movements")
+    ld.write_landed_stock_movements(Tables(spark, root).stock_movements, path)
+    return spark.read.parquet(path)
 
 
 # The landed stock movements as DuckDB SQL over the raw table (used to check the job).

@@ -147,7 +147,7 @@ class RebatePlan:
 
     @cached_property
     def absolute_rebates(self) -> DataFrame:
-        return st.absolute_rebates(self.term_applicability, self.month)
+        return st.absolute_rebates(self.term_applicability)
 
     @cached_property
     def standard_rebates(self) -> DataFrame:
@@ -901,12 +901,12 @@ ledger AS (
   FROM stock_rows
 ),
 amounts AS (
-  SELECT entity, country_code, supplier_id, sku,
+  SELECT country_code, supplier_id, sku,
          sum(coalesce(net_cost, 0) * coalesce(delivered_qty, 0)) AS delivered_net,
          sum(coalesce(net_cost, 0) * coalesce(returned_qty, 0)) AS returned_net,
          sum(coalesce(gross_cost, 0) * coalesce(delivered_qty, 0)) AS delivered_gross,
          sum(coalesce(gross_cost, 0) * coalesce(returned_qty, 0)) AS returned_gross
-  FROM ledger GROUP BY entity, country_code, supplier_id, sku
+  FROM ledger GROUP BY country_code, supplier_id, sku
 )
 SELECT country_code, supplier_id, sku, DATE '2025-12-01' AS month, delivered_net, returned_net,
        delivered_gross, returned_gross, delivered_net - returned_net AS net_amount,

@@ -206,11 +206,12 @@ class ScorecardPlan:
     @cached_property
     def stock_facts(self) -> DataFrame:
         return kp.stock_facts(self.movements, self.sales_lines, self.attribution,
-                              self.supplier_payment_days, self.first, self.last)
+                              self.supplier_payment_days)
 
     @cached_property
     def working_capital_kpis(self) -> DataFrame:
-        return kp.working_capital_kpis(ru.label_time(self.stock_facts, "month_date"))
+        months = self.stock_facts.where(F.col("month_date").between(F.lit(self.first), F.lit(self.last)))
+        return kp.working_capital_kpis(ru.label_time(months, "month_date"))
 
     @cached_property
     def listing_kpis(self) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import first_of_month, month_start
+from ..functions.columns import first_of_month, month_start, next_month
 from .storage import write_month_partitions
 from .tables import check_columns
 
@@ -92,10 +92,30 @@ def land_customer_orders(customer_orders: DataFrame, as_of: dt.date,
 
 def write_customer_order_refresh(customer_orders: DataFrame, path: str, as_of: dt.date,
                                  look_back_days: int) -> None:
-    """Replaces only the window's ``partition_month`` partitions at ``path``; earlier months
-    keep their content, and a restart rewrites the same partitions."""
-    write_month_partitions(land_customer_orders(customer_orders, as_of, look_back_days), path,
-                           column="partition_month")
+    """Replaces the window's ``partition_month`` partitions at ``path``, also where a month has
+    no orders any more; earlier months keep their content and a restart rewrites the same.
+
+    The open month is stored under ``as_of``, so partitions that earlier runs wrote for it
+    under another day are replaced by empty ones.
+    """
+    spark = customer_orders.sparkSession
+    landed = land_customer_orders(customer_orders, as_of, look_back_days)
+    first, last = refresh_window(as_of, look_back_days)
+
+    def replace(label: dt.date, rows: DataFrame) -> None:
+        rows.drop("partition_month").write.mode("overwrite").parquet(f"{path}/partition_month={label}")
+
+    labels, month = [], first
+    while month <= last:
+        end = next_month(month)
+        labels.append(as_of if end > as_of else end - dt.timedelta(days=1))
+        replace(labels[-1], landed.where((F.col("order_date") >= F.lit(month)) & (F.col("order_date") < F.lit(end))))
+        month = end
+    stored = (spark.read.schema(landed.schema).parquet(path).select("partition_month")
+              .where((F.col("partition_month") >= F.lit(first)) & (F.col("partition_month") < F.lit(month))
+                     & ~F.col("partition_month").isin(labels)).distinct())
+    for row in stored.collect():
+        replace(row.partition_month, landed.limit(0))
 
 
 def land_stock_movements(stock_movements: DataFrame) -> DataFrame:

@@ -1,34 +1,47 @@
 """Sales lines kept up to date from a stream of customer order exports.
 
-Exports arrive in ingestion order; an order can arrive weeks after its order date and the
-same row can arrive twice. The stream drops exact repeats with state keyed on the whole row,
-including ``ingested_at``: a repeat carries the same ingestion time as its first copy, so the
-state of a row can be evicted once the ingestion-time watermark has passed it. Late orders
-need no special handling: each line keeps its own ``order_date``, so it lands in that month.
-The file sink and the checkpoint make the output exactly-once across restarts.
+Files may arrive in any order, weeks late and more than once. Each batch drops its own repeats
+and, by a hash of the whole order row, those that the table has already; only the order months
+that the batch touches are read for that. An order's lines are written by one task into one
+month, so a batch that stopped halfway is completed, not repeated, when it runs again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ..functions.columns import month_start
 from ..operators.sales import sales_lines
 
-# How far behind the newest ingestion time a repeated export can still arrive.
-REPEAT_HORIZON = "2 days"
+ROW_HASH = ("row_hash_1", "row_hash_2")
 
 
-def dedup_orders(stream: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
-    """Drops exact repeats of whole customer order rows across micro-batches."""
-    return (stream.withWatermark("ingested_at", horizon)
-            .dropDuplicates(stream.columns))
+def hashed_orders(orders: DataFrame) -> DataFrame:
+    """Distinct order rows with a 128-bit hash of all their columns."""
+    columns = [F.array(*[F.col(c).isNull() for c in orders.columns]), *orders.columns]
+    return orders.distinct().withColumns(
+        {name: F.xxhash64(F.lit(seed), *columns) for seed, name in enumerate(ROW_HASH)})
 
 
-def sales_lines_stream(stream: DataFrame, horizon: str = REPEAT_HORIZON) -> DataFrame:
-    """Streaming sales lines: one row per item of each distinct successful store order."""
-    return sales_lines(dedup_orders(stream, horizon), distinct_rows=True)
+def monthly_lines(orders: DataFrame) -> DataFrame:
+    """Sales lines of distinct orders with their order month and row hash."""
+    return (sales_lines(hashed_orders(orders), distinct_rows=True, carry=ROW_HASH)
+            .withColumn("order_month", month_start("order_date")))
+
+
+def append_new_lines(batch: DataFrame, output: str) -> None:
+    """Adds the sales lines of order rows that the table at ``output`` doesn't have."""
+    spark = batch.sparkSession
+    lines = monthly_lines(batch)
+    spark.createDataFrame([], lines.schema).write.mode("append").partitionBy("order_month").parquet(output)
+    months = [r.order_month for r in lines.select("order_month").distinct().collect()]
+    known = (spark.read.schema(lines.schema).parquet(output).where(F.col("order_month").isin(months))
+             .select(*ROW_HASH).distinct())
+    (lines.join(known, list(ROW_HASH), "left_anti").select(*lines.columns)
+     .write.mode("append").partitionBy("order_month").parquet(output))
 
 
 def start_sales_lines_stream(spark: SparkSession, source: str, schema: StructType,
@@ -40,8 +53,7 @@ def start_sales_lines_stream(spark: SparkSession, source: str, schema: StructTyp
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = sales_lines_stream(reader.parquet(source))
-    writer = (lines.writeStream.format("parquet").outputMode("append")
-              .option("path", output).option("checkpointLocation", checkpoint))
+    writer = (reader.parquet(source).writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, _: append_new_lines(batch, output)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

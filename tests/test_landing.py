@@ -105,3 +105,19 @@ def test_stock_movements_written_by_month(spark, data_root, scratch_dir):
     assert landed.count() == ld.land_stock_movements(sm).count()
     months = {r.stock_month for r in landed.select("stock_month").distinct().collect()}
     assert months and all(m.day == 1 for m in months)
+
+
+def test_refreshes_on_following_days_leave_each_order_once(spark, data_root, scratch_dir):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.001", "customer_orders.parquet"))
+    path = os.path.join(scratch_dir, "orders")
+    for as_of in (dt.date(2025, 10, 20), dt.date(2025, 12, 10), dt.date(2025, 12, 11), dt.date(2026, 1, 2)):
+        ld.write_customer_order_refresh(orders, path, as_of, 45)
+    stored = spark.read.parquet(path)
+    expected = orders.distinct().where("order_date >= '2025-09-01' and order_date <= '2026-01-02'")
+    assert stored.count() == expected.count()
+    assert stored.select("order_id", "order_date").exceptAll(expected.select("order_id", "order_date")).count() == 0
+    # A month whose orders were withdrawn is emptied, the one before the window stays.
+    ld.write_customer_order_refresh(orders.where("order_date < '2025-12-01'"), path, dt.date(2026, 1, 2), 32)
+    left = spark.read.parquet(path)
+    assert left.where("order_date >= '2025-12-01'").count() == 0
+    assert left.count() == expected.where("order_date < '2025-12-01'").count()

@@ -113,11 +113,14 @@ def test_absolute_rebates_spread_by_share(spark):
          0.25, None, None, None, None, None),
         ("s", "c", "4_valid_sku", "Absolute", Decimal(300), at, "o4", "orderline", None, m,
          None, None, None, None, None, None),
-        # an earliest line from an earlier month has no share of this month and drops out
+        # the share is the SKU's in the settled month, whenever its earliest line was
         ("q", "d", "1_valid_sup", "Absolute", Decimal(500), dt.datetime(2025, 10, 2), "o5",
          "orderline", None, dt.date(2025, 10, 1), 0.5, None, None, None, None, None),
+        # no spend in the settled month: no share, no rebate
+        ("q", "e", "1_valid_sup", "Absolute", Decimal(500), dt.datetime(2025, 10, 2), "o6",
+         "orderline", None, dt.date(2025, 10, 1), None, None, None, None, None, None),
     ], schema)
     got = {(r.term_id, r.sku): (r.rebate, r.order_id, r.delivered_qty)
-           for r in st.absolute_rebates(rows, m).collect()}
+           for r in st.absolute_rebates(rows).collect()}
     assert got == {("t", "a"): (750.0, None, 0), ("t", "b"): (250.0, None, 0),
-                   ("s", "c"): (300.0, None, 0)}
+                   ("s", "c"): (300.0, None, 0), ("q", "d"): (250.0, None, 0)}
