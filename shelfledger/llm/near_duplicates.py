@@ -119,8 +119,9 @@ def candidate_pairs(signed: DataFrame, store: TableStore) -> DataFrame:
     """Pairs (a < b) that share a key and are close by signature, with their distance."""
     entries = signed.select("doc_id", F.explode("keys").alias("key"))
     centre = F.min(F.struct(F.xxhash64("doc_id", F.pmod("key", F.lit(CENTRES))), "doc_id"))
-    shared = (entries.groupBy("key").agg(F.count("*").alias("n"), centre.alias("centre")).where("n > 1")
-              .select("key", "n", F.col("centre.doc_id").alias("centre")))
+    # Stored, so that the join shuffles both sides and adaptive execution can split a hot key.
+    shared = store.keep("shared", entries.groupBy("key").agg(F.count("*").alias("n"), centre.alias("centre"))
+                        .where("n > 1").select("key", "n", F.col("centre.doc_id").alias("centre")))
     members = store.keep("members", entries.join(shared, "key"))
     small = members.where(F.col("n") <= SMALL_KEY)
     pairs = (small.select("key", F.col("doc_id").alias("a"))

@@ -20,7 +20,6 @@ a passage shared by a third of all documents is no hot spot, and no step pairs d
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import ahocorasick
@@ -204,17 +203,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, phrase: int
     store = run_store(docs.sparkSession, "repeated_passages")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     elected = store.keep("elected", elected_phrases(docs.where("doc_id is not null"), window, phrase))
+    # Stored, so that the joins shuffle both sides and adaptive execution can split a hot key.
+    recurring = store.keep("recurring", recurring_phrases(elected))
     per_doc = (elected.select("doc_id", F.explode(F.array_distinct("phrases")).alias("phrase"))
-               .join(recurring_phrases(elected), "phrase")
+               .join(recurring, "phrase")
                .groupBy("doc_id").agg(F.collect_list(F.struct("phrase", "first_doc", "varies")).alias("known")))
     located = store.keep("located", _locate_windows(docs.join(per_doc, "doc_id", "left"), window, phrase))
     # Rows may share a doc_id, so positions are told apart by the text they belong to.
     located = located.withColumn("content", F.xxhash64("text"))
     open_windows = located.select("doc_id", "content",
                                   F.explode(F.arrays_zip("open_starts", "open_hashes")).alias("w"))
-    firsts = (open_windows.groupBy(F.col("w.open_hashes").alias("hash"))
-              .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-              .where("first_doc < last_doc"))
+    firsts = store.keep("firsts", open_windows.groupBy(F.col("w.open_hashes").alias("hash"))
+                        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+                        .where("first_doc < last_doc"))
     repeated = (open_windows.select("doc_id", "content", F.col("w.open_starts").alias("at"), F.col("w.open_hashes").alias("hash"))
                 .join(firsts, "hash").where("doc_id > first_doc")
                 .groupBy("doc_id", "content").agg(F.collect_list("at").alias("repeated")))
