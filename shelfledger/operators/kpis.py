@@ -292,18 +292,20 @@ def shrinkage_kpis(facts: DataFrame) -> DataFrame:
     return r.withColumn("spoilage_rate", _ratio("spoilage_value", "retail_revenue", 4))
 
 
-def delivery_cost_facts(inbounds: DataFrame, rates: DataFrame) -> DataFrame:
-    """Distribution-centre-to-store quantity times the country's monthly rate, in euro and
-    local currency; rates match on trimmed country name and month."""
-    r = rates.select(F.trim("country_name").alias("_country"), month_start("month").alias("_m"),
-                     "cost_local", "cost_eur")
-    i = inbounds.withColumn("_country", F.trim("country_name")).withColumn(
-        "_m", month_start("inbound_date"))
-    return (i.join(r, ["_country", "_m"], "left")
-            .withColumn("delivery_cost_eur", F.col("quantity") * F.col("cost_eur").cast("double"))
-            .withColumn("delivery_cost_local",
-                        F.col("quantity") * F.col("cost_local").cast("double"))
-            .drop("_country", "_m"))
+def delivery_cost_facts(transfers: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """Quantity and cost of each SKU in completed transfers from a distribution centre to a
+    store, dated by arrival. Repeated transfers count once; without a rate the cost is null."""
+    ends = {"source_warehouse_id": "is_distribution_center", "destination_warehouse_id": "is_dmart"}
+    done = transfers.distinct().withColumn("arrived_at", F.array_max(F.transform(
+        F.filter("status_history", lambda s: s["status"] == "COMPLETED"), lambda s: s["modified_at"])))
+    for column, kind in ends.items():
+        done = done.join(warehouses.where(kind).select(F.col("warehouse_id").alias(column)), column, "left_semi")
+    quantity = F.coalesce(F.col("p.quantity"), F.lit(0))
+    return (done.where("arrived_at is not null").withColumn("p", F.explode("products"))
+            .select("entity", "country_code", F.to_date("arrived_at").alias("inbound_date"),
+                    F.col("p.sku").alias("sku"), quantity.alias("quantity"),
+                    (quantity * F.col("rate_eur").cast("double")).alias("delivery_cost_eur"),
+                    (quantity * F.col("rate_local").cast("double")).alias("delivery_cost_local")))
 
 
 def delivery_cost_kpis(facts: DataFrame) -> DataFrame:

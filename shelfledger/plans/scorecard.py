@@ -1,9 +1,7 @@
 """Composition of the supplier scorecard job and one query function per table it produces.
 
 :class:`ScorecardPlan` builds the hierarchy, the product master, sales lines, the KPI
-families and the wide scorecard for ``cfg.as_of``. Inputs the source systems do not export
-(store-to-store transfers, competitor prices, distribution-centre inbounds and delivery
-rates) are optional arguments; families that need them are left out when they are absent.
+families and the wide scorecard for ``cfg.as_of``.
 """
 
 from __future__ import annotations
@@ -36,17 +34,11 @@ def land_window(cfg: JobConfig) -> tuple[dt.date, dt.date]:
 
 
 class ScorecardPlan:
-    def __init__(self, tables: Tables, cfg: JobConfig = DEFAULT, transfers: DataFrame = None,
-                 competitor_prices: DataFrame = None, dc_inbounds: DataFrame = None,
-                 delivery_rates: DataFrame = None, store: TableStore = None):
+    def __init__(self, tables: Tables, cfg: JobConfig = DEFAULT, store: TableStore = None):
         self.t = tables
         self.store = store
         self.cfg = cfg
         self.spark = tables.spark
-        self.transfers = transfers
-        self.competitor_prices = competitor_prices
-        self.dc_inbounds = dc_inbounds
-        self.delivery_rates = delivery_rates
         self.first, self.last = kp.scorecard_window(cfg.as_of)
         self.ly_first, self.ly_last = kp.prior_year_window(cfg.as_of)
 
@@ -101,12 +93,9 @@ class ScorecardPlan:
 
     @cached_property
     def transfer_sourcing(self) -> DataFrame:
-        if self.transfers is None:
-            return self.direct_sourcing.select(
-                "entity", "warehouse_id", "sku", "supplier_id",
-                F.col("warehouse_id").alias("source_warehouse_id"),
-                F.col("last_order_at").cast("timestamp").alias("moved_at")).limit(0)
-        return so.transfer_sourcing(self.transfers, self.dc_sourcing, self.direct_sourcing)
+        stores = self.t.warehouses.where("is_dmart").select(F.col("warehouse_id").alias("source_warehouse_id"))
+        between_stores = self.t.transfers.join(stores, "source_warehouse_id", "left_semi")
+        return so.transfer_sourcing(between_stores, self.dc_sourcing, self.direct_sourcing)
 
     @cached_property
     def fallback_sourcing(self) -> DataFrame:
@@ -230,22 +219,17 @@ class ScorecardPlan:
         return kp.shrinkage_kpis(ru.label_time(self.attribution.attach(facts), "day"))
 
     @cached_property
-    def price_index_kpis(self) -> DataFrame | None:
-        if self.competitor_prices is None:
-            return None
-        p = self.competitor_prices.filter((F.col("week") >= F.lit(self.first))
-                                          & (F.col("week") < F.lit(next_month(self.last))))
+    def price_index_kpis(self) -> DataFrame:
+        p = self.t.competitor_prices.distinct().filter((F.col("week") >= F.lit(self.first))
+                                                     & (F.col("week") < F.lit(next_month(self.last))))
         facts = ru.label_time(self.attribution.attach(
             p.withColumn("warehouse_id", F.lit(None).cast("string"))), "week")
         return kp.price_index_kpis(facts)
 
     @cached_property
-    def delivery_cost_kpis(self) -> DataFrame | None:
-        if self.dc_inbounds is None or self.delivery_rates is None:
-            return None
-        i = self.dc_inbounds.filter((F.col("inbound_date") >= F.lit(self.first))
-                                    & (F.col("inbound_date") < F.lit(next_month(self.last))))
-        facts = kp.delivery_cost_facts(i, self.delivery_rates)
+    def delivery_cost_kpis(self) -> DataFrame:
+        facts = kp.delivery_cost_facts(self.t.transfers, self.t.warehouses).filter(
+            (F.col("inbound_date") >= F.lit(self.first)) & (F.col("inbound_date") < F.lit(next_month(self.last))))
         facts = ru.label_time(self.attribution.attach(
             facts.withColumn("warehouse_id", F.lit(None).cast("string"))), "inbound_date")
         return kp.delivery_cost_kpis(facts)
@@ -262,7 +246,7 @@ class ScorecardPlan:
             "shrinkage": self.shrinkage_kpis,
             "delivery": self.delivery_cost_kpis,
         }
-        return kp.supplier_scorecard({k: v for k, v in families.items() if v is not None})
+        return kp.supplier_scorecard(families)
 
 
 def plan(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT, **extra) -> ScorecardPlan:
@@ -416,6 +400,21 @@ def efficiency_kpis(spark: SparkSession, root: str) -> DataFrame:
                     "efficient_movers bigint, sold_items bigint")
 
 
+def transfer_sourcing(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers that stores inherit with the latest transfer from another store."""
+    return plan(spark, root).transfer_sourcing
+
+
+def price_index_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Sales-weighted competitor price index per rollup key."""
+    return plan(spark, root).price_index_kpis
+
+
+def delivery_cost_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of deliveries from distribution centres to stores per rollup key."""
+    return plan(spark, root).delivery_cost_kpis
+
+
 def stock_facts(spark: SparkSession, root: str) -> DataFrame:
     """Month-end stock value and cost of goods per SKU."""
     return _project(plan(spark, root).stock_facts.withColumnRenamed("month_date", "month"),

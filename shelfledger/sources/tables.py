@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 # Columns each job relies on, per source table.
 REQUIRED_COLUMNS = {
+    "transfers": ("entity", "country_code", "source_warehouse_id", "destination_warehouse_id", "products",
+                  "status_history", "rate_eur", "rate_local"),
+    "competitor_prices": ("entity", "sku", "week", "median_index", "sales_eur"),
     "warehouses": ("entity", "country_code", "warehouse_id", "name", "is_dmart",
                    "is_distribution_center", "vendors"),
     "accounts": ("account_id", "parent_account_id", "entity", "country_code", "global_supplier_id",

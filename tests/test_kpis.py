@@ -66,3 +66,25 @@ def test_working_capital_days(spark):
     quarter = next(r for r in rows if r.time_granularity == "Quarterly"
                    and r.division_type == "division" and r.supplier_level == "supplier")
     assert quarter.doh == round(600 / (900 / (92 / 3)), 2)
+
+
+def test_delivery_cost_of_completed_centre_transfers(spark):
+    import datetime as dt
+    from decimal import Decimal
+    schema = ("entity string, country_code string, source_warehouse_id string, destination_warehouse_id string, "
+              "products array<struct<sku:string,quantity:bigint>>, "
+              "status_history array<struct<status:string,modified_at:timestamp>>, "
+              "rate_eur decimal(18,4), rate_local decimal(18,4)")
+    arrived = [("CREATED", dt.datetime(2025, 11, 29)), ("COMPLETED", dt.datetime(2025, 12, 2))]
+    row = ("E", "at", "dc", "s1", [("a", 30), ("a", None)], arrived, Decimal("0.1"), Decimal("0.2"))
+    transfers = spark.createDataFrame([
+        row, row, ("E", "at", "dc", "s2", [("a", 20)], arrived, Decimal("0.1"), None),
+        ("E", "at", "s1", "s2", [("a", 9)], arrived, Decimal("0.1"), None),
+        ("E", "at", "dc", "s2", [("a", 7)], arrived[:1], Decimal("0.1"), None)], schema)
+    warehouses = spark.createDataFrame([("dc", True, False), ("s1", False, True), ("s2", False, True)],
+                                       "warehouse_id string, is_distribution_center boolean, is_dmart boolean")
+    rows = kp.delivery_cost_facts(transfers, warehouses).collect()
+    assert sum(r.quantity for r in rows) == 50
+    assert sum(r.delivery_cost_eur for r in rows) == pytest.approx(5.0)
+    assert sum(r.delivery_cost_local or 0 for r in rows) == pytest.approx(6.0)
+    assert {r.inbound_date for r in rows} == {dt.date(2025, 12, 2)}
