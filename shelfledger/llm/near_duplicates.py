@@ -35,6 +35,8 @@ CHUNKS, WIDTH = 10, 4
 MAX_DISTANCE = 26
 #: Up to this many documents under a key are all paired.
 SMALL_KEY = 12
+#: Size of the bitmap of candidate documents, 1 MB however many there are.
+FILTER_BITS = 1 << 23
 #: Central documents of a larger key differ between this many groups of keys.
 CENTRES = 4
 
@@ -145,7 +147,16 @@ def documents_with_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     [batch.column(0)[start:end], list_column(hashes.view(np.int64), counts, pa.int64())],
                     names=["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(
+    # A bitmap of hashed ids drops most other documents before their texts are shuffled.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bitmaps = (wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    near = (docs.select("doc_id", "text", F.bitmap_bucket_number(slot).alias("bucket"),
+                        F.bitmap_bit_position(slot).alias("bit"))
+            .join(F.broadcast(bitmaps), "bucket")
+            .where(byte.bitwiseAND(F.expr("shiftleft(1, cast(bit % 8 as int))")) != 0))
+    return near.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(
         build, "doc_id long, shingles array<long>")
 
 
