@@ -90,7 +90,7 @@ def index_keys(signature: np.ndarray) -> np.ndarray:
                 key = (key << np.uint64(16)) | values[:, :, place]
         keys[:, :, out] = mix(key * np.uint64(CHUNKS * WIDTH) + np.arange(CHUNKS, dtype=np.uint64) * np.uint64(WIDTH)
                               + np.uint64(out))
-    return keys.reshape(len(signature), -1)
+    return keys.reshape(len(signature), CHUNKS * WIDTH)
 
 
 def sign_documents(docs: DataFrame) -> DataFrame:
