@@ -35,8 +35,8 @@ CHUNKS, WIDTH = 10, 4
 MAX_DISTANCE = 26
 #: Up to this many documents under a key are all paired.
 SMALL_KEY = 12
-#: Size of the bitmap of candidate documents, 1 MB however many there are.
-FILTER_BITS = 1 << 23
+#: Size of the bitmap of candidate documents, 4 MB however many there are.
+FILTER_BITS = 1 << 25
 #: Central documents of a larger key differ between this many groups of keys.
 CENTRES = 4
 
@@ -137,8 +137,22 @@ def candidate_pairs(signed: DataFrame, store: TableStore) -> DataFrame:
             .where(F.col("distance") <= MAX_DISTANCE))
 
 
-def documents_with_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The full shingle sets of the documents in ``wanted`` (doc_id)."""
+def roughly_within(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose doc_id is in ``wanted``, and few others, found without a shuffle.
+
+    The ids are marked by hash in a bitmap of fixed size, which every executor gets.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bitmaps = (wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
+               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    return (rows.withColumns({"bucket": F.bitmap_bucket_number(slot), "bit": F.bitmap_bit_position(slot)})
+            .join(F.broadcast(bitmaps), "bucket")
+            .where(byte.bitwiseAND(F.expr("shiftleft(1, cast(bit % 8 as int))")) != 0).select(*rows.columns))
+
+
+def full_sets(docs: DataFrame) -> DataFrame:
+    """The full shingle set of each row of ``docs`` (doc_id, text)."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, block in blocks(batch.column(1), fold_case=True):
@@ -147,21 +161,12 @@ def documents_with_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                     [batch.column(0)[start:end], list_column(hashes.view(np.int64), counts, pa.int64())],
                     names=["doc_id", "shingles"])
 
-    # A bitmap of hashed ids drops most other documents before their texts are shuffled.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    bitmaps = (wanted.groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-               .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")))
-    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
-    near = (docs.select("doc_id", "text", F.bitmap_bucket_number(slot).alias("bucket"),
-                        F.bitmap_bit_position(slot).alias("bit"))
-            .join(F.broadcast(bitmaps), "bucket")
-            .where(byte.bitwiseAND(F.expr("shiftleft(1, cast(bit % 8 as int))")) != 0))
-    return near.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(
-        build, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(build, "doc_id long, shingles array<long>")
 
 
 def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
+    sets = roughly_within(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,15 +224,17 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = (signed.join(classes.withColumnRenamed("first_doc", "doc_id"), ["doc_id", *content], "left_semi")
               .dropDuplicates(["doc_id", *content]))
     pairs = store.keep("pairs", candidate_pairs(firsts, store))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = store.keep("sets", documents_with_sets(docs, wanted))
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = store.keep("sets", full_sets(roughly_within(docs, wanted)))
     # The closest earlier document settles most; only pairs across components remain.
-    closest = pairs.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best")).select("best.a", "b")
+    closest = store.keep("closest", pairs.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best"))
+                         .select("best.a", "b"))
     links = store.keep("closest_links", confirm(closest, sets))
     found = connected_components(links, store, "closest")
     part = lambda name: found.select(F.col("doc_id").alias(name), F.col("component").alias(f"component_{name}"))
-    apart = (pairs.join(closest, ["a", "b"], "left_anti").join(part("a"), "a", "left").join(part("b"), "b", "left")
-             .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")))
+    apart = store.keep("apart", pairs.join(closest, ["a", "b"], "left_anti")
+                       .join(part("a"), "a", "left").join(part("b"), "b", "left")
+                       .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
     links = links.unionByName(store.keep("other_links", confirm(apart, sets)))
     found = connected_components(links, store, "all").withColumnRenamed("doc_id", "first_doc")
     classes = classes.join(found, "first_doc", "left").select(
