@@ -74,7 +74,8 @@ def progressive_period_totals(spend: DataFrame, terms: DataFrame, attrs: DataFra
     A term matches spend of its supplier as principal or as division. The disjunction is
     turned into an equi-join by exploding each spend row's distinct (principal, supplier)
     keys, so a row is counted once per term even when both keys are equal. An "all other" term
-    takes the SKUs outside its scope, and nothing when it names no scope.
+    takes the SKUs outside its scope, and nothing when it names no scope. ``sum_qtd`` and
+    ``sum_lqtd`` are the quarter to date, this year and last, in every month.
     """
     keyed = spend.withColumn("_key", F.explode(F.array_distinct(
         F.array(F.col("principal_id"), F.col("supplier_id")))))
@@ -108,6 +109,9 @@ def progressive_period_totals(spend: DataFrame, terms: DataFrame, attrs: DataFra
             sums.append(F.sum(F.when(inside, F.col("spend")).otherwise(0.0)).alias(f"sum_{p}"))
         else:
             sums.append(F.lit(0.0).alias(f"sum_{p}"))
+    for name, last in (("sum_qtd", month), ("sum_lqtd", next_month(month, -12))):
+        inside = F.col("month").between(F.lit(quarter_start(last)), F.lit(last))
+        sums.append(F.sum(F.when(inside, F.col("spend")).otherwise(0.0)).alias(name))
     return (j.groupBy("country_code", "principal_id", "term_id")
             .agg(*sums, F.min("master_created_at").alias("oldest_sku_created_at")))
 
@@ -193,12 +197,16 @@ def progressive_report(rebates: DataFrame, month: dt.date) -> DataFrame:
     purchase, base, growth, forecast and pace, and the result.
 
     Forecast purchase is the period-to-date spend scaled to the whole period; pace is the
-    forecast over the spend tier 1 requires (absolute thresholds) or over the base raised by
-    tier 1's growth target (percentage thresholds). A contract is valid when tier 1 has both
-    a threshold and a rebate.
+    forecast over the spend tier 1 requires (absolute thresholds) or over the base, scaled
+    alike and raised by tier 1's growth target (percentage thresholds). Inside a quarter,
+    quarterly terms show the quarter to date beside the same months of last year. A contract
+    is valid when tier 1 has both a threshold and a rebate.
     """
     key = ["country_code", "principal_id", "term_id"]
     f = F.lower(F.trim("frequency"))
+    if month.month % 3:
+        for shown, to_date in (("period_spend", "sum_qtd"), ("base_spend", "sum_lqtd")):
+            rebates = rebates.withColumn(shown, F.when(f == "quarterly", F.col(to_date)).otherwise(F.col(shown)))
     elapsed = (F.when(f == "monthly", 1).when(f == "quarterly", (month.month - 1) % 3 + 1)
                .otherwise(month.month))
     tier_rows = rebates.select(
@@ -219,10 +227,11 @@ def progressive_report(rebates: DataFrame, month: dt.date) -> DataFrame:
         F.sum("calculated_progressive_rebate").alias("rebate_due"),
         F.max(F.when(F.col("valid_progressive_flag"), F.col("tier_number"))).alias("tier_paid"))
         .join(t1, key, "left"))
-    forecast = F.col("period_spend") * _months_in_period("frequency") / elapsed
+    whole_period = _months_in_period("frequency") / elapsed
+    forecast = F.col("period_spend") * whole_period
     required = (F.when(F.col("t1_type") == "Absolute", F.col("t1_threshold"))
                 .when(F.col("t1_type") == "Percentage",
-                      F.col("base_spend") * (1 + F.col("t1_threshold") / 100)))
+                      F.col("base_spend") * whole_period * (1 + F.col("t1_threshold") / 100)))
     valid = F.col("t1_threshold").isNotNull() & F.col("t1_rebate").isNotNull()
     s = (summary.withColumn("forecast", forecast)
          .withColumn("pace", F.when(required > 0, F.col("forecast") / required))

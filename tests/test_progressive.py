@@ -51,6 +51,40 @@ def test_growth_tiers_against_last_year(spark):
     assert got[2.0] == (1, True, pytest.approx(50.0))
 
 
+def test_report_forecasts_a_quarter_from_its_first_months(spark):
+    rebates = spark.createDataFrame(
+        [("at", "p", "t", 1.0, 50.0, "Percentage", 2.0, "Percentage", 0.0, 0.0, "Quarterly", 0.0, False, 200.0, 100.0)],
+        "country_code string, principal_id string, term_id string, tier_number double, threshold double, "
+        "threshold_type string, rebate double, rebate_type string, period_spend double, base_spend double, "
+        "frequency string, calculated_progressive_rebate double, valid_progressive_flag boolean, sum_qtd double, "
+        "sum_lqtd double")
+    got = {r.col_name: r.value_num for r in pg.progressive_report(rebates, dt.date(2025, 11, 1)).collect()}
+    assert (got["Period Purchase"], got["Base Purchase"], got["Growth"]) == (200, 100, 1)
+    # Two of three months are over: 300 expected where 150 * 1.5 are required.
+    assert got["Forecast Purchase"] == pytest.approx(300)
+    assert got["Pace Ratio"] == pytest.approx(300 / 225)
+
+
+def test_period_totals_of_all_other_terms(spark):
+    """A SKU outside the scope counts once, one without brand too; each month in its periods."""
+    spend = spark.createDataFrame(
+        [("at", "p", "p", sku, month, "E", amount) for sku, month, amount in (
+            ("in", dt.date(2025, 11, 1), 1.0), ("out", dt.date(2025, 11, 1), 2.0), ("out", dt.date(2025, 10, 1), 4.0),
+            ("none", dt.date(2024, 11, 1), 8.0), ("none", dt.date(2024, 9, 1), 16.0))],
+        "country_code string, principal_id string, supplier_id string, sku string, month date, entity string, "
+        "spend double")
+    terms = spark.createDataFrame([("at", "p", "t", "All Other Master Products", "b1", None)],
+                                  "country_code string, sup_id string, term_id string, applicability string, "
+                                  "t_brand_id string, scope_ids string")
+    attrs = spark.createDataFrame([("E", "in", "B1 ", "m1", "c", None), ("E", "out", "b2", "m2", "c", None),
+                                   ("E", "none", None, None, None, None)],
+                                  "entity string, sku string, brand_id string, master_product_id string, "
+                                  "leaf_category_id string, master_created_at timestamp")
+    r = pg.progressive_period_totals(spend, terms, attrs, dt.date(2025, 11, 1)).first()
+    assert (r.sum_m0, r.sum_m1, r.sum_m12, r.sum_ytd, r.sum_lytd) == (2, 4, 8, 6, 24)
+    assert (r.sum_q0, r.sum_qtd, r.sum_lqtd) == (0, 6, 8)
+
+
 def test_period_bounds_of_a_quarter_end():
     b = pg.period_bounds(dt.date(2025, 12, 1))
     assert b["q0"] == (dt.date(2025, 10, 1), dt.date(2025, 12, 1))
