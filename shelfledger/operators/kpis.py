@@ -240,8 +240,8 @@ def stock_facts(movements: DataFrame, lines: DataFrame, attribution, pay_days: D
            .withColumn("warehouse_id", F.least("_wh_m", "_wh_s"))
            .drop("_moved", "_wh_m", "_wh_s"))
     out = attribution.attach(out)
-    pd_ = (pay_days.select("entity", F.col("sup_id").cast("string").alias("supplier_id"),
-                           "payment_days").dropDuplicates(["entity", "supplier_id"]))
+    pd_ = (pay_days.groupBy("entity", F.col("sup_id").cast("string").alias("supplier_id"))
+           .agg(F.max("payment_days").alias("payment_days")))
     q0 = F.trunc("month_date", "quarter")
     return (out.join(pd_, ["entity", "supplier_id"], "left")
             .withColumn("days_in_month", F.dayofmonth(F.last_day("month_date")).cast("int"))
@@ -319,15 +319,16 @@ SCORECARD_FAMILIES = ("rebate", "margin", "efficiency", "price", "working_capita
 
 
 def supplier_scorecard(families: dict[str, DataFrame]) -> DataFrame:
-    """One wide row for every key found in any family's table; each family's measures are
-    joined on the seven key columns. Keys with a null column carry no measures."""
-    keys = None
-    for df in families.values():
-        k = df.select(*KEY)
-        keys = k if keys is None else keys.unionByName(k)
-    out = keys.distinct()
+    """One wide row for every key found in any family's table, with each family's measures.
+
+    A family has one row per key, so the tables are stacked and grouped once instead of joined
+    one by one. Keys with a null column carry no measures."""
+    complete = F.lit(True)
+    for k in KEY:
+        complete = complete & F.col(k).isNotNull()
+    rows = None
     for name, df in families.items():
-        measures = [c for c in df.columns if c not in KEY]
-        renamed = df.select(*KEY, *[F.col(c).alias(f"{name}__{c}") for c in measures])
-        out = out.join(renamed, list(KEY), "left")
-    return out
+        part = df.select(*KEY, *[F.when(complete, F.col(c)).alias(f"{name}__{c}")
+                                 for c in df.columns if c not in KEY])
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    return rows.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in rows.columns if c not in KEY])

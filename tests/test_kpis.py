@@ -68,6 +68,18 @@ def test_working_capital_days(spark):
     assert quarter.doh == round(600 / (900 / (92 / 3)), 2)
 
 
+def test_wide_scorecard_has_every_key_once(spark):
+    schema = ", ".join(f"{k} string" for k in kp.KEY)
+    key = lambda first: (first, *["x"] * (len(kp.KEY) - 1))
+    sales = spark.createDataFrame([(*key("a"), 1.5, 2), (*key("b"), None, 3), (*key(None), 9.0, 9)],
+                                  schema + ", amount double, skus int")
+    stock = spark.createDataFrame([(*key("b"), -4.0), (*key("c"), 5.0)], schema + ", amount double")
+    rows = kp.supplier_scorecard({"sales": sales, "stock": stock}).collect()
+    assert {r[0]: tuple(r)[len(kp.KEY):] for r in rows} == {
+        "a": (1.5, 2, None), "b": (None, 3, -4.0), "c": (None, None, 5.0), None: (None, None, None)}
+    assert len(rows) == 4
+
+
 def test_delivery_cost_of_completed_centre_transfers(spark):
     import datetime as dt
     from decimal import Decimal
