@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, JobConfig
 from ..functions.columns import next_month
 from ..operators import purchases as pu
-from ..sources.storage import read_table, run_store, write_month_partitions
+from ..sources.storage import read_table, replace_month, run_store, write_month_partitions
 from ..sources.tables import Tables
 from .rebates import RebatePlan
 from .scorecard import ScorecardPlan
@@ -183,22 +183,23 @@ def completed_months(spark: SparkSession, output: str) -> set[dt.date]:
 
 
 def backfill_sku_amounts(spark: SparkSession, root: str, output: str, start: dt.date,
-                         end: dt.date, cfg: JobConfig = DEFAULT) -> list[dt.date]:
+                         end: dt.date, cfg: JobConfig = DEFAULT, recompute: bool = False) -> list[dt.date]:
     """Recomputes monthly SKU amounts for ``[start, end]`` and replaces only those month
     partitions at ``<output>/monthly_sku_amounts``; other months stay untouched.
 
-    Months already logged as written are skipped, so a backfill stopped part-way resumes
-    from its first unfinished month. The remaining months are computed in one pass and
-    written in one job; the log is appended only after the write commits. Returns the months
-    written by this call.
+    Months already logged as written are skipped unless ``recompute`` is set, as after a
+    correction of the sources. The others are computed in one pass, then written and logged
+    month by month, so a backfill stopped part-way resumes from its first unfinished month.
+    Returns the months written by this call.
     """
-    done = completed_months(spark, output)
+    done = set() if recompute else completed_months(spark, output)
     todo = [m for m in months_between(start, end) if m not in done]
     if not todo:
         return []
-    amounts = sku_amounts_for_months(spark, root, todo[0], todo[-1], cfg).filter(
-        F.col("month").isin(todo))
-    write_month_partitions(amounts, f"{output.rstrip('/')}/monthly_sku_amounts")
-    (spark.createDataFrame([(m,) for m in todo], "month date")
-     .write.mode("append").parquet(f"{output.rstrip('/')}/_progress"))
+    amounts = run_store(spark, "sku_amounts_backfill").keep("amounts", sku_amounts_for_months(
+        spark, root, todo[0], todo[-1], cfg))
+    for month in todo:
+        replace_month(amounts, f"{output.rstrip('/')}/monthly_sku_amounts", month)
+        (spark.createDataFrame([(month,)], "month date")
+         .write.mode("append").parquet(f"{output.rstrip('/')}/_progress"))
     return todo

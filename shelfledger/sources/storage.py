@@ -7,11 +7,13 @@ the months it recomputes and leaves the others as they are.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -69,6 +71,11 @@ def write_month_partitions(df: DataFrame, path: str, column: str = "month") -> N
      .partitionBy(column).parquet(path))
 
 
+def replace_month(df: DataFrame, path: str, month: dt.date) -> None:
+    """Replaces one ``month`` partition, also by an empty one where ``df`` has no rows of it."""
+    df.filter(F.col("month") == F.lit(month)).drop("month").write.mode("overwrite").parquet(f"{path}/month={month}")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfledger.plans import jobs
@@ -41,6 +42,33 @@ def test_backfill_resumes_and_leaves_other_months(spark, small_tables, scratch_d
     assert _rows(landed.select(*cols)) == _rows(expected.select(*cols))
 
 
+def test_stopped_backfill_resumes_and_recomputes_when_asked(spark, scratch_dir, monkeypatch):
+    months = [dt.date(2025, m, 1) for m in (10, 11, 12)]
+    rows = [(m, "at", 1, "a") for m in months]
+    made = lambda *_: spark.createDataFrame(rows, "month date, country_code string, supplier_id bigint, sku string")
+    monkeypatch.setattr(jobs, "sku_amounts_for_months", made)
+    write = jobs.replace_month
+
+    def stop_in_november(df, path, month):
+        if month == months[1]:
+            raise OSError("stopped")
+        write(df, path, month)
+
+    monkeypatch.setattr(jobs, "replace_month", stop_in_november)
+    run = lambda **options: jobs.backfill_sku_amounts(spark, "", scratch_dir, months[0], months[-1], **options)
+    with pytest.raises(OSError):
+        run()
+    monkeypatch.setattr(jobs, "replace_month", write)
+    assert run() == months[1:]
+    stored = lambda: {r.month for r in spark.read.parquet(f"{scratch_dir}/monthly_sku_amounts").collect()}
+    assert stored() == set(months)
+    # The corrected sources have no purchases in October any more.
+    del rows[0]
+    assert run() == []
+    assert run(recompute=True) == months
+    assert stored() == set(months[1:])
+
+
 def test_monthly_job_publishes_and_reruns_the_same(spark, small_tables, scratch_dir):
     out = os.path.join(scratch_dir, "published")
     first = _rows(jobs.monthly_standard_rebates(spark, small_tables, output=out))
