@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import JobConfig
@@ -14,22 +14,24 @@ from ..functions.columns import month_start, next_month, norm
 ACTIVE, EXTENDED, INACTIVE = "Active", "Active - Extended", "Inactive"
 
 
-def contracts_in_force(contracts: DataFrame, month: dt.date) -> DataFrame:
-    """Contracts valid in ``month``.
+def contracts_in_force(contracts: DataFrame, *months: dt.date) -> DataFrame:
+    """Contracts valid in each of ``months``, which ``settled_month`` tells apart.
 
     ``Active - Extended`` always qualifies; ``Active`` when the month lies between its start
     and end months; ``Inactive`` when the month is not after its effective end month and the
     supplier has no other qualifying contract in the entity, relabelled extended.
     """
-    m = F.lit(month)
+    contracts = contracts.withColumn("settled_month", F.explode(F.array(*[F.lit(m) for m in months])))
+    m = F.col("settled_month")
     extended = F.col("status") == EXTENDED
     active = ((F.col("status") == ACTIVE) & (month_start("start_date") <= m)
               & (F.col("end_date").isNull() | (m <= month_start("end_date"))))
     qualified = contracts.filter(extended | active).withColumn("status_used", F.col("status"))
-    holders = qualified.select("entity", "global_supplier_id").distinct()
+    holder = ["settled_month", "entity", "global_supplier_id"]
+    holders = qualified.select(*holder).distinct()
     fallback = (contracts.filter((F.col("status") == INACTIVE)
                                  & (month_start("effective_end_date") >= m))
-                .join(holders, ["entity", "global_supplier_id"], "left_anti")
+                .join(holders, holder, "left_anti")
                 .withColumn("status_used", F.lit(EXTENDED)))
     return qualified.unionByName(fallback)
 
@@ -45,22 +47,21 @@ def term_clusters(terms: DataFrame, cfg: JobConfig) -> DataFrame:
     return terms.withColumn("cluster", cluster)
 
 
-def valid_term_versions(in_force: DataFrame, terms: DataFrame, month: dt.date) -> DataFrame:
-    """Valid terms of the contracts in force, with the waiver-adjusted start.
+def valid_term_versions(in_force: DataFrame, terms: DataFrame) -> DataFrame:
+    """Valid terms of the contracts in force, per settled month, with the waiver-adjusted start.
 
     Every term of an ``Active`` contract is valid. For an extended contract only the terms
     whose start equals the latest start on or before the month, per (entity, supplier, name,
     contract, frequency, brand, scope), are valid.
     """
-    c = in_force.select("contract_id", "status_used", F.col("account_id"),
-                        F.col("country_code"),
+    c = in_force.select("settled_month", "contract_id", "status_used", "account_id", "country_code",
                         F.col("start_date").alias("contract_start"),
                         F.col("end_date").alias("contract_end"),
                         F.col("effective_end_date").alias("contract_effective_end"))
     t = terms.join(c, "contract_id")
-    w = Window.partitionBy("entity", "global_supplier_id", F.trim("name"), "contract_id",
+    w = Window.partitionBy("settled_month", "entity", "global_supplier_id", F.trim("name"), "contract_id",
                            "frequency", "brand_name", "scope_name")
-    latest = F.max(F.when(F.col("start_date") <= F.lit(month), F.col("start_date"))).over(w)
+    latest = F.max(F.when(F.col("start_date") <= F.col("settled_month"), F.col("start_date"))).over(w)
     waived = ((F.col("status_used") == ACTIVE)
               & (F.col("waive_condition") == "First Number of Months")
               & F.col("waive_value").isNotNull())
@@ -80,8 +81,8 @@ def distinct_tiers(tiers: DataFrame) -> DataFrame:
 
 
 def contract_term_tiers(valid: DataFrame, tiers: DataFrame, accounts: DataFrame,
-                        cfg: JobConfig, month: dt.date) -> DataFrame:
-    """One row per valid term and tier, with the account's supplier, finance and owner ids.
+                        cfg: JobConfig, month: dt.date | Column) -> DataFrame:
+    """One row per valid term and tier of ``month``, with the account's supplier, finance and owner ids.
 
     A term without tiers keeps one row with null tier fields.
     """

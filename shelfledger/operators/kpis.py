@@ -113,18 +113,17 @@ def margin_kpis(sales: DataFrame, prior: DataFrame, rebates: DataFrame) -> DataF
         .alias("total_margin"))
 
 
-def rebate_facts(line_rebates: DataFrame, month: dt.date) -> DataFrame:
-    """Rebate and purchases per (entity, supplier, sku) for the month, leaving out front-margin
+def rebate_facts(rebates: DataFrame) -> DataFrame:
+    """Rebate and purchases per (entity, supplier, sku) and settled month, leaving out front-margin
     terms; also the rebate without distribution allowances."""
-    r = line_rebates.filter(~norm("name").contains("frontmargin"))
+    r = rebates.filter(~norm("name").contains("frontmargin"))
     allowance = norm("name") == "distribution allowance"
     purchase = F.coalesce(F.col("net_cost"), F.lit(0.0)) * (
         F.coalesce(F.col("delivered_qty"), F.lit(0)) - F.coalesce(F.col("returned_qty"), F.lit(0)))
-    return (r.groupBy("entity", "country_code", "supplier_id", "sku")
+    return (r.groupBy("entity", "country_code", "supplier_id", "sku", F.col("settled_month").alias("month_date"))
             .agg(F.sum(purchase).alias("net_purchase"), F.sum("rebate").alias("total_rebate"),
                  F.sum(F.when(~allowance, F.col("rebate")).otherwise(0.0))
                  .alias("total_rebate_wo_dist_allowance"))
-            .withColumn("month_date", F.lit(month))
             .withColumn("warehouse_id", F.lit(None).cast("string")))
 
 

@@ -6,19 +6,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import JobConfig
-from ..functions.columns import money, month_start, next_month, norm, quarter_start, \
-    sorted_csv, ts_at_midnight, zero_if_null
+from ..functions.columns import money, norm, sorted_csv, ts_at_midnight, zero_if_null
 
 LABEL_SUPPLIER, LABEL_BRAND, LABEL_CATEG, LABEL_SKU, LABEL_OTHER, NOT_VALID = (
     "1_valid_sup", "2_valid_brand", "3_valid_categ", "4_valid_sku", "5_valid_other_skus",
     "not_valid")
 
 
-def settlement_periods(terms: DataFrame, cfg: JobConfig, month: dt.date) -> DataFrame:
+def settlement_periods(terms: DataFrame, cfg: JobConfig, month: dt.date | Column) -> DataFrame:
     """Adds each term's settlement period ``[period_start, period_end)`` for ``month`` and
     whether ``month`` is the period's last month (``is_payout``).
 
@@ -28,18 +27,17 @@ def settlement_periods(terms: DataFrame, cfg: JobConfig, month: dt.date) -> Data
     and is clamped to the period start; the end is capped at the period's exclusive end.
     """
     freq = norm("frequency")
-    m = dt.date(month.year, month.month, 1)
-    q, y = quarter_start(m), dt.date(m.year, 1, 1)
+    m, q, y = (F.trunc(F.lit(month), unit) for unit in ("month", "quarter", "year"))
     accrual = F.col("country_code").isin(list(cfg.accrual_markets))
-    start = (F.when(accrual | (freq == "monthly"), F.lit(m))
-             .when(freq == "quarterly", F.lit(q))
-             .when(freq.isin("annually", "one time"), F.lit(y)))
+    start = (F.when(accrual | (freq == "monthly"), m)
+             .when(freq == "quarterly", q)
+             .when(freq.isin("annually", "one time"), y))
     length = (F.when(accrual | (freq == "monthly"), 1).when(freq == "quarterly", 3)
               .when(freq.isin("annually", "one time"), 12))
     out = (terms.withColumn("period_start", start)
            .withColumn("period_end", F.add_months(F.col("period_start"), length))
-           .withColumn("is_payout", F.add_months(F.col("period_end"), -1) == F.lit(m)))
-    age = F.months_between(F.lit(m), F.col("start_used"))
+           .withColumn("is_payout", F.add_months(F.col("period_end"), -1) == m))
+    age = F.months_between(m, F.col("start_used"))
     years = F.when(age > 36, 3).when(age > 24, 2).when(age > 12, 1).otherwise(0)
     rolled = F.when(F.col("status_used") != "Active",
                     F.add_months(F.col("start_used"), years * 12)).otherwise(F.col("start_used"))
@@ -64,9 +62,10 @@ def product_attributes(products: DataFrame) -> DataFrame:
 
 
 def term_line_matches(ledger: DataFrame, terms: DataFrame, attrs: DataFrame,
-                      shares: DataFrame, month: dt.date) -> DataFrame:
+                      shares: DataFrame) -> DataFrame:
     """Pairs each ledger line with the supplier's standard terms whose settlement period
-    contains the line's month.
+    contains the line's month. A term's own month becomes ``settled_month``; spend shares are
+    those of that month.
 
     ``Active`` terms also need the line between the term start and the first known end of
     term, contract effective end or contract end (compared at midnight). Extended terms have
@@ -81,42 +80,22 @@ def term_line_matches(ledger: DataFrame, terms: DataFrame, attrs: DataFrame,
                  F.col("brand_id").alias("t_brand_id"), F.col("brand_name").alias("t_brand_name"),
                  "scope_ids", "scope_name", "status_used", "start_used", "end_date",
                  "contract_end", "contract_effective_end", "period_start", "period_end",
-                 "is_payout").distinct())  # a term with several tiers counts once
+                 "is_payout", F.col("month").alias("settled_month"),
+                 *[c for c in terms.columns if c == "old_term_id"])
+         .distinct())  # a term with several tiers counts once
     end = F.coalesce(F.col("end_date"), F.col("contract_effective_end"), F.col("contract_end"))
     in_dates = ((F.col("status_used") != "Active")
                 | ((F.col("ledger_date") >= ts_at_midnight("start_used"))
                    & (end.isNull() | (F.col("ledger_date") <= ts_at_midnight(end)))))
-    # The widest period is the year of the month; this literal range prunes the ledger scan.
-    lo = dt.date(month.year, 1, 1)
-    led = ledger.filter((F.col("month") >= F.lit(lo)) & (F.col("month") <= F.lit(month)))
-    pairs = led.join(t, (led["country_code"] == t["t_country"])
-                     & (led["supplier_id"] == t["t_supplier"])
-                     & (led["month"] >= t["period_start"]) & (led["month"] < t["period_end"]))
-    pairs = pairs.filter(in_dates).drop("t_country", "t_supplier")
-    sh = shares.filter(F.col("month") == F.lit(month)).select(
-        "country_code", "supplier_id", "sku", *[c for c in shares.columns
-                                                if c.startswith("share_sku_in_")])
-    return (pairs.join(attrs, ["entity", "sku"], "left")
-            .join(sh, ["country_code", "supplier_id", "sku"], "left"))
-
-
-def retro_line_matches(ledger: DataFrame, terms: DataFrame, attrs: DataFrame) -> DataFrame:
-    """Pairs ledger lines with retro terms: same country and supplier, the line booked in the
-    term's affected month and dated within it (compared at midnight)."""
-    t = terms.select(F.col("country_code").alias("t_country"),
-                     F.col("sup_id").cast("string").alias("t_supplier"),
-                     "term_id", "old_term_id", "tier_number", "contract_id", "name", "term_type",
-                     "value", "value_type", "applicability", "frequency", "currency",
-                     F.col("brand_id").alias("t_brand_id"),
-                     F.col("brand_name").alias("t_brand_name"), "scope_ids", "scope_name",
-                     "status_used", "start_used", "end_date", "period_start", "period_end",
-                     "is_payout")
     pairs = ledger.join(t, (ledger["country_code"] == t["t_country"])
                         & (ledger["supplier_id"] == t["t_supplier"])
-                        & (ledger["month"] == t["period_start"]))
-    pairs = pairs.filter((F.col("ledger_date") >= ts_at_midnight("start_used"))
-                         & (F.col("ledger_date") <= ts_at_midnight("end_date")))
-    return pairs.drop("t_country", "t_supplier").join(attrs, ["entity", "sku"], "left")
+                        & (ledger["month"] >= t["period_start"]) & (ledger["month"] < t["period_end"])
+                        & (ledger["month"] <= t["settled_month"]))
+    pairs = pairs.filter(in_dates).drop("t_country", "t_supplier")
+    sh = shares.select("country_code", "supplier_id", "sku", F.col("month").alias("settled_month"),
+                       *[c for c in shares.columns if c.startswith("share_sku_in_")])
+    return (pairs.join(attrs, ["entity", "sku"], "left")
+            .join(sh, ["country_code", "supplier_id", "sku", "settled_month"], "left"))
 
 
 def _scope_list(c):
@@ -167,9 +146,9 @@ def absolute_rebates(labelled: DataFrame) -> DataFrame:
     whole value.
     """
     lump = labelled.filter((norm("value_type") == "absolute") & (F.col("label") != NOT_VALID))
-    w = Window.partitionBy("term_id", "sku").orderBy(
+    w = Window.partitionBy("settled_month", "term_id", "sku").orderBy(
         F.col("ledger_date").asc_nulls_last(), F.col("order_id").asc_nulls_last(),
-        F.col("source").asc(), F.col("label").asc())
+        F.col("source").asc(), F.col("label").asc(), F.col("value").desc())
     first = lump.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     categ = F.coalesce("share_sku_in_categ_1", "share_sku_in_categ_2", "share_sku_in_categ_3",
                        "share_sku_in_categ_4")
@@ -194,7 +173,7 @@ def standard_rebates(percentage: DataFrame, absolute: DataFrame) -> DataFrame:
     all-other row survives only without a more specific label on the same (country, sku,
     order, contract, term name, term type); zero and null rebates drop out."""
     rows = percentage.unionByName(absolute, allowMissingColumns=True).filter(F.col("is_payout"))
-    w = Window.partitionBy("country_code", "sku", "order_id", "contract_id", "name", "term_type")
+    w = Window.partitionBy("settled_month", "country_code", "sku", "order_id", "contract_id", "name", "term_type")
     best = F.min("label").over(w)
     return (rows.withColumn("_best", best)
             .filter((F.col("label") != LABEL_OTHER) | (F.col("_best") == LABEL_OTHER))
@@ -203,6 +182,27 @@ def standard_rebates(percentage: DataFrame, absolute: DataFrame) -> DataFrame:
             .distinct())
 
 
+def retro_rebates(terms: DataFrame, ledger: DataFrame, attrs: DataFrame, shares: DataFrame,
+                  cfg: JobConfig, month: dt.date) -> DataFrame:
+    """Prices retro terms over the ledger of their affected months and books the result in
+    ``month``.
+
+    A retro term is a monthly ``Active`` term whose value is the rate increase, so it follows the
+    rules of standard terms: percentages by line, lump sums by the affected month's spend
+    shares, and an all-other term only where no more specific one applies.
+    """
+    settled = (terms.withColumnRenamed("new_term_id", "term_id")
+               .withColumns({"cluster": F.lit("standard"), "status_used": F.lit("Active"),
+                             "start_used": F.col("start_date"), "contract_end": F.col("end_date"),
+                             "contract_effective_end": F.col("end_date"), "month": F.col("affected_month"),
+                             "period_start": F.col("affected_month"),
+                             "period_end": F.add_months("affected_month", 1), "is_payout": F.lit(True)}))
+    pairs = term_applicability(term_line_matches(ledger, settled, attrs, shares))
+    return (standard_rebates(percentage_rebates(pairs, cfg), absolute_rebates(pairs))
+            .withColumn("affected_month", F.col("settled_month"))
+            .withColumns({"month": F.lit(month), "settled_month": F.lit(month), "rebate_kind": F.lit("retro")}))
+
+
 def line_rebates(rebates: DataFrame, cfg: JobConfig) -> DataFrame:
     """Line-level rebates with supplier and supplier-term purchase totals and unit VAT.
 

@@ -30,16 +30,22 @@ class RebatePlan:
     """All intermediate tables of the standard rebate job for ``cfg.month``.
 
     The ledger covers January of the month's year through the month, the widest settlement
-    period (annual terms); monthly tables are filtered to the month itself.
+    period (annual terms); monthly tables are filtered to the month itself. ``since`` settles
+    every month from an earlier one on in the same pass, each by the terms in force in it; the
+    statements (SKU and supplier rebates, line totals) are for one month only.
     """
 
-    def __init__(self, tables: Tables, cfg: JobConfig = DEFAULT, store: TableStore = None):
+    def __init__(self, tables: Tables, cfg: JobConfig = DEFAULT, store: TableStore = None,
+                 since: dt.date | None = None):
         self.t = tables
         self.store = store
         self.cfg = cfg
         self.spark = tables.spark
         self.month = cfg.month
-        self.first = dt.date(cfg.month.year, 1, 1)
+        self.months = [cfg.month]
+        while since and self.months[0] > since:
+            self.months.insert(0, next_month(self.months[0], -1))
+        self.first = dt.date(self.months[0].year, 1, 1)
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """A stage several outputs read: written and read back when the run has a store,
@@ -103,7 +109,7 @@ class RebatePlan:
 
     @cached_property
     def month_ledger(self) -> DataFrame:
-        return self.ledger.filter(F.col("month") == F.lit(self.month))
+        return self.ledger.filter(F.col("month").between(F.lit(self.months[0]), F.lit(self.month)))
 
     @cached_property
     def monthly_sku_amounts(self) -> DataFrame:
@@ -116,26 +122,26 @@ class RebatePlan:
     # contracts
     @cached_property
     def contracts_in_force(self) -> DataFrame:
-        return ct.contracts_in_force(self.t.contracts, self.month)
+        return ct.contracts_in_force(self.t.contracts, *self.months)
 
     @cached_property
     def valid_terms(self) -> DataFrame:
-        return ct.valid_term_versions(self.contracts_in_force, self.t.contract_terms, self.month)
+        return ct.valid_term_versions(self.contracts_in_force, self.t.contract_terms)
 
     @cached_property
     def contract_term_tiers(self) -> DataFrame:
         return self.keep("contract_term_tiers", ct.contract_term_tiers(self.valid_terms, self.t.term_tiers,
-                                            self.t.accounts, self.cfg, self.month))
+                                            self.t.accounts, self.cfg, F.col("settled_month")))
 
     @cached_property
     def settled_terms(self) -> DataFrame:
-        return st.settlement_periods(self.contract_term_tiers, self.cfg, self.month)
+        return st.settlement_periods(self.contract_term_tiers, self.cfg, F.col("month"))
 
     # standard rebates
     @cached_property
     def term_line_matches(self) -> DataFrame:
         return st.term_line_matches(self.ledger, self.settled_terms, self.product_attributes,
-                                    self.sku_spend_shares, self.month)
+                                    self.sku_spend_shares)
 
     @cached_property
     def term_applicability(self) -> DataFrame:
@@ -217,34 +223,17 @@ class RebatePlan:
     def retro_line_rebates(self) -> DataFrame:
         """Retro terms priced over each affected month's ledger and booked in the month.
 
-        Each retro term is a monthly ``Active`` term over one affected month, paid now. The
-        ledger is built from the earliest affected month (one scalar read from the small
+        The ledger is built from the earliest affected month (one scalar read from the small
         retro term table) to the month before the settled one.
         """
-        terms = (self.retro_terms
-                 .withColumnRenamed("new_term_id", "term_id")
-                 .withColumn("tier_number", F.lit(None).cast("double"))
-                 .withColumn("cluster", F.lit("standard"))
-                 .withColumn("status_used", F.lit("Active"))
-                 .withColumn("start_used", F.col("start_date"))
-                 .withColumn("contract_end", F.col("end_date"))
-                 .withColumn("contract_effective_end", F.col("end_date"))
-                 .withColumn("period_start", F.col("affected_month"))
-                 .withColumn("period_end", F.add_months(F.col("affected_month"), 1))
-                 .withColumn("is_payout", F.lit(True)))
         earliest = self.retro_terms.agg(F.min("affected_month")).first()[0]
         last = next_month(self.month, -1)
         if earliest is None or earliest > last:
             ledger = self.ledger_between(last, last).limit(0)
         else:
-            ledger = self.ledger_between(earliest, last)
-        pairs = st.term_applicability(st.retro_line_matches(
-            ledger, terms, self.product_attributes))
-        priced = st.percentage_rebates(pairs, self.cfg)
-        return (priced.filter(F.col("rebate").isNotNull() & (F.col("rebate") != 0))
-                .withColumn("affected_month", F.col("month"))
-                .withColumn("month", F.lit(self.month))
-                .withColumn("rebate_kind", F.lit("retro")).distinct())
+            ledger = self.keep("retro_ledger", self.ledger_between(earliest, last))
+        shares = pu.sku_spend_shares(pu.monthly_sku_amounts(ledger), self.catalog_products)
+        return st.retro_rebates(self.retro_terms, ledger, self.product_attributes, shares, self.cfg, self.month)
 
     @cached_property
     def combined_line_rebates(self) -> DataFrame:

@@ -155,11 +155,12 @@ class ScorecardPlan:
     # rebates
     @cached_property
     def rebate_plan(self) -> RebatePlan:
-        return RebatePlan(self.t, self.cfg, self.store)
+        """Settles every month of the scorecard up to the latest settled one."""
+        return RebatePlan(self.t, self.cfg, self.store, since=self.first)
 
     @cached_property
     def rebate_facts(self) -> DataFrame:
-        rf = kp.rebate_facts(self.rebate_plan.line_rebates, self.cfg.month)
+        rf = kp.rebate_facts(self.rebate_plan.standard_rebates)
         return ru.label_time(self.attribution.attach(rf, own_supplier="supplier_id"),
                              "month_date")
 

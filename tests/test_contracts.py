@@ -1,6 +1,8 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from shelfledger.config import DEFAULT
 from shelfledger.operators import contracts as ct
 
@@ -44,7 +46,7 @@ def test_valid_term_versions_pick_latest_start_for_extended(spark):
         [("c1", "Active - Extended", "a1", "at", d(2020, 1, 1), d(2020, 12, 31), None),
          ("c2", "Active", "a2", "at", d(2025, 1, 1), None, None)],
         "contract_id string, status_used string, account_id string, country_code string, "
-        "start_date date, end_date date, effective_end_date date")
+        "start_date date, end_date date, effective_end_date date").withColumn("settled_month", F.lit(m))
     terms = spark.createDataFrame([
         ("t1", "c1", "E", "g1", "Volume Rebate", "Monthly", None, None, d(2020, 1, 1), None, None),
         ("t2", "c1", "E", "g1", "Volume Rebate", "Monthly", None, None, d(2023, 1, 1), None, None),
@@ -55,7 +57,7 @@ def test_valid_term_versions_pick_latest_start_for_extended(spark):
        "name string, frequency string, brand_name string, scope_name string, start_date date, "
        "waive_condition string, waive_value double")
     got = {r.term_id: r.start_used
-           for r in ct.valid_term_versions(in_force, terms, m).collect()}
+           for r in ct.valid_term_versions(in_force, terms).collect()}
     assert got == {"t2": d(2023, 1, 1), "t4": d(2025, 5, 1)}
 
 

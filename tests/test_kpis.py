@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 
 from shelfledger.config import DEFAULT
@@ -100,3 +102,18 @@ def test_delivery_cost_of_completed_centre_transfers(spark):
     assert sum(r.delivery_cost_eur for r in rows) == pytest.approx(5.0)
     assert sum(r.delivery_cost_local or 0 for r in rows) == pytest.approx(6.0)
     assert {r.inbound_date for r in rows} == {dt.date(2025, 12, 2)}
+
+
+def test_rebates_of_two_months_and_their_quarter(spark):
+    oct_, nov = dt.date(2025, 10, 1), dt.date(2025, 11, 1)
+    rebates = spark.createDataFrame([
+        (oct_, "Volume Rebate", 10.0, 10, 0, 5.0),
+        (nov, "Volume Rebate", 10.0, 20, 5, 7.5),
+        (nov, "Distribution Allowance", 10.0, 20, 5, 3.0),
+        # front-margin terms are no part of the back margin
+        (nov, "Frontmargin Support", 10.0, 20, 0, 50.0)],
+        "settled_month date, name string, net_cost double, delivered_qty bigint, returned_qty bigint, rebate double")
+    rebates = rebates.selectExpr("*", "'E' as entity", "'at' as country_code", "'7' as supplier_id", "'a' as sku")
+    got = {r.month_date: (r.net_purchase, r.total_rebate, r.total_rebate_wo_dist_allowance)
+           for r in kp.rebate_facts(rebates).collect()}
+    assert got == {oct_: (100.0, 5.0, 5.0), nov: (300.0, 10.5, 7.5)}

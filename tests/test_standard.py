@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfledger.config import DEFAULT
 from shelfledger.operators import standard as st
@@ -82,7 +83,7 @@ def test_percentage_rebates_and_precedence(spark):
          1.0, 100, 0, False, "QK_AT", "at", "c2", "Rebate", True),
         ("tlate", "o4", "b", "1_valid_sup", "Volume Rebate", "Percentage", Decimal(2),
          1.0, 100, 0, False, "QK_AT", "at", "c3", "Rebate", False),
-    ], REBATE_SCHEMA)
+    ], REBATE_SCHEMA).withColumn("settled_month", F.lit(dt.date(2025, 12, 1)))
     pct = {(r.term_id, r.sku): r.rebate for r in st.percentage_rebates(rows, DEFAULT).collect()}
     assert pct[("t5", "x")] == pytest.approx(40.0)
     assert pct[("tda", "x")] == 0.0
@@ -119,8 +120,49 @@ def test_absolute_rebates_spread_by_share(spark):
         # no spend in the settled month: no share, no rebate
         ("q", "e", "1_valid_sup", "Absolute", Decimal(500), dt.datetime(2025, 10, 2), "o6",
          "orderline", None, dt.date(2025, 10, 1), None, None, None, None, None, None),
-    ], schema)
+    ], schema).withColumn("settled_month", F.lit(m))
     got = {(r.term_id, r.sku): (r.rebate, r.order_id, r.delivered_qty)
            for r in st.absolute_rebates(rows).collect()}
     assert got == {("t", "a"): (750.0, None, 0), ("t", "b"): (250.0, None, 0),
                    ("s", "c"): (300.0, None, 0), ("q", "d"): (250.0, None, 0)}
+
+
+def test_retro_terms_pay_each_affected_month_by_standard_rules(spark):
+    from decimal import Decimal
+    oct_, nov, dec = dt.date(2025, 10, 1), dt.date(2025, 11, 1), dt.date(2025, 12, 1)
+    ledger = spark.createDataFrame([
+        ("QK_AT", "at", "7", "orderline", f"{sku}{m.month}", sku, dt.datetime(2025, m.month, 5), m, False, 10.0, 12.0, 100, 0)
+        for m in (oct_, nov) for sku in ("a", "b")],
+        "entity string, country_code string, supplier_id string, source string, order_id string, sku string, "
+        "ledger_date timestamp_ntz, month date, is_store boolean, net_cost double, gross_cost double, "
+        "delivered_qty bigint, returned_qty bigint")
+    terms = spark.createDataFrame([
+        (term, "old", m, Decimal(value), "Retro", "Monthly", m, end, 7, "at", "QK_AT", name, scope, None, None, ids,
+         None, "EUR", kind, "c1")
+        for m, end in ((oct_, dt.date(2025, 10, 31)), (nov, dt.date(2025, 11, 30)))
+        for term, value, name, scope, ids, kind in (
+            ("listed", 2, "Volume Rebate", "Specific Master Products", "pa", "Percentage"),
+            ("others", 1, "Volume Rebate", "All Other Master Products", "pa", "Percentage"),
+            ("lump", 100, "Listing Support", "All Master Products", None, "Absolute"))],
+        "new_term_id string, old_term_id string, affected_month date, value decimal(18,4), term_type string, "
+        "frequency string, start_date date, end_date date, sup_id bigint, country_code string, entity string, "
+        "name string, applicability string, brand_id string, brand_name string, scope_ids string, "
+        "scope_name string, currency string, value_type string, contract_id string")
+    attrs = spark.createDataFrame(
+        [("QK_AT", sku, f"p{sku}", None, None, ["c"], "c") for sku in ("a", "b")],
+        "entity string, sku string, master_product_id string, brand_id string, brand_name string, "
+        "category_ids array<string>, leaf_category_id string")
+    shares = spark.createDataFrame(
+        [("at", "7", sku, m, share) for m, a in ((oct_, 0.75), (nov, 0.4)) for sku, share in (("a", a), ("b", 1 - a))],
+        "country_code string, supplier_id string, sku string, month date, share_sku_in_supplier double")
+    for name in ("brand", "categ_1", "categ_2", "categ_3", "categ_4"):
+        shares = shares.withColumn(f"share_sku_in_{name}", F.lit(None).cast("double"))
+    rows = st.retro_rebates(terms, ledger, attrs, shares, DEFAULT, dec).collect()
+    assert {r.month for r in rows} == {r.settled_month for r in rows} == {dec}
+    got = {(r.term_id, r.sku, r.affected_month): round(r.rebate, 6) for r in rows}
+    assert len(got) == len(rows)
+    # The all-other term gives way to the listed one on SKU a.
+    assert got == {("listed", "a", oct_): 20.0, ("listed", "a", nov): 20.0,
+                   ("others", "b", oct_): 10.0, ("others", "b", nov): 10.0,
+                   ("lump", "a", oct_): 75.0, ("lump", "b", oct_): 25.0,
+                   ("lump", "a", nov): 40.0, ("lump", "b", nov): 60.0}
