@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, JobConfig
 from ..functions.columns import next_month
 from ..operators import purchases as pu
-from ..sources.storage import read_table, replace_month, run_store, write_month_partitions
+from ..sources.storage import read_table, replace_month, run_store, write_full_refresh, write_month_partitions
 from ..sources.tables import Tables
-from .rebates import RebatePlan
-from .scorecard import ScorecardPlan
+from .rebates import RebatePlan, _project
+from .scorecard import SALES_FACTS, ScorecardPlan, land_window
 
 log = logging.getLogger(__name__)
 
@@ -134,11 +134,24 @@ def supplier_scorecard_refresh(spark: SparkSession, root: str, cfg: JobConfig =
                          store=run_store(spark, "supplier_scorecard_refresh"))
     stages = _stages(plan, SCORECARD_STAGES)
     if output:
-        stages["supplier_scorecard"].write.mode("overwrite").parquet(
-            f"{output.rstrip('/')}/supplier_scorecard")
+        write_full_refresh(stages["supplier_scorecard"], f"{output.rstrip('/')}/supplier_scorecard",
+                           cluster_by=("entity", "time_period", "entity_key"))
     return stages["supplier_scorecard"]
 
 
+def refresh_sales_facts(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT,
+                        output: str | None = None) -> DataFrame:
+    """Replaces the months of the refresh window in the table of attributed sales lines at
+    ``<output>/sales_facts``, also where a month has no sales any more, and returns the table.
+    Other months keep their content. Without ``output`` the run has a table of its own."""
+    store = run_store(spark, "sales_facts")
+    facts = store.keep("window", ScorecardPlan(Tables(spark, root, cfg.market_scope), cfg, store).sales_facts)
+    path = f"{(output or store.root).rstrip('/')}/sales_facts"
+    for month in months_between(*land_window(cfg)):
+        replace_month(facts, path, month)
+    return _project(read_table(spark, path), SALES_FACTS)
+
+
 def months_between(start: dt.date, end: dt.date) -> list[dt.date]:
     out, m = [], dt.date(start.year, start.month, 1)
     while m <= end:
@@ -167,8 +180,12 @@ BACKFILL_START, BACKFILL_END = dt.date(2025, 1, 1), dt.date(2025, 12, 1)
 
 
 def rebate_backfill(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Monthly SKU purchase amounts for every month of the default backfill range."""
-    return sku_amounts_for_months(spark, root, BACKFILL_START, BACKFILL_END, cfg)
+    """Monthly SKU purchase amounts for every month of the default backfill range, written month
+    by month to a table of the run's own and read back."""
+    output = run_store(spark, "rebate_backfill").root
+    backfill_sku_amounts(spark, root, output, BACKFILL_START, BACKFILL_END, cfg)
+    return read_table(spark, f"{output}/monthly_sku_amounts").select(
+        "month", "country_code", "supplier_id", "sku", "net_amount", "gross_amount")
 
 
 def completed_months(spark: SparkSession, output: str) -> set[dt.date]:

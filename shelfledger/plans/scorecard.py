@@ -341,12 +341,13 @@ def supplier_attribution(spark: SparkSession, root: str) -> DataFrame:
         "entity", "warehouse_id", "sku", *sa.ATTRIBUTES)
 
 
+SALES_FACTS = ("order_id string, sku string, entity string, month string, quarter string, "
+               "supplier_id string, principal_id string, brand string, net_sold_eur double")
+
+
 def sales_facts(spark: SparkSession, root: str) -> DataFrame:
     """Attributed sales lines of the refresh window with month and quarter labels."""
-    return _project(plan(spark, root).sales_facts,
-                    "order_id string, sku string, entity string, month string, "
-                    "quarter string, supplier_id string, principal_id string, brand string, "
-                    "net_sold_eur double")
+    return _project(plan(spark, root).sales_facts, SALES_FACTS)
 
 
 def scorecard_rollup(spark: SparkSession, root: str) -> DataFrame:

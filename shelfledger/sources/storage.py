@@ -47,15 +47,12 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def write_full_refresh(df: DataFrame, path: str, partition_by=(), sort_by=()) -> None:
-    """Replaces the whole table at ``path``; rows are clustered by ``sort_by`` in each file."""
-    out = df
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
-    w = out.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def write_full_refresh(df: DataFrame, path: str, cluster_by=()) -> None:
+    """Replaces the whole table at ``path``. Each file holds one range of ``cluster_by``, in
+    order, so readers that filter on its leading columns skip most files."""
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    df.write.mode("overwrite").parquet(path)
 
 
 def write_month_partitions(df: DataFrame, path: str, column: str = "month") -> None:

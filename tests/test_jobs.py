@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from shelfledger.plans import jobs
+from shelfledger.plans import jobs, scorecard
 
 
 def _rows(df):
@@ -82,3 +82,18 @@ def test_monthly_job_publishes_and_reruns_the_same(spark, small_tables, scratch_
     lines = spark.read.parquet(os.path.join(out, "line_rebates"))
     assert {r.settled_month for r in lines.select("settled_month").distinct().collect()} <= {
         dt.date(2025, 12, 1)}
+
+
+def test_sales_facts_refresh_replaces_the_window_only(spark, small_tables, scratch_dir):
+    old = spark.createDataFrame([("kept", dt.date(2025, 3, 1)), ("stale", dt.date(2025, 12, 1))],
+                                "order_id string, month date")
+    facts = jobs.refresh_sales_facts(spark, small_tables)
+    for column in set(facts.columns) - set(old.columns):
+        old = old.withColumn(column, F.lit(None).cast(facts.schema[column].dataType))
+    for month in (dt.date(2025, 3, 1), dt.date(2025, 12, 1)):
+        jobs.replace_month(old, f"{scratch_dir}/sales_facts", month)
+    for _ in range(2):
+        stored = jobs.refresh_sales_facts(spark, small_tables, output=scratch_dir)
+        assert _rows(stored.where("month >= '2025-12-01'")) == _rows(facts) == _rows(
+            scorecard.sales_facts(spark, small_tables))
+        assert [r.order_id for r in stored.where("month < '2025-12-01'").collect()] == ["kept"]
