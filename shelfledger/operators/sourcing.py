@@ -327,21 +327,27 @@ def product_master(waterfall: DataFrame, taxonomy: DataFrame, owners: DataFrame,
                    hierarchy: DataFrame) -> DataFrame:
     """Supplier mapping per (entity, warehouse, sku) with principal, brand, brand owner,
     categories and the supplier type: ``Parent`` when another account rolls up to it, else
-    ``Division``."""
+    ``Division``. Where a warehouse has no categories for a SKU, they are those of the SKU's
+    first warehouse that has."""
     h = (hierarchy.select("entity", F.col("sup_id").cast("string").alias("supplier_id"),
                           F.col("root_sup_id").cast("string").alias("root_sup_id"), "is_parent")
-         .dropDuplicates(["entity", "supplier_id"]))
-    tax = taxonomy.select("entity", "warehouse_id", "sku", "level_zero", "level_one",
-                          "level_two", "level_three")
+         .groupBy("entity", "supplier_id")
+         .agg(F.min("root_sup_id").alias("root_sup_id"), F.max("is_parent").alias("is_parent")))
+    levels = ("level_zero", "level_one", "level_two", "level_three")
+    tax = (taxonomy.where(F.col("level_one") != UNKNOWN)
+           .select("entity", "warehouse_id", "sku", F.struct(*levels).alias("own_levels")))
+    sku_tax = (tax.groupBy("entity", "sku")
+               .agg(F.min(F.struct("warehouse_id", "own_levels"))["own_levels"].alias("sku_levels")))
     return (waterfall.join(h, ["entity", "supplier_id"], "left")
             .join(tax, ["entity", "warehouse_id", "sku"], "left")
+            .join(sku_tax, ["entity", "sku"], "left")
+            .withColumn("levels", F.coalesce("own_levels", "sku_levels"))
             .join(owners.select("entity", "sku", "brand", "brand_owner"), ["entity", "sku"], "left")
             .select("entity", "warehouse_id", "sku", "supplier_id",
                     F.coalesce("root_sup_id", "supplier_id").alias("principal_id"),
                     F.coalesce("brand", F.lit(UNKNOWN)).alias("brand"),
                     F.coalesce("brand_owner", F.lit(UNKNOWN)).alias("brand_owner"),
-                    *[F.coalesce(c, F.lit(UNKNOWN)).alias(c)
-                      for c in ("level_zero", "level_one", "level_two", "level_three")],
+                    *[F.coalesce(f"levels.{c}", F.lit(UNKNOWN)).alias(c) for c in levels],
                     "mapping_type",
                     F.when(F.coalesce("is_parent", F.lit(False)), "Parent")
                     .otherwise("Division").alias("supplier_type")))

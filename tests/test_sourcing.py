@@ -42,3 +42,26 @@ def test_brand_key_drops_spaces_and_punctuation(spark):
     assert [(r.b, r.k) for r in rows] == [
         (" acme\\foods (eu)-x_y&z/w[1].2,3+4 ", "acmefoodseuxyzw1234"),
         ("_unknown_", "unknown"), ("_unknown_", "unknown"), ("_unknown_", "unknown")]
+
+
+def test_product_master_fills_categories_from_other_warehouses(spark):
+    waterfall = spark.createDataFrame(
+        [("E", w, s, "7", "qc_catalog") for w, s in (("w1", "a"), ("w2", "a"), ("w3", "a"), ("w1", "b"))],
+        "entity string, warehouse_id string, sku string, supplier_id string, mapping_type string")
+    taxonomy = spark.createDataFrame(
+        [("E", "w1", "a", "_unknown_", "_unknown_", None, None), ("E", "w2", "a", "food", "dairy", "milk", None),
+         ("E", "w3", "a", "food", "drinks", "shakes", "cold")],
+        "entity string, warehouse_id string, sku string, level_zero string, level_one string, "
+        "level_two string, level_three string")
+    owners = spark.createDataFrame([("E", "a", "acme", "acme group")],
+                                   "entity string, sku string, brand string, brand_owner string")
+    # Two accounts of one supplier: the choice of the root does not depend on row order.
+    hierarchy = spark.createDataFrame([("E", 7, 9, False), ("E", 7, 8, True)],
+                                      "entity string, sup_id bigint, root_sup_id bigint, is_parent boolean")
+    got = {(r.warehouse_id, r.sku): (r.principal_id, r.brand, r.level_one, r.level_two, r.level_three, r.supplier_type)
+           for r in so.product_master(waterfall, taxonomy, owners, hierarchy).collect()}
+    no = "_unknown_"
+    assert got == {("w1", "a"): ("8", "acme", "dairy", "milk", no, "Parent"),
+                   ("w2", "a"): ("8", "acme", "dairy", "milk", no, "Parent"),
+                   ("w3", "a"): ("8", "acme", "drinks", "shakes", "cold", "Parent"),
+                   ("w1", "b"): ("8", no, no, no, no, "Parent")}
