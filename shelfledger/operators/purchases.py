@@ -27,20 +27,24 @@ def _zone_map(cfg: JobConfig):
     return F.create_map(*[F.lit(x) for kv in cfg.time_zones for x in kv])
 
 
-def flatten_order_lines(purchase_orders: DataFrame, cfg: JobConfig) -> DataFrame:
-    """One row per order line, receipt (or none) and return (or none), before de-duplication.
-
-    Receipts and returns of a line are sibling lists, so a line with both yields their
-    product, as the source system reports it.
-    """
+def order_lines(purchase_orders: DataFrame, cfg: JobConfig) -> DataFrame:
+    """One row per order line, in struct ``l``, of the warehouses that count."""
     po = purchase_orders
     if cfg.excluded_warehouses:
         po = po.filter(~F.col("warehouse_id").isin(list(cfg.excluded_warehouses)))
-    lines = po.select(
+    return po.select(
         "entity", "country_code", "order_id", "po_id", "parent_order_id", "status",
         "supplier_id", "warehouse_id", "created_at", "fulfilled_at",
         F.explode_outer("lines").alias("l"))
-    with_receipts = lines.select("*", F.explode_outer("l.receiving").alias("r"))
+
+
+def flatten_order_lines(purchase_orders: DataFrame, cfg: JobConfig) -> DataFrame:
+    """One row per order line, receipt (or none) and return (or none), before de-duplication.
+
+    Receipts and returns of a line are sibling lists, so a line with both yields their
+    product, as the source system reports it.
+    """
+    with_receipts = order_lines(purchase_orders, cfg).select("*", F.explode_outer("l.receiving").alias("r"))
     return with_receipts.select("*", F.explode_outer("l.returns").alias("ret"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import JobConfig
 from ..functions.columns import first_of_month, next_month
-from ..operators.purchases import flatten_order_lines
+from ..operators.purchases import order_lines
 from ..sources.tables import distinct_warehouses
 
 UNKNOWN = "_unknown_"
@@ -198,7 +198,7 @@ def sourcing_lines(purchase_orders: DataFrame, cfg: JobConfig) -> DataFrame:
     """Purchase lines of the evidence window: the complete months before ``as_of``'s month."""
     end = first_of_month(cfg.as_of)
     start = next_month(end, -cfg.sourcing_months)
-    flat = flatten_order_lines(purchase_orders, cfg)
+    flat = order_lines(purchase_orders, cfg)
     lines = flat.select("entity", "country_code", "warehouse_id", "supplier_id",
                         F.col("l.sku").alias("sku"), F.col("l.created_at").alias("created_at"),
                         F.col("l.quantity_ordered").alias("quantity_ordered")).distinct()

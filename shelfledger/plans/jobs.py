@@ -127,12 +127,13 @@ SCORECARD_STAGES = (
 
 
 def supplier_scorecard_refresh(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT,
-                               output: str | None = None) -> DataFrame:
+                               output: str | None = None, landed: str | None = None) -> DataFrame:
     """The scorecard job for ``cfg.as_of``: hierarchy, product master, sales lines, every KPI
-    family over its rollup keys and the final wide scorecard, which it returns."""
+    family over its rollup keys and the final wide scorecard, which it returns. With ``landed``
+    it reads customer orders and stock movements from their landed tables in that folder."""
     plan = ScorecardPlan(Tables(spark, root, cfg.market_scope), cfg,
-                         store=run_store(spark, "supplier_scorecard_refresh"))
-    stages = _stages(plan, SCORECARD_STAGES)
+                         run_store(spark, "supplier_scorecard_refresh"), landed)
+    stages = _stages(plan, [s for s in SCORECARD_STAGES if not (landed and s == "movements")])
     if output:
         write_full_refresh(stages["supplier_scorecard"], f"{output.rstrip('/')}/supplier_scorecard",
                            cluster_by=("entity", "time_period", "entity_key"))
@@ -140,12 +141,14 @@ def supplier_scorecard_refresh(spark: SparkSession, root: str, cfg: JobConfig =
 
 
 def refresh_sales_facts(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT,
-                        output: str | None = None) -> DataFrame:
+                        output: str | None = None, landed: str | None = None) -> DataFrame:
     """Replaces the months of the refresh window in the table of attributed sales lines at
     ``<output>/sales_facts``, also where a month has no sales any more, and returns the table.
-    Other months keep their content. Without ``output`` the run has a table of its own."""
+    Other months keep their content. Without ``output`` the run has a table of its own. With
+    ``landed`` it reads the window's months of the landed customer orders in that folder."""
     store = run_store(spark, "sales_facts")
-    facts = store.keep("window", ScorecardPlan(Tables(spark, root, cfg.market_scope), cfg, store).sales_facts)
+    plan = ScorecardPlan(Tables(spark, root, cfg.market_scope), cfg, store, landed)
+    facts = store.keep("window", plan.sales_facts)
     path = f"{(output or store.root).rstrip('/')}/sales_facts"
     for month in months_between(*land_window(cfg)):
         replace_month(facts, path, month)

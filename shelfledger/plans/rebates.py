@@ -84,7 +84,7 @@ class RebatePlan:
 
     @cached_property
     def lineage_events(self) -> DataFrame:
-        return self.keep("lineage_events", pu.lineage_events(self.purchase_lines, self.cfg))
+        return self.keep("lineage_events", pu.lineage_events(self.costed_lines, self.cfg))
 
     @cached_property
     def stock_movements(self) -> DataFrame:

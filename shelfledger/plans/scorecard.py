@@ -21,8 +21,9 @@ from ..operators import purchases as pu
 from ..operators import rollup as ru
 from ..operators import sales as sa
 from ..operators import sourcing as so
+from ..sources.landing import land_customer_orders
 from ..sources.storage import TableStore, reuse
-from ..sources.tables import Tables
+from ..sources.tables import Tables, scoped
 from .rebates import PREFERRED_SUPPLIERS_SQL, RebatePlan, _project
 
 
@@ -34,9 +35,15 @@ def land_window(cfg: JobConfig) -> tuple[dt.date, dt.date]:
 
 
 class ScorecardPlan:
-    def __init__(self, tables: Tables, cfg: JobConfig = DEFAULT, store: TableStore = None):
+    """All tables of the scorecard job. ``landed`` names the folder of the landed
+    ``customer_orders`` and ``stock_movements``; they hold no repeats, so the raw exports of
+    both are left alone. They must cover the months that the outputs asked for need."""
+
+    def __init__(self, tables: Tables, cfg: JobConfig = DEFAULT, store: TableStore = None,
+                 landed: str | None = None):
         self.t = tables
         self.store = store
+        self.landed = landed
         self.cfg = cfg
         self.spark = tables.spark
         self.first, self.last = kp.scorecard_window(cfg.as_of)
@@ -113,9 +120,27 @@ class ScorecardPlan:
                                  self.brand_owners, self.supplier_hierarchy)
 
     # sales
+    def landed_table(self, name: str) -> DataFrame:
+        df = self.spark.read.parquet(f"{self.landed.rstrip('/')}/{name}")
+        return df if self.t.markets is None else scoped(df, "entity", self.t.markets)
+
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return self.keep("sales_lines", sa.sales_lines(self.t.customer_orders))
+        if self.landed:
+            lines = sa.sales_lines(self.landed_table("customer_orders"), distinct_rows=True)
+        else:
+            lines = sa.sales_lines(self.t.customer_orders)
+        return self.keep("sales_lines", lines)
+
+    @cached_property
+    def refreshed_orders(self) -> DataFrame:
+        """Distinct customer orders of the refresh window; of landed ones only its months are read."""
+        if not self.landed:
+            return land_customer_orders(self.t.customer_orders, self.cfg.as_of, self.cfg.look_back_days)
+        first, last = land_window(self.cfg)
+        return self.landed_table("customer_orders").filter(
+            (F.col("partition_month") >= F.lit(first)) & (F.col("partition_month") < F.lit(next_month(first_of_month(last))))
+            & F.col("order_date").between(F.lit(first), F.lit(last)))
 
     @cached_property
     def attribution(self) -> sa.Attribution:
@@ -129,10 +154,7 @@ class ScorecardPlan:
 
     @cached_property
     def sales_facts(self) -> DataFrame:
-        start, end = land_window(self.cfg)
-        lines = self.sales_lines.filter((F.col("order_date") >= F.lit(start))
-                                        & (F.col("order_date") <= F.lit(end)))
-        return sa.sales_facts(lines, self.attribution)
+        return sa.sales_facts(sa.sales_lines(self.refreshed_orders, distinct_rows=True), self.attribution)
 
     @cached_property
     def rollup_facts(self) -> DataFrame:
@@ -184,6 +206,8 @@ class ScorecardPlan:
 
     @cached_property
     def movements(self) -> DataFrame:
+        if self.landed:
+            return self.landed_table("stock_movements")
         return self.keep("movements", pu.flat_stock_movements(self.t.stock_movements))
 
     @cached_property

@@ -4,7 +4,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shelfledger.config import DEFAULT
 from shelfledger.plans import jobs, scorecard
+from shelfledger.sources import landing
 
 
 def _rows(df):
@@ -97,3 +99,19 @@ def test_sales_facts_refresh_replaces_the_window_only(spark, small_tables, scrat
         assert _rows(stored.where("month >= '2025-12-01'")) == _rows(facts) == _rows(
             scorecard.sales_facts(spark, small_tables))
         assert [r.order_id for r in stored.where("month < '2025-12-01'").collect()] == ["kept"]
+
+
+def test_landed_orders_and_movements_replace_the_raw_exports(spark, small_tables, scratch_dir):
+    orders = spark.read.parquet(f"{small_tables}/customer_orders.parquet")
+    # Each refresh also stores months before the one that the facts need.
+    landing.write_customer_order_refresh(orders, f"{scratch_dir}/customer_orders", DEFAULT.as_of, 100)
+    landing.write_landed_stock_movements(spark.read.parquet(f"{small_tables}/stock_movements.parquet"),
+                                         f"{scratch_dir}/stock_movements")
+    plan, raw = scorecard.plan(spark, small_tables, landed=scratch_dir), scorecard.plan(spark, small_tables)
+    read = plan.refreshed_orders.drop("partition_month")
+    assert read.count() == raw.refreshed_orders.count() > 0
+    assert not read.exceptAll(raw.refreshed_orders.select(read.columns)).head(1)
+    assert "partition_month" in plan.refreshed_orders._jdf.queryExecution().toString().split("PartitionFilters:")[1].split("]")[0]
+    assert _rows(plan.movements.select(raw.movements.columns)) == _rows(raw.movements)
+    facts = jobs.refresh_sales_facts(spark, small_tables, landed=scratch_dir)
+    assert _rows(facts) == _rows(scorecard.sales_facts(spark, small_tables))
