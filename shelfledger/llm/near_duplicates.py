@@ -6,12 +6,15 @@ pigeonhole principle, a chunk that differs in one place at most. Each chunk is t
 indexed ``WIDTH`` times, each time without one of its values, and such pairs always meet under
 an index key. At a similarity of 0.75, 10 of 40 values differ on average and a pair misses every
 key with a probability of about two in a million. Pairs that meet are compared by signature and
-the close ones confirmed on their full shingle sets.
+by an odd sketch, which holds for each of ``SKETCH_BITS`` hash buckets whether the set has an odd
+number of shingles there: two sets differ in at least as many shingles as their sketches in bits.
+The remaining pairs are confirmed on their full shingle sets.
 
 Documents with equal sets form a class first and only its first document is indexed, so large
-groups of copies cost nothing further. Under a key with many documents each is paired with a
-few central ones instead of with all others; pairs inside a component found already are not
-compared again.
+groups of copies cost nothing further. Under a key with many documents each is first paired
+with the one that meets most others, which joins an original and its copies at once. Rounds with
+ever more central documents follow until every two documents under the key were compared or are
+in one component already.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.llm.words import Block, blocks, list_column, mix
@@ -35,10 +38,16 @@ CHUNKS, WIDTH = 10, 4
 MAX_DISTANCE = 26
 #: Up to this many documents under a key are all paired.
 SMALL_KEY = 12
+SKETCH_BITS = 512
 #: Size of the bitmap of candidate documents, 4 MB however many there are.
 FILTER_BITS = 1 << 25
-#: Central documents of a larger key differ between this many groups of keys.
-CENTRES = 4
+#: Central documents of a larger key in its second round. Each later round has this many times more.
+CENTRES = 8
+#: When so few comparisons are left under all larger keys, one round makes them all.
+LAST_COMPARISONS = 200_000_000
+
+#: What pairs are compared by before their full sets.
+SIGNED = ["n_shingles", "signature", "sketch"]
 
 _RANDOM = np.random.RandomState(71)
 _FACTORS = _RANDOM.randint(1, 2**62, CHUNKS * WIDTH, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,6 +88,19 @@ def signatures(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
+def odd_sketches(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Per row the parity of its shingles in each hash bucket, as 64-bit words."""
+    out = np.zeros((len(counts), SKETCH_BITS // 64), dtype=np.int64)
+    ends = np.cumsum(counts)
+    for start in range(0, len(counts), 1024):
+        n = counts[start:start + 1024]
+        part = hashes[ends[start] - counts[start]:ends[start + len(n) - 1]]
+        buckets = np.repeat(np.arange(len(n)) * SKETCH_BITS, n) + (mix(part) % np.uint64(SKETCH_BITS)).astype(np.int64)
+        odd = np.bincount(buckets, minlength=len(n) * SKETCH_BITS).astype(np.uint8) & 1
+        out[start:start + len(n)] = np.packbits(odd).view(np.int64).reshape(len(n), -1)
+    return out
+
+
 def index_keys(signature: np.ndarray) -> np.ndarray:
     """One key for each chunk and each place in it that is left out."""
     values = signature.astype(np.uint64).reshape(len(signature), CHUNKS, WIDTH)
@@ -110,31 +132,72 @@ def sign_documents(docs: DataFrame) -> DataFrame:
                     [batch.column(0)[start:end], pa.array(counts, pa.int64()),
                      *[pa.array(total.view(np.int64)) for total in sums],
                      list_column(signature.view(np.int16).ravel(), full * signature.shape[1], pa.int16()),
-                     list_column(index_keys(signature).view(np.int64).ravel(), full * signature.shape[1], pa.int64())],
-                    names=["doc_id", "n_shingles", "digest", "digest2", "signature", "keys"])
+                     list_column(index_keys(signature).view(np.int64).ravel(), full * signature.shape[1], pa.int64()),
+                     list_column(odd_sketches(hashes, counts).ravel(), np.full(len(counts), SKETCH_BITS // 64), pa.int64())],
+                    names=["doc_id", "n_shingles", "digest", "digest2", "signature", "keys", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest long, digest2 long, signature array<short>, keys array<long>")
+        sign, "doc_id long, n_shingles long, digest long, digest2 long, signature array<short>, keys array<long>, "
+              "sketch array<long>")
+
 
+def different_places(a: str, b: str) -> Column:
+    """In how many places the signatures of two sides differ."""
+    return F.expr(f"size(filter(zip_with(signature_{a}, signature_{b}, (x, y) -> x != y), d -> d))")
 
-def candidate_pairs(signed: DataFrame, store: TableStore) -> DataFrame:
-    """Pairs (a < b) that share a key and are close by signature, with their distance."""
+
+def can_be_similar(a: str, b: str) -> Column:
+    """False where the sketches of two sides prove that too many shingles differ."""
+    differ = " + ".join(f"bit_count(sketch_{a}[{i}] ^ sketch_{b}[{i}])" for i in range(SKETCH_BITS // 64))
+    return F.expr(f"({differ}) * {100 + SIMILARITY} <= (n_shingles_{a} + n_shingles_{b}) * {100 - SIMILARITY}")
+
+
+def candidate_pairs(signed: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Pairs (a < b) that share a key and are close by signature, with their distance, and the
+    members of larger keys (key, doc_id, n), which are paired with one central document only."""
     entries = signed.select("doc_id", F.explode("keys").alias("key"))
-    centre = F.min(F.struct(F.xxhash64("doc_id", F.pmod("key", F.lit(CENTRES))), "doc_id"))
     # Stored, so that the join shuffles both sides and adaptive execution can split a hot key.
-    shared = store.keep("shared", entries.groupBy("key").agg(F.count("*").alias("n"), centre.alias("centre"))
-                        .where("n > 1").select("key", "n", F.col("centre.doc_id").alias("centre")))
+    shared = store.keep("shared", entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"))
     members = store.keep("members", entries.join(shared, "key"))
-    small = members.where(F.col("n") <= SMALL_KEY)
+    small, large = members.where(F.col("n") <= SMALL_KEY), members.where(F.col("n") > SMALL_KEY)
+    met = large.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    centres = store.keep("centres", large.join(met, "doc_id").groupBy("key")
+                         .agg(F.max(F.struct("met", "doc_id")).alias("centre")).select("key", F.col("centre.doc_id").alias("centre")))
     pairs = (small.select("key", F.col("doc_id").alias("a"))
              .join(small.select("key", F.col("doc_id").alias("b")), "key").where("a < b").select("a", "b")
-             .unionByName(members.where((F.col("n") > SMALL_KEY) & (F.col("doc_id") != F.col("centre")))
+             .unionByName(large.join(centres, "key").where("doc_id != centre")
                           .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")))
              .distinct())
-    side = lambda name: signed.select(F.col("doc_id").alias(name), F.col("signature").alias(f"signature_{name}"))
-    distance = F.expr("size(filter(zip_with(signature_a, signature_b, (x, y) -> x != y), d -> d))")
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", distance.alias("distance"))
-            .where(F.col("distance") <= MAX_DISTANCE))
+    side = lambda name: signed.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in SIGNED])
+    return (pairs.join(side("a"), "a").join(side("b"), "b").where(can_be_similar("a", "b"))
+            .select("a", "b", different_places("a", "b").alias("distance"))
+            .where(F.col("distance") <= MAX_DISTANCE)), large
+
+
+def open_members(large: DataFrame, signed: DataFrame, found: DataFrame, done: int,
+                 store: TableStore) -> tuple[DataFrame, int]:
+    """Members of larger keys that still have documents of different components, with their
+    signatures, and the comparisons left among them. ``done`` central documents of each key were
+    compared with all others."""
+    # Members become central in the order of their place, which is even over 0 to n.
+    place = F.pmod(F.xxhash64("doc_id", "key"), F.lit(1 << 31)) / F.lit(1 << 31) * F.col("n")
+    rest = store.keep(f"rest_{done}", large.withColumn("place", place).where(F.col("place") >= done)
+                      .join(found, "doc_id", "left")
+                      .select("key", "doc_id", "place", F.coalesce("component", "doc_id").alias("component")))
+    several = store.keep(f"several_{done}", rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                                 F.count("*").alias("n")).where("low != high").select("key", "n"))
+    left = several.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0
+    return rest.join(several.select("key"), "key").join(signed.select("doc_id", *SIGNED), "doc_id"), left
+
+
+def central_pairs(members: DataFrame, upto: int) -> DataFrame:
+    """Close pairs of different components between the next central documents and all members."""
+    side = lambda name: members.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "component", "place", *SIGNED)])
+    distance = different_places("x", "y")
+    return (side("x").where(F.col("place_x") < upto).join(side("y"), "key")
+            .where((F.col("component_x") != F.col("component_y")) & can_be_similar("x", "y") & (distance <= MAX_DISTANCE))
+            .select(F.least("doc_id_x", "doc_id_y").alias("a"), F.greatest("doc_id_x", "doc_id_y").alias("b"),
+                    distance.alias("distance")).distinct())
 
 
 def roughly_within(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -207,6 +270,27 @@ def connected_components(links: DataFrame, store: TableStore, name: str) -> Data
         state = now
 
 
+def join_similar(pairs: DataFrame, docs: DataFrame, found: DataFrame | None, store: TableStore, name: str) -> DataFrame:
+    """The components ``found`` so far, joined where a pair of documents is similar enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = store.keep(f"{name}_sets", full_sets(roughly_within(docs, wanted)))
+    # The closest earlier document settles most; only pairs across components remain.
+    closest = store.keep(f"{name}_closest", pairs.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best"))
+                         .select("best.a", "b"))
+    links = store.keep(f"{name}_closest_links", confirm(closest, sets))
+    if found is not None:
+        links = links.unionByName(found.select(F.col("component").alias("a"), F.col("doc_id").alias("b")))
+    found = connected_components(links, store, f"{name}_near")
+    part = lambda side: found.select(F.col("doc_id").alias(side), F.col("component").alias(f"component_{side}"))
+    apart = store.keep(f"{name}_apart", pairs.join(closest, ["a", "b"], "left_anti")
+                       .join(part("a"), "a", "left").join(part("b"), "b", "left")
+                       .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
+    if apart.isEmpty():
+        return found
+    links = links.unionByName(store.keep(f"{name}_other_links", confirm(apart, sets)))
+    return connected_components(links, store, f"{name}_all")
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_shingles, component_id and kept.
 
@@ -223,20 +307,22 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
                          .groupBy(*content).agg(F.min("doc_id").alias("first_doc")))
     firsts = (signed.join(classes.withColumnRenamed("first_doc", "doc_id"), ["doc_id", *content], "left_semi")
               .dropDuplicates(["doc_id", *content]))
-    pairs = store.keep("pairs", candidate_pairs(firsts, store))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    sets = store.keep("sets", full_sets(roughly_within(docs, wanted)))
-    # The closest earlier document settles most; only pairs across components remain.
-    closest = store.keep("closest", pairs.groupBy("b").agg(F.min(F.struct("distance", "a")).alias("best"))
-                         .select("best.a", "b"))
-    links = store.keep("closest_links", confirm(closest, sets))
-    found = connected_components(links, store, "closest")
-    part = lambda name: found.select(F.col("doc_id").alias(name), F.col("component").alias(f"component_{name}"))
-    apart = store.keep("apart", pairs.join(closest, ["a", "b"], "left_anti")
-                       .join(part("a"), "a", "left").join(part("b"), "b", "left")
-                       .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b"))
-    links = links.unionByName(store.keep("other_links", confirm(apart, sets)))
-    found = connected_components(links, store, "all").withColumnRenamed("doc_id", "first_doc")
+    pairs, large = candidate_pairs(firsts, store)
+    pairs = store.keep("pairs", pairs)
+    found = join_similar(pairs, docs, None, store, "first")
+    done, largest = 0, large.agg(F.max("n")).first()[0] or 0
+    while done < largest:
+        members, left = open_members(large, firsts, found, done, store)
+        if not left:
+            break
+        upto = largest if left <= LAST_COMPARISONS else max(done, 1) * CENTRES
+        members = store.keep(f"open_{done}", members)
+        more = store.keep(f"pairs_{upto}", central_pairs(members, upto).join(pairs, ["a", "b"], "left_anti"))
+        if not more.isEmpty():
+            found = join_similar(more, docs, found, store, f"upto_{upto}")
+            pairs = pairs.unionByName(more)
+        done = upto
+    found = found.withColumnRenamed("doc_id", "first_doc")
     classes = classes.join(found, "first_doc", "left").select(
         *content, F.coalesce("component", "first_doc").alias("component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -64,6 +64,24 @@ def test_components_equal_brute_force(spark, texts):
     assert found == brute_force(texts)
 
 
+def test_separately_edited_copies_of_one_original(spark):
+    """The copies resemble the original, but not each other."""
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(5000)]
+    original = rng.choices(words, k=400)
+    rows = [" ".join(original)]
+    for _ in range(200):
+        text = list(original)
+        for at in rng.sample(range(5, 395), rng.randint(8, 12)):
+            text[at] = rng.choice(words)
+        rows.append(" ".join(text))
+    rng.shuffle(rows)
+    texts = list(enumerate(rows))
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in texts], SCHEMA)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in find_near_duplicates(docs).collect()}
+    assert found == brute_force(texts)
+
+
 def test_one_document_of_each_component_stays(spark, texts):
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in texts], SCHEMA)
     kept = drop_near_duplicates(docs)
