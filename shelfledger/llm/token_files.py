@@ -35,7 +35,6 @@ MAGIC = b"IDGRAM01"
 END_ID = 2
 #: Ids of a shard; a longer document is a shard of its own.
 SHARD_IDS = 2_000_000
-ROUNDS = 5
 RULES_PER_ROUND = 2048
 #: A pair must occur this often in a shard to be worth a rule.
 MIN_PAIRS = 16
@@ -122,10 +121,11 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     """Symbols, the end of each document among them, and the grammar.
 
     ``ends`` holds the end of each document among the ids; all ids are below ``first_rule``.
+    Pairs are replaced until none is frequent or no symbol is left.
     """
     symbols, rules, lengths = ids.astype(np.uint32), [], [np.ones(first_rule, dtype=np.uint32)]
     next_symbol = first_rule
-    for _ in range(ROUNDS):
+    while True:
         room = min(RULES_PER_ROUND, MAX_SYMBOL - next_symbol)
         if len(symbols) < 2 or room <= 0:
             break

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from shelfledger.llm.token_files import (Shard, WordEncoder, expand, read_token_files, shard_bytes,
+from shelfledger.llm.token_files import (MIN_PAIRS, Shard, WordEncoder, compress, expand, read_token_files, shard_bytes,
                                          store_token_ids, tokenizer_path)
 
 ODD = ["", " ", "Don't STOP", "<|endoftext|> a<|startoftext|>b", "é é ß İ Σας ΟΔΟΣ", "日本 語。", "12 3½", "\x1c\x1dx\x85y",
@@ -61,3 +61,12 @@ def test_odd_rows(spark):
     got = read_token_files(store_token_ids(docs, tokenizer_path())).orderBy("start")
     assert [tuple(r) for r in got.collect()] == expected_rows(rows)
     assert read_token_files(store_token_ids(docs.limit(0), tokenizer_path())).count() == 0
+
+
+def test_no_frequent_pair_is_left():
+    ids = np.tile(np.random.RandomState(3).permutation(1000), 40).astype(np.uint32)
+    symbols, ends, grammar = compress(ids, np.array([len(ids)]), 1000)
+    pairs = np.stack([symbols[:-1], symbols[1:]], axis=1)
+    assert np.unique(pairs, axis=0, return_counts=True)[1].max() < MIN_PAIRS
+    assert ends.tolist() == [len(symbols)]
+    assert (expand(symbols, grammar) == ids).all()
