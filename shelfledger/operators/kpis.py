@@ -113,10 +113,14 @@ def margin_kpis(sales: DataFrame, prior: DataFrame, rebates: DataFrame) -> DataF
         .alias("total_margin"))
 
 
+#: Type of the terms that lower prices and are no part of the back margin.
+FRONT_MARGIN = "Frontmargin"
+
+
 def rebate_facts(rebates: DataFrame) -> DataFrame:
-    """Rebate and purchases per (entity, supplier, sku) and settled month, leaving out front-margin
-    terms; also the rebate without distribution allowances."""
-    r = rebates.filter(~norm("name").contains("frontmargin"))
+    """Rebate and purchases per (entity, supplier, sku) and settled month, leaving out terms of the
+    type Frontmargin; also the rebate without distribution allowances."""
+    r = rebates.filter(~F.col("term_type").eqNullSafe(FRONT_MARGIN))
     allowance = norm("name") == "distribution allowance"
     purchase = F.coalesce(F.col("net_cost"), F.lit(0.0)) * (
         F.coalesce(F.col("delivered_qty"), F.lit(0)) - F.coalesce(F.col("returned_qty"), F.lit(0)))
@@ -304,7 +308,8 @@ def delivery_cost_facts(transfers: DataFrame, warehouses: DataFrame) -> DataFram
             .select("entity", "country_code", F.to_date("arrived_at").alias("inbound_date"),
                     F.col("p.sku").alias("sku"), quantity.alias("quantity"),
                     (quantity * F.col("rate_eur").cast("double")).alias("delivery_cost_eur"),
-                    (quantity * F.col("rate_local").cast("double")).alias("delivery_cost_local")))
+                    (quantity * F.col("rate_local").cast("double")).alias("delivery_cost_local"),
+                    (quantity * F.col("rate_eur")).alias("cost_eur"), (quantity * F.col("rate_local")).alias("cost_local")))
 
 
 def delivery_cost_kpis(facts: DataFrame) -> DataFrame:
@@ -313,6 +318,36 @@ def delivery_cost_kpis(facts: DataFrame) -> DataFrame:
                                          "delivery_cost_local": F.col("delivery_cost_local")})
 
 
+def named_suppliers(preferred: DataFrame) -> DataFrame:
+    """Every supplier that any warehouse prefers for a SKU."""
+    return preferred.where("supplier_id is not null").select("entity", "sku", "supplier_id").distinct()
+
+
+def price_facts(prices: DataFrame, owners: DataFrame, preferred: DataFrame) -> DataFrame:
+    """Distinct competitor price indices by month, one row for each supplier of the SKU.
+
+    A week belongs to the month of its Monday. Unknown brands and categories are named so; a SKU
+    without supplier keeps one row with null.
+    """
+    levels = {c: F.coalesce(c, F.lit(UNKNOWN)) for c in ("l1", "l2", "l3", "brand", "brand_owner")}
+    return (prices.join(owners.select("entity", "sku", "brand", "brand_owner"), ["entity", "sku"], "left")
+            .join(named_suppliers(preferred), ["entity", "sku"], "left")
+            .withColumns(levels)
+            .select("entity", month_start("week").alias("month"), *levels, "supplier_id", "median_index", "sales_eur")
+            .distinct())
+
+
+def monthly_delivery_costs(transfers: DataFrame, warehouses: DataFrame, preferred: DataFrame) -> DataFrame:
+    """Quantity and cost of deliveries from distribution centres to stores per SKU and month, in full
+    for each supplier of the SKU. Transfers without a rate add quantity only."""
+    key = ["entity", "country_code", "month", "sku"]
+    costs = (F.sum(c).cast("decimal(38,4)").alias(c) for c in ("cost_eur", "cost_local"))
+    return (delivery_cost_facts(transfers, warehouses).withColumn("month", month_start("inbound_date"))
+            .groupBy(*key).agg(F.sum("quantity").alias("quantity"), *costs)
+            .join(named_suppliers(preferred), ["entity", "sku"], "left")
+            .select(*key, "supplier_id", "quantity", "cost_eur", "cost_local"))
+
+
 SCORECARD_FAMILIES = ("rebate", "margin", "efficiency", "price", "working_capital", "listing",
                       "shrinkage", "delivery")
 

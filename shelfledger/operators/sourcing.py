@@ -110,6 +110,21 @@ def catalog_taxonomy(catalog: DataFrame) -> DataFrame:
                     lvl("level_three").alias("level_three")))
 
 
+ATTRIBUTES = ("brand", "brand_owner", "level_zero", "level_one", "level_two", "level_three")
+
+
+def sku_attributes(taxonomy: DataFrame, owners: DataFrame) -> DataFrame:
+    """Brand, brand owner and category levels of each SKU, alike in all its warehouses.
+
+    Each attribute by itself is the greatest value known in any warehouse of any entity, so no gap
+    stays that another warehouse can fill.
+    """
+    rows = taxonomy.join(owners.select("entity", "sku", "brand", "brand_owner"), ["entity", "sku"], "left")
+    known = rows.groupBy("sku").agg(*[F.max(F.when(F.col(c) != UNKNOWN, F.col(c))).alias(c) for c in ATTRIBUTES])
+    return (taxonomy.select("entity", "warehouse_id", "sku").join(known, "sku", "left")
+            .select("entity", "warehouse_id", "sku", *[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in ATTRIBUTES]))
+
+
 def supplier_links(product_suppliers: DataFrame) -> DataFrame:
     """Live (not deleted) supplier links per (entity, sku, warehouse)."""
     s = (product_suppliers.select("entity", "country_code", "sku",
@@ -194,10 +209,15 @@ def backfill_suppliers(taxonomy: DataFrame, cat_suppliers: DataFrame, owners: Da
     return out
 
 
-def sourcing_lines(purchase_orders: DataFrame, cfg: JobConfig) -> DataFrame:
-    """Purchase lines of the evidence window: the complete months before ``as_of``'s month."""
+def evidence_window(cfg: JobConfig) -> tuple[dt.date, dt.date]:
+    """The complete months before ``as_of``'s month: first day and the day after the last."""
     end = first_of_month(cfg.as_of)
-    start = next_month(end, -cfg.sourcing_months)
+    return next_month(end, -cfg.sourcing_months), end
+
+
+def sourcing_lines(purchase_orders: DataFrame, cfg: JobConfig) -> DataFrame:
+    """Purchase lines of the evidence window."""
+    start, end = evidence_window(cfg)
     flat = order_lines(purchase_orders, cfg)
     lines = flat.select("entity", "country_code", "warehouse_id", "supplier_id",
                         F.col("l.sku").alias("sku"), F.col("l.created_at").alias("created_at"),
@@ -235,38 +255,77 @@ def direct_sourcing(lines: DataFrame, warehouses: DataFrame) -> DataFrame:
             .select("entity", "warehouse_id", "supplier_id", "sku", "last_order_at").distinct())
 
 
-def transfer_sourcing(transfers: DataFrame, dc: DataFrame, direct: DataFrame) -> DataFrame:
-    """On the latest completed store-to-store transfer of a SKU into a store, the SKU takes
-    the sending store's supplier: its distribution-centre evidence first, else its direct
-    evidence. Stores with direct evidence of their own keep it."""
-    done = (transfers.select("entity", "source_warehouse_id", "destination_warehouse_id",
-                             F.explode("products").alias("p"),
-                             F.filter("status_history",
-                                      lambda s: F.lower(s["status"]) == "completed")
-                             .alias("_done"))
-            .filter(F.size("_done") > 0)
-            .select("entity", "source_warehouse_id",
-                    F.col("destination_warehouse_id").alias("warehouse_id"),
-                    F.col("p.sku").alias("sku"),
-                    F.array_max(F.transform("_done", lambda s: s["modified_at"])).alias("moved_at")))
-    own = direct.select("entity", "warehouse_id", "sku").distinct()
-    done = done.join(own, ["entity", "warehouse_id", "sku"], "left_anti")
-    w = Window.partitionBy("entity", "warehouse_id", "sku").orderBy(
-        F.col("moved_at").desc_nulls_last(), F.col("source_warehouse_id").asc())
-    latest = done.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    wd = Window.partitionBy("entity", "warehouse_id", "sku").orderBy(
-        F.col("last_order_at").desc_nulls_last(), F.col("supplier_id").asc())
-    direct_one = (direct.withColumn("_rn", F.row_number().over(wd)).filter("_rn = 1")
-                  .select("entity", F.col("warehouse_id").alias("source_warehouse_id"), "sku",
-                          F.col("supplier_id").alias("_direct")))
-    dc_one = dc.select("entity", F.col("warehouse_id").alias("source_warehouse_id"), "sku",
-                       F.col("supplier_id").alias("_dc"))
-    return (latest.join(dc_one, ["entity", "source_warehouse_id", "sku"], "left")
-            .join(direct_one, ["entity", "source_warehouse_id", "sku"], "left")
-            .withColumn("supplier_id", F.coalesce("_dc", "_direct"))
-            .filter(F.col("supplier_id").isNotNull())
-            .select("entity", "warehouse_id", "sku", "supplier_id", "source_warehouse_id",
-                    "moved_at"))
+def completed_transfers(transfers: DataFrame, cfg: JobConfig) -> DataFrame:
+    """SKUs of transfers that were completed in the evidence window, by UTC date, with the latest
+    such time as ``transferred_at``."""
+    start, end = (F.lit(dt.datetime.combine(d, dt.time(), dt.timezone.utc)) for d in evidence_window(cfg))
+    done = F.filter("status_history", lambda s: (s["status"] == "COMPLETED") & (s["modified_at"] >= start)
+                    & (s["modified_at"] < end))
+    return (transfers.select("entity", "source_warehouse_id", F.col("destination_warehouse_id").alias("warehouse_id"),
+                             F.array_max(F.transform(done, lambda s: s["modified_at"])).alias("transferred_at"),
+                             F.explode("products.sku").alias("sku"))
+            .where("transferred_at is not null and sku is not null"))
+
+
+def _latest_order(rows: DataFrame, *key: str) -> DataFrame:
+    """Supplier of the latest order per key; of equally late ones the smaller id."""
+    best = F.max(F.struct("last_order_at", (-F.col("supplier_id")).alias("back"))).alias("best")
+    return rows.groupBy(*key).agg(best).select(*key, (-F.col("best.back")).alias("supplier_id"), "best.last_order_at")
+
+
+def centralized_sourcing(completed: DataFrame, centres: DataFrame, dc: DataFrame) -> DataFrame:
+    """Supplier of each SKU that a warehouse gets from a distribution centre: the one who last sold
+    it to any centre of the entity, whichever centre sent it."""
+    from_centre = completed.join(centres.select(F.col("dc_warehouse_id").alias("source_warehouse_id")),
+                                 "source_warehouse_id", "left_semi")
+    key = ["entity", "warehouse_id", "sku"]
+    return (from_centre.groupBy(*key).agg(F.max("transferred_at").alias("transferred_at"))
+            .join(_latest_order(dc, "entity", "sku"), ["entity", "sku"])
+            .select(*key, "supplier_id", "last_order_at", "transferred_at"))
+
+
+def transfer_sourcing(completed: DataFrame, centres: DataFrame, centralized: DataFrame,
+                      direct: DataFrame) -> DataFrame:
+    """On its latest transfer from a warehouse other than a centre, a SKU takes the supplier that the
+    sender has it from: through a centre first, else by direct delivery.
+
+    Of equally late transfers the one from the smaller warehouse id counts. A SKU whose sender has no
+    evidence keeps its row without a supplier; earlier transfers are not tried.
+    """
+    between = completed.join(centres.select(F.col("dc_warehouse_id").alias("source_warehouse_id")),
+                             "source_warehouse_id", "left_anti")
+    key = ["entity", "warehouse_id", "sku"]
+    newest = Window.partitionBy(*key).orderBy(F.col("transferred_at").desc(), "source_warehouse_id")
+    latest = between.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn")
+
+    def evidence(rows, name):
+        return rows.select("entity", F.col("warehouse_id").alias("source_warehouse_id"), "sku",
+                           F.struct("supplier_id", "last_order_at").alias(name))
+    sent = ["entity", "source_warehouse_id", "sku"]
+    return (latest.join(evidence(centralized, "through_centre"), sent, "left")
+            .join(evidence(_latest_order(direct, *key), "delivered"), sent, "left")
+            .withColumn("found", F.coalesce("through_centre", "delivered"))
+            .select(*key, "found.supplier_id", "source_warehouse_id", "transferred_at", "found.last_order_at"))
+
+
+def sourcing_history(lines: DataFrame) -> DataFrame:
+    """Who supplied each SKU to each warehouse and when, from purchase lines.
+
+    A period is an unbroken series of deliveries from one supplier, in order of time and then
+    supplier. One who returns after another gets a new period.
+    """
+    key = ["entity", "warehouse_id", "sku"]
+    in_order = Window.partitionBy(*key).orderBy("delivered_at", "supplier_id")
+    changes = (~F.lag("supplier_id").over(in_order).eqNullSafe(F.col("supplier_id"))).cast("int")
+    return (lines.where("delivered_at is not null and supplier_id is not null")
+            .select(*key, "supplier_id", "delivered_at", "order_id").distinct()
+            .withColumn("period", changes)
+            .withColumn("period", F.sum("period").over(in_order))
+            .withColumn("is_latest", F.col("period") == F.max("period").over(Window.partitionBy(*key)))
+            .groupBy(*key, "supplier_id", "period", "is_latest")
+            .agg(F.min("delivered_at").alias("from_at"), F.max("delivered_at").alias("to_at"),
+                 F.countDistinct("order_id").alias("deliveries"))
+            .select(*key, "supplier_id", "from_at", "to_at", "deliveries", "is_latest"))
 
 
 def fallback_sourcing(lines: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, JobConfig
 from ..functions.columns import next_month
 from ..operators import purchases as pu
-from ..sources.storage import read_table, replace_month, run_store, write_full_refresh, write_month_partitions
+from ..sources.storage import read_table, replace_month, replace_months, run_store, write_full_refresh
 from ..sources.tables import Tables
 from .rebates import RebatePlan, _project
 from .scorecard import SALES_FACTS, ScorecardPlan, land_window
@@ -29,14 +29,14 @@ log = logging.getLogger(__name__)
 
 def _publish(df: DataFrame, output: str | None, name: str, month: dt.date,
              column: str = "month") -> None:
-    """Replaces the partitions of ``<output>/<name>`` this run produced, by ``column``; a
-    table without that column is stamped with the settled month. Line-level tables carry
+    """Replaces the settled month's partition of ``<output>/<name>``, by ``column``, also where the
+    run produced no rows; a table without that column is stamped with the settled month. Line-level tables carry
     their ledger month, which reaches back into earlier months for quarterly and annual
     terms, so they are published by ``settled_month`` and never touch other runs."""
     if output:
         if column not in df.columns:
             df = df.withColumn(column, F.lit(month))
-        write_month_partitions(df, f"{output.rstrip('/')}/{name}", column=column)
+        replace_months(df, f"{output.rstrip('/')}/{name}", [month], column)
 
 
 def _stages(plan, names) -> dict[str, DataFrame]:

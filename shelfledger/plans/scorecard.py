@@ -98,11 +98,33 @@ class ScorecardPlan:
     def direct_sourcing(self) -> DataFrame:
         return so.direct_sourcing(self.sourcing_lines, self.t.warehouses)
 
+    @cached_property
+    def completed_transfers(self) -> DataFrame:
+        return so.completed_transfers(self.t.transfers, self.cfg)
+
+    @cached_property
+    def centralized_sourcing(self) -> DataFrame:
+        return so.centralized_sourcing(self.completed_transfers, so.distribution_centres(self.t.warehouses), self.dc_sourcing)
+
     @cached_property
     def transfer_sourcing(self) -> DataFrame:
-        stores = self.t.warehouses.where("is_dmart").select(F.col("warehouse_id").alias("source_warehouse_id"))
-        between_stores = self.t.transfers.join(stores, "source_warehouse_id", "left_semi")
-        return so.transfer_sourcing(between_stores, self.dc_sourcing, self.direct_sourcing)
+        return so.transfer_sourcing(self.completed_transfers, so.distribution_centres(self.t.warehouses),
+                                    self.centralized_sourcing, self.direct_sourcing)
+
+    @cached_property
+    def sourcing_history(self) -> DataFrame:
+        return so.sourcing_history(pu.purchase_lines(self.t.purchase_orders, self.t.warehouses, self.cfg, self.spark))
+
+    @cached_property
+    def sku_attributes(self) -> DataFrame:
+        return so.sku_attributes(self.catalog_taxonomy, self.brand_owners)
+
+    def price_facts_of(self, prices: DataFrame) -> DataFrame:
+        return kp.price_facts(prices, self.brand_owners, pr.preferred_suppliers(self.t.product_suppliers))
+
+    @cached_property
+    def delivery_cost_facts(self) -> DataFrame:
+        return kp.monthly_delivery_costs(self.t.transfers, self.t.warehouses, pr.preferred_suppliers(self.t.product_suppliers))
 
     @cached_property
     def fallback_sourcing(self) -> DataFrame:
@@ -111,7 +133,7 @@ class ScorecardPlan:
     @cached_property
     def sourcing_waterfall(self) -> DataFrame:
         return so.sourcing_waterfall(self.backfill_suppliers, self.dc_sourcing,
-                                     self.direct_sourcing, self.transfer_sourcing,
+                                     self.direct_sourcing, self.transfer_sourcing.where("supplier_id is not null"),
                                      self.fallback_sourcing)
 
     @cached_property
@@ -431,6 +453,16 @@ def transfer_sourcing(spark: SparkSession, root: str) -> DataFrame:
     return plan(spark, root).transfer_sourcing
 
 
+def centralized_sourcing(spark: SparkSession, root: str) -> DataFrame:
+    """Suppliers of SKUs that warehouses get from distribution centres."""
+    return plan(spark, root).centralized_sourcing
+
+
+def sourcing_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which one supplier after another delivered a SKU to a warehouse."""
+    return plan(spark, root).sourcing_history
+
+
 def price_index_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Sales-weighted competitor price index per rollup key."""
     return plan(spark, root).price_index_kpis

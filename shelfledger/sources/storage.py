@@ -73,6 +73,18 @@ def replace_month(df: DataFrame, path: str, month: dt.date) -> None:
     df.filter(F.col("month") == F.lit(month)).drop("month").write.mode("overwrite").parquet(f"{path}/month={month}")
 
 
+def replace_months(df: DataFrame, path: str, months: list[dt.date], column: str = "month") -> None:
+    """Replaces the partitions of ``months``, also by empty ones where ``df`` has no rows of them,
+    and leaves all others. ``df`` should be stored, as it is read twice."""
+    rows = df.where(F.col(column).isin(months))
+    filled = {r[0] for r in rows.select(column).distinct().collect()}
+    if filled:
+        write_month_partitions(rows, path, column)
+    for month in months:
+        if month not in filled:
+            rows.limit(0).drop(column).coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={month}")
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -107,12 +107,12 @@ def test_delivery_cost_of_completed_centre_transfers(spark):
 def test_rebates_of_two_months_and_their_quarter(spark):
     oct_, nov = dt.date(2025, 10, 1), dt.date(2025, 11, 1)
     rebates = spark.createDataFrame([
-        (oct_, "Volume Rebate", 10.0, 10, 0, 5.0),
-        (nov, "Volume Rebate", 10.0, 20, 5, 7.5),
-        (nov, "Distribution Allowance", 10.0, 20, 5, 3.0),
-        # front-margin terms are no part of the back margin
-        (nov, "Frontmargin Support", 10.0, 20, 0, 50.0)],
-        "settled_month date, name string, net_cost double, delivered_qty bigint, returned_qty bigint, rebate double")
+        (oct_, "Volume Rebate", "Rebate", 10.0, 10, 0, 5.0),
+        (nov, "Frontmargin Support", None, 10.0, 20, 5, 7.5),
+        (nov, "Distribution Allowance", "Rebate", 10.0, 20, 5, 3.0),
+        # front margin, which is no part of the back margin, is told by a term's type, not its name
+        (nov, "Volume Rebate", "Frontmargin", 10.0, 20, 0, 50.0)],
+        "settled_month date, name string, term_type string, net_cost double, delivered_qty bigint, returned_qty bigint, rebate double")
     rebates = rebates.selectExpr("*", "'E' as entity", "'at' as country_code", "'7' as supplier_id", "'a' as sku")
     got = {r.month_date: (r.net_purchase, r.total_rebate, r.total_rebate_wo_dist_allowance)
            for r in kp.rebate_facts(rebates).collect()}
