@@ -93,52 +93,43 @@ def contract_term_tiers(valid: DataFrame, tiers: DataFrame, accounts: DataFrame,
             .withColumn("month", F.lit(month)))
 
 
-def informal_terms(terms: DataFrame, tiers: DataFrame, contracts: DataFrame,
-                   accounts: DataFrame, cfg: JobConfig, month: dt.date) -> DataFrame:
-    """Agreements accepted without a signed contract, in the contract-term shape.
+def informal_terms(opportunities: DataFrame, accounts: DataFrame, cfg: JobConfig, month: dt.date) -> DataFrame:
+    """Standard terms of accepted agreements without a signed contract that apply in ``month``, in the
+    shape of contract terms.
 
-    An agreement is a term whose contract id is not among the signed contracts. It is
-    treated as valid (accepted) in every month from its start to its end, with the term's
-    own dates standing in for the contract's.
+    The agreement stands for the contract. A term applies from the month it starts in to its own end,
+    else the agreement's. Within that time every purchase counts, as for an extended contract.
     """
-    m = F.lit(month)
-    loose = (terms.join(contracts.select("contract_id"), "contract_id", "left_anti")
-             .filter((month_start("start_date") <= m)
-                     & (F.col("end_date").isNull() | (m <= month_start("end_date")))))
-    acc = accounts.select("entity", "global_supplier_id", "account_id", "country_code")
-    acc_one = (acc.groupBy("entity", "global_supplier_id")
-               .agg(F.min("account_id").alias("account_id"),
-                    F.min("country_code").alias("country_code")))
-    shaped = (loose.join(acc_one, ["entity", "global_supplier_id"], "left")
-              .withColumn("status_used", F.lit(ACTIVE))
-              .withColumn("contract_start", F.col("start_date"))
-              .withColumn("contract_end", F.col("end_date"))
-              .withColumn("contract_effective_end", F.col("end_date"))
-              .withColumn("start_used", F.col("start_date")))
-    return contract_term_tiers(shaped, tiers, accounts, cfg, month).withColumn(
-        "agreement", F.lit("informal"))
+    end = F.coalesce("end_date", "opp_end_date")
+    applies = ((F.col("start_date") < F.lit(next_month(month))) & (end.isNull() | (end >= F.lit(month))))
+    accepted = (F.col("stage") == "Accepted") & (F.col("agreement_type") == "Informal (No Contract)")
+    supplier = accounts.where("sup_id is not null").select("account_id", "sup_id", "finance_id", "owner_id", "country_code")
+    return (term_clusters(opportunities.where(accepted & applies), cfg).where("cluster = 'standard'")
+            .drop("country_code").join(supplier, "account_id")
+            .withColumns({"contract_id": F.col("opp_id"), "status_used": F.lit(EXTENDED), "start_used": F.col("start_date"),
+                          "contract_start": F.col("opp_start_date"), "contract_end": F.col("opp_end_date"),
+                          "contract_effective_end": F.col("opp_end_date"), "month": F.lit(month)}))
 
 
 RETRO_KEY = ("global_supplier_id", "name", "brand_name", "scope_name", "scope_ids", "value_type")
 
 
-def retro_rate_changes(contracts: DataFrame, terms: DataFrame, month: dt.date) -> DataFrame:
-    """Rate increases between a contract deactivated in the month and its active successor.
+def retro_rate_changes(contracts: DataFrame, terms: DataFrame, *months: dt.date) -> DataFrame:
+    """Rate increases between a contract deactivated in one of ``months`` and its active successor.
 
-    Old terms come from ``Inactive`` contracts last modified in the month, keeping per key
+    Old terms come from ``Inactive`` contracts last modified in the month, which becomes
+    ``booked_month``, keeping per month and key
     the contract with the latest end (ties: larger contract id). New terms of ``Active``
     contracts match on the same key, nulls matching nulls.
     """
-    m0, m1 = F.lit(month), F.lit(next_month(month))
     c = contracts.select("contract_id", "status", F.col("end_date").alias("contract_end"),
-                         "activated_at", "modified_at", "account_id")
+                         "activated_at", month_start("modified_at").alias("booked_month"), "account_id")
     old = (terms.join(c, "contract_id")
-           .filter((F.col("status") == INACTIVE)
-                   & (F.to_date("modified_at") >= m0) & (F.to_date("modified_at") < m1)))
-    w = Window.partitionBy(*RETRO_KEY).orderBy(F.col("contract_end").desc_nulls_last(),
+           .filter((F.col("status") == INACTIVE) & F.col("booked_month").isin(list(months))))
+    w = Window.partitionBy("booked_month", *RETRO_KEY).orderBy(F.col("contract_end").desc_nulls_last(),
                                                F.col("contract_id").desc())
     old = (old.withColumn("_r", F.dense_rank().over(w)).filter("_r = 1")
-           .select(*[F.col(k).alias(f"o_{k}") for k in RETRO_KEY],
+           .select("booked_month", *[F.col(k).alias(f"o_{k}") for k in RETRO_KEY],
                    F.col("term_id").alias("old_term_id"), F.col("value").alias("old_value"),
                    month_start("activated_at").alias("old_activation_month")))
     new = (terms.join(c, "contract_id").filter(F.col("status") == ACTIVE)
@@ -151,21 +142,20 @@ def retro_rate_changes(contracts: DataFrame, terms: DataFrame, month: dt.date) -
     delta = F.round(F.col("new_value") - F.col("old_value"), 4).cast("decimal(18,4)")
     differs = ~F.col("new_activation_month").eqNullSafe(F.col("old_activation_month"))
     backdated = F.when(differs, F.col("new_start_month") < F.col("new_activation_month")) \
-        .otherwise(F.col("new_start_month") < m0)
+        .otherwise(F.col("new_start_month") < F.col("booked_month"))
     return (pairs.withColumn("delta", delta)
             .filter((F.col("delta") > 0) & backdated)
             .select("new_term_id", "old_term_id", "global_supplier_id", "delta",
-                    "new_start_month", "contract_id", "account_id"))
+                    "new_start_month", "contract_id", "account_id", "booked_month"))
 
 
-def retro_terms(changes: DataFrame, terms: DataFrame, accounts: DataFrame,
-                month: dt.date) -> DataFrame:
-    """One monthly ``Retro`` term per rate change and affected month before ``month``.
+def retro_terms(changes: DataFrame, terms: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One monthly ``Retro`` term per rate change and affected month before it is booked.
 
-    The affected months run from the new start month to the month before ``month``; the
+    The affected months run from the new start month to the month before ``booked_month``; the
     range is tested before it is generated, so an empty range gives no rows.
     """
-    last = F.add_months(F.lit(month), -1)
+    last = F.add_months("booked_month", -1)
     months = F.when(F.col("new_start_month") <= last,
                     F.sequence(F.col("new_start_month"), last, F.expr("interval 1 month")))
     t = terms.select(F.col("term_id").alias("new_term_id"), "entity", "name",
@@ -175,7 +165,7 @@ def retro_terms(changes: DataFrame, terms: DataFrame, accounts: DataFrame,
     return (changes.withColumn("affected_month", F.explode(months))
             .join(t, "new_term_id", "left")
             .join(acc, "account_id", "left")
-            .select("new_term_id", "old_term_id", "affected_month",
+            .select("new_term_id", "old_term_id", "booked_month", "affected_month",
                     F.col("delta").alias("value"),
                     F.lit("Retro").alias("term_type"), F.lit("Monthly").alias("frequency"),
                     F.col("affected_month").alias("start_date"),

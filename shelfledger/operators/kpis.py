@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ..config import JobConfig
 from ..functions.columns import month_label, month_start, next_month, norm, quarter_start
 from .rollup import KEY, scorecard_rollup
+from .standard import FRONT_MARGIN
 
 UNKNOWN = "_unknown_"
 
@@ -113,10 +114,6 @@ def margin_kpis(sales: DataFrame, prior: DataFrame, rebates: DataFrame) -> DataF
         .alias("total_margin"))
 
 
-#: Type of the terms that lower prices and are no part of the back margin.
-FRONT_MARGIN = "Frontmargin"
-
-
 def rebate_facts(rebates: DataFrame) -> DataFrame:
     """Rebate and purchases per (entity, supplier, sku) and settled month, leaving out terms of the
     type Frontmargin; also the rebate without distribution allowances."""

@@ -14,18 +14,23 @@ from ..functions.columns import next_month, norm, quarter_start
 PERIODS = ("m0", "m1", "m12", "q0", "q1", "q4", "ytd", "lytd")
 
 
-def principal_monthly_spend(amounts: DataFrame, cfg: JobConfig, spark: SparkSession) -> DataFrame:
+def configured_principals(cfg: JobConfig, spark: SparkSession) -> DataFrame:
+    """The mapping from divisions to principals that the configuration names."""
+    return spark.createDataFrame(list(cfg.principal_mapping), "country_code string, division_supplier_id bigint, "
+                                                              "principal_supplier_id bigint")
+
+
+def principal_monthly_spend(amounts: DataFrame, cfg: JobConfig, principals: DataFrame) -> DataFrame:
     """Net spend per SKU, supplier and month with divisions mapped to their principal.
 
-    Spend includes VAT in the VAT-inclusive markets. The division-to-principal mapping comes
-    from configuration, so its size is bounded and it is broadcast.
+    Spend includes VAT in the VAT-inclusive markets. ``principals`` names the principal of each
+    division; a principal that is a division itself is not followed further.
     """
-    mapping = spark.createDataFrame(
-        [(c, str(d), str(p)) for c, d, p in cfg.principal_mapping],
-        "country_code string, supplier_id string, _principal string")
+    mapping = principals.select("country_code", F.col("division_supplier_id").cast("string").alias("supplier_id"),
+                                F.col("principal_supplier_id").cast("string").alias("_principal"))
     vat_market = F.col("country_code").isin(list(cfg.vat_inclusive_markets))
     return (amounts.filter(F.col("supplier_id").isNotNull())
-            .join(F.broadcast(mapping), ["country_code", "supplier_id"], "left")
+            .join(mapping, ["country_code", "supplier_id"], "left")
             .withColumn("principal_id", F.coalesce("_principal", "supplier_id"))
             .withColumn("spend", F.when(vat_market, F.col("gross_amount"))
                         .otherwise(F.col("net_amount")))
@@ -67,9 +72,12 @@ def progressive_terms(term_tiers: DataFrame) -> DataFrame:
             .distinct())
 
 
+TERM = ("country_code", "principal_id", "term_id")
+
+
 def progressive_period_totals(spend: DataFrame, terms: DataFrame, attrs: DataFrame,
-                              month: dt.date) -> DataFrame:
-    """In-scope spend per (country, principal, term) over the eight periods.
+                              month: dt.date, by: tuple[str, ...] = TERM) -> DataFrame:
+    """In-scope spend per (country, principal, term), or as ``by`` says, over the eight periods.
 
     A term matches spend of its supplier as principal or as division. The disjunction is
     turned into an equi-join by exploding each spend row's distinct (principal, supplier)
@@ -112,7 +120,7 @@ def progressive_period_totals(spend: DataFrame, terms: DataFrame, attrs: DataFra
     for name, last in (("sum_qtd", month), ("sum_lqtd", next_month(month, -12))):
         inside = F.col("month").between(F.lit(quarter_start(last)), F.lit(last))
         sums.append(F.sum(F.when(inside, F.col("spend")).otherwise(0.0)).alias(name))
-    return (j.groupBy("country_code", "principal_id", "term_id")
+    return (j.groupBy(*by)
             .agg(*sums, F.min("master_created_at").alias("oldest_sku_created_at")))
 
 
@@ -187,6 +195,26 @@ def progressive_rebates(attained: DataFrame) -> DataFrame:
                         F.when(pays, F.coalesce(amount, F.lit(0.0))).otherwise(F.lit(0.0))))
 
 
+def progressive_allocation(rebates: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Shares each paid rebate among the principal and its divisions by their spend in the period that
+    earned it.
+
+    ``suppliers`` holds the period totals of each supplier. Parts add up to the rebate; a supplier with
+    negative spend gets a negative one. If the parts' spend adds up to nothing, all goes to the principal.
+    """
+    paid = rebates.where("valid_progressive_flag").select(
+        *TERM, "frequency", F.col("calculated_progressive_rebate").alias("paid"))
+    spend, _ = _current_and_base("frequency", "frequency")
+    parts = (paid.join(suppliers, list(TERM)).withColumn("spend", spend).where("spend != 0")
+             .withColumn("total", F.sum("spend").over(Window.partitionBy(*TERM))))
+    # Sums of money are exact to far less than a cent.
+    parts = parts.where(F.round("total", 6) != 0).select(
+        *TERM, "supplier_id", "spend", (F.col("paid") * F.col("spend") / F.col("total")).alias("allocated"))
+    whole = paid.join(parts.select(*TERM).distinct(), list(TERM), "left_anti").select(
+        *TERM, F.col("principal_id").alias("supplier_id"), F.lit(0.0).alias("spend"), F.col("paid").alias("allocated"))
+    return parts.unionByName(whole)
+
+
 def _months_in_period(freq) -> F.Column:
     f = F.lower(F.trim(freq))
     return F.when(f == "monthly", 1).when(f == "quarterly", 3).otherwise(12)

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from ..config import JobConfig
 from ..functions.columns import money, norm, sorted_csv, ts_at_midnight, zero_if_null
+from .contracts import EXTENDED, term_clusters
 
 LABEL_SUPPLIER, LABEL_BRAND, LABEL_CATEG, LABEL_SKU, LABEL_OTHER, NOT_VALID = (
     "1_valid_sup", "2_valid_brand", "3_valid_categ", "4_valid_sku", "5_valid_other_skus",
     "not_valid")
 
 
+#: Type of the terms that lower prices and are no part of the back margin.
+FRONT_MARGIN = "Frontmargin"
+
+
 def settlement_periods(terms: DataFrame, cfg: JobConfig, month: dt.date | Column) -> DataFrame:
     """Adds each term's settlement period ``[period_start, period_end)`` for ``month`` and
     whether ``month`` is the period's last month (``is_payout``).
@@ -61,11 +66,19 @@ def product_attributes(products: DataFrame) -> DataFrame:
             .dropDuplicates(["entity", "sku"]))
 
 
+#: What tells retro terms of one new contract term apart.
+RETRO_COLUMNS = ("booked_month", "old_term_id")
+
+
+def _retro_columns(df: DataFrame) -> list[str]:
+    return [c for c in RETRO_COLUMNS if c in df.columns]
+
+
 def term_line_matches(ledger: DataFrame, terms: DataFrame, attrs: DataFrame,
-                      shares: DataFrame) -> DataFrame:
+                      shares: DataFrame | None) -> DataFrame:
     """Pairs each ledger line with the supplier's standard terms whose settlement period
     contains the line's month. A term's own month becomes ``settled_month``; spend shares are
-    those of that month.
+    those of that month, and are left out without ``shares``.
 
     ``Active`` terms also need the line between the term start and the first known end of
     term, contract effective end or contract end (compared at midnight). Extended terms have
@@ -81,7 +94,7 @@ def term_line_matches(ledger: DataFrame, terms: DataFrame, attrs: DataFrame,
                  "scope_ids", "scope_name", "status_used", "start_used", "end_date",
                  "contract_end", "contract_effective_end", "period_start", "period_end",
                  "is_payout", F.col("month").alias("settled_month"),
-                 *[c for c in terms.columns if c == "old_term_id"])
+                 *_retro_columns(terms))
          .distinct())  # a term with several tiers counts once
     end = F.coalesce(F.col("end_date"), F.col("contract_effective_end"), F.col("contract_end"))
     in_dates = ((F.col("status_used") != "Active")
@@ -91,11 +104,12 @@ def term_line_matches(ledger: DataFrame, terms: DataFrame, attrs: DataFrame,
                         & (ledger["supplier_id"] == t["t_supplier"])
                         & (ledger["month"] >= t["period_start"]) & (ledger["month"] < t["period_end"])
                         & (ledger["month"] <= t["settled_month"]))
-    pairs = pairs.filter(in_dates).drop("t_country", "t_supplier")
+    pairs = pairs.filter(in_dates).drop("t_country", "t_supplier").join(attrs, ["entity", "sku"], "left")
+    if shares is None:
+        return pairs
     sh = shares.select("country_code", "supplier_id", "sku", F.col("month").alias("settled_month"),
                        *[c for c in shares.columns if c.startswith("share_sku_in_")])
-    return (pairs.join(attrs, ["entity", "sku"], "left")
-            .join(sh, ["country_code", "supplier_id", "sku", "settled_month"], "left"))
+    return pairs.join(sh, ["country_code", "supplier_id", "sku", "settled_month"], "left")
 
 
 def _scope_list(c):
@@ -146,7 +160,7 @@ def absolute_rebates(labelled: DataFrame) -> DataFrame:
     whole value.
     """
     lump = labelled.filter((norm("value_type") == "absolute") & (F.col("label") != NOT_VALID))
-    w = Window.partitionBy("settled_month", "term_id", "sku").orderBy(
+    w = Window.partitionBy("settled_month", "term_id", *_retro_columns(lump), "sku").orderBy(
         F.col("ledger_date").asc_nulls_last(), F.col("order_id").asc_nulls_last(),
         F.col("source").asc(), F.col("label").asc(), F.col("value").desc())
     first = lump.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
@@ -173,7 +187,8 @@ def standard_rebates(percentage: DataFrame, absolute: DataFrame) -> DataFrame:
     all-other row survives only without a more specific label on the same (country, sku,
     order, contract, term name, term type); zero and null rebates drop out."""
     rows = percentage.unionByName(absolute, allowMissingColumns=True).filter(F.col("is_payout"))
-    w = Window.partitionBy("settled_month", "country_code", "sku", "order_id", "contract_id", "name", "term_type")
+    w = Window.partitionBy("settled_month", *[c for c in rows.columns if c == "booked_month"], "country_code", "sku",
+                           "order_id", "contract_id", "name", "term_type")
     best = F.min("label").over(w)
     return (rows.withColumn("_best", best)
             .filter((F.col("label") != LABEL_OTHER) | (F.col("_best") == LABEL_OTHER))
@@ -183,16 +198,16 @@ def standard_rebates(percentage: DataFrame, absolute: DataFrame) -> DataFrame:
 
 
 def retro_rebates(terms: DataFrame, ledger: DataFrame, attrs: DataFrame, shares: DataFrame,
-                  cfg: JobConfig, month: dt.date) -> DataFrame:
-    """Prices retro terms over the ledger of their affected months and books the result in
-    ``month``.
+                  cfg: JobConfig, month: dt.date | Column) -> DataFrame:
+    """Prices retro terms of the standard cluster over the ledger of their affected months and books
+    the result in ``month``.
 
-    A retro term is a monthly ``Active`` term whose value is the rate increase, so it follows the
-    rules of standard terms: percentages by line, lump sums by the affected month's spend
-    shares, and an all-other term only where no more specific one applies.
+    A retro term is a monthly term whose value is the rate increase, so it follows the rules of
+    standard terms: percentages by line, lump sums by the affected month's spend shares, and an
+    all-other term only where no more specific one applies. It covers the whole affected month.
     """
-    settled = (terms.withColumnRenamed("new_term_id", "term_id")
-               .withColumns({"cluster": F.lit("standard"), "status_used": F.lit("Active"),
+    settled = (term_clusters(terms, cfg).withColumnRenamed("new_term_id", "term_id")
+               .withColumns({"status_used": F.lit(EXTENDED),
                              "start_used": F.col("start_date"), "contract_end": F.col("end_date"),
                              "contract_effective_end": F.col("end_date"), "month": F.col("affected_month"),
                              "period_start": F.col("affected_month"),
@@ -270,3 +285,68 @@ def supplier_rebates(sku: DataFrame, month: dt.date) -> DataFrame:
                  F.sum(F.round(zero_if_null("gross_amount"), 3)).alias("gross_purchase"))
             .select(F.lit(month).alias("month"), "country_code", "supplier_id", "term_id",
                     "rebate", "net_purchase", "gross_purchase"))
+
+
+def retro_claims(rebates: DataFrame) -> DataFrame:
+    """What retro terms earn per booked month, term and affected month; claims of zero drop out."""
+    return (rebates.groupBy("booked_month", "term_id", "affected_month")
+            .agg(F.min("value_type").alias("value_type"), F.min(F.col("supplier_id").cast("bigint")).alias("supplier_id"),
+                 F.sum("rebate").alias("rebate")).where("rebate != 0"))
+
+
+def informal_rebates(terms: DataFrame, rebates: DataFrame) -> DataFrame:
+    """Every informal term that pays out in the month with what it earned, 0 without purchases."""
+    earned = rebates.groupBy("term_id").agg(F.sum("rebate").alias("rebate"))
+    return (terms.where("is_payout").join(earned, "term_id", "left")
+            .select("term_id", "opp_id", "entity", F.col("sup_id").cast("bigint").alias("supplier_id"), "name",
+                    F.coalesce("rebate", F.lit(0.0)).alias("rebate")))
+
+
+def uncovered_purchases(ledger: DataFrame, terms: DataFrame, attrs: DataFrame) -> DataFrame:
+    """Net purchases per supplier that a standard term covers, and those that none does.
+
+    Whether a term covers a ledger row depends on supplier, SKU and date only. Rows that agree in them
+    are added up first, so equal rows all count, and each amount counts once however many terms match.
+    """
+    supplier = ["country_code", "supplier_id"]
+    line = ["entity", *supplier, "sku", "ledger_date", "month"]
+    quantity = (zero_if_null("delivered_qty") - zero_if_null("returned_qty")).cast("double")
+    lines = ledger.groupBy(*line).agg(F.sum(zero_if_null("net_cost") * quantity).alias("amount"))
+    matches = (term_applicability(term_line_matches(lines, terms, attrs, None)).where(F.col("label") != NOT_VALID)
+               .select(*line, "amount", "term_id").distinct())
+    covered = (matches.groupBy(*line).agg(F.first("amount").alias("amount"))
+               .groupBy(*supplier).agg(F.sum("amount").alias("covered")))
+    n_terms = matches.groupBy(*supplier).agg(F.countDistinct("term_id").alias("terms"))
+    return (lines.groupBy(*supplier).agg(F.sum("amount").alias("net_purchase"))
+            .join(covered.join(n_terms, supplier), supplier, "left")
+            .select(*supplier, "net_purchase", F.coalesce("covered", F.lit(0.0)).alias("covered"),
+                    (F.col("net_purchase") - F.coalesce("covered", F.lit(0.0))).alias("uncovered"),
+                    F.coalesce("terms", F.lit(0)).cast("bigint").alias("terms")))
+
+
+def statement_totals(rebates: DataFrame) -> DataFrame:
+    """Purchases and returns behind each supplier statement, over the lines that earned a percentage
+    rebate: of the supplier, where a line counts once however many terms pay on it, and of each of its
+    terms by name, value and applicability."""
+    line = ["sku", "order_id", "ledger_date"]
+    amounts = {f"{cost}_{kind}": zero_if_null(f"{cost}_cost") * zero_if_null(f"{quantity}_qty").cast("double")
+               for cost in ("net", "gross") for kind, quantity in (("purchase", "delivered"), ("return", "returned"))}
+    supplier, term = ["entity", "supplier_id"], ["name", "value", "applicability"]
+    rows = (rebates.where(norm("value_type") == "percentage").withColumn("supplier_id", F.col("supplier_id").cast("bigint"))
+            .select(*supplier, *term, *line, "is_store", *[a.alias(c) for c, a in amounts.items()]).distinct())
+    sums = lambda prefix: [F.round(F.sum(c), 2).alias(f"{prefix}_{c}") for c in amounts]
+    of_term = rows.groupBy(*supplier, *term).agg(*sums("term"))
+    of_supplier = rows.select(*supplier, *line, *amounts).distinct().groupBy(*supplier).agg(*sums("sup"))
+    return of_term.join(of_supplier, supplier).select(
+        *supplier, *term, *[f"{p}_{c}" for p in ("sup", "term") for c in amounts])
+
+
+def rebate_history(rebates: DataFrame) -> DataFrame:
+    """Standard rebates per settled month, supplier and SKU without front-margin terms, and what is left
+    of them without distribution allowances."""
+    allowance = F.when(F.col("name") != "Distribution Allowance", F.col("rebate"))
+    return (rebates.where(~F.col("term_type").eqNullSafe(FRONT_MARGIN))
+            .groupBy(F.col("settled_month").alias("month"), "country_code",
+                     F.col("supplier_id").cast("bigint").alias("supplier_id"), "sku")
+            .agg(F.round(F.sum("rebate"), 2).alias("rebate"),
+                 F.round(F.coalesce(F.sum(allowance), F.lit(0.0)), 4).alias("rebate_without_allowance")))

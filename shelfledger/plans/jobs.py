@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, JobConfig
 from ..functions.columns import next_month
 from ..operators import purchases as pu
-from ..sources.storage import read_table, replace_month, replace_months, run_store, write_full_refresh
+from ..sources.storage import read_or_none, read_table, replace_month, replace_months, run_store, write_full_refresh
 from ..sources.tables import Tables
 from .rebates import RebatePlan, _project
 from .scorecard import SALES_FACTS, ScorecardPlan, land_window
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def _publish(df: DataFrame, output: str | None, name: str, month: dt.date,
@@ -52,7 +52,7 @@ def _stages(plan, names) -> dict[str, DataFrame]:
             # Later stages of the plan read the kept table, not the plan that made it.
             setattr(plan, name, df)
         out[name] = df
-        log.info("stage %s planned in %.1fs, written in %.1fs", name, built - started,
+        logger.info("stage %s planned in %.1fs, written in %.1fs", name, built - started,
                  time.time() - built)
     return out
 
@@ -193,13 +193,8 @@ def rebate_backfill(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) ->
 
 def completed_months(spark: SparkSession, output: str) -> set[dt.date]:
     """Months already recorded as written in the backfill's progress log."""
-    try:
-        return {r.month for r in read_table(spark, f"{output.rstrip('/')}/_progress")
-                .select("month").distinct().collect()}
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return set()
-        raise
+    log = read_or_none(spark, f"{output.rstrip('/')}/_progress")
+    return {r.month for r in log.select("month").distinct().collect()} if log is not None else set()
 
 
 def backfill_sku_amounts(spark: SparkSession, root: str, output: str, start: dt.date,

@@ -7,6 +7,7 @@ module-level function takes ``(spark, root)``, where ``root`` holds the source t
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import re
 from functools import cached_property
@@ -22,7 +23,7 @@ from ..operators import progressive as pg
 from ..operators import purchases as pu
 from ..operators import standard as st
 from ..sources.landing import entity_view
-from ..sources.storage import TableStore, reuse
+from ..sources.storage import TableStore, reuse, run_store
 from ..sources.tables import Tables
 
 
@@ -32,11 +33,13 @@ class RebatePlan:
     The ledger covers January of the month's year through the month, the widest settlement
     period (annual terms); monthly tables are filtered to the month itself. ``since`` settles
     every month from an earlier one on in the same pass, each by the terms in force in it; the
-    statements (SKU and supplier rebates, line totals) are for one month only.
+    statements (SKU and supplier rebates, line totals) are for one month only. Retro terms are
+    booked in every one of these months. ``principals`` (country_code, division_supplier_id,
+    principal_supplier_id) replaces the configured mapping for progressive rebates.
     """
 
     def __init__(self, tables: Tables, cfg: JobConfig = DEFAULT, store: TableStore = None,
-                 since: dt.date | None = None):
+                 since: dt.date | None = None, principals: DataFrame | None = None):
         self.t = tables
         self.store = store
         self.cfg = cfg
@@ -46,6 +49,7 @@ class RebatePlan:
         while since and self.months[0] > since:
             self.months.insert(0, next_month(self.months[0], -1))
         self.first = dt.date(self.months[0].year, 1, 1)
+        self.principals = pg.configured_principals(cfg, self.spark) if principals is None else principals
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         """A stage several outputs read: written and read back when the run has a store,
@@ -172,6 +176,17 @@ class RebatePlan:
         return st.supplier_rebates(self.sku_rebates, self.month)
 
 
+    @cached_property
+    def informal_terms(self) -> DataFrame:
+        return ct.informal_terms(self.t.opportunity_terms, self.t.accounts, self.cfg, self.month)
+
+    @cached_property
+    def informal_rebates(self) -> DataFrame:
+        """Informal terms priced like contract terms."""
+        terms = self.keep("informal_terms", st.settlement_periods(self.informal_terms, self.cfg, self.month))
+        pairs = st.term_applicability(st.term_line_matches(self.ledger, terms, self.product_attributes, self.sku_spend_shares))
+        return st.informal_rebates(terms, st.standard_rebates(st.percentage_rebates(pairs, self.cfg), st.absolute_rebates(pairs)))
+
     # progressive rebates
     @cached_property
     def progressive_ledger_amounts(self) -> DataFrame:
@@ -181,7 +196,8 @@ class RebatePlan:
 
     @cached_property
     def principal_monthly_spend(self) -> DataFrame:
-        return pg.principal_monthly_spend(self.progressive_ledger_amounts, self.cfg, self.spark)
+        return self.keep("principal_monthly_spend", pg.principal_monthly_spend(
+            self.progressive_ledger_amounts, self.cfg, self.principals))
 
     @cached_property
     def progressive_terms(self) -> DataFrame:
@@ -205,6 +221,12 @@ class RebatePlan:
     def progressive_rebates(self) -> DataFrame:
         return pg.progressive_rebates(self.tier_attainment)
 
+    @cached_property
+    def progressive_allocation(self) -> DataFrame:
+        suppliers = pg.progressive_period_totals(self.principal_monthly_spend, self.progressive_terms,
+                                                 self.product_attributes, self.month, by=(*pg.TERM, "supplier_id"))
+        return pg.progressive_allocation(self.progressive_rebates, suppliers)
+
     @cached_property
     def progressive_report(self) -> DataFrame:
         return pg.progressive_report(self.progressive_rebates, self.month)
@@ -212,16 +234,15 @@ class RebatePlan:
     # retro rebates
     @cached_property
     def retro_rate_changes(self) -> DataFrame:
-        return ct.retro_rate_changes(self.t.contracts, self.t.contract_terms, self.month)
+        return ct.retro_rate_changes(self.t.contracts, self.t.contract_terms, *self.months)
 
     @cached_property
     def retro_terms(self) -> DataFrame:
-        return ct.retro_terms(self.retro_rate_changes, self.t.contract_terms, self.t.accounts,
-                              self.month)
+        return self.keep("retro_terms", ct.retro_terms(self.retro_rate_changes, self.t.contract_terms, self.t.accounts))
 
     @cached_property
     def retro_line_rebates(self) -> DataFrame:
-        """Retro terms priced over each affected month's ledger and booked in the month.
+        """Retro terms priced over each affected month's ledger and booked in the month of the change.
 
         The ledger is built from the earliest affected month (one scalar read from the small
         retro term table) to the month before the settled one.
@@ -233,7 +254,8 @@ class RebatePlan:
         else:
             ledger = self.keep("retro_ledger", self.ledger_between(earliest, last))
         shares = pu.sku_spend_shares(pu.monthly_sku_amounts(ledger), self.catalog_products)
-        return st.retro_rebates(self.retro_terms, ledger, self.product_attributes, shares, self.cfg, self.month)
+        return st.retro_rebates(self.retro_terms, ledger, self.product_attributes, shares, self.cfg,
+                                F.col("booked_month"))
 
     @cached_property
     def combined_line_rebates(self) -> DataFrame:
@@ -386,9 +408,40 @@ def contract_term_tiers(spark: SparkSession, root: str) -> DataFrame:
 
 def informal_terms(spark: SparkSession, root: str) -> DataFrame:
     """Accepted agreements without a signed contract, shaped as contract terms."""
-    t = Tables(spark, root)
-    return ct.informal_terms(t.contract_terms, t.term_tiers, t.contracts, t.accounts,
-                             DEFAULT, DEFAULT.month)
+    return plan(spark, root).informal_terms
+
+
+def informal_rebates(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """What suppliers owe for the month under accepted agreements without a signed contract."""
+    return plan(spark, root, cfg, run_store(spark, "informal_rebates")).informal_rebates
+
+
+def uncovered_purchases(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The month's purchases per supplier with and without a standard term that covers them."""
+    p = plan(spark, root, cfg, run_store(spark, "uncovered_purchases"))
+    ledger = p.keep("month_ledger", p.ledger_between(p.month, p.month))
+    return st.uncovered_purchases(ledger, p.settled_terms, p.product_attributes)
+
+
+def statement_totals(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Purchases and returns behind the month's supplier statements, per supplier and term."""
+    return st.statement_totals(plan(spark, root, cfg, run_store(spark, "statement_totals")).standard_rebates)
+
+
+def progressive_allocation(spark: SparkSession, root: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The month's paid progressive rebates, shared among principal suppliers and their divisions."""
+    tables = Tables(spark, root, cfg.market_scope)
+    return RebatePlan(tables, cfg, run_store(spark, "progressive_allocation"),
+                      principals=tables.principal_mapping).progressive_allocation
+
+
+def retro_claims(spark: SparkSession, root: str, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2026, 1, 1),
+                 cfg: JobConfig = DEFAULT) -> DataFrame:
+    """What suppliers owe for back-dated increases, for every month from ``first`` to ``last`` in which a
+    replaced contract was deactivated. Claims know no exempt deliveries."""
+    cfg = dataclasses.replace(cfg, month=last, allowance_exempt_entities=())
+    p = RebatePlan(Tables(spark, root, cfg.market_scope), cfg, run_store(spark, "retro_claims"), since=first)
+    return st.retro_claims(p.retro_line_rebates)
 
 
 def settlement_periods(spark: SparkSession, root: str) -> DataFrame:

@@ -97,7 +97,7 @@ def test_retro_rate_changes_and_terms(spark):
     got = [(r.new_term_id, r.old_term_id, float(r.delta), r.new_start_month)
            for r in changes.collect()]
     assert got == [("t-new-vol", "t-old-vol", 1.5, d(2025, 7, 1))]
-    retro = ct.retro_terms(changes, terms, accounts, m).collect()
+    retro = ct.retro_terms(changes, terms, accounts).collect()
     assert sorted(r.affected_month for r in retro) == [d(2025, mo, 1) for mo in range(7, 12)]
     assert {(r.term_type, r.frequency, float(r.value), r.sup_id) for r in retro} == {
         ("Retro", "Monthly", 1.5, 42)}

@@ -1,6 +1,7 @@
 """Tables that are replaced month by month."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from shelfledger.operators import kpis as kp
@@ -59,3 +60,47 @@ def test_delivery_costs_count_in_full_for_each_supplier(spark, small_tables):
     assert table.groupBy("entity", "country_code", "month", "sku", "supplier_id").count().where("count > 1").count() == 0
     assert table.groupBy("entity", "country_code", "month", "sku").agg(
         kp.F.countDistinct("quantity").alias("n")).where("n > 1").count() == 0
+
+
+ORDER = ("entity string, warehouse_id string, order_id string, customer_id long, order_date date, ingested_at timestamp, is_dmart boolean, "
+         "is_successful boolean, is_cancelled boolean, status string, items array<struct<sku: string, quantity_sold: long, "
+         "quantity_ordered: long, quantity_delivered: long, eur: struct<{0}>, local: struct<{0}>>>").format(
+             ", ".join(f"{c}: double" for c in ("paid", "paid_net", "unit_paid", "unit_discount", "cogs", "supplier_funded")))
+
+
+def plain_figures(orders, runs, look_back):
+    """Runs one after another: {(month): orders of the last run that recomputed it}, then counted."""
+    state = {}
+    for run in sorted(runs):
+        month = (run - dt.timedelta(days=look_back)).replace(day=1)
+        while month <= run:
+            state[month] = {o for o in orders if o[3].replace(day=1) == month and o[4].date() < run}
+            month = (month + dt.timedelta(days=32)).replace(day=1)
+    out = {}
+    for month, seen in state.items():
+        for key in (month.isoformat(), f"Q{(month.month + 2) // 3}-{month.year}"):
+            for o in seen:
+                out.setdefault((o[0], key), set()).add(o)
+    return {k: (len({o[2] for o in v} - {None}), len({o[1] for o in v}), float(sum(o[5] for o in v))) for k, v in out.items()}
+
+
+def test_sales_figures_keep_what_the_last_run_of_a_month_saw(spark, scratch_dir):
+    rng = random.Random(1)
+    orders = []
+    for n in range(400):
+        day = dt.date(2025, 1, 1) + dt.timedelta(days=rng.randrange(200))
+        arrived = dt.datetime.combine(day, dt.time(12)) + dt.timedelta(days=rng.choice((0, 0, 0, 20, 70)))
+        orders.append((f"w{n % 2}", f"o{n}", rng.choice((None, *range(30))), day, arrived, rng.randint(1, 9)))
+    money = lambda x: (float(x), float(x), float(x), 0.0, 0.0, 0.0)
+    rows = [("E", w, o, c, day, at, True, True, False, "delivered", [("a", 1, 1, 1, money(x), money(x))]) for w, o, c, day, at, x in orders]
+    spark.createDataFrame(rows + rows[:50], ORDER).withColumns(
+        {c: kp.F.lit("x") for c in ("country_code", "order_eur")}).write.parquet(f"{scratch_dir}/customer_orders.parquet")
+    runs = [dt.date(2025, m, 10) for m in range(1, 8)]
+    expected = plain_figures(orders, runs, 45)
+    figures = lambda table: {(r.warehouse_id, r.time_period): (r.customers, r.orders, r.sales_eur) for r in table.collect()}
+    assert figures(monthly.sales_kpi_refresh(spark, scratch_dir, runs)) == expected
+    # Run by run with restarts, and a run that comes once more.
+    for due in (runs[:1], runs[:3], runs[2:3], runs[:4], runs):
+        table = monthly.sales_kpi_refresh(spark, scratch_dir, due, output=f"{scratch_dir}/kept")
+        assert figures(table) == plain_figures(orders, [r for r in runs if r <= due[-1]], 45)
+    assert figures(table) == expected
