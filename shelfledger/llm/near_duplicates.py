@@ -187,17 +187,25 @@ def open_members(large: DataFrame, signed: DataFrame, found: DataFrame, done: in
     several = store.keep(f"several_{done}", rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                                  F.count("*").alias("n")).where("low != high").select("key", "n"))
     left = several.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0
-    return rest.join(several.select("key"), "key").join(signed.select("doc_id", *SIGNED), "doc_id"), left
+    larger_keys = large.groupBy("doc_id").agg(F.collect_list("key").alias("larger_keys"))
+    return (rest.join(several.select("key"), "key").join(signed.select("doc_id", *SIGNED), "doc_id")
+            .join(larger_keys, "doc_id"), left)
 
 
 def central_pairs(members: DataFrame, upto: int) -> DataFrame:
-    """Close pairs of different components between the next central documents and all members."""
-    side = lambda name: members.select("key", *[F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "component", "place", *SIGNED)])
+    """Close pairs of different components between the next central documents and all members.
+
+    Documents that share several larger keys are paired under the smallest of them only.
+    """
+    columns = ("doc_id", "component", "place", "larger_keys", *SIGNED)
+    side = lambda name: members.select("key", *[F.col(c).alias(f"{c}_{name}") for c in columns])
     distance = different_places("x", "y")
+    once = (F.col("place_x") < F.col("place_y")) | ((F.col("place_x") == F.col("place_y")) & (F.col("doc_id_x") < F.col("doc_id_y")))
     return (side("x").where(F.col("place_x") < upto).join(side("y"), "key")
-            .where((F.col("component_x") != F.col("component_y")) & can_be_similar("x", "y") & (distance <= MAX_DISTANCE))
+            .where(once & (F.col("component_x") != F.col("component_y")) & can_be_similar("x", "y") & (distance <= MAX_DISTANCE)
+                   & (F.col("key") == F.array_min(F.array_intersect("larger_keys_x", "larger_keys_y"))))
             .select(F.least("doc_id_x", "doc_id_y").alias("a"), F.greatest("doc_id_x", "doc_id_y").alias("b"),
-                    distance.alias("distance")).distinct())
+                    distance.alias("distance")))
 
 
 def roughly_within(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -232,18 +240,10 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     sets = roughly_within(sets, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            similar = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = x.values.to_numpy(), y.values.to_numpy()
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * both >= SIMILARITY * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(
-                pa.array(similar, pa.bool_()))
-
-    return (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
-            .mapInArrow(compare, "a long, b long"))
+    both = F.size(F.array_intersect("set_a", "set_b"))
+    union = F.size("set_a") + F.size("set_b") - both
+    return (pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
+            .where(100 * both >= SIMILARITY * union).select("a", "b"))
 
 
 def connected_components(links: DataFrame, store: TableStore, name: str) -> DataFrame:
