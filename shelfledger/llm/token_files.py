@@ -8,7 +8,7 @@ neighbours. Pairs never reach across documents.
 File layout, little endian: the magic ``IDGRAM01``; documents, symbols, rules and the first new
 symbol as u64; per document its first symbol (u64, with the end of the last one) and number of
 ids (u64); per rule left and right symbol (u32 each) and expansion length (u32); then the
-symbols (u16).
+symbols (u16, or u32 where the first new symbol is 65536 or more).
 """
 
 from __future__ import annotations
@@ -38,15 +38,33 @@ SHARD_IDS = 2_000_000
 RULES_PER_ROUND = 2048
 #: A pair must occur this often in a shard to be worth a rule.
 MIN_PAIRS = 16
-#: Symbols are stored in 16 bits.
-MAX_SYMBOL = 1 << 16
 MAX_WORDS = 1_000_000
 
 
+_LETTER, _MARK, _OTHER = 1, 2, 3
+_KINDS = np.full(256, _OTHER, dtype=np.uint8)
+_KINDS[[9, 10, 11, 12, 13, 32]] = 0
+_KINDS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = _LETTER
+_KINDS[list(b".,;:!?")] = _MARK
+
+
+def around_marks(data: np.ndarray) -> np.ndarray:
+    """Positions between an ASCII letter or digit and a group of punctuation marks with nothing but
+    letters, digits or white space beside it. Such a group is encoded by itself."""
+    kinds = _KINDS[data]
+    change = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+    before, after = kinds[change - 1], kinds[change]
+    other = np.concatenate([[False], (before == _OTHER) | (after == _OTHER), [False]])
+    # The other end of the group is the next change after its start and the last one before its end.
+    starts = (before == _LETTER) & (after == _MARK) & ~other[2:]
+    ends = (before == _MARK) & (after == _LETTER) & ~other[:-2]
+    return change[starts | ends]
+
+
 class WordEncoder:
-    """Encodes texts by their words, for lower-casing tokenizers that drop white space and never
-    join words across it. The tokenizers library encodes each new word once; its ids are kept
-    under the word's hash."""
+    """Encodes texts by their words, for lower-casing tokenizers that drop white space, split words
+    from punctuation and never join them again. The tokenizers library encodes each new word once;
+    its ids are kept under the word's hash."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -54,17 +72,20 @@ class WordEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.hashes = np.empty(0, dtype=np.uint64)
+        self.slots = np.empty(0, dtype=np.int64)
         self.ids = np.empty(0, dtype="<u4")
         self.ends = np.zeros(1, dtype=np.int64)
 
-    def _learn(self, block: Block, hashes: list[int], first: np.ndarray) -> None:
-        """Encodes the words that the block has at the given places."""
-        words = [block.data[a:b].tobytes().decode() for a, b in zip(block.starts[first], block.ends[first])]
+    def _learn(self, block: Block, hashes: np.ndarray, first: np.ndarray) -> None:
+        """Encodes the words that the block has at the given places; their hashes are sorted."""
+        words = [block.data[a:b].tobytes().decode() for a, b in zip(block.starts[first].tolist(), block.ends[first].tolist())]
         encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        at = np.fromiter((a for a, _ in encoding.offsets), dtype=np.int64, count=len(encoding))
+        at = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
         ends = np.searchsorted(at, np.cumsum([len(w) + 1 for w in words]))
-        self.slots.update(zip(hashes, range(len(self.slots), len(self.slots) + len(hashes))))
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, place, hashes)
+        self.slots = np.insert(self.slots, place, np.arange(len(words)) + len(self.slots))
         self.ends = np.append(self.ends, len(self.ids) + ends)
         self.ids = np.append(self.ids, np.array(encoding.ids, dtype="<u4"))
 
@@ -73,15 +94,17 @@ class WordEncoder:
         data, _ = text_buffers(texts)
         # Special tokens are told apart by case, other words are not.
         special = b"<|" in memoryview(data).tobytes() if len(data) else False
-        for _, _, block in blocks(texts, fold_case=not special):
+        for _, _, block in blocks(texts, fold_case=not special, cut=around_marks):
             if len(self.slots) > MAX_WORDS:
                 self.clear()
             hashes, first, inverse = np.unique(block.hashes, return_index=True, return_inverse=True)
-            hashes = hashes.tolist()
-            new = [i for i, h in enumerate(hashes) if h not in self.slots]
-            if new:
-                self._learn(block, [hashes[i] for i in new], first[new])
-            slots = np.fromiter(map(self.slots.__getitem__, hashes), dtype=np.int64, count=len(hashes))[inverse]
+            place = np.searchsorted(self.hashes, hashes)
+            new = np.append(self.hashes, np.uint64(0))[place] != hashes
+            new |= place == len(self.hashes)
+            if new.any():
+                self._learn(block, hashes[new], first[new])
+                place = np.searchsorted(self.hashes, hashes)
+            slots = self.slots[place][inverse]
             begins = self.ends[slots]
             sizes = self.ends[slots + 1] - begins
             ends = np.append(0, np.cumsum(sizes))
@@ -102,15 +125,22 @@ class Grammar(NamedTuple):
     lengths: np.ndarray
 
 
+def symbol_type(first_rule: int) -> str:
+    """Symbols take 16 bits where the vocabulary leaves room for rules, else 32."""
+    return "<u2" if first_rule < 1 << 16 else "<u4"
+
+
 def _slots(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint32(2654435761)) >> np.uint32(12)
+    """A hash of 20 bits."""
+    wide = pairs.dtype == np.uint64
+    return (pairs * (np.uint64(0x9E3779B97F4A7C15) if wide else np.uint32(2654435761))) >> pairs.dtype.type(44 if wide else 12)
 
 
-def _frequent_pairs(pairs: np.ndarray, slots: np.ndarray, most: int) -> np.ndarray:
+def _frequent_pairs(pairs: np.ndarray, slots: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
     """The most frequent pairs, one at most for each hash slot. Counts by slot find the
     candidates, which are then counted exactly."""
-    counts = np.bincount(slots, minlength=1 << 20)
-    least = max(MIN_PAIRS, int(np.partition(counts, -most)[-most]))
+    large = counts[counts >= MIN_PAIRS]
+    least = int(np.partition(large, -most)[-most]) if len(large) > most else MIN_PAIRS
     values, counts = np.unique(pairs[(counts >= least)[slots]], return_counts=True)
     order = np.argsort(-counts, kind="stable")[:most]
     values = values[order[counts[order] >= MIN_PAIRS]]
@@ -121,44 +151,51 @@ def compress(ids: np.ndarray, ends: np.ndarray, first_rule: int) -> tuple[np.nda
     """Symbols, the end of each document among them, and the grammar.
 
     ``ends`` holds the end of each document among the ids; all ids are below ``first_rule``.
-    Pairs are replaced until none is frequent or no symbol is left.
+    Pairs are replaced until none is frequent or no symbol is left. A pair that is rare once stays
+    so unless it has a new symbol, so each round looks only at the places still ``open``.
     """
+    bits = 8 * np.dtype(symbol_type(first_rule)).itemsize
+    kind, half = (np.uint32, 16) if bits == 16 else (np.uint64, 32)
     symbols, rules, lengths = ids.astype(np.uint32), [], [np.ones(first_rule, dtype=np.uint32)]
+    filled = np.diff(ends, prepend=0) > 0
+    last = np.zeros(len(symbols), dtype=bool)
+    last[ends[filled] - 1] = True
+    open_ = np.flatnonzero(~last)
     next_symbol = first_rule
-    while True:
-        room = min(RULES_PER_ROUND, MAX_SYMBOL - next_symbol)
-        if len(symbols) < 2 or room <= 0:
-            break
-        pairs = (symbols[:-1] << np.uint32(16)) | symbols[1:]
-        inside = np.ones(len(pairs), dtype=bool)
-        borders = ends[(ends > 0) & (ends < len(symbols))]
-        inside[borders - 1] = False
+    while len(open_) and (room := min(RULES_PER_ROUND, (1 << bits) - next_symbol)) > 0:
+        pairs = (symbols[open_].astype(kind) << kind(half)) | symbols[open_ + 1]
         slots = _slots(pairs)
-        chosen = _frequent_pairs(pairs[inside], slots[inside], room)
+        counts = np.bincount(slots.astype(np.int64), minlength=1 << 20)
+        often = counts[slots] >= MIN_PAIRS
+        open_, pairs, slots = open_[often], pairs[often], slots[often]
+        chosen = _frequent_pairs(pairs, slots, counts, room)
         if not len(chosen):
             break
         numbers = np.zeros(1 << 20, dtype=np.uint16)
         numbers[_slots(chosen)] = np.arange(len(chosen))
         number = numbers[slots]
-        places = np.flatnonzero((chosen[number] == pairs) & inside)
+        found = chosen[number] == pairs
+        places, number = open_[found], number[found]
         # Where matches overlap, every second one of the run counts.
         run = np.ones(len(places), dtype=bool)
         run[1:] = np.diff(places) > 1
         begins = np.flatnonzero(run)
-        places = places[(np.arange(len(places)) - begins[np.cumsum(run) - 1]) % 2 == 0]
-        symbols[places] = next_symbol + number[places].astype(np.uint32)
-        gone = np.zeros(len(symbols) + 1, dtype=np.int64)
-        gone[places + 2] = 1
-        ends = ends - np.cumsum(gone)[ends]
-        keep = np.ones(len(symbols), dtype=bool)
+        second = (np.arange(len(places)) - begins[np.cumsum(run) - 1]) % 2 == 1
+        places, number = places[~second], number[~second]
+        symbols[places] = next_symbol + number.astype(np.uint32)
+        last[places] = last[places + 1]
+        keep, look = np.ones(len(symbols), dtype=bool), np.zeros(len(symbols), dtype=bool)
         keep[places + 1] = False
-        symbols = symbols[keep]
-        left, right = chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)
+        look[open_] = look[places] = look[places - 1] = True
+        symbols, last = symbols[keep], last[keep]
+        open_ = np.flatnonzero(look[keep] & ~last)
+        left, right = chosen >> kind(half), chosen & kind((1 << half) - 1)
         known = np.concatenate(lengths)
-        rules.append(np.stack([left, right], axis=1))
+        rules.append(np.stack([left, right], axis=1).astype(np.uint32))
         lengths.append(known[left] + known[right])
         next_symbol += len(chosen)
     rules = np.concatenate(rules) if rules else np.empty((0, 2), dtype=np.uint32)
+    ends = np.append(0, np.flatnonzero(last) + 1)[np.cumsum(filled)]
     return symbols, ends, Grammar(first_rule, rules, np.concatenate(lengths)[first_rule:])
 
 
@@ -185,7 +222,7 @@ def shard_bytes(documents: list[bytes], first_rule: int) -> bytes:
     header = struct.pack("<4Q", len(documents), len(symbols), len(grammar.rules), first_rule)
     return b"".join([MAGIC, header, np.append(0, ends).astype("<u8").tobytes(), sizes.astype("<u8").tobytes(),
                      grammar.rules.astype("<u4").tobytes(), grammar.lengths.astype("<u4").tobytes(),
-                     symbols.astype("<u2").tobytes()])
+                     symbols.astype(symbol_type(first_rule)).tobytes()])
 
 
 class Shard:
@@ -204,8 +241,9 @@ class Shard:
     def ids(self, start: int, end: int) -> np.ndarray:
         """Ids of the documents from ``start`` up to ``end``."""
         a, b = int(self.ends[start]), int(self.ends[end])
-        self.file.seek(self.data + 2 * a)
-        return expand(np.frombuffer(self.file.read(2 * (b - a)), dtype="<u2"), self.grammar)
+        kind = np.dtype(symbol_type(self.grammar.first_rule))
+        self.file.seek(self.data + kind.itemsize * a)
+        return expand(np.frombuffer(self.file.read(kind.itemsize * (b - a)), dtype=kind), self.grammar)
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID) -> DataFrame:
@@ -216,7 +254,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     come first.
     """
     end = struct.pack("<I", end_id)
-    first_rule = max(Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).values()) + 1
+    first_rule = max(end_id, *Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True).values()) + 1
     schema = pa.schema([("part", pa.int32()), ("file", pa.string()), ("before", pa.int64()), ("n_ids", pa.int64()),
                         ("doc_ids", pa.list_(pa.int64()))])
 

@@ -8,7 +8,7 @@ follow the size of its Arrow batches; one document longer than a block is a bloc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -63,10 +63,12 @@ class Block:
     """Consecutive rows of a text column with their words.
 
     ``first`` holds the index of each row's first word, with the total at the end; ``starts``
-    and ``ends`` are byte positions in ``data``; ``hashes`` has one value per word.
+    and ``ends`` are byte positions in ``data``; ``hashes`` has one value per word. ``cut`` finds
+    positions at which a word ends and the next one begins without a space.
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold_case: bool):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold_case: bool,
+                 cut: Callable[[np.ndarray], np.ndarray] | None = None):
         self.data = data
         self.offsets = offsets
         space = np.ones(len(data) + 1, dtype=bool)
@@ -79,6 +81,9 @@ class Block:
         inner = inner[(inner > 0) & (inner < len(data))]
         opens[inner] = ~space[inner]
         closes[inner - 1] = ~space[inner - 1]
+        if cut:
+            between = cut(data)
+            opens[between] = closes[between - 1] = True
         self.starts = np.flatnonzero(opens)
         self.ends = np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.starts, offsets)
@@ -131,13 +136,13 @@ def block_ranges(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[t
         start = end
 
 
-def blocks(column: pa.Array, fold_case: bool = False,
-           block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Block]]:
+def blocks(column: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_BYTES,
+           cut: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[tuple[int, int, Block]]:
     """Row ranges of a text column with their words."""
     data, offsets = text_buffers(column)
     for start, end in block_ranges(column, block_bytes):
         part = offsets[start:end + 1]
-        yield start, end, Block(data[part[0]:part[-1]], part - part[0], fold_case)
+        yield start, end, Block(data[part[0]:part[-1]], part - part[0], fold_case, cut)
 
 
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:

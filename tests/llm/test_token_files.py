@@ -12,7 +12,7 @@ from shelfledger.llm.token_files import (MIN_PAIRS, Shard, WordEncoder, compress
                                          store_token_ids, tokenizer_path)
 
 ODD = ["", " ", "Don't STOP", "<|endoftext|> a<|startoftext|>b", "é é ß İ Σας ΟΔΟΣ", "日本 語。", "12 3½", "\x1c\x1dx\x85y",
-       "a b c", "😀👍🏽", "x" * 3000, "​", "̈ a ̈"]
+       "a b c", "😀👍🏽", "x" * 3000, "end. (End)... what?! 3.5, a!😀 b.\u0301 c:'s d;<|endoftext|>.e", "​", "̈ a ̈"]
 
 
 def test_words_encode_like_whole_texts():
@@ -39,6 +39,14 @@ def test_grammar_round_trip_and_random_access():
     assert [len(expand(symbols[i:i + 1], shard.grammar)) for i in range(50)] == shard.grammar.lengths[:50].tolist()
 
 
+def test_large_vocabularies_keep_their_ids():
+    docs = [np.array([70_000, 131_072, 3] * n + [4], dtype="<u4") for n in (0, 1, 500)]
+    for first_rule in (131_073, 1 << 20):
+        shard = Shard(io.BytesIO(shard_bytes([d.tobytes() for d in docs], first_rule)))
+        assert len(shard.grammar.rules)
+        assert all((shard.ids(i, i + 1) == doc).all() for i, doc in enumerate(docs))
+
+
 def expected_rows(rows):
     library = Tokenizer.from_file(tokenizer_path())
     start, out = 0, []
