@@ -54,10 +54,8 @@ def elected_phrases(docs: DataFrame, window: int, phrase: int) -> DataFrame:
                 rows, at = block.phrase_starts(window)
                 elected = sliding_min(block.phrase_hashes(phrase), window - phrase + 1)[at]
                 begin = _runs(rows, elected)
-                last = np.append(begin[1:], len(rows)) - 1
-                windows = block.phrase_hashes(window)
-                around = mix(windows[at[begin]] * np.uint64(3) + windows[at[last]]
-                             + (last - begin).astype(np.uint64)) if len(begin) else windows[:0]
+                # Each window counts: where a phrase recurs, the first and last do not cover the rest.
+                around = np.add.reduceat(mix(block.phrase_hashes(window)[at]), begin) if len(begin) else elected[:0]
                 counts = np.bincount(rows[begin], minlength=end - start)
                 yield pa.RecordBatch.from_arrays(
                     [ids[start:end],

@@ -2,7 +2,10 @@
 
 import random
 
+import pyarrow as pa
+
 from shelfledger.llm.passages import remove_repeated_passages
+from shelfledger.llm.words import blocks
 
 SCHEMA = "doc_id long, text string, lang string, kept_text string"
 
@@ -57,6 +60,21 @@ def test_same_as_plain_search(spark):
         assert run(spark, rows, window=12, phrase=4) == expected(rows, 12)
 
 
+def test_phrase_that_recurs_within_a_passage(spark):
+    """Every window holds the elected phrase, and the copies differ in the middle."""
+    rnd = random.Random(3)
+    words = [f"v{i}" for i in range(4000)]
+    # The phrase with the smallest hash is elected wherever it stands.
+    text = rnd.choices(words, k=20_000)
+    hashes = next(blocks(pa.array([" ".join(text)])))[2].phrase_hashes(4)
+    phrase = text[int(hashes.argmin()):][:4]
+    passage = [w for _ in range(12) for w in (*phrase, *rnd.sample(words, 5))]
+    other = list(passage)
+    other[50:53] = "x", "y", "z"
+    rows = list(enumerate(" ".join(p) for p in (passage, other, passage, other[20:], passage[30:] + other[:40])))
+    assert run(spark, rows, window=12, phrase=4) == expected(rows, 12)
+
+
 def test_odd_rows(spark):
     text = " ".join(f"a{i}" for i in range(70))
     rows = [(5, text), (3, text), (3, text), (9, None), (10, ""), (11, "short text"), (None, text),
