@@ -72,20 +72,26 @@ def describe(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
         "placeholder": (F.concat("before", "value").rlike(PLACEHOLDERS)).cast("int")})
 
 
-def train(described: DataFrame) -> PipelineModel:
-    """A forest from described findings with a boolean ``is_secret``."""
-    rows = described.select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
-    n = rows.count()
+def train(described: DataFrame) -> PipelineModel | None:
+    """A forest from described findings with a boolean ``is_secret``.
+
+    None without findings or where all are of one kind, as nothing tells false ones apart then.
+    """
+    rows = described.where("is_secret is not null").select(*FEATURES, F.col("is_secret").cast("double").alias("label"))
+    n, secrets = rows.agg(F.count("*"), F.sum("label")).first()
+    if not secrets or secrets == n:
+        return None
     if n > MAX_TRAINING_ROWS:
         rows = rows.sample(MAX_TRAINING_ROWS / n, seed=1)
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1)
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(rows)
 
 
-def score(described: DataFrame, model: PipelineModel) -> DataFrame:
+def score(described: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Per candidate the share of trees' votes for a secret, and the verdict. The value itself
-    is masked but for its first four characters."""
-    votes = vector_to_array("probability")[1]
-    return model.transform(described).select(
+    is masked but for its first four characters. Without a model no candidate can be ruled out, so
+    all count as secrets, with a null score."""
+    votes = vector_to_array("probability")[1] if model else F.lit(None).cast("double")
+    return (model.transform(described) if model else described).select(
         "doc_id", "place", F.concat(F.left("value", F.lit(4)), F.lit("...")).alias("masked"),
-        F.length("value").alias("value_length"), votes.alias("score"), (votes > 0.5).alias("is_secret"))
+        F.length("value").alias("value_length"), votes.alias("score"), F.coalesce(votes > 0.5, F.lit(True)).alias("is_secret"))

@@ -49,3 +49,14 @@ def test_held_out_accuracy(spark):
     scored = score(describe(find_candidates(held_out), dictionary), model)
     right = scored.withColumnRenamed("is_secret", "found").join(held_out, "doc_id")
     assert right.where("found = is_secret").count() >= 0.97 * right.count() > 100
+
+
+def test_labels_of_one_kind_and_no_labels_rule_nothing_out(spark):
+    docs = spark.createDataFrame(made_up_findings(4, 30), "doc_id long, text string, is_secret boolean")
+    dictionary = common_words(docs)
+    candidates = find_candidates(docs)
+    described = describe(candidates.join(docs.select("doc_id", "is_secret"), "doc_id"), dictionary)
+    for labelled in (described.where("is_secret"), described.where("not is_secret"), described.limit(0)):
+        assert train(labelled) is None
+    scored = score(describe(candidates, dictionary), None)
+    assert scored.where("is_secret and score is null").count() == candidates.count() > 0
