@@ -79,13 +79,17 @@ class WordEncoder:
 
     def _learn(self, block: Block, hashes: np.ndarray, first: np.ndarray) -> None:
         """Encodes the words that the block has at the given places; their hashes are sorted."""
-        words = [block.data[a:b].tobytes().decode() for a, b in zip(block.starts[first].tolist(), block.ends[first].tolist())]
-        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts, sizes = block.starts[first], block.ends[first] - block.starts[first] + 1
+        ends = np.cumsum(sizes)
+        text = np.append(block.data, np.uint8(0))[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]
+        text[ends - 1] = 32
+        encoding = self.tokenizer.encode(text.tobytes().decode(), add_special_tokens=False)
         at = np.array(encoding.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
-        ends = np.searchsorted(at, np.cumsum([len(w) + 1 for w in words]))
+        # Offsets count characters, which have one byte each that does not continue another.
+        ends = np.searchsorted(at, np.cumsum((text & 0xC0) != 0x80)[ends - 1])
         place = np.searchsorted(self.hashes, hashes)
         self.hashes = np.insert(self.hashes, place, hashes)
-        self.slots = np.insert(self.slots, place, np.arange(len(words)) + len(self.slots))
+        self.slots = np.insert(self.slots, place, np.arange(len(first)) + len(self.slots))
         self.ends = np.append(self.ends, len(self.ids) + ends)
         self.ids = np.append(self.ids, np.array(encoding.ids, dtype="<u4"))
 
@@ -97,12 +101,14 @@ class WordEncoder:
         for _, _, block in blocks(texts, fold_case=not special, cut=around_marks):
             if len(self.slots) > MAX_WORDS:
                 self.clear()
-            hashes, first, inverse = np.unique(block.hashes, return_index=True, return_inverse=True)
+            hashes, inverse = np.unique(block.hashes, return_inverse=True)
             place = np.searchsorted(self.hashes, hashes)
             new = np.append(self.hashes, np.uint64(0))[place] != hashes
             new |= place == len(self.hashes)
             if new.any():
-                self._learn(block, hashes[new], first[new])
+                one_place = np.empty(len(hashes), dtype=np.int64)
+                one_place[inverse] = np.arange(len(inverse))
+                self._learn(block, hashes[new], one_place[new])
                 place = np.searchsorted(self.hashes, hashes)
             slots = self.slots[place][inverse]
             begins = self.ends[slots]
