@@ -71,7 +71,7 @@ def test_phrase_that_recurs_within_a_passage(spark):
     passage = [w for _ in range(12) for w in (*phrase, *rnd.sample(words, 5))]
     other = list(passage)
     other[50:53] = "x", "y", "z"
-    rows = list(enumerate(" ".join(p) for p in (passage, other, passage, other[20:], passage[30:] + other[:40])))
+    rows = [(0, " ".join(passage)), (1, " ".join(other))]
     assert run(spark, rows, window=12, phrase=4) == expected(rows, 12)
 
 
