@@ -111,6 +111,28 @@ def informal_terms(opportunities: DataFrame, accounts: DataFrame, cfg: JobConfig
                           "contract_effective_end": F.col("opp_end_date"), "month": F.lit(month)}))
 
 
+def brand_term_reach(terms: DataFrame, contracts: DataFrame, accounts: DataFrame, product_suppliers: DataFrame,
+                     catalog: DataFrame) -> DataFrame:
+    """How many SKUs the supplier of each brand term offers, and how many of them the term reaches by
+    brand id, by brand name and by either.
+
+    Any catalog record of a SKU may match. Empty ids and names never do.
+    """
+    clean = lambda c: F.nullif(norm(c), F.lit(""))
+    supplier = contracts.select("contract_id", "account_id").join(accounts.select("account_id", "sup_id"), "account_id")
+    brand_terms = (terms.where("applicability = 'Brand'").join(supplier, "contract_id", "left")
+                   .select("term_id", "entity", "sup_id", clean("scope_ids").alias("term_brand_id"),
+                           clean("scope_name").alias("term_brand")))
+    offers = product_suppliers.select("entity", "sku", F.explode("suppliers.supplier_id").alias("sup_id")).distinct()
+    brands = catalog.select("entity", "sku", clean("brand_id").alias("brand_id"), clean("brand_name").alias("brand")).distinct()
+    by_id, by_name = F.col("term_brand_id") == F.col("brand_id"), F.col("term_brand") == F.col("brand")
+    skus = lambda test: F.countDistinct(F.when(test, F.col("sku")))
+    return (brand_terms.join(offers, ["entity", "sup_id"], "left").join(brands, ["entity", "sku"], "left")
+            .groupBy("term_id", "entity")
+            .agg(F.countDistinct("sku").alias("offered"), skus(by_id).alias("by_id"), skus(by_name).alias("by_name"),
+                 skus(F.coalesce(by_id, F.lit(False)) | F.coalesce(by_name, F.lit(False))).alias("skus")))
+
+
 RETRO_KEY = ("global_supplier_id", "name", "brand_name", "scope_name", "scope_ids", "value_type")
 
 

@@ -389,6 +389,12 @@ def term_clusters(spark: SparkSession, root: str) -> DataFrame:
     return ct.term_clusters(t.contract_terms, DEFAULT).select("term_id", "name", "cluster")
 
 
+def brand_term_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many of its supplier's products each brand term reaches."""
+    t = Tables(spark, root)
+    return ct.brand_term_reach(t.contract_terms, t.contracts, t.accounts, t.product_suppliers, t.catalog)
+
+
 def valid_term_versions(spark: SparkSession, root: str) -> DataFrame:
     """Valid term versions of contracts in force, with waiver-adjusted starts."""
     return _project(plan(spark, root).valid_terms,

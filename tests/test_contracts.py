@@ -102,3 +102,18 @@ def test_retro_rate_changes_and_terms(spark):
     assert {(r.term_type, r.frequency, float(r.value), r.sup_id) for r in retro} == {
         ("Retro", "Monthly", 1.5, 42)}
     assert all(r.end_date.month == r.start_date.month and r.end_date.day >= 28 for r in retro)
+
+
+def test_brand_terms_reach_products_by_id_or_name(spark):
+    terms = spark.createDataFrame(
+        [("t", "c", "E", "Brand", " B1", "acme "), ("empty", "c", "E", "Brand", " ", None), ("lost", "gone", "E", "Brand", "b1", "Acme"),
+         ("other", "c", "E", "Category", "b1", "Acme")],
+        "term_id string, contract_id string, entity string, applicability string, scope_ids string, scope_name string")
+    contracts = spark.createDataFrame([("c", "a")], "contract_id string, account_id string")
+    accounts = spark.createDataFrame([("a", 7)], "account_id string, sup_id long")
+    offers = [("E", s, [(7,), (8,)]) for s in ("x", "y", "z", "x")] + [("F", "w", [(7,)]), ("E", "v", [(8,)])]
+    suppliers = spark.createDataFrame(offers, "entity string, sku string, suppliers array<struct<supplier_id: long>>")
+    catalog = spark.createDataFrame([("E", "x", "b1", "ACME"), ("E", "y", "b2", "other"), ("E", "y", None, "Acme"), ("E", "z", "", "zed")],
+                                    "entity string, sku string, brand_id string, brand_name string")
+    got = {r.term_id: tuple(r)[2:] for r in ct.brand_term_reach(terms, contracts, accounts, suppliers, catalog).collect()}
+    assert got == {"t": (3, 1, 2, 2), "empty": (3, 0, 0, 0), "lost": (0, 0, 0, 0)}
