@@ -48,6 +48,16 @@ def test_same_as_plain_search(spark):
     assert {r.doc_id for r in kept.collect()} == {r.doc.doc_id for r in rows if not r.n_hit}
 
 
+def test_several_automata_find_what_one_finds(spark):
+    rnd = random.Random(5)
+    text = lambda n: " ".join(rnd.choice("abcde") for _ in range(n))
+    benchmark = spark.createDataFrame([(i, text(rnd.randint(3, 12))) for i in range(40)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, text(40)) for i in range(30)] + [(30, None)], "doc_id long, text string")
+    rows = lambda **size: sorted(find_benchmark_passages(docs, benchmark, window=4, **size).collect(), key=lambda r: r.doc.doc_id)
+    assert rows(part_bytes=100) == rows()
+    assert any(len(r.item_ids) > 1 for r in rows())
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
