@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import month_label, quarter_label
@@ -38,3 +38,27 @@ def warehouse_sales(orders: DataFrame) -> DataFrame:
                      F.sum("sales_eur").alias("sales_eur")))
     return (figures("Monthly", month_label).unionByName(figures("Quarterly", quarter_label))
             .select(*place, "time_granularity", "time_period", "customers", "orders", "sales_eur", "quarter"))
+
+
+def credited_sales(sales: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Monthly sales per supplier, each sales line credited to the one who had last delivered the SKU.
+
+    That is the supplier of the latest delivery to the line's own warehouse up to its day, else to any
+    warehouse of the entity, else null. Of equally late deliveries the larger supplier id counts.
+    Both tables shrink to one row per warehouse, SKU and day before they meet, so no window holds
+    single sales.
+    """
+    key = ["entity", "warehouse_id", "sku"]
+    sold = sales.groupBy(*key, F.col("order_date").alias("day")).agg(
+        F.count("*").alias("lines"), F.sum("quantity_sold").alias("quantity_sold"), F.sum("net_sold_eur").alias("net_sold_eur"))
+    delivered = (deliveries.where("delivered_at is not null and supplier_id is not null and sku is not null")
+                 .groupBy(*key, F.to_date("delivered_at").alias("day"))
+                 .agg(F.max(F.struct("delivered_at", "supplier_id")).alias("delivery")))
+    # Windows ordered by day include all rows of the day itself.
+    latest = lambda *group: F.max("delivery").over(Window.partitionBy(*group).orderBy("day"))["supplier_id"]
+    credited = (sold.unionByName(delivered, allowMissingColumns=True)
+                .withColumn("supplier_id", F.coalesce(latest(*key), latest("entity", "sku"))).where("lines is not null"))
+    total = lambda column, kind: F.coalesce(F.sum(column), F.lit(0)).cast(kind).alias(column)
+    return (credited.groupBy("entity", F.trunc("day", "month").alias("month"), "supplier_id")
+            .agg(F.sum("lines").alias("lines"), F.countDistinct("sku").alias("skus"), total("quantity_sold", "bigint"),
+                 total("net_sold_eur", "double").alias("net_sales_eur")))

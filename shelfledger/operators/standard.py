@@ -197,6 +197,40 @@ def standard_rebates(percentage: DataFrame, absolute: DataFrame) -> DataFrame:
             .distinct())
 
 
+def earned_rebates(percentage: DataFrame) -> DataFrame:
+    """What each percentage term has earned from its period's start through each settled month, as if
+    it were paid then.
+
+    An all-other row gives way to a more specific label as in ``standard_rebates``. Terms whose
+    period ends later are not paid together with it and do not count against it.
+    """
+    rivals = Window.partitionBy("settled_month", "country_code", "sku", "order_id", "contract_id", "name",
+                                "term_type").orderBy("period_end")
+    return (percentage.withColumn("_best", F.min("label").over(rivals))
+            .where((F.col("label") != LABEL_OTHER) | (F.col("_best") == LABEL_OTHER)).drop("_best")
+            .where("rebate != 0").distinct()
+            .groupBy(F.col("settled_month").alias("month"), "term_id", F.col("supplier_id").cast("bigint").alias("supplier_id"),
+                     "period_end")
+            .agg(F.round(F.sum("rebate"), 2).alias("earned")))
+
+
+def rebate_accruals(earned: DataFrame, terms: DataFrame) -> DataFrame:
+    """What to book each month so that bookings of a period add up to what it has earned.
+
+    Each amount earned is booked in its month and taken back in the next one of the same period,
+    where the new amount replaces it. A term that is no longer valid thereby gives back what it had.
+    ``terms`` says which terms are paid in which month.
+    """
+    back = (earned.withColumn("month", F.add_months("month", 1)).where("month < period_end")
+            .select("month", "term_id", "supplier_id", F.lit(0.0).alias("earned"), (-F.col("earned")).alias("accrued")))
+    booked = earned.select("month", "term_id", "supplier_id", "earned", F.col("earned").alias("accrued"))
+    payouts = terms.groupBy("month", "term_id").agg(F.max("is_payout").alias("is_payout"))
+    return (booked.unionByName(back).groupBy("month", "term_id")
+            .agg(F.max("supplier_id").alias("supplier_id"), F.sum("earned").alias("earned"), F.round(F.sum("accrued"), 2).alias("accrued"))
+            .where("earned != 0 or accrued != 0").join(payouts, ["month", "term_id"], "left")
+            .select("month", "term_id", "supplier_id", "earned", "accrued", F.coalesce("is_payout", F.lit(False)).alias("is_payout")))
+
+
 def retro_rebates(terms: DataFrame, ledger: DataFrame, attrs: DataFrame, shares: DataFrame,
                   cfg: JobConfig, month: dt.date | Column) -> DataFrame:
     """Prices retro terms of the standard cluster over the ledger of their affected months and books

@@ -79,6 +79,15 @@ def rebate_history(spark: SparkSession, root: str, months: list[dt.date] | None
     return _refresh(spark, "rebate_history", st.rebate_history(plan.standard_rebates), months, output)
 
 
+def rebate_accruals(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 1, 1), last: dt.date = dt.date(2025, 12, 1),
+                    cfg: JobConfig = DEFAULT, output: str | None = None) -> DataFrame:
+    """Percentage rebates earned so far in running periods, and what each month from ``first`` to ``last``
+    adds to them. Earlier months of the first year are settled too, since its periods may begin there."""
+    plan = RebatePlan(Tables(spark, root, cfg.market_scope), dataclasses.replace(cfg, month=last), run_store(spark, "accruals"),
+                      since=dt.date(first.year, 1, 1))
+    return _refresh(spark, "rebate_accruals", plan.rebate_accruals, months_between(first, last), output)
+
+
 def run_dates(first: dt.date, last: dt.date, day: int) -> list[dt.date]:
     """The same day of every month from ``first`` to ``last``."""
     return [m.replace(day=day) for m in months_between(first, last)]

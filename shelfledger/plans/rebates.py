@@ -187,6 +187,13 @@ class RebatePlan:
         pairs = st.term_applicability(st.term_line_matches(self.ledger, terms, self.product_attributes, self.sku_spend_shares))
         return st.informal_rebates(terms, st.standard_rebates(st.percentage_rebates(pairs, self.cfg), st.absolute_rebates(pairs)))
 
+    @cached_property
+    def rebate_accruals(self) -> DataFrame:
+        terms = self.keep("settled_terms", self.settled_terms)
+        pairs = st.term_applicability(st.term_line_matches(
+            self.ledger, terms.where("lower(trim(value_type)) = 'percentage'"), self.product_attributes, None))
+        return st.rebate_accruals(self.keep("earned", st.earned_rebates(st.percentage_rebates(pairs, self.cfg))), terms)
+
     # progressive rebates
     @cached_property
     def progressive_ledger_amounts(self) -> DataFrame:

@@ -20,6 +20,7 @@ from ..operators import products as pr
 from ..operators import purchases as pu
 from ..operators import rollup as ru
 from ..operators import sales as sa
+from ..operators import sales_history as sh
 from ..operators import sourcing as so
 from ..sources.landing import land_customer_orders
 from ..sources.storage import TableStore, reuse
@@ -115,6 +116,11 @@ class ScorecardPlan:
     def sourcing_history(self) -> DataFrame:
         return so.sourcing_history(pu.purchase_lines(self.t.purchase_orders, self.t.warehouses, self.cfg, self.spark))
 
+    @cached_property
+    def credited_sales(self) -> DataFrame:
+        deliveries = pu.purchase_lines(self.t.purchase_orders, self.t.warehouses, self.cfg, self.spark)
+        return sh.credited_sales(sa.sales_lines(self.t.customer_orders), deliveries)
+
     @cached_property
     def sku_attributes(self) -> DataFrame:
         return so.sku_attributes(self.catalog_taxonomy, self.brand_owners)
@@ -463,6 +469,11 @@ def sourcing_history(spark: SparkSession, root: str) -> DataFrame:
     return plan(spark, root).sourcing_history
 
 
+def credited_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly net sales per supplier who had last delivered the SKU when it was sold."""
+    return plan(spark, root).credited_sales
+
+
 def price_index_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Sales-weighted competitor price index per rollup key."""
     return plan(spark, root).price_index_kpis

@@ -167,3 +167,37 @@ def test_retro_claims_of_a_range_equal_single_months(spark, attrs):
                 (DEC, volume, octo): ("Percentage", 7, 20.0), (DEC, fee, octo): ("Absolute", 7, 50.0),
                 (DEC, volume, nov): ("Percentage", 7, 10.0), (DEC, fee, nov): ("Absolute", 7, 50.0)}
     assert claims(nov, DEC) == claims(nov) | claims(DEC) == expected
+
+
+def test_accruals_of_a_period_add_up_to_its_rebate(spark, attrs):
+    months = [dt.date(2025, m, 1) for m in (9, 10, 11, 12)]
+    ledger = spark.createDataFrame([purchase(s, 100, month=m, order=f"{s}{m}") for m in months for s in "ab"], LEDGER)
+    # A quarterly and a yearly term on the SKU a, a quarterly one that ends in October, a monthly one on
+    # all other SKUs that gives way to none of them, and a quarterly one that gives way to the first.
+    listed, other = "Specific Master Products", "All Other Master Products"
+    quarter, year, gone, rest, way = (
+        (name, 7, kind, Decimal(rate), "Percentage", scope, ids) for name, kind, rate, scope, ids in (
+            ("quarter", "A", 5, listed, "pa"), ("year", "B", 1, listed, "pa"), ("gone", "C", 2, listed, "pa"),
+            ("rest", "A", 3, other, None), ("way", "A", 4, other, None)))
+    frames = []
+    for m in months:
+        q = dt.date(2025, 7 if m.month == 9 else 10, 1)
+        ends = {"quarter": (q, 3), "year": (dt.date(2025, 1, 1), 12), "gone": (q, 3), "rest": (m, 1), "way": (q, 3)}
+        for t in (quarter, year, rest, way) + ((gone,) if m.month < 11 else ()):
+            start, length = ends[t[0]]
+            frames.append(terms(spark, [t]).withColumns({
+                "month": F.lit(m), "period_start": F.lit(start), "period_end": F.add_months(F.lit(start), length),
+                "is_payout": F.add_months(F.lit(start), length - 1) == F.lit(m)}))
+    found = frames[0]
+    for f in frames[1:]:
+        found = found.unionByName(f)
+    pairs = st.percentage_rebates(st.term_applicability(st.term_line_matches(ledger, found, attrs, None)), DEFAULT)
+    got = {}
+    for r in st.rebate_accruals(st.earned_rebates(pairs), found).orderBy("month").collect():
+        got.setdefault(r.term_id, []).append((r.month.month, r.earned, r.accrued, r.is_payout))
+    assert got["quarter"] == [(9, 5, 5, True), (10, 5, 5, False), (11, 10, 5, False), (12, 15, 5, True)]
+    assert got["year"] == [(9, 1, 1, False), (10, 2, 1, False), (11, 3, 1, False), (12, 4, 1, True)]
+    assert got["gone"] == [(9, 2, 2, True), (10, 2, 2, False), (11, 0, -2, False)]
+    paid = st.standard_rebates(pairs, pairs.limit(0)).groupBy("settled_month", "term_id").agg(F.round(F.sum("rebate"), 2).alias("paid"))
+    earned = {(r.month, r.term_id): r.earned for r in st.rebate_accruals(st.earned_rebates(pairs), found).where("is_payout and earned != 0").collect()}
+    assert earned == {(r.settled_month, r.term_id): r.paid for r in paid.collect()}

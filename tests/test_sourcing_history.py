@@ -3,6 +3,7 @@
 import datetime as dt
 
 from shelfledger.config import DEFAULT
+from shelfledger.operators import sales_history as sh
 from shelfledger.operators import sourcing as so
 
 
@@ -60,3 +61,17 @@ def test_attributes_are_filled_from_other_warehouses(spark):
     got = {tuple(r)[:3]: tuple(r)[3:] for r in so.sku_attributes(taxonomy, owners).collect()}
     alike = ("zed", "Acme", "Fresh", "Dairy", "Milk", no)
     assert got == {("E", "w1", "a"): alike, ("E", "w2", "a"): alike, ("F", "w3", "a"): alike, ("E", "w1", "b"): (no,) * 6}
+
+
+def test_sales_are_credited_to_the_supplier_of_their_time(spark):
+    delivered = [("E", "w", "a", 1, at(3)), ("E", "w", "a", 2, at(10)), ("E", "w", "a", 1, at(10)), ("E", "w2", "a", 7, at(1)),
+                 ("E", "w2", "b", 5, at(2)), ("F", "w", "c", 6, at(1)), ("E", "w", "b", None, at(1)), ("E", "w", None, 9, at(1))]
+    deliveries = spark.createDataFrame(delivered * 2, "entity string, warehouse_id string, sku string, supplier_id bigint, delivered_at timestamp_ntz")
+    sold = [("w", "a", 2, 1, 1.0),      # only another warehouse has had it: 7
+            ("w", "a", 3, 1, 2.0), ("w", "a", 9, None, 4.0), ("w", "a", 9, 1, 8.0),      # 1
+            ("w", "a", 10, 2, None), ("w", "b", 9, 1, 16.0),                # 2 of two on one day; 5 from the other warehouse
+            ("w", "b", 1, 1, 32.0), ("w", None, 9, 1, 64.0), ("w", "c", 9, 1, 128.0)]   # nobody yet
+    sales = spark.createDataFrame([("E", w, s, at(day).date(), n, x) for w, s, day, n, x in sold],
+                                  "entity string, warehouse_id string, sku string, order_date date, quantity_sold bigint, net_sold_eur double")
+    got = {r.supplier_id: tuple(r)[3:] for r in sh.credited_sales(sales, deliveries).collect()}
+    assert got == {7: (1, 1, 1, 1.0), 1: (3, 1, 2, 14.0), 2: (1, 1, 2, 0.0), 5: (1, 1, 1, 16.0), None: (3, 2, 3, 224.0)}
