@@ -215,6 +215,14 @@ def progressive_allocation(rebates: DataFrame, suppliers: DataFrame) -> DataFram
     return parts.unionByName(whole)
 
 
+def settled_allocation(allocation: DataFrame, terms: DataFrame, month: dt.date) -> DataFrame:
+    """The allocated rebates that are final in ``month``. Yearly and one-time terms report the year to
+    date in every month, so only December counts."""
+    yearly = norm("frequency").isin("annually", "one time")
+    final = terms.where(F.lit(month.month == 12) | ~F.coalesce(yearly, F.lit(False)))
+    return allocation.join(final.select("term_id").distinct(), "term_id", "left_semi")
+
+
 def _months_in_period(freq) -> F.Column:
     f = F.lower(F.trim(freq))
     return F.when(f == "monthly", 1).when(f == "quarterly", 3).otherwise(12)

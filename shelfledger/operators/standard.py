@@ -197,6 +197,24 @@ def standard_rebates(percentage: DataFrame, absolute: DataFrame) -> DataFrame:
             .distinct())
 
 
+SETTLEMENT_KINDS = ("standard", "retro", "informal", "progressive")
+
+
+def settlement_parts(kind: str, rebates: DataFrame, month: dt.date | Column, amount: str = "rebate") -> DataFrame:
+    """Rebates of one kind summed by month, country and supplier; those of no supplier drop out."""
+    return (rebates.withColumn("month", F.lit(month)).withColumn("supplier_id", F.col("supplier_id").cast("bigint"))
+            .where("supplier_id is not null").groupBy("month", "country_code", "supplier_id")
+            .agg(F.sum(amount).alias("amount")).withColumn("kind", F.lit(kind)))
+
+
+def supplier_settlement(parts: DataFrame) -> DataFrame:
+    """One row per month, country and supplier with the rebates of each kind and their total."""
+    kinds = [F.coalesce(F.round(F.sum(F.when(F.col("kind") == kind, F.col("amount"))), 2), F.lit(0.0)).alias(kind)
+             for kind in SETTLEMENT_KINDS]
+    return (parts.groupBy("month", "country_code", "supplier_id").agg(*kinds)
+            .withColumn("total", F.round(sum(F.col(kind) for kind in SETTLEMENT_KINDS), 2)))
+
+
 def earned_rebates(percentage: DataFrame) -> DataFrame:
     """What each percentage term has earned from its period's start through each settled month, as if
     it were paid then.

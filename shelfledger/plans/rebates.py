@@ -56,6 +56,25 @@ class RebatePlan:
         else kept in executor memory and disk."""
         return self.store.keep(name, df) if self.store is not None else reuse(df)
 
+    def sharing(self, name: str, cfg: JobConfig, since: dt.date | None = None) -> RebatePlan:
+        """A plan for other settings or for months of this one's range that starts from the products,
+        purchases and lineage kept here. What it keeps itself goes under ``name``."""
+        store = None if self.store is None else TableStore(self.spark, self.store.path(name))
+        other = RebatePlan(self.t, cfg, store, since, self.principals)
+        for stage in ("catalog_products", "rebate_products", "costed_lines", "lineage_events"):
+            setattr(other, stage, getattr(self, stage))
+        return other
+
+    def in_month(self, month: dt.date) -> RebatePlan:
+        """A plan for one of this one's months, also on its ledger, spend and terms."""
+        other = self.sharing(f"month-{month}", dataclasses.replace(self.cfg, month=month))
+        through = lambda df, first: df.where(F.col("month").between(F.lit(first), F.lit(month)))
+        other.ledger = through(self.ledger, other.first)
+        other.monthly_sku_amounts = through(self.monthly_sku_amounts, month)
+        other.contract_term_tiers = through(self.contract_term_tiers, month)
+        other.progressive_ledger_amounts = through(self.progressive_ledger_amounts, dt.date(month.year - 1, 1, 1))
+        return other
+
     # products
     @cached_property
     def catalog_products(self) -> DataFrame:
@@ -194,11 +213,18 @@ class RebatePlan:
             self.ledger, terms.where("lower(trim(value_type)) = 'percentage'"), self.product_attributes, None))
         return st.rebate_accruals(self.keep("earned", st.earned_rebates(st.percentage_rebates(pairs, self.cfg))), terms)
 
+    @cached_property
+    def settled_in_month(self) -> DataFrame:
+        """Informal and progressive rebates that count in the settlement of this plan's month."""
+        informal = self.informal_rebates.join(self.informal_terms.select("term_id", "country_code").distinct(), "term_id")
+        return st.settlement_parts("informal", informal, self.month).unionByName(st.settlement_parts(
+            "progressive", pg.settled_allocation(self.progressive_allocation, self.progressive_terms, self.month), self.month, "allocated"))
+
     # progressive rebates
     @cached_property
     def progressive_ledger_amounts(self) -> DataFrame:
-        """Monthly SKU amounts from January of last year through the month."""
-        first = dt.date(self.month.year - 1, 1, 1)
+        """Monthly SKU amounts from January of the year before the first month through the last."""
+        first = dt.date(self.first.year - 1, 1, 1)
         return self.keep("progressive_ledger_amounts", pu.monthly_sku_amounts(self.ledger_between(first, self.month)))
 
     @cached_property

@@ -104,3 +104,10 @@ def test_sales_figures_keep_what_the_last_run_of_a_month_saw(spark, scratch_dir)
         table = monthly.sales_kpi_refresh(spark, scratch_dir, due, output=f"{scratch_dir}/kept")
         assert figures(table) == plain_figures(orders, [r for r in runs if r <= due[-1]], 45)
     assert figures(table) == expected
+
+
+def test_months_settled_together_equal_a_month_settled_alone(spark, small_tables, scratch_dir):
+    nov, dec = dt.date(2025, 11, 1), dt.date(2025, 12, 1)
+    both = monthly.supplier_settlement(spark, small_tables, nov, dec, output=scratch_dir)
+    before = rows_of(both)
+    assert before and rows_of(monthly.supplier_settlement(spark, small_tables, dec, dec, output=scratch_dir)) == before

@@ -201,3 +201,19 @@ def test_accruals_of_a_period_add_up_to_its_rebate(spark, attrs):
     paid = st.standard_rebates(pairs, pairs.limit(0)).groupBy("settled_month", "term_id").agg(F.round(F.sum("rebate"), 2).alias("paid"))
     earned = {(r.month, r.term_id): r.earned for r in st.rebate_accruals(st.earned_rebates(pairs), found).where("is_payout and earned != 0").collect()}
     assert earned == {(r.settled_month, r.term_id): r.paid for r in paid.collect()}
+
+
+def test_settlement_has_one_row_per_supplier_with_all_kinds(spark):
+    rows = lambda *r: spark.createDataFrame(r, "country_code string, supplier_id string, rebate double")
+    parts = (st.settlement_parts("standard", rows(("at", "7", 10.004), ("at", "7", 5.0), ("at", None, 9.0)), DEC)
+             .unionByName(st.settlement_parts("informal", rows(("at", "8", 0.0), ("de", "7", 1.0)), DEC))
+             .unionByName(st.settlement_parts("progressive", rows(("at", "7", 50.0)), DEC)))
+    got = sorted(tuple(r)[1:] for r in st.supplier_settlement(parts).collect())
+    assert got == [("at", 7, 15.0, 0.0, 0.0, 50.0, 65.0), ("at", 8, 0.0, 0.0, 0.0, 0.0, 0.0), ("de", 7, 0.0, 0.0, 1.0, 0.0, 1.0)]
+
+
+def test_yearly_progressive_terms_count_in_december_only(spark):
+    allocation = spark.createDataFrame([("year", 5.0), ("once", 6.0), ("month", 7.0)], "term_id string, allocated double")
+    found = spark.createDataFrame([("year", "Annually "), ("once", "one time"), ("month", "Monthly")], "term_id string, frequency string")
+    counted = lambda month: {r.term_id for r in pg.settled_allocation(allocation, found, month).collect()}
+    assert counted(DEC) == {"year", "once", "month"} and counted(dt.date(2025, 11, 1)) == {"month"}
