@@ -2,27 +2,38 @@
 
 The sets are {month, quarter} x entity x 19 dimension sets: principal, supplier and brand
 owner alone and with brand; brand alone; and each of those four with category level one, two
-or three. Additive measures are first summed to the finest grain, so the grouping-set
-expansion copies the small pre-aggregate rather than every fact row. All exact distinct
-counts of a family share one expansion of the distinct (finest grain, value) rows, so counts
-stay exact and the family needs one join to its sums, not one per count.
+or three. Every set names one of the four owners, so facts are dealt out once per owner, by
+market, quarter and owner. All sets of an owner, exact distinct counts included, are then
+complete within a task and nothing else is shuffled. Spark groups the few owners whose facts
+are too many for one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ..functions.columns import month_label, quarter_label
+from ..sources.storage import reuse
 
 OWNERS = ("principal_id", "supplier_id", "brand_owner")
 LEVELS = ("level_one", "level_two", "level_three")
-DIMENSIONS = ("principal_id", "supplier_id", "brand_owner", "brand") + LEVELS
 KEY = ("entity", "time_period", "time_granularity", "division_type", "supplier_level",
        "brand_sup", "entity_key")
-FINE = ("entity", "month", "quarter") + DIMENSIONS
+DIVISIONS = {"principal": "principal_id", "division": "supplier_id", "brand_owner": "brand_owner",
+             "brand_name": "brand"}
+# What a set groups by besides its owner, by supplier level. Brands have no set of their own level
+# "supplier": for them it is the one named "brand_name".
+DETAILS = {"supplier": None, "brand_name": "brand"} | {level: level for level in LEVELS}
+PERIODS = {"Monthly": "month", "Quarterly": "quarter"}
+
+ROWS_AT_ONCE = 500_000
+MOST_ROWS = 2_000_000
 
 
 def dimension_sets() -> list[tuple[str, ...]]:
@@ -32,124 +43,99 @@ def dimension_sets() -> list[tuple[str, ...]]:
     return sets
 
 
-def grouping_sets() -> list[list[str]]:
-    return [[t, "entity", *d] for t in ("month", "quarter") for d in dimension_sets()]
-
-
-def _labels(df: DataFrame) -> DataFrame:
-    g = {c: F.col(f"_g_{c}") == 0 for c in ("month",) + DIMENSIONS}
-    brand_sup = (F.when(g["principal_id"], F.col("principal_id"))
-                 .when(g["supplier_id"], F.col("supplier_id"))
-                 .when(g["brand_owner"], F.col("brand_owner"))
-                 .when(g["brand"], F.col("brand")).otherwise(F.lit("total")))
-    division = (F.when(g["principal_id"], "principal").when(g["supplier_id"], "division")
-                .when(g["brand_owner"], "brand_owner").when(g["brand"], "brand_name")
-                .otherwise("total"))
-    level = (F.when(g["level_three"], "level_three").when(g["level_two"], "level_two")
-             .when(g["level_one"], "level_one").when(g["brand"], "brand_name")
-             .otherwise("supplier"))
-    finest = F.coalesce(*[F.when(g[c], F.col(c)) for c in
-                          ("level_three", "level_two", "level_one", "brand", "brand_owner",
-                           "supplier_id")], F.col("principal_id"))
-    return df.select(
-        "entity",
-        F.when(g["month"], F.col("month")).otherwise(F.col("quarter")).alias("time_period"),
-        F.when(g["month"], "Monthly").otherwise("Quarterly").alias("time_granularity"),
-        division.alias("division_type"), level.alias("supplier_level"),
-        brand_sup.alias("brand_sup"), finest.alias("entity_key"),
-        *[c for c in df.columns if not c.startswith("_g_") and c not in
-          ("entity", "month", "quarter") + DIMENSIONS])
-
-
-def _grouped(df: DataFrame, aggs: list[Column]) -> DataFrame:
-    flags = [F.grouping(c).alias(f"_g_{c}") for c in ("month",) + DIMENSIONS]
-    return _labels(df.groupingSets(grouping_sets(), *FINE).agg(*aggs, *flags))
-
-
-def _flagged_distinct_counts(facts: DataFrame, column: str,
-                             distincts: dict[str, tuple[str, Column | None]]) -> DataFrame:
-    """Exact conditional distinct counts of one column over the 38 sets in a single pass.
-
-    Facts shrink to one row per (finest grain, value) with one flag per count (the value
-    meets the count's condition in some fact row). Expanding those rows over the sets with
-    the value kept in every set, then or-ing the flags per (set, value), leaves one row per
-    set and value, so each count is a plain sum of its flag.
-    """
-    flags = {name: F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
-             for name, (_, cond) in distincts.items()}
-    rows = (facts.filter(F.col(column).isNotNull())
-            .groupBy(*FINE, F.col(column).alias("_v"))
-            .agg(*[F.max(f.cast("int")).alias(n) for n, f in flags.items()]))
-    sets = [s + ["_v"] for s in grouping_sets()]
-    marks = [F.grouping(c).alias(f"_g_{c}") for c in ("month",) + DIMENSIONS]
-    per_value = _labels(rows.groupingSets(sets, *FINE, "_v")
-                        .agg(*[F.max(n).alias(n) for n in flags], *marks))
-    return per_value.groupBy(*KEY).agg(*[F.sum(n).cast("bigint").alias(n) for n in flags])
-
-
-def _stacked_distinct_counts(facts: DataFrame,
-                             distincts: dict[str, tuple[str, Column | None]]) -> DataFrame:
-    """Exact conditional distinct counts of several columns over the 38 sets in one pass.
-
-    Each fact row emits one (count name, value) pair per count whose condition it meets;
-    after de-duplication per finest grain the pairs are expanded over the sets once, with
-    name and value kept in every set, so each count is the number of its rows per key.
-    """
-    pairs = [F.when(F.lit(True) if cond is None else F.coalesce(cond, F.lit(False)),
-                    F.struct(F.lit(name).alias("m"), F.col(column).cast("string").alias("v")))
-             for name, (column, cond) in distincts.items()]
-    rows = (facts.select(*FINE, F.explode(F.array(*pairs)).alias("_p"))
-            .filter(F.col("_p.v").isNotNull())
-            .select(*FINE, F.col("_p.m").alias("_m"), F.col("_p.v").alias("_v")).distinct())
-    sets = [s + ["_m", "_v"] for s in grouping_sets()]
-    marks = [F.grouping(c).alias(f"_g_{c}") for c in ("month",) + DIMENSIONS]
-    per_value = _labels(rows.groupingSets(sets, *FINE, "_m", "_v").agg(*marks))
-    return per_value.groupBy(*KEY).agg(
-        *[F.sum((F.col("_m") == F.lit(n)).cast("int")).cast("bigint").alias(n)
-          for n in distincts])
-
-
 def label_time(facts: DataFrame, date_col: str) -> DataFrame:
     """Adds ``month`` (``yyyy-MM-dd`` of the first day) and ``quarter`` (``Qn-yyyy``)."""
     return (facts.withColumn("month", month_label(date_col))
             .withColumn("quarter", quarter_label(date_col)))
 
 
+def _options(columns: tuple[str, ...], *options: tuple) -> Column:
+    """Repeats a row for each option, with the option's values in ``columns``."""
+    return F.inline(F.array(*[F.struct(*[v.alias(c) for c, v in zip(columns, o)]) for o in options]))
+
+
+def _grouped_by_spark(rows: DataFrame, aggs: list[Column]) -> DataFrame:
+    """Measures of rows dealt out by owner, for owners of any size."""
+    name = lambda column: F.lit(None).cast("string") if column is None else F.col(column)
+    sets = (rows.select("*", _options(("supplier_level", "_detail"), *[(F.lit(k), name(c)) for k, c in DETAILS.items()]))
+            .where("division_type != 'brand_name' or supplier_level != 'supplier'")
+            .select("*", _options(("time_granularity", "time_period"), *[(F.lit(k), name(c)) for k, c in PERIODS.items()])))
+    return (sets.groupBy(*KEY[:-1], "_detail").agg(*aggs)
+            .withColumn("entity_key", F.coalesce("_detail", "brand_sup")))
+
+
+def _whole_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Joins batches sorted by ``_owner`` to tables that hold all rows of their owners."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= ROWS_AT_ONCE and held[0]["_owner"][0] != batch["_owner"][-1]:
+            table = pa.Table.from_batches(held)
+            whole = pc.sum(pc.not_equal(table["_owner"], batch["_owner"][-1])).as_py()
+            yield table.slice(0, whole)
+            held = table.slice(whole).to_batches()
+            n -= whole
+    if n:
+        yield pa.Table.from_batches(held)
+
+
+def _grouped_in_tasks(schema: pa.Schema, sums: list[str], maxes: list[str],
+                      distincts: dict[str, str]) -> Callable:
+    """The same measures where a task has all rows of an owner. Texts are compared by their place in a
+    dictionary. ``distincts`` maps the name of a count, whose column says which rows count, to a column."""
+    def roll_up(batches):
+        for table in _whole_owners(batches):
+            texts = {c: table[c].combine_chunks().dictionary_encode() for c in
+                     {"entity", "division_type", "brand_sup", "brand", *LEVELS, *PERIODS.values(), *distincts.values()}}
+            codes = {c: t.indices for c, t in texts.items()}
+            values = {n: table[n] for n in sums + maxes} | {
+                n: pc.if_else(table[n], codes[c], None) for n, c in distincts.items()}
+            aggs = ([(n, "sum") for n in sums] + [(n, "max") for n in maxes] + [(n, "count_distinct") for n in distincts])
+            for granularity, period in PERIODS.items():
+                for level, detail in DETAILS.items():
+                    keys = ["entity", "division_type", "brand_sup", period] + [detail] * (detail is not None)
+                    rows = pa.table({f"_{k}": codes[k] for k in keys} | values)
+                    if detail is None:
+                        rows = rows.filter(pc.not_equal(table["division_type"], "brand_name"))
+                    got = rows.group_by([f"_{k}" for k in keys]).aggregate(aggs)
+                    text = lambda c: texts[c].dictionary.take(got[f"_{c}"].combine_chunks())
+                    same = lambda value: pa.repeat(value, got.num_rows)
+                    owner = text("brand_sup")
+                    out = {"entity": text("entity"), "time_period": text(period), "time_granularity": same(granularity),
+                           "division_type": text("division_type"), "supplier_level": same(level), "brand_sup": owner,
+                           "entity_key": owner if detail is None else pc.coalesce(text(detail), owner)}
+                    out |= {n: got[f"{n}_{how}"] for n, how in aggs}
+                    yield from pa.table([out[f.name].cast(f.type) for f in schema], schema=schema).to_batches()
+    return roll_up
+
+
 def scorecard_rollup(facts: DataFrame, sums: dict[str, Column] | None = None,
                      maxes: dict[str, Column] | None = None,
-                     distincts: dict[str, tuple[str, Column | None]] | None = None) -> DataFrame:
+                     distincts: dict[str, tuple[str, Column | None]] | None = None,
+                     most_rows: int = MOST_ROWS) -> DataFrame:
     """Rolls labelled facts (with ``month``, ``quarter``, ``entity`` and the dimension
     columns) up over the 38 grouping sets.
 
     ``sums`` and ``maxes`` map an output name to a fact expression; ``distincts`` maps an
     output name to a (column, optional condition) whose distinct non-null values are counted.
+    Tasks take owners with up to ``most_rows`` facts in a quarter.
     """
     sums, maxes, distincts = sums or {}, maxes or {}, distincts or {}
-    parts = []
-    if sums or maxes or not distincts:
-        pre = facts.groupBy(*FINE).agg(
-            *[F.sum(e).alias(n) for n, e in sums.items()],
-            *[F.max(e).alias(n) for n, e in maxes.items()],
-            F.count(F.lit(1)).alias("_rows"))
-        parts.append(_grouped(pre, [F.sum(n).alias(n) for n in sums]
-                              + [F.max(n).alias(n) for n in maxes]).drop("_rows"))
-    if distincts:
-        columns = {column for column, _ in distincts.values()}
-        parts.append(_flagged_distinct_counts(facts, columns.pop(), distincts)
-                     if len(columns) == 1 else _stacked_distinct_counts(facts, distincts))
-    if len(parts) == 1:
-        return parts[0]
-    if not (sums or maxes):
-        base = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
-                      [p.select(*KEY) for p in parts]).distinct()
-    else:
-        base = parts.pop(0)
-    out = base
-    for p in parts:
-        cond = [out[k].eqNullSafe(p[k]) for k in KEY]
-        out = out.join(p, cond, "left")
-        for k in KEY:
-            out = out.drop(p[k])
-    for name in distincts:
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
-    return out
+    counted = {n: f"_of_{column}" for n, (column, _) in distincts.items()}
+    always = F.lit(True)
+    facts = reuse(facts.select(
+        "entity", *PERIODS.values(), *OWNERS, "brand", *LEVELS,
+        *[e.alias(n) for n, e in (sums | maxes).items()],
+        *[F.coalesce(always if cond is None else cond, F.lit(False)).alias(n) for n, (_, cond) in distincts.items()],
+        *[F.col(c).cast("string").alias(f"_of_{c}") for c in sorted({c for c, _ in distincts.values()})]))
+    rows = (facts.select("*", _options(("division_type", "brand_sup"), *[(F.lit(k), F.col(c)) for k, c in DIVISIONS.items()]))
+            .drop(*OWNERS).withColumn("_owner", F.xxhash64("entity", "quarter", "division_type", "brand_sup")))
+    large = F.broadcast(rows.groupBy("_owner").count().where(F.col("count") > most_rows).select("_owner"))
+    by_spark = _grouped_by_spark(rows.join(large, "_owner", "left_semi"), [
+        *[F.sum(n).alias(n) for n in sums], *[F.max(n).alias(n) for n in maxes],
+        *[F.count_distinct(F.when(F.col(n), F.col(c))).alias(n) for n, c in counted.items()]
+    ]).select(*KEY, *sums, *maxes, *distincts)
+    in_tasks = (rows.join(large, "_owner", "left_anti").repartition("_owner").sortWithinPartitions("_owner")
+                .mapInArrow(_grouped_in_tasks(to_arrow_schema(by_spark.schema), [*sums], [*maxes], counted), by_spark.schema))
+    return in_tasks.unionByName(by_spark)

@@ -1,5 +1,5 @@
-"""Physical plans of the main queries: no Cartesian products, no Python evaluation, no
-single-partition exchanges, and date filters pushed into the Parquet scans."""
+"""Physical plans of the main queries: no Cartesian products, no Python functions on
+columns, no single-partition exchanges, and date filters pushed into the Parquet scans."""
 
 import os
 

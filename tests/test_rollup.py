@@ -1,6 +1,9 @@
 import itertools
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from shelfledger.operators import rollup as ru
 
 
@@ -49,3 +52,30 @@ def test_conditional_distinct_counts_match_brute_force(spark):
             checked += 1
     assert checked > 50
     assert len(got) == len(set(got))
+
+
+def test_owners_too_large_for_a_task_get_the_same_measures(spark):
+    _, facts = _facts(spark)
+    roll_up = lambda **options: ru.scorecard_rollup(
+        facts, sums={"sold": F.col("sold")}, maxes={"most": F.col("sold")},
+        distincts={"skus": ("sku", None), "selling": ("sku", F.col("sold") > 2), "brands": ("brand", None)}, **options)
+    rows = lambda df: sorted(map(str, df.collect()))
+    usual = rows(roll_up())
+    assert len(usual) > 100
+    # Some owners, and all of them
+    assert usual == rows(roll_up(most_rows=90)) == rows(roll_up(most_rows=0))
+
+
+def test_facts_are_not_copied_for_every_grouping_set(spark):
+    _, facts = _facts(spark)
+    out = ru.scorecard_rollup(facts, sums={"sold": F.col("sold")})
+    assert "spark_grouping_id" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tasks_take_owners_as_a_whole(monkeypatch):
+    monkeypatch.setattr(ru, "ROWS_AT_ONCE", 3)
+    owners = [1, 1, 2, 2, 2, 2, 2, 3, 4]
+    batches = [pa.record_batch({"_owner": owners[i:i + 2]}) for i in range(0, len(owners), 2)]
+    taken = [t["_owner"].to_pylist() for t in ru._whole_owners(iter(batches))]
+    assert sum(taken, []) == owners and len(taken) > 1
+    assert all(not set(a) & set(b) for a, b in itertools.combinations(taken, 2))
