@@ -49,6 +49,13 @@ def label_time(facts: DataFrame, date_col: str) -> DataFrame:
             .withColumn("quarter", quarter_label(date_col)))
 
 
+def _added_up(facts: DataFrame, sums: list[str], maxes: list[str]) -> DataFrame:
+    """One row for all facts that no set and no distinct count tells apart."""
+    return (facts.groupBy(*[c for c in facts.columns if c not in sums + maxes])
+            .agg(F.count(F.lit(1)).alias("_facts"), *[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in maxes])
+            .drop("_facts"))
+
+
 def _options(columns: tuple[str, ...], *options: tuple) -> Column:
     """Repeats a row for each option, with the option's values in ``columns``."""
     return F.inline(F.array(*[F.struct(*[v.alias(c) for c, v in zip(columns, o)]) for o in options]))
@@ -124,11 +131,14 @@ def scorecard_rollup(facts: DataFrame, sums: dict[str, Column] | None = None,
     sums, maxes, distincts = sums or {}, maxes or {}, distincts or {}
     counted = {n: f"_of_{column}" for n, (column, _) in distincts.items()}
     always = F.lit(True)
-    facts = reuse(facts.select(
+    facts = facts.select(
         "entity", *PERIODS.values(), *OWNERS, "brand", *LEVELS,
         *[e.alias(n) for n, e in (sums | maxes).items()],
         *[F.coalesce(always if cond is None else cond, F.lit(False)).alias(n) for n, (_, cond) in distincts.items()],
-        *[F.col(c).cast("string").alias(f"_of_{c}") for c in sorted({c for c, _ in distincts.values()})]))
+        *[F.col(c).alias(f"_of_{c}") for c in sorted({c for c, _ in distincts.values()})])
+    if {column for column, _ in distincts.values()} <= {"sku"}:
+        facts = _added_up(facts, [*sums], [*maxes])
+    facts = reuse(facts)
     rows = (facts.select("*", _options(("division_type", "brand_sup"), *[(F.lit(k), F.col(c)) for k, c in DIVISIONS.items()]))
             .drop(*OWNERS).withColumn("_owner", F.xxhash64("entity", "quarter", "division_type", "brand_sup")))
     large = F.broadcast(rows.groupBy("_owner").count().where(F.col("count") > most_rows).select("_owner"))

@@ -79,3 +79,14 @@ def test_tasks_take_owners_as_a_whole(monkeypatch):
     taken = [t["_owner"].to_pylist() for t in ru._whole_owners(iter(batches))]
     assert sum(taken, []) == owners and len(taken) > 1
     assert all(not set(a) & set(b) for a, b in itertools.combinations(taken, 2))
+
+
+def test_equal_facts_are_added_up_before_they_are_dealt_out(spark, monkeypatch):
+    rows, facts = _facts(spark)
+    dealt = []
+    monkeypatch.setattr(ru, "reuse", lambda df: dealt.append(df) or df)
+    roll_up = lambda facts: {tuple(r)[:-2]: tuple(r)[-2:] for r in ru.scorecard_rollup(
+        facts, sums={"sold": F.col("sold")}, distincts={"skus": ("sku", None)}).collect()}
+    once, thrice = roll_up(facts), roll_up(facts.union(facts).union(facts))
+    assert dealt[1].count() == dealt[0].count() == len({r[:-1] for r in rows}) < len(rows)
+    assert thrice == {key: (3 * sold, skus) for key, (sold, skus) in once.items()}
