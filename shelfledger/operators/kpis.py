@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import JobConfig
@@ -170,20 +170,27 @@ def fulfilment_kpis(facts: DataFrame) -> DataFrame:
             .withColumn("otd", _ratio("on_time_orders", "uncancelled", 4)))
 
 
+def _per_key(rows: DataFrame, key: list[str], **measures: Column) -> DataFrame:
+    """Measures per key; keys with a null column carry none."""
+    complete = F.lit(True)
+    for k in key:
+        complete = complete & F.col(k).isNotNull()
+    return rows.groupBy(*key).agg(*[F.when(complete, m).alias(n) for n, m in measures.items()])
+
+
 def sku_month_report(movements: DataFrame, lines: DataFrame, catalog: DataFrame,
                      first: dt.date, last: dt.date) -> DataFrame:
     """Per (entity, warehouse, sku, month) with stock movements or sales: SKU age at month
     end, units sold, daily sales rate and availability (taken as 1)."""
     lo, hi = F.lit(first), F.lit(next_month(last))
-    mv = (movements.filter((F.col("stock_date") >= lo) & (F.col("stock_date") < hi))
-          .select("entity", "warehouse_id", "sku", month_start("stock_date").alias("month_date"))
-          .distinct())
+    key = ["entity", "warehouse_id", "sku", "month_date"]
+    moved = (movements.filter((F.col("stock_date") >= lo) & (F.col("stock_date") < hi))
+             .select("entity", "warehouse_id", "sku", month_start("stock_date").alias("month_date")))
     sold = (lines.filter((F.col("order_date") >= lo) & (F.col("order_date") < hi))
-            .groupBy("entity", "warehouse_id", "sku", month_start("order_date").alias("month_date"))
-            .agg(F.sum("quantity_sold").alias("sold"), F.sum("net_sold_eur").alias("sales_eur")))
-    keys = mv.unionByName(sold.select("entity", "warehouse_id", "sku", "month_date")).distinct()
+            .select("entity", "warehouse_id", "sku", month_start("order_date").alias("month_date"),
+                    F.col("quantity_sold").alias("sold"), F.col("net_sold_eur").alias("sales_eur")))
     born = catalog.groupBy("entity", "sku").agg(F.min("chain_created_at").alias("_born"))
-    return (keys.join(sold, ["entity", "warehouse_id", "sku", "month_date"], "left")
+    return (_per_key(moved.unionByName(sold, allowMissingColumns=True), key, sold=F.sum("sold"), sales_eur=F.sum("sales_eur"))
             .join(born, ["entity", "sku"], "left")
             .withColumn("sold", F.coalesce("sold", F.lit(0)))
             .withColumn("sales_eur", F.coalesce("sales_eur", F.lit(0.0)))
@@ -223,22 +230,17 @@ def price_index_kpis(facts: DataFrame) -> DataFrame:
 def stock_facts(movements: DataFrame, lines: DataFrame, attribution, pay_days: DataFrame) -> DataFrame:
     """Month-end stock value and cost of goods per (entity, sku, month) with movements or
     sales; the supplier is attributed at the SKU's smallest warehouse of the month."""
-    value = (movements.groupBy("entity", "sku", month_start("stock_date").alias("month_date"))
-             .agg(F.sum(F.col("quantity") * F.coalesce(F.col("average_cost"), F.lit(0)))
-                  .cast("double").alias("_moved"),
-                  F.min("warehouse_id").alias("_wh_m")))
-    cogs = (lines.groupBy("entity", "sku", month_start("order_date").alias("month_date"))
-            .agg(F.sum("cost_eur").alias("cogs"), F.min("warehouse_id").alias("_wh_s")))
-    keys = (value.select("entity", "sku", "month_date")
-            .unionByName(cogs.select("entity", "sku", "month_date")).distinct())
+    key = ["entity", "sku", "month_date"]
+    moved = movements.select("entity", "sku", month_start("stock_date").alias("month_date"), "warehouse_id",
+                             (F.col("quantity") * F.coalesce(F.col("average_cost"), F.lit(0))).alias("_moved"))
+    sold = lines.select("entity", "sku", month_start("order_date").alias("month_date"), "warehouse_id", "cost_eur")
     w = Window.partitionBy("entity", "sku").orderBy("month_date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    out = (keys.join(value, ["entity", "sku", "month_date"], "left")
-           .join(cogs, ["entity", "sku", "month_date"], "left")
+    out = (_per_key(moved.unionByName(sold, allowMissingColumns=True), key, _moved=F.sum("_moved").cast("double"),
+                    cogs=F.sum("cost_eur"), warehouse_id=F.min("warehouse_id"))
            .withColumn("stock_value", F.sum(F.coalesce("_moved", F.lit(0.0))).over(w))
            .withColumn("cogs", F.coalesce("cogs", F.lit(0.0)))
-           .withColumn("warehouse_id", F.least("_wh_m", "_wh_s"))
-           .drop("_moved", "_wh_m", "_wh_s"))
+           .drop("_moved"))
     out = attribution.attach(out)
     pd_ = (pay_days.groupBy("entity", F.col("sup_id").cast("string").alias("supplier_id"))
            .agg(F.max("payment_days").alias("payment_days")))
