@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +23,6 @@ from .jobs import months_between
 from .rebates import RebatePlan
 from .scorecard import ScorecardPlan
 
-MONTHS_AT_ONCE = 4
-
 
 def _refresh(spark: SparkSession, name: str, rows: DataFrame, months: list[dt.date], output: str | None,
              column: str = "month") -> DataFrame:
@@ -94,18 +91,14 @@ def rebate_accruals(spark: SparkSession, root: str, first: dt.date = dt.date(202
 def supplier_settlement(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 1, 1), last: dt.date = dt.date(2025, 12, 1),
                         cfg: JobConfig = DEFAULT, output: str | None = None) -> DataFrame:
     """What each supplier owes per month from ``first`` to ``last`` under standard, retro, informal and
-    progressive terms. Purchases are prepared once; standard and retro terms are settled for all months
-    together, the others month by month."""
+    progressive terms. Each kind is settled for all months together."""
     tables, cfg = Tables(spark, root, cfg.market_scope), dataclasses.replace(cfg, month=last)
     plan = RebatePlan(tables, cfg, run_store(spark, "settlement"), first, tables.principal_mapping)
     retro = plan.sharing("retro", dataclasses.replace(cfg, allowance_exempt_entities=()), first).retro_line_rebates
     parts = (st.settlement_parts("standard", plan.standard_rebates, F.col("settled_month"))
-             .unionByName(st.settlement_parts("retro", retro, F.col("booked_month"))))
-    singles = [plan.in_month(month) for month in plan.months]
-    # Months are small jobs that do not depend on each other, so several run at once.
-    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
-        for settled in pool.map(lambda single: single.keep("settled", single.settled_in_month), singles):
-            parts = parts.unionByName(settled)
+             .unionByName(st.settlement_parts("retro", retro, F.col("booked_month")))
+             .unionByName(st.settlement_parts("informal", plan.informal_rebates, F.col("month")))
+             .unionByName(st.settlement_parts("progressive", plan.settled_allocation, F.col("settled_month"), "allocated")))
     return _refresh(spark, "supplier_settlement", st.supplier_settlement(parts), plan.months, output)
 
 

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfledger.operators import progressive as pg
 
@@ -91,3 +92,21 @@ def test_period_bounds_of_a_quarter_end():
     assert b["q1"] == (dt.date(2025, 7, 1), dt.date(2025, 10, 1))
     assert b["q4"] == (dt.date(2024, 10, 1), dt.date(2024, 12, 1))
     assert "q0" not in pg.period_bounds(dt.date(2025, 11, 1))
+
+
+def test_totals_of_months_settled_together_equal_those_of_each_month(spark):
+    months = [dt.date(2025, m, 1) for m in (1, 11, 12)]
+    spend = spark.createDataFrame([("at", "E", "p", s, "a", dt.date(y, m, 1), float(y % 7 * m)) for s in ("p", "q") for y in (2023, 2024, 2025)
+                                   for m in range(1, 13)],
+                                  "country_code string, entity string, principal_id string, supplier_id string, sku string, month date, spend double")
+    terms = spark.createDataFrame([("at", "p", t, "All Master Products", None, None, m) for t, in_force in (("t", months), ("u", months[1:2]))
+                                   for m in in_force],
+                                  "country_code string, sup_id string, term_id string, applicability string, t_brand_id string, "
+                                  "scope_ids string, settled_month date")
+    attrs = spark.createDataFrame([("E", "a", "b", "m", "c", None)], "entity string, sku string, brand_id string, master_product_id string, "
+                                                                     "leaf_category_id string, master_created_at timestamp")
+    for by in (pg.TERM, (*pg.TERM, "supplier_id")):
+        together = pg.settled_period_totals(pg.monthly_term_spend(spend, terms, attrs), terms, months, by)
+        got = {m: sorted(map(str, together.where(F.col("settled_month") == F.lit(m)).drop("settled_month").collect())) for m in months}
+        single = lambda m: pg.progressive_period_totals(spend, terms.where(F.col("settled_month") == F.lit(m)), attrs, m, by)
+        assert got == {m: sorted(map(str, single(m).collect())) for m in months} and got[months[1]]
