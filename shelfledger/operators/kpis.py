@@ -1,5 +1,5 @@
 """Scorecard KPI families. Each takes attributed, time-labelled facts and returns one row per
-rollup key (see :mod:`.rollup`)."""
+rollup key (see :mod:`.rollup`, also for ``keep``)."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..config import JobConfig
 from ..functions.columns import month_label, month_start, next_month, norm, quarter_start
-from .rollup import KEY, scorecard_rollup
+from .rollup import KEY, Keep, scorecard_rollup
 from .standard import FRONT_MARGIN
 
 UNKNOWN = "_unknown_"
@@ -33,9 +33,9 @@ def prior_year_window(as_of: dt.date) -> tuple[dt.date, dt.date]:
     return next_month(q, -24), next_month(q, -13)
 
 
-def net_sales_rollup(facts: DataFrame) -> DataFrame:
+def net_sales_rollup(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """Net sales in euro (2 decimals) per rollup key."""
-    r = scorecard_rollup(facts, sums={"net_sales_eur": F.col("net_sold_eur")})
+    r = scorecard_rollup(facts, sums={"net_sales_eur": F.col("net_sold_eur")}, keep=keep)
     return r.withColumn("net_sales_eur", F.round("net_sales_eur", 2).cast("decimal(38,2)"))
 
 
@@ -48,14 +48,14 @@ def shift_period_forward(df: DataFrame) -> DataFrame:
                                                month_shift).otherwise(quarter_shift))
 
 
-def prior_year_sales(facts: DataFrame) -> DataFrame:
+def prior_year_sales(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """Net sales of the prior-year window, relabelled one year forward."""
-    r = scorecard_rollup(facts, sums={"ly_net_sales_eur": F.col("net_sold_eur")})
+    r = scorecard_rollup(facts, sums={"ly_net_sales_eur": F.col("net_sold_eur")}, keep=keep)
     r = r.withColumn("ly_net_sales_eur", F.round("ly_net_sales_eur", 2).cast("decimal(38,2)"))
     return shift_period_forward(r)
 
 
-def sales_kpis(facts: DataFrame) -> DataFrame:
+def sales_kpis(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """Distinct customers, SKUs, orders and warehouses; sales, cost, funding, discount,
     promotion share and front margin."""
     r = scorecard_rollup(
@@ -66,7 +66,7 @@ def sales_kpis(facts: DataFrame) -> DataFrame:
               "sales_local": F.col("net_sold_local"), "cost_local": F.col("cost_local"),
               "funding_local": F.col("funding_local")},
         distincts={"customers": ("customer_id", None), "skus": ("sku", None),
-                   "orders": ("order_id", None), "warehouses": ("warehouse_id", None)})
+                   "orders": ("order_id", None), "warehouses": ("warehouse_id", None)}, keep=keep)
     return (r.withColumn("promo_share", _ratio("promo_sales_eur", "sales_eur", 4))
             .withColumn("front_margin",
                         F.when(F.col("sales_eur") != 0, F.round(
@@ -128,12 +128,12 @@ def rebate_facts(rebates: DataFrame) -> DataFrame:
             .withColumn("warehouse_id", F.lit(None).cast("string")))
 
 
-def rebate_kpis(facts: DataFrame) -> DataFrame:
+def rebate_kpis(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """Net purchase and total rebate (2 decimals), rebate without allowances (4 decimals)."""
     r = scorecard_rollup(facts, sums={"net_purchase": F.col("net_purchase"),
                                       "total_rebate": F.col("total_rebate"),
                                       "total_rebate_wo_dist_allowance_lc":
-                                          F.col("total_rebate_wo_dist_allowance")})
+                                          F.col("total_rebate_wo_dist_allowance")}, keep=keep)
     return (r.withColumn("net_purchase", F.round("net_purchase", 2))
             .withColumn("total_rebate", F.round("total_rebate", 2))
             .withColumn("total_rebate_wo_dist_allowance_lc",
@@ -153,7 +153,7 @@ def fulfilment_facts(performance: DataFrame, cfg: JobConfig) -> DataFrame:
                         & F.col("cancel_reason").isin(list(cfg.supplier_fault_reasons))))
 
 
-def fulfilment_kpis(facts: DataFrame) -> DataFrame:
+def fulfilment_kpis(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """Fill rate on compliant done lines, on-time rate on compliant uncancelled orders and
     supplier-fault cancellations."""
     cd = F.col("compliant") & F.col("is_done")
@@ -163,7 +163,7 @@ def fulfilment_kpis(facts: DataFrame) -> DataFrame:
               "demanded": F.when(cd, F.col("demanded_qty")).otherwise(0)},
         distincts={"on_time_orders": ("po_id", F.col("compliant") & (F.col("on_time") == 1)),
                    "uncancelled": ("po_id", F.col("compliant") & ~F.col("is_cancelled")),
-                   "supplier_fault": ("po_id", F.col("supplier_fault"))})
+                   "supplier_fault": ("po_id", F.col("supplier_fault"))}, keep=keep)
     return (r.withColumn("received", F.col("received").cast("bigint"))
             .withColumn("demanded", F.col("demanded").cast("bigint"))
             .withColumn("fill_rate", _ratio("received", "demanded", 4))
@@ -200,7 +200,7 @@ def sku_month_report(movements: DataFrame, lines: DataFrame, catalog: DataFrame,
             .drop("_born"))
 
 
-def efficiency_kpis(facts: DataFrame) -> DataFrame:
+def efficiency_kpis(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """SKU counts by age class and, for mature SKUs, by mover class; items sold and sales."""
     age, rate, avail = F.col("age_days"), F.col("rate"), F.col("availability")
     mature = age >= 90
@@ -215,14 +215,14 @@ def efficiency_kpis(facts: DataFrame) -> DataFrame:
             "zero_movers": ("sku", mature & (F.col("sold") == 0) & (avail == 1)),
             "slow_movers": ("sku", mature & (rate > 0) & (rate < 1) & (avail >= 0.8)),
             "efficient_movers": ("sku", mature & (rate >= 1)),
-        })
+        }, keep=keep)
     return r.withColumn("sold_items", F.col("sold_items").cast("bigint"))
 
 
-def price_index_kpis(facts: DataFrame) -> DataFrame:
+def price_index_kpis(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """Sales-weighted competitor price index, ``round(sum(index * sales) / sum(sales), 2)``."""
     r = scorecard_rollup(facts, sums={"_weighted": F.col("median_index") * F.col("sales_eur"),
-                                      "_sales": F.col("sales_eur")})
+                                      "_sales": F.col("sales_eur")}, keep=keep)
     return r.withColumn("median_price_index", _ratio("_weighted", "_sales", 2)).drop(
         "_weighted", "_sales")
 
@@ -251,12 +251,12 @@ def stock_facts(movements: DataFrame, lines: DataFrame, attribution, pay_days: D
                         F.datediff(F.add_months(q0, 3), q0).cast("int")))
 
 
-def working_capital_kpis(facts: DataFrame) -> DataFrame:
+def working_capital_kpis(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """Payment days, days of stock on hand and their gap: ``doh = stock / (cogs / days)``
     with the month's length, or a third of the quarter's."""
     r = scorecard_rollup(facts, sums={"_stock": F.col("stock_value"), "_cogs": F.col("cogs")},
                          maxes={"payment_days": F.col("payment_days"),
-                                "_dm": F.col("days_in_month"), "_dq": F.col("days_in_quarter")})
+                                "_dm": F.col("days_in_month"), "_dq": F.col("days_in_quarter")}, keep=keep)
     days = F.when(F.col("time_granularity") == "Monthly", F.col("_dm")).otherwise(F.col("_dq") / 3)
     doh = F.when(F.col("_cogs") != 0, F.round(F.col("_stock") / (F.col("_cogs") / days), 2))
     return (r.withColumn("doh", doh)
@@ -265,9 +265,9 @@ def working_capital_kpis(facts: DataFrame) -> DataFrame:
             .drop("_stock", "_cogs", "_dm", "_dq"))
 
 
-def listing_kpis(facts: DataFrame) -> DataFrame:
+def listing_kpis(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """Distinct SKUs listed on any day of the period."""
-    return scorecard_rollup(facts, distincts={"listed_skus": ("sku", None)})
+    return scorecard_rollup(facts, distincts={"listed_skus": ("sku", None)}, keep=keep)
 
 
 def shrinkage_facts(movements: DataFrame, lines: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -286,11 +286,11 @@ def shrinkage_facts(movements: DataFrame, lines: DataFrame, warehouses: DataFram
     return spoil.unionByName(rev)
 
 
-def shrinkage_kpis(facts: DataFrame) -> DataFrame:
+def shrinkage_kpis(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """Spoilage value, retail revenue and their ratio; unattributed SKUs drop out."""
     kept = facts.filter(F.col("supplier_id") != UNKNOWN)
     r = scorecard_rollup(kept, sums={"spoilage_value": F.col("spoilage"),
-                                     "retail_revenue": F.col("revenue")})
+                                     "retail_revenue": F.col("revenue")}, keep=keep)
     return r.withColumn("spoilage_rate", _ratio("spoilage_value", "retail_revenue", 4))
 
 
@@ -311,10 +311,10 @@ def delivery_cost_facts(transfers: DataFrame, warehouses: DataFrame) -> DataFram
                     (quantity * F.col("rate_eur")).alias("cost_eur"), (quantity * F.col("rate_local")).alias("cost_local")))
 
 
-def delivery_cost_kpis(facts: DataFrame) -> DataFrame:
+def delivery_cost_kpis(facts: DataFrame, keep: Keep = None) -> DataFrame:
     """Summed delivery cost in euro and local currency."""
     return scorecard_rollup(facts, sums={"delivery_cost_eur": F.col("delivery_cost_eur"),
-                                         "delivery_cost_local": F.col("delivery_cost_local")})
+                                         "delivery_cost_local": F.col("delivery_cost_local")}, keep=keep)
 
 
 def named_suppliers(preferred: DataFrame) -> DataFrame:

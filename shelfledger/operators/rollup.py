@@ -32,6 +32,8 @@ DIVISIONS = {"principal": "principal_id", "division": "supplier_id", "brand_owne
 DETAILS = {"supplier": None, "brand_name": "brand"} | {level: level for level in LEVELS}
 PERIODS = {"Monthly": "month", "Quarterly": "quarter"}
 
+Keep = Callable[[DataFrame], DataFrame] | None
+
 ROWS_AT_ONCE = 500_000
 MOST_ROWS = 2_000_000
 
@@ -120,13 +122,14 @@ def _grouped_in_tasks(schema: pa.Schema, sums: list[str], maxes: list[str],
 def scorecard_rollup(facts: DataFrame, sums: dict[str, Column] | None = None,
                      maxes: dict[str, Column] | None = None,
                      distincts: dict[str, tuple[str, Column | None]] | None = None,
-                     most_rows: int = MOST_ROWS) -> DataFrame:
+                     most_rows: int = MOST_ROWS, keep: Keep = None) -> DataFrame:
     """Rolls labelled facts (with ``month``, ``quarter``, ``entity`` and the dimension
     columns) up over the 38 grouping sets.
 
     ``sums`` and ``maxes`` map an output name to a fact expression; ``distincts`` maps an
     output name to a (column, optional condition) whose distinct non-null values are counted.
-    Tasks take owners with up to ``most_rows`` facts in a quarter.
+    Tasks take owners with up to ``most_rows`` facts in a quarter. ``keep`` stores the facts, which
+    are read several times; without it executors keep them.
     """
     sums, maxes, distincts = sums or {}, maxes or {}, distincts or {}
     counted = {n: f"_of_{column}" for n, (column, _) in distincts.items()}
@@ -138,7 +141,7 @@ def scorecard_rollup(facts: DataFrame, sums: dict[str, Column] | None = None,
         *[F.col(c).alias(f"_of_{c}") for c in sorted({c for c, _ in distincts.values()})])
     if {column for column, _ in distincts.values()} <= {"sku"}:
         facts = _added_up(facts, [*sums], [*maxes])
-    facts = reuse(facts)
+    facts = (keep or reuse)(facts)
     rows = (facts.select("*", _options(("division_type", "brand_sup"), *[(F.lit(k), F.col(c)) for k, c in DIVISIONS.items()]))
             .drop(*OWNERS).withColumn("_owner", F.xxhash64("entity", "quarter", "division_type", "brand_sup")))
     large = F.broadcast(rows.groupBy("_owner").count().where(F.col("count") > most_rows).select("_owner"))

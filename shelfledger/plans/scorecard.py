@@ -23,7 +23,7 @@ from ..operators import sales as sa
 from ..operators import sales_history as sh
 from ..operators import sourcing as so
 from ..sources.landing import land_customer_orders
-from ..sources.storage import TableStore, reuse
+from ..sources.storage import TableStore, reuse, run_store
 from ..sources.tables import Tables, scoped
 from .rebates import PREFERRED_SUPPLIERS_SQL, RebatePlan, _project
 
@@ -55,6 +55,18 @@ class ScorecardPlan:
         else kept in executor memory and disk."""
         return self.store.keep(name, df) if self.store is not None else reuse(df)
 
+    def stored(self, name: str) -> DataFrame:
+        """The plan's table ``name``, written once and read back when the run has a store."""
+        if self.store is not None and name not in self.store.written:
+            df = getattr(self, name)
+            if name not in self.store.written:
+                setattr(self, name, self.store.keep(name, df))
+        return getattr(self, name)
+
+    def facts_store(self, family: str) -> ru.Keep:
+        """Where the rollup of a KPI family stores its facts, if the run has a store."""
+        return None if self.store is None else lambda facts: self.store.keep(f"facts_of_{family}", facts)
+
     # hierarchy
     @cached_property
     def supplier_roots(self) -> DataFrame:
@@ -188,16 +200,16 @@ class ScorecardPlan:
 
     @cached_property
     def scorecard_rollup(self) -> DataFrame:
-        return kp.net_sales_rollup(self.rollup_facts)
+        return kp.net_sales_rollup(self.rollup_facts, self.facts_store("scorecard_rollup"))
 
     @cached_property
     def prior_year_sales(self) -> DataFrame:
         facts = sa.sales_facts(self._lines_between(self.ly_first, self.ly_last), self.attribution)
-        return kp.prior_year_sales(facts)
+        return kp.prior_year_sales(facts, self.facts_store("prior_year_sales"))
 
     @cached_property
     def sales_kpis(self) -> DataFrame:
-        return self.keep("sales_kpis", kp.sales_kpis(self.rollup_facts))
+        return self.keep("sales_kpis", kp.sales_kpis(self.rollup_facts, self.facts_store("sales")))
 
     # rebates
     @cached_property
@@ -213,11 +225,11 @@ class ScorecardPlan:
 
     @cached_property
     def rebate_kpis(self) -> DataFrame:
-        return self.keep("rebate_kpis", kp.rebate_kpis(self.rebate_facts))
+        return self.keep("rebate_kpis", kp.rebate_kpis(self.rebate_facts, self.facts_store("rebate")))
 
     @cached_property
     def margin_kpis(self) -> DataFrame:
-        return kp.margin_kpis(self.sales_kpis, self.prior_year_sales, self.rebate_kpis)
+        return kp.margin_kpis(self.sales_kpis, self.stored("prior_year_sales"), self.rebate_kpis)
 
     # other families
     @cached_property
@@ -227,7 +239,7 @@ class ScorecardPlan:
             & (F.col("create_date") < F.lit(next_month(self.last))))
         facts = self.attribution.attach(kp.fulfilment_facts(perf, self.cfg),
                                         own_supplier="supplier_id")
-        return kp.fulfilment_kpis(ru.label_time(facts, "create_date"))
+        return kp.fulfilment_kpis(ru.label_time(facts, "create_date"), self.facts_store("fulfilment"))
 
     @cached_property
     def movements(self) -> DataFrame:
@@ -240,7 +252,7 @@ class ScorecardPlan:
         report = kp.sku_month_report(self.movements, self.sales_lines, self.t.catalog,
                                      self.first, self.last)
         facts = ru.label_time(self.attribution.attach(report), "month_date")
-        return kp.efficiency_kpis(facts)
+        return kp.efficiency_kpis(facts, self.facts_store("efficiency"))
 
     @cached_property
     def stock_facts(self) -> DataFrame:
@@ -250,7 +262,7 @@ class ScorecardPlan:
     @cached_property
     def working_capital_kpis(self) -> DataFrame:
         months = self.stock_facts.where(F.col("month_date").between(F.lit(self.first), F.lit(self.last)))
-        return kp.working_capital_kpis(ru.label_time(months, "month_date"))
+        return kp.working_capital_kpis(ru.label_time(months, "month_date"), self.facts_store("working_capital"))
 
     @cached_property
     def listing_kpis(self) -> DataFrame:
@@ -258,7 +270,7 @@ class ScorecardPlan:
                                         & (F.col("stock_date") < F.lit(next_month(self.last))))
                   .select("entity", "warehouse_id", "sku", "stock_date").distinct())
         facts = ru.label_time(self.attribution.attach(listed), "stock_date")
-        return kp.listing_kpis(facts)
+        return kp.listing_kpis(facts, self.facts_store("listing"))
 
     @cached_property
     def shrinkage_kpis(self) -> DataFrame:
@@ -266,7 +278,7 @@ class ScorecardPlan:
                                    & (F.col("stock_date") < F.lit(next_month(self.last))))
         facts = kp.shrinkage_facts(mv, self._lines_between(self.first, self.last),
                                    self.t.warehouses)
-        return kp.shrinkage_kpis(ru.label_time(self.attribution.attach(facts), "day"))
+        return kp.shrinkage_kpis(ru.label_time(self.attribution.attach(facts), "day"), self.facts_store("shrinkage"))
 
     @cached_property
     def price_index_kpis(self) -> DataFrame:
@@ -274,7 +286,7 @@ class ScorecardPlan:
                                                      & (F.col("week") < F.lit(next_month(self.last))))
         facts = ru.label_time(self.attribution.attach(
             p.withColumn("warehouse_id", F.lit(None).cast("string"))), "week")
-        return kp.price_index_kpis(facts)
+        return kp.price_index_kpis(facts, self.facts_store("price_index"))
 
     @cached_property
     def delivery_cost_kpis(self) -> DataFrame:
@@ -282,7 +294,7 @@ class ScorecardPlan:
             (F.col("inbound_date") >= F.lit(self.first)) & (F.col("inbound_date") < F.lit(next_month(self.last))))
         facts = ru.label_time(self.attribution.attach(
             facts.withColumn("warehouse_id", F.lit(None).cast("string"))), "inbound_date")
-        return kp.delivery_cost_kpis(facts)
+        return kp.delivery_cost_kpis(facts, self.facts_store("delivery_cost"))
 
     @cached_property
     def supplier_scorecard(self) -> DataFrame:
@@ -425,7 +437,7 @@ def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def margin_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Growth and front, back and total margin per rollup key."""
-    return plan(spark, root).margin_kpis
+    return plan(spark, root, store=run_store(spark, "margin_kpis")).margin_kpis
 
 
 def rebate_facts(spark: SparkSession, root: str) -> DataFrame:
